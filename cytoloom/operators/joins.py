@@ -1,0 +1,103 @@
+"""Joins and splits that stay balanced when one key holds much of the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+
+from cytoloom.session import checkpoint
+
+# Session settings that move the two size limits, and their defaults.
+BROADCAST_BYTES_SETTING = "spark.cytoloom.maxBroadcastBytes"
+GROUP_ROWS_SETTING = "spark.cytoloom.maxGroupRows"
+DEFAULT_BROADCAST_BYTES = 32 << 20
+DEFAULT_GROUP_ROWS = 100_000
+
+# Salting this many keys leaves no other key with more than a ten-thousandth of the rows.
+SALTED_KEYS = 10_000
+
+
+def max_group_rows(rows: DataFrame) -> int:
+    """The most rows of one group that a single task may be given."""
+    return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows`` and tell whether they are small enough to send to every executor."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    row_bytes = sum(map(_field_bytes, rows.schema), start=F.lit(8).cast("bigint"))
+    ((total,),) = rows.agg(F.sum(row_bytes)).collect()
+    return (total or 0) <= limit
+
+
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a large, skewed table to one with few rows per key.
+
+    The lookup is broadcast if its measured size allows; otherwise the hot keys are salted.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The lookup is computed once for the
+    measurement and once for the join, so a costly one should be checkpointed first.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(key), how)
+    return salted_join(facts, lookup, key, how)
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that deals each hot key's facts over as many tasks as they need.
+
+    Only the lookup rows of hot keys are repeated, once for each of those tasks.
+    """
+    key = list(key)
+    n_salts = F.ceil(F.count("*") / max_group_rows(facts)).alias("_n_salts")
+    hot = facts.groupBy(*key).agg(n_salts).where(F.col("_n_salts") > 1)
+    hot = F.broadcast(checkpoint(hot.orderBy(F.desc("_n_salts")).limit(SALTED_KEYS)))
+
+    # The partition id parts exact copies. Unlike a random salt, it is the same after a retry.
+    spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    width = F.coalesce("_n_salts", F.lit(1))
+    left = facts.join(hot, key, "left").withColumn("_salt", F.pmod(spread, width))
+    salts = F.explode(F.sequence(F.lit(0), width - 1))
+    right = lookup.join(hot, key, "left").withColumn("_salt", salts)
+    joined = left.drop("_n_salts").join(right.drop("_n_salts").hint("merge"), [*key, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def rows_of_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that match one of the distinct ``keys`` on all its columns.
+
+    The range of the last key column is also given to the scan. Where that column grows over
+    time, as ids and dates do, old Parquet files are skipped by their statistics.
+    """
+    last = keys.columns[-1]
+    low, high = keys.agg(F.min(last), F.max(last)).first()
+    return join_lookup(stored.where(F.col(last).between(low, high)), keys, keys.columns, "semi")
+
+
+def split_by_group_size(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Part the rows of groups that fit one task from those of larger groups, if there are any.
+
+    The key must not be null.
+    """
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("_n_rows"))
+    large = checkpoint(sizes.where(F.col("_n_rows") > max_group_rows(rows)))
+    if large.isEmpty():
+        return rows, None
+    sized = join_lookup(rows, large, key, "left")
+    return (
+        sized.where(F.isnull("_n_rows")).select(*rows.columns),
+        sized.where(F.isnotnull("_n_rows")).select(*rows.columns),
+    )
+
+
+def _field_bytes(field: StructField) -> Column | int:
+    """About what a value takes in a row: a word, plus its text if it has no fixed width."""
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(field.name)) + 8
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return F.zeroifnull(F.octet_length(F.to_json(field.name))) * 2 + 8
+    return 8
