@@ -28,10 +28,13 @@ def assign(points: DataFrame, model: Model) -> DataFrame:
         return points.selectExpr("*", *columns).limit(0)
     if len(model) * len(model.features) > MAX_GENERATED_TERMS:
         return _assign_with_numpy(points, model, ranks=[""])
+    nearest = (
+        f"{_id_lookup(model, NEAREST_POSITION)} AS cluster_id, "
+        "array_min(centre_distances) AS squared_distance"
+    )
+    # The generator keeps later filters from being pushed down, each with its own copy of the sums.
     return with_centre_distances(points, model).selectExpr(
-        "* EXCEPT (centre_distances)",
-        f"{_id_lookup(model, NEAREST_POSITION)} AS cluster_id",
-        "array_min(centre_distances) AS squared_distance",
+        "* EXCEPT (centre_distances)", f"inline(array(struct({nearest})))"
     )
 
 

@@ -10,9 +10,9 @@ history AS (
     UNION ALL
     SELECT a.step, a.loaded_month, h.cluster_id, count(*) FILTER (id = h.cluster_id) AS n,
            h.weight / 2 + n AS w,
-           coalesce((h.weight / 2 * h.ly6c + sum(a.ly6c) FILTER (id = h.cluster_id)) / w, h.ly6c),
-           coalesce((h.weight / 2 * h.cd11b + sum(a.cd11b) FILTER (id = h.cluster_id)) / w, h.cd11b),
-           coalesce((h.weight / 2 * h.sca1 + sum(a.sca1) FILTER (id = h.cluster_id)) / w, h.sca1)
+           coalesce(((w - n) * h.ly6c + sum(a.ly6c) FILTER (id = h.cluster_id)) / w, h.ly6c),
+           coalesce(((w - n) * h.cd11b + sum(a.cd11b) FILTER (id = h.cluster_id)) / w, h.cd11b),
+           coalesce(((w - n) * h.sca1 + sum(a.sca1) FILTER (id = h.cluster_id)) / w, h.sca1)
     FROM (SELECT p.*, $by_distance[1].id AS id
           FROM monthly p
           JOIN (SELECT step + 1 AS step, list(history) AS centres FROM history GROUP BY ALL) m
