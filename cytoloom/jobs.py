@@ -22,6 +22,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and not name.startswith("_")
         and function.__module__ == module.__name__
         and inspect.getfullargspec(function).args == ["spark", "data_dir"]
     }

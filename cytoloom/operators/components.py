@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.operators.joins import join_lookup
-from cytoloom.session import checkpoint
+from cytoloom.workspace import materialise
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # From the smallest graph back to the largest, so the full vertex table is joined only once.
     labels = merges.pop()
     while merges:
-        labels = checkpoint(relabel(merges.pop(), "component", labels))
+        labels = materialise(relabel(merges.pop(), "component", labels))
     return labels
 
 
@@ -42,7 +42,7 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    return checkpoint(ordered.where("src != dst").distinct())
+    return materialise(ordered.where("src != dst").distinct())
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
@@ -54,4 +54,4 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     offers = edges.select(
         F.explode(F.array("src", "dst")).alias("vertex"), F.least(src, dst).alias("offer")
     )
-    return checkpoint(offers.groupBy("vertex").agg(F.min("offer")["vertex"].alias("component")))
+    return materialise(offers.groupBy("vertex").agg(F.min("offer")["vertex"].alias("component")))

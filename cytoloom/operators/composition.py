@@ -8,7 +8,7 @@ from cytoloom.operators.assignment import assign
 from cytoloom.operators.joins import join_lookup
 from cytoloom.operators.neighbours import exact_neighbourhoods
 from cytoloom.operators.ranking import top_per_group
-from cytoloom.session import checkpoint
+from cytoloom.workspace import materialise
 
 # Distances between mixes are compared to this many decimals, so that equal ones tie.
 DISTANCE_DECIMALS = 9
@@ -43,10 +43,10 @@ def most_similar(counts: DataFrame, model: Model, n: int) -> DataFrame:
         f"zeroifnull(counts[{cluster_id}L]) / n_sample AS {name}"
         for cluster_id, name in zip(model.ids, features)
     ]
-    samples = checkpoint(counts.selectExpr("sample_id", *shares))
+    samples = materialise(counts.selectExpr("sample_id", *shares))
     firsts = top_per_group(samples, features, ["sample_id"], n + 1).groupBy(*features)
     mixes = firsts.agg(F.min("sample_id").alias("mix"), F.collect_list("sample_id").alias("ids"))
-    mixes = checkpoint(mixes)
+    mixes = materialise(mixes)
 
     near = exact_neighbourhoods(mixes, "mix", features, n, slack=2 * 10.0**-DISTANCE_DECIMALS)
     candidates = near.join(mixes.selectExpr("mix AS neighbour_id", "ids"), "neighbour_id").select(
@@ -57,7 +57,7 @@ def most_similar(counts: DataFrame, model: Model, n: int) -> DataFrame:
     nearest = top_per_group(candidates, ["mix"], ["distance", "neighbour_id"], n + 1)
     entries = F.sort_array(F.collect_list(F.struct("distance", "neighbour_id")))
     shortlists = nearest.groupBy("mix").agg(entries.alias("shortlist")).join(mixes, "mix")
-    shortlists = checkpoint(shortlists.select(*features, "shortlist"))
+    shortlists = materialise(shortlists.select(*features, "shortlist"))
 
     others = F.filter("shortlist", lambda entry: entry["neighbour_id"] != F.col("sample_id"))
     listed = join_lookup(samples, shortlists, features)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.schema import MARKERS, columns_ddl
-from cytoloom.session import checkpoint, collect_bounded, local_frame
+from cytoloom.session import collect_bounded, local_frame
+from cytoloom.workspace import materialise
 
 Cube = tuple[int, ...]
 
@@ -26,7 +27,7 @@ def dense_regions(
     axes = [f"cube_{name}" for name in features]
     cube = [F.floor(F.col(name) * cubes_per_unit).alias(a) for name, a in zip(features, axes)]
     sums = [F.sum(name).alias(name) for name in features]
-    cubes = checkpoint(points.groupBy(*cube).agg(F.count("*").alias("n_points"), *sums))
+    cubes = materialise(points.groupBy(*cube).agg(F.count("*").alias("n_points"), *sums))
 
     ((n_all,),) = cubes.agg(F.zeroifnull(F.sum("n_points"))).collect()
     dense = cubes.where((F.col("n_points") >= min_points) & (F.col("n_points") * one_in >= n_all))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cytoloom.operators.joins import join_lookup, split_by_group_size
 from cytoloom.operators.ranking import running_total
-from cytoloom.session import checkpoint
+from cytoloom.workspace import materialise
 
 
 def value_ranks(values: DataFrame, group_by: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def distance_from_pool(points: DataFrame, key: str, markers: Sequence[str]) -> D
     pool = value_ranks(values, ["marker"])
     pool = pool.selectExpr("marker", "value", f"{at} AS pool_at", f"{below} AS pool_below")
     own = value_ranks(values.where(F.isnotnull(key)), [key, "marker"])
-    compared = join_lookup(own, checkpoint(pool), ["marker", "value"])
+    compared = join_lookup(own, materialise(pool), ["marker", "value"])
     return compared.groupBy(key, "marker").agg(
         F.sum("n").alias("n_points"),
         F.expr(f"max(greatest({at} - pool_at, pool_below - {below})) AS ks_distance"),
@@ -90,7 +90,7 @@ def _summarise_in_ranges(points: DataFrame, key: str, markers: Sequence[str]) ->
         F.max("value").alias("max_value"),
         quantile(0.5).alias("median_value"),
     )
-    medians = checkpoint(medians)
+    medians = materialise(medians)
     deviation = F.abs(F.col("value") - F.col("median_value"))
     deviations = join_lookup(ranks, medians, group).withColumn("value", deviation)
     spreads = value_ranks(deviations, group, "n").groupBy(*group).agg(quantile(0.5).alias("mad"))

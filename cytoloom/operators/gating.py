@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.functions.numbers import all_of, is_finite
+from cytoloom.operators.ranking import top_per_group
 from cytoloom.schema import MARKERS, SCATTER
 
 # Forward and side scatter of a valid measurement lie within these bounds, both included.
@@ -48,12 +49,12 @@ def valid_points(
 
 def latest_events(measurements: DataFrame) -> DataFrame:
     """Each event's row with the greatest ``loaded_at``; rows that tie on it are copies."""
-    return _one_row_per_event(measurements, F.max_by)
+    return _one_row_per_event(measurements, F.desc("loaded_at"))
 
 
 def earliest_events(measurements: DataFrame) -> DataFrame:
     """Each event's row with the least ``loaded_at``; rows that tie on it are copies."""
-    return _one_row_per_event(measurements, F.min_by)
+    return _one_row_per_event(measurements, F.asc("loaded_at"))
 
 
 def current_cells(
@@ -64,8 +65,5 @@ def current_cells(
     return valid_points(latest_events(measurements.select(*needed)), markers, ["event_id", *keep])
 
 
-def _one_row_per_event(measurements: DataFrame, pick) -> DataFrame:
-    # An aggregate, unlike a window, drops an event's copies before the shuffle.
-    others = [name for name in measurements.columns if name != "event_id"]
-    picked = [pick(name, "loaded_at").alias(name) for name in others]
-    return measurements.groupBy("event_id").agg(*picked)
+def _one_row_per_event(measurements: DataFrame, order: Column) -> DataFrame:
+    return top_per_group(measurements, ["event_id"], [order], 1, "_place").drop("_place")

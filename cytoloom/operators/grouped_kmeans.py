@@ -17,7 +17,7 @@ from cytoloom.operators.assignment import NEAREST_POSITION, Tally, centre_distan
 from cytoloom.operators.joins import join_lookup, split_by_group_size
 from cytoloom.operators.kmeans import DEFAULT_ITERATIONS
 from cytoloom.schema import columns_ddl
-from cytoloom.session import cached, checkpoint
+from cytoloom.workspace import cached, materialise
 
 
 def cluster_each_group(
@@ -59,13 +59,13 @@ def _fit_across_tasks(points: DataFrame, key: str, start: Model, iterations: int
 
     with cached(points):
         initial = F.lit(start.matrix.ravel().tolist())
-        centres = checkpoint(points.select(key).distinct().withColumn("centres", initial))
+        centres = materialise(points.select(key).distinct().withColumn("centres", initial))
         for _ in range(iterations):
             clusters = assign_within_groups(centres).groupBy(key, "position")
             means = clusters.agg(F.array(*map(F.avg, features)).alias("mean"))
             in_order = F.sort_array(F.collect_list(F.struct("position", "mean")))["mean"]
-            centres = checkpoint(means.groupBy(key).agg(F.flatten(in_order).alias("centres")))
-        sizes = checkpoint(assign_within_groups(centres).groupBy(key, "position").count())
+            centres = materialise(means.groupBy(key).agg(F.flatten(in_order).alias("centres")))
+        sizes = materialise(assign_within_groups(centres).groupBy(key, "position").count())
 
     coordinates = [
         f"centres[position * {len(features)} + {i}] AS {name}" for i, name in enumerate(features)

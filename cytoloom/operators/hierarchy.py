@@ -13,7 +13,8 @@ from cytoloom.functions.matrices import squared_distances, sum_over_batches
 from cytoloom.functions.numbers import require_integer
 from cytoloom.operators.moments import Moments, measure_moments, principal_axes, scatter_matrix
 from cytoloom.schema import MARKERS, columns_ddl
-from cytoloom.session import cached, local_frame
+from cytoloom.session import local_frame
+from cytoloom.workspace import cached
 
 
 @dataclass(eq=False)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from cytoloom.session import checkpoint
+from cytoloom.workspace import materialise
 
 # Session settings that move the two size limits, and their defaults.
 BROADCAST_BYTES_SETTING = "spark.cytoloom.maxBroadcastBytes"
@@ -38,7 +38,7 @@ def join_lookup(
 
     The lookup is broadcast if its measured size allows; otherwise the hot keys are salted.
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The lookup is computed once for the
-    measurement and once for the join, so a costly one should be checkpointed first.
+    measurement and once for the join, so a costly one should be materialised first.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(key), how)
@@ -55,7 +55,7 @@ def salted_join(
     key = list(key)
     n_salts = F.ceil(F.count("*") / max_group_rows(facts)).alias("_n_salts")
     hot = facts.groupBy(*key).agg(n_salts).where(F.col("_n_salts") > 1)
-    hot = F.broadcast(checkpoint(hot.orderBy(F.desc("_n_salts")).limit(SALTED_KEYS)))
+    hot = F.broadcast(materialise(hot.orderBy(F.desc("_n_salts")).limit(SALTED_KEYS)))
 
     # The partition id parts exact copies. Unlike a random salt, it is the same after a retry.
     spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
@@ -84,7 +84,7 @@ def split_by_group_size(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame,
     The key must not be null.
     """
     sizes = rows.groupBy(*key).agg(F.count("*").alias("_n_rows"))
-    large = checkpoint(sizes.where(F.col("_n_rows") > max_group_rows(rows)))
+    large = materialise(sizes.where(F.col("_n_rows") > max_group_rows(rows)))
     if large.isEmpty():
         return rows, None
     sized = join_lookup(rows, large, key, "left")

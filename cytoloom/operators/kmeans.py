@@ -16,7 +16,7 @@ from cytoloom.functions.numbers import require_integer
 from cytoloom.model import Model
 from cytoloom.operators.assignment import Tally, assign, tally_models
 from cytoloom.schema import MARKERS
-from cytoloom.session import cached
+from cytoloom.workspace import cached
 
 DEFAULT_K = 4
 DEFAULT_ITERATIONS = 10

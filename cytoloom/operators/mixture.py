@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cytoloom.functions.matrices import map_matrix, sum_over_batches
 from cytoloom.functions.numbers import require_integer
 from cytoloom.operators.moments import Moments, measure_moments, scatter_matrix
-from cytoloom.session import cached
+from cytoloom.workspace import cached
 
 # Added to every variance, as a share of the data's own, to keep covariances positive definite.
 VARIANCE_FLOOR = 1e-7

@@ -11,7 +11,7 @@ from cytoloom.functions.numbers import require_integer
 from cytoloom.model import Model
 from cytoloom.operators.assignment import assign
 from cytoloom.operators.kmeans import measure_clusters
-from cytoloom.session import cached
+from cytoloom.workspace import cached
 
 
 def learn_centres(

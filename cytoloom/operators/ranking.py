@@ -2,7 +2,7 @@
 
 A plain window sorts each partition key in a single task. These operators cut the ordered rows
 into ranges of even size instead, and add to each range what lies before it. The ranges come from
-a sample, so they are checkpointed: offsets and rows must see the same cut, also after a retry.
+a sample, so they are materialised: offsets and rows must see the same cut, also after a retry.
 """
 
 from collections.abc import Sequence
@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytoloom.operators.joins import max_group_rows
-from cytoloom.session import checkpoint, local_frame
+from cytoloom.session import local_frame, shuffle_partitions
+from cytoloom.workspace import materialise
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Add column ``name``, numbering all rows from 1. The order should have few ties."""
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     position = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    ordered = checkpoint(ordered.withColumns(position))
+    ordered = materialise(ordered.withColumns(position))
 
     # One row per shuffle partition, whatever the size of the table.
     ranges = sorted(ordered.groupBy("_range").agg(F.count("*"), F.max("_row")).collect())
@@ -39,7 +40,7 @@ def running_total(
     should first be counted into one weighted row.
     """
     ranged = rows.repartitionByRange(*group_by, *order_by)
-    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+    ranged = materialise(ranged.withColumn("_range", F.spark_partition_id()))
     piece = [*group_by, "_range"]
 
     group = Window.partitionBy(*group_by)
@@ -85,7 +86,6 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(size))
     runs = rows.where(F.col(count) > 0).withColumn("_start", F.explode(starts))
     # A stated number of partitions keeps these few rows from being coalesced before they grow.
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = runs.repartition(n_partitions, *runs.columns)
+    runs = runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns)
     copies = F.sequence(F.lit(1), F.least(F.col(count) - F.col("_start"), F.lit(size)))
     return runs.withColumn("_copy", F.explode(copies)).drop(count, "_start", "_copy")

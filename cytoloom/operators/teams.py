@@ -7,7 +7,7 @@ from cytoloom.functions.text import clean_name
 from cytoloom.operators.attribution import explode_researchers
 from cytoloom.operators.components import connected_components, relabel
 from cytoloom.operators.joins import join_lookup
-from cytoloom.session import checkpoint
+from cytoloom.workspace import materialise
 
 # A team is paired in tiles of about this many names a side, so a large one spreads over tasks.
 TILE_NAMES = 256
@@ -43,7 +43,7 @@ def team_pairs(members: DataFrame, counts: DataFrame) -> DataFrame:
         F.count("*").alias("n_samples"),
         F.sum(F.zeroifnull("n_valid")).alias("n_valid"),
     ).withColumn("n_tiles", F.ceil(F.col("signature.size") / TILE_NAMES))
-    rosters = join_lookup(members, checkpoint(teams.drop("signature")), ["sample_id"])
+    rosters = join_lookup(members, materialise(teams.drop("signature")), ["sample_id"])
 
     own_tile = F.pmod(F.xxhash64("researcher"), F.col("n_tiles"))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
@@ -68,7 +68,7 @@ def linked_groups(members: DataFrame) -> DataFrame:
     ``is_leader`` marks that one row of every sample.
     """
     leaders = members.groupBy("sample_id").agg(F.min("researcher").alias("group"))
-    led = checkpoint(join_lookup(members, leaders, ["sample_id"]))
+    led = materialise(join_lookup(members, leaders, ["sample_id"]))
     components = connected_components(led.selectExpr("researcher AS src", "group AS dst"))
     led = led.withColumn("is_leader", F.col("researcher") == F.col("group"))
     return relabel(led, "group", components)
@@ -80,7 +80,7 @@ def name_variants(names: DataFrame) -> DataFrame:
     ``names`` has one row per ``researcher``, with ``n_listings``.
     """
     spellings = names.where(F.col("researcher").rlike(r"\S"))
-    spellings = checkpoint(spellings.withColumn("form", clean_name("researcher")))
+    spellings = materialise(spellings.withColumn("form", clean_name("researcher")))
     forms = spellings.select("form").distinct()
     same = forms.selectExpr("form AS form_a", "form AS form_b", "0L AS n_edits")
     close = _forms_one_edit_apart(forms).selectExpr("form_a", "form_b", "1L AS n_edits")

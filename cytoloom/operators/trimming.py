@@ -20,7 +20,8 @@ from cytoloom.operators.joins import max_group_rows
 from cytoloom.operators.kmeans import DEFAULT_ITERATIONS, cluster_summary
 from cytoloom.operators.ranking import repeat_rows, running_total
 from cytoloom.schema import MARKERS
-from cytoloom.session import cached, local_frame
+from cytoloom.session import local_frame
+from cytoloom.workspace import cached
 
 DEFAULT_KEEP = 0.9
 

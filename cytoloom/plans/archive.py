@@ -10,7 +10,6 @@ from cytoloom.operators.gating import gate, has_markers, in_gate
 from cytoloom.operators.joins import join_lookup
 from cytoloom.plans.ingest import quarantine_table
 from cytoloom.schema import EXPERIMENT_FIELDS, MARKERS, TABLE_SCHEMAS, columns_ddl
-from cytoloom.session import cached, checkpoint, output_folder
 from cytoloom.sources import files
 from cytoloom.sources.catalog import read_table, table_path
 from cytoloom.sources.delimited import (
@@ -21,6 +20,7 @@ from cytoloom.sources.delimited import (
 )
 from cytoloom.sources.lines import read_lines
 from cytoloom.sources.versioned import KeyedTable
+from cytoloom.workspace import cached, materialise, output_folder
 
 MERGED_ARCHIVE_SCHEMA = f"sample_id string, fsc_a bigint, ssc_a bigint, {columns_ddl(MARKERS)}"
 MONTHLY_POINTS_SCHEMA = (
@@ -47,7 +47,7 @@ def merge_delivery(spark: SparkSession, archive: DataFrame, path: str, out_dir:
     with cached(_require_sample(parsed)) as rows:
         _quarantine(rows, out_dir)
         table.upsert(well_formed(rows))
-        delivered = checkpoint(well_formed(rows).select("sample_id").distinct())
+        delivered = materialise(well_formed(rows).select("sample_id").distinct())
 
     # One aggregate over all three keeps the null sample together, which a join would not.
     tagged = [
@@ -83,7 +83,7 @@ def apply_sheet(spark: SparkSession, experiments: DataFrame, path: str, out_dir:
     fields = F.struct(*[F.nullif(name, F.lit("")).alias(name) for name in EXPERIMENT_FIELDS[1:]])
     last_line = F.max_by(fields, F.struct("file_name", "line_no")).alias("last_line")
     newest = well_formed(rows).groupBy("sample_id").agg(last_line)
-    newest = checkpoint(newest.select("sample_id", "last_line.*"))
+    newest = materialise(newest.select("sample_id", "last_line.*"))
     table.upsert(newest)
 
     known = experiments.select("sample_id", F.lit("replaced").alias("outcome")).distinct()

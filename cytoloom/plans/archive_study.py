@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cytoloom.operators import attribution, gating, kmeans, plot_data, trimming
 from cytoloom.operators.assignment import assign
 from cytoloom.schema import CHANNELS, SCATTER
-from cytoloom.session import cached
 from cytoloom.sources.catalog import read_model, read_start, read_table
 from cytoloom.views import BASELINE_MODEL, FIRST_START, REFIT_START, archive_points
+from cytoloom.workspace import cached
 
 
 def researcher_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

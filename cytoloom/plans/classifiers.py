@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cytoloom.functions.numbers import all_of, finite_or_null
 from cytoloom.schema import CHANNELS, MARKERS, OTHER_CHANNELS, SCATTER
-from cytoloom.session import checkpoint, collect_bounded
+from cytoloom.session import collect_bounded
 from cytoloom.views import archive_cells, archive_points, event_labels, sample_arms
+from cytoloom.workspace import materialise
 
 MAX_POPULATIONS = 1_000
 
@@ -30,7 +31,7 @@ def population_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = [*SCATTER, *CHANNELS]
     cells = archive_cells(spark, data_dir, keep=[*SCATTER, *OTHER_CHANNELS])
     cells = cells.join(event_labels(spark, data_dir), "event_id", "left")
-    cells = checkpoint(cells.withColumn("split", _split(F.col("event_id") % 5 == 0)))
+    cells = materialise(cells.withColumn("split", _split(F.col("event_id") % 5 == 0)))
     train = cells.where("split = 'train'")
     names = collect_bounded(train.select("label").distinct(), MAX_POPULATIONS, "populations")
     populations = F.lit(sorted(name for (name,) in names)).cast("array<string>")
@@ -64,7 +65,7 @@ def sample_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("event_id").alias("first_event"),
         *[value.alias(name) for name, value in profile.items()],
     ).join(sample_arms(spark, data_dir).withColumnRenamed("arm", "label"), "sample_id", "left")
-    samples = checkpoint(samples.withColumn("split", _split(F.col("first_event") % 4 == 0)))
+    samples = materialise(samples.withColumn("split", _split(F.col("first_event") % 4 == 0)))
 
     train = samples.where("split = 'train'")
     if train.select("label").distinct().count() < 2:

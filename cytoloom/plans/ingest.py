@@ -9,12 +9,12 @@ from cytoloom.operators.gating import flag_valid, in_gate
 from cytoloom.operators.joins import join_lookup
 from cytoloom.operators.ranking import running_total
 from cytoloom.schema import EXPERIMENT_FIELDS, MARKERS, SCATTER, columns_ddl
-from cytoloom.session import cached, checkpoint, output_folder
 from cytoloom.sources import delimited
 from cytoloom.sources.catalog import table_path
 from cytoloom.sources.delimited import QUARANTINE_SCHEMA, malformed_lines, well_formed
 from cytoloom.sources.lines import read_lines
 from cytoloom.sources.versioned import KeyedTable
+from cytoloom.workspace import cached, materialise, output_folder
 
 LOADED_MEASUREMENTS_SCHEMA = (
     "file_name string, line_no bigint, sample_id string, fsc_a bigint, ssc_a bigint, "
@@ -76,7 +76,7 @@ def classify_files(lines: DataFrame) -> DataFrame:
 def find_copied_files(lines: DataFrame) -> DataFrame:
     """The files whose data lines equal, in order, those of a file that landed before them."""
     arrivals = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    files = checkpoint(_fingerprint_files(lines).join(arrivals, "file_name"))
+    files = materialise(_fingerprint_files(lines).join(arrivals, "file_name"))
     first_file = F.min_by("file_name", F.struct("landed_at", "file_name"))
     originals = files.groupBy("fingerprint").agg(
         first_file.alias("original_file"), F.count("*").alias("n_files")

@@ -14,9 +14,10 @@ from cytoloom.operators.trimming import (
     summarise_trim,
 )
 from cytoloom.schema import MARKERS
-from cytoloom.session import checkpoint, local_frame, output_folder
+from cytoloom.session import local_frame
 from cytoloom.sources.catalog import read_model
 from cytoloom.views import BASELINE_MODEL, FINE_MODEL, archive_points
+from cytoloom.workspace import materialise, output_folder
 
 SWEEP_PERCENTS = (50, 80, 90, 95, 99, 100)
 
@@ -119,7 +120,7 @@ def approx_trim(
     points = archive_points(spark, data_dir, keep=["event_id"])
     scored = residuals(points, read_model(spark, data_dir, model))
     radius = F.approx_percentile("distance", keep, RADIUS_ACCURACY).alias("cutoff")
-    radii = checkpoint(scored.groupBy("cluster_id").agg(F.count("*").alias("n_points"), radius))
+    radii = materialise(scored.groupBy("cluster_id").agg(F.count("*").alias("n_points"), radius))
     kept = scored.join(F.broadcast(radii), "cluster_id").where("distance <= cutoff")
     kept.select(*scored.columns).write.parquet(path)
 

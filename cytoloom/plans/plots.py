@@ -10,12 +10,13 @@ from cytoloom.operators import plot_data
 from cytoloom.operators.assignment import assign, tally_models
 from cytoloom.operators.plot_data import DEFAULT_SCALE
 from cytoloom.schema import MARKERS, columns_ddl
-from cytoloom.session import cached, checkpoint, local_frame, output_folder
+from cytoloom.session import local_frame
 from cytoloom.sources.catalog import read_model, read_models, table_path
 from cytoloom.sources.delimited import parse_clusters, report_malformed, well_formed
 from cytoloom.sources.lines import read_lines
 from cytoloom.sources.reports import read_clusters, write_points
 from cytoloom.views import BASELINE_MODEL, FINE_MODEL, archive_cells, archive_points
+from cytoloom.workspace import cached, materialise, output_folder
 
 
 def labelled_points_export(
@@ -94,7 +95,7 @@ def balanced_plot_sample(
     seed: int = 0,
 ) -> DataFrame:
     """Draw equally many cells from every cluster, so that rare populations stay visible."""
-    cells = checkpoint(assign(archive_cells(spark, data_dir), read_model(spark, data_dir, model)))
+    cells = materialise(assign(archive_cells(spark, data_dir), read_model(spark, data_dir, model)))
     drawn = plot_data.balanced_sample(cells, per_cluster, seed)
     return drawn.select("cluster_id", "draw_no", "event_id", *MARKERS, "weight")
 

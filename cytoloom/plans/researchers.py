@@ -18,10 +18,10 @@ from cytoloom.operators.attribution import (
 from cytoloom.operators.gating import flag_valid, in_gate
 from cytoloom.operators.joins import join_lookup
 from cytoloom.operators.ranking import top_per_group
-from cytoloom.session import checkpoint, output_folder
 from cytoloom.sources.catalog import read_table
 from cytoloom.sources.versioned import AppendTable
 from cytoloom.views import sample_counts
+from cytoloom.workspace import materialise, output_folder
 
 STORED_COUNTS_SCHEMA = "sample_id string, loaded_date date, n_valid bigint, last_loaded timestamp"
 
@@ -75,7 +75,7 @@ def refresh_leaderboard(
 def researcher_sample_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each researcher's leaderboard total down by sample."""
     listed = listings(read_table(spark, data_dir, "experiments"))
-    earned = checkpoint(attribute_counts(listed, sample_counts(spark, data_dir)))
+    earned = materialise(attribute_counts(listed, sample_counts(spark, data_dir)))
     return join_lookup(earned, researcher_totals(earned), ["researcher"]).select(
         "researcher",
         "sample_id",
@@ -87,9 +87,9 @@ def researcher_sample_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_credit_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the spellings of a name, and split each sample's valid rows evenly over its team."""
-    members = checkpoint(teams.cleaned_team_members(read_table(spark, data_dir, "experiments")))
+    members = materialise(teams.cleaned_team_members(read_table(spark, data_dir, "experiments")))
     sizes = members.groupBy("sample_id").agg(F.count("*").alias("team_size"))
-    samples = checkpoint(sizes.join(sample_counts(spark, data_dir), "sample_id"))
+    samples = materialise(sizes.join(sample_counts(spark, data_dir), "sample_id"))
     researchers = join_lookup(members, samples, ["sample_id"]).groupBy("researcher")
     return researchers.agg(
         F.count("*").alias("n_samples"),
@@ -114,9 +114,9 @@ def monthly_top_researchers(spark: SparkSession, data_dir: str, *, top: int = 3)
 
 def researcher_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which researchers share samples; ``overlap`` is the Jaccard index of their samples."""
-    members = checkpoint(teams.team_members(read_table(spark, data_dir, "experiments")))
+    members = materialise(teams.team_members(read_table(spark, data_dir, "experiments")))
     pairs = teams.team_pairs(members, sample_counts(spark, data_dir))
-    workloads = checkpoint(members.groupBy("researcher").count())
+    workloads = materialise(members.groupBy("researcher").count())
     pairs = join_lookup(pairs, workloads.toDF("researcher_a", "n_a"), ["researcher_a"])
     pairs = join_lookup(pairs, workloads.toDF("researcher_b", "n_b"), ["researcher_b"])
     return pairs.selectExpr(
@@ -135,7 +135,7 @@ def researcher_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def researcher_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups that shared samples link, and credit each group's measurements once."""
-    members = checkpoint(teams.team_members(read_table(spark, data_dir, "experiments")))
+    members = materialise(teams.team_members(read_table(spark, data_dir, "experiments")))
     grouped = teams.linked_groups(members)
     researchers = grouped.select("researcher", "group").distinct()
     names = researchers.groupBy("group").agg(
@@ -145,4 +145,4 @@ def researcher_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     work = samples.groupBy("group").agg(
         F.count("*").alias("n_samples"), F.sum(F.zeroifnull("n_valid")).alias("n_measurements")
     )
-    return join_lookup(researchers, checkpoint(names.join(work, "group")), ["group"]).drop("group")
+    return join_lookup(researchers, materialise(names.join(work, "group")), ["group"]).drop("group")

@@ -20,7 +20,6 @@ from cytoloom.operators.gating import flag_valid
 from cytoloom.operators.kmeans import DEFAULT_ITERATIONS, cluster_summary, random_start
 from cytoloom.operators.trimming import DEFAULT_KEEP, trimmed_cluster_summary
 from cytoloom.schema import MARKERS
-from cytoloom.session import cached, checkpoint, output_folder
 from cytoloom.sources.catalog import read_start, table_path
 from cytoloom.sources.delimited import (
     Skipped,
@@ -40,6 +39,7 @@ from cytoloom.sources.reports import (
     write_reports,
 )
 from cytoloom.views import FIRST_START, REFIT_START
+from cytoloom.workspace import cached, materialise, output_folder
 
 LEADERBOARD_FILE = "leaderboard.tsv"
 CLUSTERS_FILE = "clusters.tsv"
@@ -71,7 +71,7 @@ def run_leaderboard(
     experiments, skipped = _read_sheet(spark, experiments_path, strict)
 
     parsed = parse_measurements(read_lines(spark, measurements_path), markers=())
-    counts = checkpoint(valid_counts(flag_valid(parsed), by=["sample_id", "is_malformed"]))
+    counts = materialise(valid_counts(flag_valid(parsed), by=["sample_id", "is_malformed"]))
     ((n_malformed,),) = counts.where("is_malformed").agg(F.zeroifnull(F.sum("n_rows"))).collect()
     skipped[measurements_path] = report_malformed(parsed, measurements_path, strict, n_malformed)
 

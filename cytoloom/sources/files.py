@@ -39,15 +39,26 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def parent_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds ``path``."""
+    _, hadoop_path = _resolve(spark, path)
+    return hadoop_path.getParent().toString()
+
+
 @contextmanager
-def staging_folder(spark: SparkSession, beside: str) -> Iterator[str]:
-    """A new hidden folder next to ``beside``, removed again when the block ends."""
-    file_system, target = _resolve(spark, beside)
-    staging = target.getParent().suffix(f"/_staging-{uuid.uuid4().hex}")
+def temporary_folder(spark: SparkSession, inside: str) -> Iterator[str]:
+    """A new folder that Spark's scans of ``inside`` pass over, removed when the block ends."""
+    file_system, folder = _resolve(spark, f"{inside}/_work-{uuid.uuid4().hex}")
     try:
-        yield staging.toString()
+        yield folder.toString()
     finally:
-        file_system.delete(staging, True)
+        file_system.delete(folder, True)
+
+
+def remove_at_exit(spark: SparkSession, scratch_table: str) -> None:
+    """Have a table that this run has just written removed when the application ends."""
+    file_system, hadoop_path = _resolve(spark, scratch_table)
+    file_system.deleteOnExit(hadoop_path)
 
 
 def publish(spark: SparkSession, staged_file: str, path: str, overwrite: bool) -> None:

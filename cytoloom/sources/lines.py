@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cytoloom.operators.joins import join_lookup
 from cytoloom.schema import TABLE_SCHEMAS
-from cytoloom.session import checkpoint
+from cytoloom.workspace import materialise
 
 LINES_SCHEMA = TABLE_SCHEMAS["measurement_lines"]
 
@@ -64,7 +64,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
     )
     sizes = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = checkpoint(sizes.select(*split, (last_line_no - F.col("last")).alias("shift")))
+    shifts = materialise(sizes.select(*split, (last_line_no - F.col("last")).alias("shift")))
     return join_lookup(lines, shifts, split).select(
         "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text", "landed_at"
     )

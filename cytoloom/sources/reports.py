@@ -50,8 +50,10 @@ def write_reports(*reports: ReportFile, overwrite: bool = False) -> None:
     for report in reports:
         check_report_path(spark, report.path, overwrite)
     with ExitStack() as stack:
-        folders = [stack.enter_context(files.staging_folder(spark, r.path)) for r in reports]
-        staged = [_stage(report, folder) for report, folder in zip(reports, folders)]
+        staged = []
+        for report in reports:
+            staging = files.temporary_folder(spark, files.parent_folder(spark, report.path))
+            staged.append(_stage(report, stack.enter_context(staging)))
         for report, staged_file in zip(reports, staged):
             files.publish(spark, staged_file, report.path, overwrite)
 

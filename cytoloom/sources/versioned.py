@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cytoloom.operators.joins import join_lookup
-from cytoloom.session import checkpoint, local_frame
+from cytoloom.session import local_frame
 from cytoloom.sources import files
+from cytoloom.workspace import materialise
 
 # Every so many changes, a table checks whether they have outgrown its snapshot. Waiting for that
 # keeps the total cost of compaction proportional to the data written.
@@ -138,7 +139,7 @@ class KeyedTable(AppendTable):
         rows = self._stored(folders)
         if len(folders) > 1:
             changes = self._stored({v: path for v, path in folders.items() if v > min(folders)})
-            newest = checkpoint(changes.groupBy(*self.key).agg(F.max("_version").alias("_newest")))
+            newest = materialise(changes.groupBy(*self.key).agg(F.max("_version").alias("_newest")))
             rows = join_lookup(rows, newest, self.key, "left")
             rows = rows.where(F.col("_version") == F.coalesce("_newest", "_version"))
         return rows.where(~F.col("_key_only")).select(*self.columns)

@@ -8,10 +8,10 @@ from cytoloom.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, period
 from cytoloom.operators.attribution import valid_counts
 from cytoloom.operators.gating import flag_valid
 from cytoloom.schema import TABLE_SCHEMAS
-from cytoloom.session import output_folder
 from cytoloom.sources.versioned import AppendTable, FoldedTable
 from cytoloom.streaming.runner import CATCH_UP, Pace, run_batches, stream_table, summing
 from cytoloom.views import sample_values
+from cytoloom.workspace import output_folder
 
 HOURS_SCHEMA = "instrument string, hour_start timestamp, n_rows bigint, n_valid bigint"
 RUNS_SCHEMA = (

@@ -13,9 +13,9 @@ from cytoloom.functions.times import SECONDS_PER_DAY, period_no
 from cytoloom.operators.gating import earliest_events, flag_valid
 from cytoloom.operators.joins import join_lookup, rows_of_keys
 from cytoloom.operators.ranking import running_total
-from cytoloom.session import checkpoint, output_folder
 from cytoloom.sources.versioned import AppendTable, KeyedTable
 from cytoloom.streaming.runner import CATCH_UP, Pace, run_batches, stream_table
+from cytoloom.workspace import materialise, output_folder
 
 SAMPLE_DAY = ["sample_id", "day_no"]
 EVENT_COLUMNS = ["event_id", *SAMPLE_DAY, "acquired_at", "loaded_at", "is_valid"]
@@ -54,7 +54,7 @@ def stream_clog_alarms(
         entries = _journal_entries(batch, journal)
         journal.append(entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         changed = journal.read().where(F.col("batch_id") == batch_id)
-        days = checkpoint(changed.select(*SAMPLE_DAY).dropna().distinct())
+        days = materialise(changed.select(*SAMPLE_DAY).dropna().distinct())
         pieces.upsert(_day_pieces(rows_of_keys(journal.read(), days), min_events), batch_id, days)
         samples = days.select("sample_id").distinct()
         stretches = _join_pieces(rows_of_keys(pieces.read(), samples))
@@ -71,7 +71,7 @@ def _journal_entries(batch: DataFrame, journal: AppendTable) -> DataFrame:
     arrived = earliest_events(batch)
     if journal.last_version() < 0:
         return arrived.withColumn("sign", F.lit(1))
-    arrived = checkpoint(arrived)
+    arrived = materialise(arrived)
     known = earliest_events(rows_of_keys(journal.read(), arrived.select("event_id")))
 
     def entries(events: DataFrame, name: str, sign: int) -> DataFrame:

@@ -11,11 +11,12 @@ from cytoloom.model import Model
 from cytoloom.operators.assignment import assign
 from cytoloom.operators.gating import valid_points
 from cytoloom.schema import MARKERS, columns_ddl
-from cytoloom.session import local_frame, output_folder
+from cytoloom.session import local_frame
 from cytoloom.sources.catalog import read_model
 from cytoloom.sources.versioned import AppendTable, KeyedTable
 from cytoloom.streaming.runner import CATCH_UP, Pace, run_batches, stream_table
 from cytoloom.views import BASELINE_MODEL
+from cytoloom.workspace import output_folder
 
 POINTS_SCHEMA = f"loaded_month string, {columns_ddl(MARKERS)}, batch_id bigint"
 

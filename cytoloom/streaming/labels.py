@@ -13,11 +13,11 @@ from cytoloom.operators.assignment import assign
 from cytoloom.operators.gating import valid_points
 from cytoloom.operators.joins import join_lookup, rows_of_keys
 from cytoloom.operators.ranking import running_total
-from cytoloom.session import checkpoint, output_folder
 from cytoloom.sources.catalog import read_model
 from cytoloom.sources.versioned import AppendTable, FoldedTable
 from cytoloom.streaming.runner import CATCH_UP, Pace, run_batches, stream_table, summing
 from cytoloom.views import BASELINE_MODEL
+from cytoloom.workspace import materialise, output_folder
 
 # An entry is ``n`` equal labels, which have a population, or cells, which have a cluster.
 JOURNAL_SCHEMA = (
@@ -54,9 +54,9 @@ def stream_label_match(
         is_new, is_label = F.col("batch_id") == batch_id, F.isnotnull("population")
         touched = stored.where(is_new).select("event_id").distinct()
         labelled = stored.where(is_label).select("event_id").distinct()
-        affected = rows_of_keys(stored, checkpoint(labelled.join(touched, "event_id")))
+        affected = rows_of_keys(stored, materialise(labelled.join(touched, "event_id")))
         signs = F.when(is_new, F.array(F.lit(1))).otherwise(F.array(F.lit(1), F.lit(-1)))
-        signed = checkpoint(affected.withColumn("sign", F.explode(signs)))
+        signed = materialise(affected.withColumn("sign", F.explode(signs)))
         pairs.append(_count_pairs(signed, reach), batch_id)
 
     measurements = stream_table(spark, data_dir, "measurements", pace)

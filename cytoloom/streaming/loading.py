@@ -11,7 +11,6 @@ from cytoloom.operators.attribution import (
 )
 from cytoloom.operators.gating import flag_valid, latest_events
 from cytoloom.schema import MARKERS, SCATTER, columns_ddl
-from cytoloom.session import output_folder
 from cytoloom.sources.catalog import read_table, table_path
 from cytoloom.sources.delimited import parse_measurements, well_formed
 from cytoloom.sources.versioned import FoldedTable, KeyedTable
@@ -23,6 +22,7 @@ from cytoloom.streaming.runner import (
     stream_lines,
     stream_table,
 )
+from cytoloom.workspace import output_folder
 
 LEADERBOARD_SCHEMA = "researcher string, n_measurements bigint"
 CURRENT_EVENTS_SCHEMA = (

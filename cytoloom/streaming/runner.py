@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from cytoloom.schema import TABLE_SCHEMAS
 from cytoloom.sources import files
 from cytoloom.sources.catalog import table_path
-from cytoloom.sources.lines import LINES_SCHEMA, LINE_FEED, is_line_table, text_line_columns
+from cytoloom.sources.lines import LINE_FEED, LINES_SCHEMA, is_line_table, text_line_columns
+from cytoloom.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,12 @@ def run_batches(
     mode: str = "append",
 ) -> None:
     """Give every micro-batch and its id to ``handle``, which must tolerate seeing an id again."""
-    _run(stream.writeStream.outputMode(mode).foreachBatch(handle), out_dir, pace)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    _run(stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy), out_dir, pace)
 
 
 def run_into_table(

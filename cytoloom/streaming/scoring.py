@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cytoloom.operators.assignment import residuals
 from cytoloom.operators.gating import valid_points
 from cytoloom.operators.trimming import DEFAULT_KEEP, flag_kept, share_of_points, summarise_trim
-from cytoloom.session import output_folder
 from cytoloom.sources.catalog import read_model
 from cytoloom.sources.versioned import AppendTable, KeyedTable
 from cytoloom.streaming.runner import CATCH_UP, Pace, run_batches, run_into_table, stream_table
 from cytoloom.views import BASELINE_MODEL, archive_points
+from cytoloom.workspace import output_folder
 
 DAILY_MIX_SCHEMA = "day timestamp, cluster_id bigint, n_points bigint, distance_sum double"
 CUTOFFS_SCHEMA = "cluster_id bigint, cutoff double"
