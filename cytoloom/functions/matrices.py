@@ -7,13 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Entries per block of a distance matrix: small enough to stay in the processor's cache.
-BLOCK_ENTRIES = 1 << 16
-
 
 def to_matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """Arrow columns as one row per record; nulls become NaN."""
-    return np.column_stack([table[name].to_numpy(zero_copy_only=False) for name in columns])
+    """Arrow columns as one row per record, still stored by column; nulls become NaN."""
+    return np.vstack([table[name].to_numpy(zero_copy_only=False) for name in columns]).T
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -27,21 +24,37 @@ def from_lists(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Points by centres, added up axis by axis so that the bits equal those of the JVM form."""
-    total = np.zeros((len(points), len(centres)))
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The matrix of squared distances between two small sets of points."""
+    total = np.zeros((len(points), len(others)))
     gap = np.empty_like(total)
-    for point_axis, centre_axis in zip(points.T, np.ascontiguousarray(centres.T)):
-        np.subtract(point_axis[:, None], centre_axis, out=gap)
+    for own_axis, other_axis in zip(points.T, np.ascontiguousarray(others.T)):
+        np.subtract(own_axis[:, None], other_axis, out=gap)
         gap *= gap
         total += gap
     return total
 
 
-def row_blocks(points: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """Slices of ``points`` whose distance matrices against ``width`` centres stay small."""
-    step = max(1, BLOCK_ENTRIES // width)
-    return (points[start : start + step] for start in range(0, len(points), step))
+def squared_distances_by_centre(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """The points' squared distances to one centre after another.
+
+    The axes are added in order, so the bits equal those of the generated JVM code.
+    """
+    axes = np.ascontiguousarray(points.T)
+    gaps = np.empty_like(axes)
+    for centre in centres:
+        np.subtract(axes, centre[:, None], out=gaps)
+        gaps *= gaps
+        yield gaps.sum(axis=0)
+
+
+def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per point, the position of the first nearest centre and the squared distance to it."""
+    position, least = np.zeros(len(points), dtype=np.intp), np.full(len(points), np.inf)
+    for candidate, squared in enumerate(squared_distances_by_centre(points, centres)):
+        np.putmask(position, squared < least, candidate)
+        np.minimum(least, squared, out=least)
+    return position, least
 
 
 def map_matrix(kernel: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]) -> Column:

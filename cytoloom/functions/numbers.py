@@ -37,6 +37,11 @@ def euclidean_distance(left: Iterable[Column], right: Iterable[Column]) -> Colum
     return F.sqrt(reduce(operator.add, [gap * gap for gap in gaps]))
 
 
+def double_sql(value: float) -> str:
+    """A finite number as an SQL literal that Spark reads back bit for bit."""
+    return f"{float(value)!r}D"
+
+
 def require_integer(name: str, value: int, minimum: int = 1) -> None:
     """Reject a parameter that is not a whole number of at least ``minimum``."""
     if isinstance(value, bool) or not isinstance(value, int) or value < minimum:

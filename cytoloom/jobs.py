@@ -26,3 +26,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         and function.__module__ == module.__name__
         and inspect.getfullargspec(function).args == ["spark", "data_dir"]
     }
+
+
+def job_summary(job: Callable[..., DataFrame]) -> str:
+    """What a job is for, in one line."""
+    return inspect.getdoc(job).splitlines()[0]

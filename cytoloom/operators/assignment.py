@@ -1,25 +1,29 @@
 """Giving each point to its nearest centre, without a join or a shuffle.
 
 Distances are Euclidean and compared before the square root; ties go to the lowest cluster id.
+The expressions are SQL text because building them from columns would cost more than a k-means
+iteration on a small table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cytoloom.functions.matrices import map_matrix, row_blocks, squared_distances, sum_over_batches
+from cytoloom.functions.matrices import (
+    map_matrix,
+    nearest_centres,
+    squared_distances_by_centre,
+    sum_over_batches,
+)
+from cytoloom.functions.numbers import double_sql
 from cytoloom.model import Model
 
 # With more coordinates than this the generated method is too long for the JVM to compile, and
 # NumPy is the faster way.
 MAX_GENERATED_TERMS = 48
 
-# SQL for the zero-based position of the first least entry of ``centre_distances``.
-NEAREST_POSITION = "array_position(centre_distances, array_min(centre_distances)) - 1"
-
 
 def assign(points: DataFrame, model: Model) -> DataFrame:
     """Add ``cluster_id`` and ``squared_distance`` of the nearest centre."""
@@ -27,17 +31,47 @@ def assign(points: DataFrame, model: Model) -> DataFrame:
         columns = ["CAST(NULL AS BIGINT) AS cluster_id", "CAST(NULL AS DOUBLE) AS squared_distance"]
         return points.selectExpr("*", *columns).limit(0)
     if len(model) * len(model.features) > MAX_GENERATED_TERMS:
-        return _assign_with_numpy(points, model, ranks=[""])
-    nearest = (
-        f"{_id_lookup(model, NEAREST_POSITION)} AS cluster_id, "
-        "array_min(centre_distances) AS squared_distance"
-    )
+        return _with_kernel_result(points, model, nearest_centres).selectExpr(
+            "* EXCEPT (_result)",
+            f"{_id_sql(model, '_result[0]')} AS cluster_id",
+            "_result[1] AS squared_distance",
+        )
+
+    # The centres enter as data, through a one-row generator. Folded into the expression as
+    # constants, they would make Spark compile and warm up new code in every iteration.
+    names = [[f"_centre_{i}_{j}" for j in range(len(model.features))] for i in range(len(model))]
+    values = dict(zip(np.ravel(names), model.matrix.ravel()))
+    fields = ", ".join(f"{double_sql(value)} AS {name}" for name, value in values.items())
+    beside_centres = points.selectExpr("*", f"inline(array(struct({fields})))")
+    assigned = assign_to_columns(beside_centres, model.features, dict(zip(model.ids, names)))
+    return assigned.selectExpr(f"* EXCEPT ({', '.join(values)})")
+
+
+def assign_to_columns(
+    rows: DataFrame, features: Sequence[str], centres: Mapping[int, Sequence[str]]
+) -> DataFrame:
+    """``assign`` for rows that carry their own centres.
+
+    ``centres`` maps ascending cluster ids to SQL for their coordinates. A null centre never wins.
+    """
+    names = [f"_to_centre_{position}" for position in range(len(centres))]
+    sums = [squared_distance_sql(features, centre) for centre in centres.values()]
+    least = f"least({', '.join(names)})" if len(names) > 1 else names[0]
+    cases = " ".join(f"WHEN {name} THEN {cluster_id}L" for name, cluster_id in zip(names, centres))
+    distances = [f"{total} AS {name}" for total, name in zip(sums, names)]
     # The generator keeps later filters from being pushed down, each with its own copy of the sums.
-    return with_centre_distances(points, model).selectExpr(
-        "* EXCEPT (centre_distances)", f"inline(array(struct({nearest})))"
+    return rows.selectExpr("*", *distances, f"{least} AS _least").selectExpr(
+        f"* EXCEPT (_least, {', '.join(names)})",
+        f"inline(array(struct(CASE _least {cases} END AS cluster_id, _least AS squared_distance)))",
     )
 
 
+def squared_distance_sql(features: Sequence[str], centre: Sequence[str]) -> str:
+    """SQL for a point's squared distance to a centre whose coordinates are given as SQL."""
+    gaps = [f"(`{name}` - {value})" for name, value in zip(features, centre, strict=True)]
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+
 def residuals(points: DataFrame, model: Model) -> DataFrame:
     """Add ``cluster_id`` and the Euclidean ``distance`` to that centre."""
     return assign(points, model).selectExpr(
@@ -53,40 +87,12 @@ def residuals_with_runner_up(points: DataFrame, model: Model) -> DataFrame:
             "CAST(NULL AS BIGINT) AS second_cluster_id",
             "CAST(NULL AS DOUBLE) AS second_distance",
         )
-    return _assign_with_numpy(points, model, ranks=["", "second_"]).select(
-        *points.columns,
-        "cluster_id",
-        F.sqrt("squared_distance").alias("distance"),
-        "second_cluster_id",
-        F.sqrt("second_squared_distance").alias("second_distance"),
-    )
-
-
-def centre_distances_sql(features: Sequence[str], n_centres: int) -> str:
-    """SQL for a point's squared distances to the centres in a flat array column ``centres``.
-
-    Entries beyond the end of the array are null. This is SQL text because building the same
-    expression from columns would cost more than a k-means iteration on a small table.
-    """
-
-    def to_centre(position: int) -> str:
-        start = position * len(features)
-        gaps = [f"(`{name}` - get(centres, {i}))" for i, name in enumerate(features, start)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return f"array({', '.join(map(to_centre, range(n_centres)))})"
-
-
-def with_centre_distances(points: DataFrame, model: Model) -> DataFrame:
-    """Add ``centre_distances``, the squared distance to every centre in id order.
-
-    The centres enter as data, through a one-row generator. Folded into the expression as
-    constants, they would make Spark compile and warm up new code in every iteration.
-    """
-    values = ", ".join(f"{value!r}D" for value in model.matrix.ravel().tolist())
-    return points.selectExpr("*", f"explode(array(array({values}))) AS centres").selectExpr(
-        "* EXCEPT (centres)",
-        f"{centre_distances_sql(model.features, len(model))} AS centre_distances",
+    return _with_kernel_result(points, model, _two_nearest_centres).selectExpr(
+        "* EXCEPT (_result)",
+        f"{_id_sql(model, '_result[0]')} AS cluster_id",
+        "sqrt(_result[1]) AS distance",
+        f"{_id_sql(model, '_result[2]')} AS second_cluster_id",
+        "sqrt(_result[3]) AS second_distance",
     )
 
 
@@ -135,36 +141,32 @@ def tally_models(points: DataFrame, models: Mapping[str, Model]) -> dict[str, Ta
 
 def tally_batch(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre: its points' number, squared distances, distances and coordinates, summed."""
-    position, squared = _nearest(points, centres, n_ranks=1).T
-    position = position.astype(np.intp)
+    position, squared = nearest_centres(points, centres)
     weights = [None, squared, np.sqrt(squared), *points.T]
-    return np.column_stack([np.bincount(position, w, len(centres)) for w in weights])
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray, n_ranks: int) -> np.ndarray:
-    """Per point, position and squared distance of the nearest centre, then of the next."""
-    blocks = []
-    for block in row_blocks(points, len(centres)):
-        distances, rows, columns = squared_distances(block, centres), np.arange(len(block)), []
-        for _ in range(n_ranks):
-            position = distances.argmin(axis=1)
-            columns += [position, distances[rows, position]]
-            distances[rows, position] = np.inf
-        blocks.append(np.column_stack(columns))
-    return np.vstack(blocks)
-
-
-def _assign_with_numpy(points: DataFrame, model: Model, ranks: Sequence[str]) -> DataFrame:
-    """Add an id and a squared distance for each column prefix in ``ranks``, nearest first."""
-    centres, n_ranks = model.matrix, len(ranks)
-    nearest = map_matrix(lambda batch: _nearest(batch, centres, n_ranks), model.features)
-    columns = []
-    for rank, prefix in enumerate(ranks):
-        columns.append(f"{_id_lookup(model, f'_nearest[{2 * rank}]')} AS {prefix}cluster_id")
-        columns.append(f"_nearest[{2 * rank + 1}] AS {prefix}squared_distance")
-    return points.withColumn("_nearest", nearest).selectExpr("* EXCEPT (_nearest)", *columns)
-
-
-def _id_lookup(model: Model, position: str) -> str:
+    return np.column_stack([np.bincount(position, weight, len(centres)) for weight in weights])
+
+
+def _two_nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Position and squared distance of each point's nearest centre, then of the next."""
+    first, second = np.zeros((2, len(points)), dtype=np.intp)
+    least, next_least = np.full((2, len(points)), np.inf)
+    for candidate, squared in enumerate(squared_distances_by_centre(points, centres)):
+        takes_lead = squared < least
+        np.putmask(second, squared < next_least, candidate)
+        np.putmask(second, takes_lead, first)
+        np.putmask(first, takes_lead, candidate)
+        np.minimum(next_least, np.maximum(least, squared), out=next_least)
+        np.minimum(least, squared, out=least)
+    return first, least, second, next_least
+
+
+def _with_kernel_result(points: DataFrame, model: Model, kernel: Callable) -> DataFrame:
+    """Add the array ``_result``, which holds a point's entries of ``kernel(points, centres)``."""
+    centres = model.matrix
+    result = map_matrix(lambda batch: np.column_stack(kernel(batch, centres)), model.features)
+    return points.withColumn("_result", result)
+
+
+def _id_sql(model: Model, position: str) -> str:
     ids = ", ".join(f"{cluster_id}L" for cluster_id in model.ids)
     return f"get(array({ids}), CAST({position} AS INT))"

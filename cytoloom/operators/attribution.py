@@ -58,7 +58,7 @@ def leaderboard_order() -> list[Column]:
 
 def order_leaderboard(totals: DataFrame) -> DataFrame:
     """The totals in leaderboard order, with ``place`` from 1."""
-    return number_rows(totals, leaderboard_order(), "place")
+    return number_rows(totals, leaderboard_order(), "place").orderBy("place")
 
 
 def leaderboard_from_counts(experiments: DataFrame, counts: DataFrame) -> DataFrame:

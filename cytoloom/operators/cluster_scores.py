@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.functions.matrices import squared_distances
+from cytoloom.functions.numbers import double_sql
 from cytoloom.model import Model
-from cytoloom.operators.assignment import Tally, assign, with_centre_distances
+from cytoloom.operators.assignment import Tally, assign, squared_distance_sql
 from cytoloom.session import local_frame
 
 
@@ -59,20 +60,20 @@ def silhouettes(points: DataFrame, model: Model) -> DataFrame:
     if len(means) < 2:
         return assigned.select("cluster_id", F.lit(0.0).alias("silhouette"))
 
-    to_cluster = [
-        f"centre_distances[{position}] + {error / size!r}D"
-        for position, (error, size) in enumerate(zip(means.errors, means.sizes))
+    to_clusters = [
+        f"{squared_distance_sql(features, list(map(double_sql, mean)))} + {double_sql(error / n)}"
+        for mean, error, n in zip(means.centres, means.errors, means.sizes)
     ]
-    to_others = [f"if(own = {position}, NULL, {term})" for position, term in enumerate(to_cluster)]
     own_clusters = local_frame(
         points.sparkSession,
         zip(means.ids, range(len(means)), means.sizes),
         "cluster_id bigint, own int, n bigint",
     )
     placed = assigned.join(F.broadcast(own_clusters), "cluster_id")
-    distances = with_centre_distances(placed, means).selectExpr(
+    to_others = [f"if(own = {i}, NULL, to_cluster[{i}])" for i in range(len(means))]
+    distances = placed.selectExpr("*", f"array({', '.join(to_clusters)}) AS to_cluster").selectExpr(
         "cluster_id",
-        f"array({', '.join(to_cluster)})[own] * try_divide(n, n - 1) AS within",
+        "to_cluster[own] * try_divide(n, n - 1) AS within",
         f"least({', '.join(to_others)}) AS nearest_other",
     )
     silhouette = "try_divide(nearest_other - within, greatest(nearest_other, within))"

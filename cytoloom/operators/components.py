@@ -1,7 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +16,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label the vertices of an undirected graph with columns ``src`` and ``dst``.
 
     Returns ``vertex`` and ``component``, one of the component's vertices, for every vertex that
-    has an edge to another. Each pass merges every vertex into the neighbour with the least hash,
-    which shrinks the graph by a constant factor. The passes therefore grow with the logarithm of
-    the graph's size, however long its chains are.
+    has an edge to another. In a pass, vertices draw lots and merge into the holder of the least
+    lot that they can see, which shrinks the graph by a constant factor. The passes therefore grow
+    with the logarithm of the graph's size, however long its chains are.
     """
     merges = []
     edges = _simple_graph(edges)
@@ -46,12 +49,33 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Per vertex, the one with the least seeded hash among itself and its neighbours."""
-    src, dst = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("vertex"))
-        for end in ("src", "dst")
-    )
-    offers = edges.select(
-        F.explode(F.array("src", "dst")).alias("vertex"), F.least(src, dst).alias("offer")
-    )
-    return materialise(offers.groupBy("vertex").agg(F.min("offer")["vertex"].alias("component")))
+    """Per vertex, the holder of the least lot among the vertices that one batch connects it to.
+
+    That always includes its neighbours. Seeing beyond them saves most passes on a small graph.
+    """
+
+    def offer_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["src"], batch["dst"]]).dictionary_encode()
+            numbers, lots = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+            lots[numbers] = np.concatenate([batch["src_lot"], batch["dst_lot"]])
+            by_lot = np.argsort(lots)
+            rank = np.argsort(by_lot)
+            least = by_lot[_least_connected(rank[numbers].reshape(2, -1), len(lots))[rank]]
+            columns = [ends.dictionary, ends.dictionary.take(least), lots[least]]
+            yield pa.record_batch(columns, ["vertex", "offer", "lot"])
+
+    drawn = edges.withColumns({f"{e}_lot": F.xxhash64(F.lit(seed), e) for e in ("src", "dst")})
+    kind = edges.schema["src"].dataType.simpleString()
+    offers = drawn.mapInArrow(offer_least, f"vertex {kind}, offer {kind}, lot bigint")
+    return materialise(offers.groupBy("vertex").agg(F.min_by("offer", "lot").alias("component")))
+
+
+def _least_connected(ends: np.ndarray, n_vertices: int) -> np.ndarray:
+    """Per vertex number, the least that the edges connect it to: hook roots, then flatten."""
+    root = np.arange(n_vertices)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

@@ -5,16 +5,14 @@ t-SNE (van der Maaten and Hinton, 2008), which costs the same whatever the numbe
 point then finds its own place among its nearest landmarks, in one scan and without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoloom.functions.matrices import map_matrix, row_blocks, squared_distances
+from cytoloom.functions.matrices import map_matrix, squared_distances, sum_over_batches, to_matrix
 from cytoloom.functions.numbers import require_integer
-from cytoloom.model import Model
-from cytoloom.operators.kmeans import fit_many
 from cytoloom.operators.moments import principal_axes
 
 LANDMARK_ITERATIONS = 2
@@ -25,25 +23,52 @@ PLACEMENT_STEPS = 3
 LANDMARK_NEIGHBOURS = 20
 POINT_NEIGHBOURS = 8
 
+# The distances of this many points to all landmarks stay in the processor's cache.
+BLOCK_POINTS = 256
+
 
 def embed(points: DataFrame, features: Sequence[str], n_landmarks: int, seed: int = 0) -> DataFrame:
-    """Add ``map_x`` and ``map_y``. Only nearness on the map has a meaning, not its axes."""
+    """Add ``map_x`` and ``map_y``. Only nearness on the map has a meaning, not its axes.
+
+    The input is read several times and should be materialised.
+    """
     require_integer("n_landmarks", n_landmarks)
-    coordinates = points.select(*features)
-    drawn = coordinates.distinct().orderBy(F.xxhash64(F.lit(seed), *features)).limit(n_landmarks)
-    start = Model.from_centres(drawn.collect(), features)
-    if len(start) < 2:
+    landmarks = _choose_landmarks(points, features, n_landmarks, seed)
+    if len(landmarks) < 2:
         return points.withColumns({"map_x": F.lit(0.0), "map_y": F.lit(0.0)})
-    landmarks = fit_many(coordinates, {"map": start}, LANDMARK_ITERATIONS)["map"].matrix
     layout = _lay_out(landmarks)
 
     def place(batch: np.ndarray) -> np.ndarray:
-        return np.vstack([_place(b, landmarks, layout) for b in row_blocks(batch, len(layout))])
+        return np.vstack([_place(block, layout) for block in _remoteness(batch, landmarks)])
 
     placed = points.withColumn("_place", map_matrix(place, features))
     return placed.selectExpr("* EXCEPT (_place)", "_place[0] AS map_x", "_place[1] AS map_y")
 
 
+def _choose_landmarks(points: DataFrame, features: Sequence[str], n: int, seed: int) -> np.ndarray:
+    """Up to ``n`` distinct points drawn by lot, then moved to the means of the points near them."""
+    drawn = points.orderBy(F.xxhash64(F.lit(seed), *points.columns)).limit(n)
+    landmarks = np.unique(to_matrix(drawn.toArrow(), features), axis=0)
+
+    def sums_by_landmark(batch: np.ndarray) -> np.ndarray:
+        nearest = np.concatenate([block.argmin(axis=1) for block in _remoteness(batch, landmarks)])
+        return np.column_stack([np.bincount(nearest, w, len(landmarks)) for w in (None, *batch.T)])
+
+    for _ in range(LANDMARK_ITERATIONS):
+        shape = (len(landmarks), 1 + len(features))
+        sums = sum_over_batches(points, features, sums_by_landmark, shape)
+        sums = sums[sums[:, 0] > 0]
+        landmarks = sums[:, 1:] / sums[:, :1]
+    return landmarks
+
+
+def _remoteness(points: np.ndarray, landmarks: np.ndarray) -> Iterator[np.ndarray]:
+    """Blocks of squared distances to the landmarks, less a constant per point, by one product."""
+    slopes, offsets = -2 * landmarks.T, (landmarks**2).sum(axis=1)
+    for start in range(0, len(points), BLOCK_POINTS):
+        yield points[start : start + BLOCK_POINTS] @ slopes + offsets
+
+
 def _affinities(squared: np.ndarray, n_neighbours: int) -> np.ndarray:
     """Gaussian weights that sum to 1 per row and have faded by about the n-th nearest."""
     excess = squared - squared.min(axis=1, keepdims=True)
@@ -74,13 +99,12 @@ def _lay_out(landmarks: np.ndarray) -> np.ndarray:
     return layout
 
 
-def _place(points: np.ndarray, landmarks: np.ndarray, layout: np.ndarray) -> np.ndarray:
+def _place(squared: np.ndarray, layout: np.ndarray) -> np.ndarray:
     """Weighted means of the nearest landmarks' places, in which those far off lose their say.
 
     A plain mean would strand a point between two islands if one of its landmarks lay on the other.
     """
-    k = min(POINT_NEIGHBOURS, len(landmarks))
-    squared = squared_distances(points, landmarks)
+    k = min(POINT_NEIGHBOURS, len(layout))
     nearest = np.argpartition(squared, k - 1, axis=1)[:, :k]
     anchors = layout[nearest]
     weights = affinities = _affinities(np.take_along_axis(squared, nearest, axis=1), k)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cytoloom.functions.numbers import LARGEST_DOUBLE
+from cytoloom.functions.numbers import LARGEST_DOUBLE, double_sql
 from cytoloom.schema import CHANNELS, SCATTER
 from cytoloom.session import collect_bounded, local_frame
 
@@ -28,7 +28,7 @@ class Gate:
         if not set(self.intervals) <= {*SCATTER, *CHANNELS}:
             return "false"
         return " AND ".join(
-            f"{channel} BETWEEN {low!r}D AND {high!r}D"
+            f"{channel} BETWEEN {double_sql(low)} AND {double_sql(high)}"
             for channel, (low, high) in self.intervals.items()
         )
 

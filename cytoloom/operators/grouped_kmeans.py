@@ -7,14 +7,14 @@ kept in a table. Both ways follow the rules of ``kmeans.cluster_summary``.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cytoloom.functions.matrices import to_matrix
 from cytoloom.functions.numbers import require_integer
 from cytoloom.model import Model
-from cytoloom.operators.assignment import NEAREST_POSITION, Tally, centre_distances_sql, tally_batch
-from cytoloom.operators.joins import join_lookup, split_by_group_size
+from cytoloom.operators.assignment import Tally, assign_to_columns, tally_batch
+from cytoloom.operators.joins import choose_lookup_join, split_by_group_size
 from cytoloom.operators.kmeans import DEFAULT_ITERATIONS
 from cytoloom.schema import columns_ddl
 from cytoloom.workspace import cached, materialise
@@ -50,26 +50,29 @@ def _fit_within_tasks(points: DataFrame, key: str, start: Model, iterations: int
 
 
 def _fit_across_tasks(points: DataFrame, key: str, start: Model, iterations: int) -> DataFrame:
-    features = start.features
-    distances = f"{centre_distances_sql(features, len(start))} AS centre_distances"
-
-    def assign_within_groups(centres: DataFrame) -> DataFrame:
-        scored = join_lookup(points, centres, [key]).selectExpr(key, *features, distances)
-        return scored.selectExpr(key, *features, f"int({NEAREST_POSITION}) AS position")
+    """Each group's centres are one row of a table: a flat array, shorter once some vanish."""
+    features, width = start.features, len(start.features)
+    slots = {
+        position + 1: [f"get(centres, {position * width + axis})" for axis in range(width)]
+        for position in range(len(start))
+    }
 
     with cached(points):
         initial = F.lit(start.matrix.ravel().tolist())
         centres = materialise(points.select(key).distinct().withColumn("centres", initial))
+        # The table only ever shrinks, so one measurement holds for all iterations.
+        join = choose_lookup_join(centres)
+
+        def clusters(current: DataFrame) -> GroupedData:
+            assigned = assign_to_columns(join(points, current, [key]), features, slots)
+            return assigned.groupBy(key, "cluster_id")
+
+        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("cluster_id", "mean")))["mean"])
         for _ in range(iterations):
-            clusters = assign_within_groups(centres).groupBy(key, "position")
-            means = clusters.agg(F.array(*map(F.avg, features)).alias("mean"))
-            in_order = F.sort_array(F.collect_list(F.struct("position", "mean")))["mean"]
-            centres = materialise(means.groupBy(key).agg(F.flatten(in_order).alias("centres")))
-        sizes = materialise(assign_within_groups(centres).groupBy(key, "position").count())
+            means = clusters(centres).agg(F.array(*map(F.avg, features)).alias("mean"))
+            centres = materialise(means.groupBy(key).agg(in_order.alias("centres")))
+        sizes = materialise(clusters(centres).agg(F.count("*").alias("n_points")))
 
-    coordinates = [
-        f"centres[position * {len(features)} + {i}] AS {name}" for i, name in enumerate(features)
-    ]
-    return sizes.join(centres, key).selectExpr(
-        key, "position + 1L AS cluster_id", "count AS n_points", *coordinates
-    )
+    first_slot = f"int(cluster_id - 1) * {width}"
+    centre = [f"centres[{first_slot} + {axis}] AS `{name}`" for axis, name in enumerate(features)]
+    return sizes.join(centres, key).selectExpr(key, "cluster_id", "n_points", *centre)

@@ -4,12 +4,13 @@ All leaves of a level are split in the same scans, so the scans grow with the de
 not with its leaves. MLlib has such a model too, but does not expose its inner nodes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cytoloom.functions.matrices import squared_distances, sum_over_batches
+from cytoloom.functions.matrices import nearest_centres, sum_over_batches
 from cytoloom.functions.numbers import require_integer
 from cytoloom.operators.moments import Moments, measure_moments, principal_axes, scatter_matrix
 from cytoloom.schema import MARKERS, columns_ddl
@@ -102,11 +103,11 @@ def _measure(points: DataFrame, root: _Node, leaves: list[_Node]) -> None:
         leaf.moments = Moments.from_scatter(total, leaf.centre)
 
 
-def _route(node: _Node, points: np.ndarray):
+def _route(node: _Node, points: np.ndarray) -> Iterator[tuple[_Node, np.ndarray]]:
+    """Every leaf below ``node`` with the points that reach it."""
     if not node.children:
         yield node, points
         return
-    centres = np.array([child.centre for child in node.children])
-    nearer = squared_distances(points, centres).argmin(axis=1)
+    nearer, _ = nearest_centres(points, np.array([child.centre for child in node.children]))
     for position, child in enumerate(node.children):
-        yield from _route(child, points[nearer == position])
+        yield from _route(child, points.T.compress(nearer == position, axis=1).T)

@@ -1,6 +1,6 @@
 """Joins and splits that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ DEFAULT_GROUP_ROWS = 100_000
 # Salting this many keys leaves no other key with more than a ten-thousandth of the rows.
 SALTED_KEYS = 10_000
 
+# A key that fills one task is met about this often when the sizes of keys are estimated.
+PROBES_PER_TASK = 100
+
 
 def max_group_rows(rows: DataFrame) -> int:
     """The most rows of one group that a single task may be given."""
@@ -40,9 +43,12 @@ def join_lookup(
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The lookup is computed once for the
     measurement and once for the join, so a costly one should be materialised first.
     """
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(key), how)
-    return salted_join(facts, lookup, key, how)
+    return choose_lookup_join(lookup)(facts, lookup, key, how)
+
+
+def choose_lookup_join(lookup: DataFrame) -> Callable[..., DataFrame]:
+    """The join that ``join_lookup`` would use, for repeated joins with tables of this size."""
+    return _broadcast_join if fits_broadcast(lookup) else salted_join
 
 
 def salted_join(
@@ -50,11 +56,13 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals each hot key's facts over as many tasks as they need.
 
-    Only the lookup rows of hot keys are repeated, once for each of those tasks.
+    Only the lookup rows of hot keys are repeated, once for each of those tasks. A key's size is
+    estimated, which affects the balance and never the result.
     """
-    key = list(key)
-    n_salts = F.ceil(F.count("*") / max_group_rows(facts)).alias("_n_salts")
-    hot = facts.groupBy(*key).agg(n_salts).where(F.col("_n_salts") > 1)
+    key, limit = list(key), max_group_rows(facts)
+    share = min(1.0, PROBES_PER_TASK / limit)
+    n_salts = F.ceil(F.count("*") / (share * limit)).alias("_n_salts")
+    hot = facts.select(*key).sample(share, 0).groupBy(*key).agg(n_salts).where("_n_salts > 1")
     hot = F.broadcast(materialise(hot.orderBy(F.desc("_n_salts")).limit(SALTED_KEYS)))
 
     # The partition id parts exact copies. Unlike a random salt, it is the same after a retry.
@@ -94,6 +102,12 @@ def split_by_group_size(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame,
     )
 
 
+def _broadcast_join(
+    facts: DataFrame, measured_lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    return facts.join(F.broadcast(measured_lookup), list(key), how)
+
+
 def _field_bytes(field: StructField) -> Column | int:
     """About what a value takes in a row: a word, plus its text if it has no fixed width."""
     if isinstance(field.dataType, (StringType, BinaryType)):

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytoloom.functions.numbers import require_integer
@@ -60,10 +60,12 @@ def view_range(points: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def centre_weight(size: str, scale: int = DEFAULT_SCALE) -> Column:
-    """A centre's bubble size: the cluster's size over ``scale``, rounded down."""
+def centre_weights(
+    summary: DataFrame, scale: int = DEFAULT_SCALE, size: str = "n_points", name: str = "weight"
+) -> DataFrame:
+    """Add each centre's bubble size: the cluster's ``size`` over ``scale``, rounded down."""
     require_integer("scale", scale)
-    return F.expr(f"`{size}` div {scale}")
+    return summary.withColumn(name, F.expr(f"`{size}` div {scale}"))
 
 
 def density_grid(assigned: DataFrame, features: Sequence[str] = MARKERS) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that keep stored tables up to date: the archive, descriptions, points and summaries."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,11 @@ UNKNOWN_MONTH = "unknown"
 SKETCH_BITS = 14
 
 
+def merged_archive(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The copy of the archive that deliveries are merged into."""
+    return KeyedTable(spark, f"{out_dir}/archive", MERGED_ARCHIVE_SCHEMA, ["sample_id"])
+
+
 def merge_delivery(spark: SparkSession, archive: DataFrame, path: str, out_dir: str) -> DataFrame:
     """Merge the measurement files at ``path`` into the copy of ``archive`` kept in ``out_dir``.
 
@@ -41,7 +47,7 @@ def merge_delivery(spark: SparkSession, archive: DataFrame, path: str, out_dir:
     merge writes only the delivery, as one version, so a stop leaves no sample half replaced.
     Returns each sample's outcome and its counts before and after.
     """
-    table = KeyedTable(spark, f"{out_dir}/archive", MERGED_ARCHIVE_SCHEMA, ["sample_id"])
+    table = merged_archive(spark, out_dir)
     table.upsert(archive, version=0)
     parsed = parse_measurements(read_lines(spark, path, numbered=True))
     with cached(_require_sample(parsed)) as rows:
@@ -103,6 +109,8 @@ def write_monthly_points(
     month = F.coalesce(utc_month("acquired_at"), F.lit(UNKNOWN_MONTH)).alias("acquired_month")
     rows = gate(measurements).select("event_id", "sample_id", *MARKERS, month)
     if months is not None:
+        if not all(re.fullmatch(rf"[0-9]{{4}}-[0-9]{{2}}|{UNKNOWN_MONTH}", m) for m in months):
+            raise ValueError(f"a month is YYYY-MM or {UNKNOWN_MONTH!r}, got {months!r}")
         rows = rows.where(F.col("acquired_month").isin(*months))
     _write_months(rows.where(~has_markers().eqNullSafe(True)), f"{out_dir}/quarantine", months)
     _write_months(rows.where(has_markers()), f"{out_dir}/points", months)

@@ -49,6 +49,16 @@ def thin_file_3d(
     return _with_constants(plot_data.thin_points(points, step), plot_data.point_bounds(points))
 
 
+def weigh_cluster_file(
+    spark: SparkSession, path: str, scale: int = DEFAULT_SCALE, strict: bool = False
+) -> DataFrame:
+    """The centres of a cluster report with their bubble sizes."""
+    parsed = parse_clusters(read_lines(spark, path))
+    report_malformed(parsed, path, strict)
+    summary = well_formed(parsed).select("cluster_id", "n_points", *MARKERS)
+    return plot_data.centre_weights(summary, scale)
+
+
 def plot_points_2d(spark: SparkSession, data_dir: str, *, step: int = DEFAULT_SCALE) -> DataFrame:
     """Thin the handed-in point file for a scatter plot of Ly6C against CD11b."""
     return thin_file_2d(spark, table_path(data_dir, "point_lines"), step)
@@ -68,14 +78,11 @@ def plot_centroids(spark: SparkSession, data_dir: str, *, scale: int = DEFAULT_S
         clusters = zip(model.ids, tally.sizes, model.sizes, model.centres)
         rows += [(name, number, n, saved, *centre) for number, n, saved, centre in clusters if n]
     sizes = columns_ddl(["cluster_id", "n_points", "n_saved"], "bigint")
-    return local_frame(spark, rows, f"model_name string, {sizes}, {columns_ddl(MARKERS)}").select(
-        "model_name",
-        "cluster_id",
-        "n_points",
-        plot_data.centre_weight("n_points", scale).alias("weight"),
-        plot_data.centre_weight("n_saved", scale).alias("saved_weight"),
-        *MARKERS,
-    )
+    centres = local_frame(spark, rows, f"model_name string, {sizes}, {columns_ddl(MARKERS)}")
+    centres = plot_data.centre_weights(centres, scale)
+    centres = plot_data.centre_weights(centres, scale, size="n_saved", name="saved_weight")
+    weights = ["n_points", "weight", "saved_weight"]
+    return centres.select("model_name", "cluster_id", *weights, *MARKERS)
 
 
 def plot_density_grid(

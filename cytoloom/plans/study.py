@@ -8,6 +8,8 @@ The ``run_*`` functions take paths. They skip and report malformed lines, or wit
 on one before anything is written. The four jobs at the end run them on a data folder.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from cytoloom.model import Model
 from cytoloom.operators.attribution import leaderboard_from_counts, valid_counts
 from cytoloom.operators.gating import flag_valid
 from cytoloom.operators.kmeans import DEFAULT_ITERATIONS, cluster_summary, random_start
+from cytoloom.operators.plot_data import labelled_points
 from cytoloom.operators.trimming import DEFAULT_KEEP, trimmed_cluster_summary
 from cytoloom.schema import MARKERS
 from cytoloom.sources.catalog import read_start, table_path
@@ -35,7 +38,9 @@ from cytoloom.sources.reports import (
     cluster_file,
     leaderboard_file,
     load_model,
+    read_clusters,
     save_model,
+    write_points,
     write_reports,
 )
 from cytoloom.views import FIRST_START, REFIT_START
@@ -93,9 +98,7 @@ def run_clustering(
     """Cluster the valid cells and write their sizes and centres."""
     require_integer("iterations", iterations)
     check_report_path(spark, report_path, overwrite)
-    parsed = _parse_cells(spark, measurements_path)
-    with cached(parsed.select("is_malformed", "is_valid", *MARKERS)) as cells:
-        skipped = _screen_cells(parsed, cells, measurements_path, strict)
+    with _screened_cells(spark, measurements_path, strict) as (cells, skipped):
         model = cluster_summary(_points(cells), start, iterations)
     save_model(spark, model, report_path, overwrite)
     return Outcome(model.to_frame(spark), skipped)
@@ -117,9 +120,7 @@ def run_trimmed_clustering(
     require_integer("iterations", iterations)
     check_report_path(spark, report_path, overwrite)
     saved = load_model(spark, model_path)
-    parsed = _parse_cells(spark, measurements_path)
-    with cached(parsed.select("is_malformed", "is_valid", *MARKERS)) as cells:
-        skipped = _screen_cells(parsed, cells, measurements_path, strict)
+    with _screened_cells(spark, measurements_path, strict) as (cells, skipped):
         model = trimmed_cluster_summary(_points(cells), saved, start, keep, iterations)
     save_model(spark, model, report_path, overwrite)
     return Outcome(model.to_frame(spark), skipped)
@@ -142,12 +143,8 @@ def run_study(
     The measurement files are parsed once for all three. The result has one row per report line.
     """
     require_integer("iterations", iterations)
-    experiments, skipped = _read_sheet(spark, experiments_path, strict)
-    parsed = _parse_cells(spark, measurements_path)
-    # A line with a bad marker cannot be clustered, but it still counts on the leaderboard.
-    counted_sample = F.when(F.col("has_scatter"), F.col("sample_id")).alias("sample_id")
-    with cached(parsed.select(counted_sample, "is_malformed", "is_valid", *MARKERS)) as cells:
-        skipped |= _screen_cells(parsed, cells, measurements_path, strict)
+    experiments, skipped_in_sheet = _read_sheet(spark, experiments_path, strict)
+    with _screened_cells(spark, measurements_path, strict, ["sample_id"]) as (cells, skipped):
         board = leaderboard_from_counts(experiments, valid_counts(cells))
         model = cluster_summary(_points(cells), start, iterations)
         refit = trimmed_cluster_summary(_points(cells), model, refit_start, keep, iterations)
@@ -164,11 +161,31 @@ def run_study(
     )
     for name, fitted in (("clusters", model), ("trimmed_clusters", refit)):
         lines = lines.unionByName(_report_lines(spark, name, fitted), allowMissingColumns=True)
-    return Outcome(lines, skipped)
+    return Outcome(lines, skipped_in_sheet | skipped)
+
+
+def run_labelling(
+    spark: SparkSession,
+    measurements_path: str,
+    model_path: str,
+    points_folder: str,
+    *,
+    strict: bool = False,
+) -> Outcome:
+    """Write every valid cell with its cluster in the report at ``model_path``, for plotting."""
+    saved = load_model(spark, model_path)
+    with _screened_cells(spark, measurements_path, strict) as (cells, skipped):
+        write_points(labelled_points(_points(cells), saved), points_folder)
+    return Outcome(read_clusters(spark, points_folder), skipped)
 
 
 def leaderboard_report(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    strict: bool = False,
+    overwrite: bool = False,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Rank researchers by the valid lines of the delivered files, and write the report."""
     return run_leaderboard(
@@ -176,43 +193,85 @@ def leaderboard_report(
         table_path(data_dir, "experiment_lines"),
         table_path(data_dir, "measurement_lines"),
         f"{output_folder(spark, out_dir, 'leaderboard_report')}/{LEADERBOARD_FILE}",
+        strict=strict,
+        overwrite=overwrite,
     ).rows
 
 
-def cluster_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Cluster the delivered files' valid cells from the recorded start, and write the report."""
+def cluster_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: str = FIRST_START,
+    iterations: int = DEFAULT_ITERATIONS,
+    strict: bool = False,
+    overwrite: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Cluster the delivered files' valid cells from a recorded start, and write the report."""
     return run_clustering(
         spark,
         table_path(data_dir, "measurement_lines"),
         f"{output_folder(spark, out_dir, 'cluster_report')}/{CLUSTERS_FILE}",
-        start=read_start(spark, data_dir, FIRST_START),
+        iterations,
+        start=read_start(spark, data_dir, start),
+        strict=strict,
+        overwrite=overwrite,
     ).rows
 
 
 def trimmed_cluster_report(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_path: str | None = None,
+    start: str = REFIT_START,
+    iterations: int = DEFAULT_ITERATIONS,
+    keep: float = DEFAULT_KEEP,
+    strict: bool = False,
+    overwrite: bool = False,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Write the cluster report, trim the delivered cells by it, and report a fresh clustering."""
-    out_dir = output_folder(spark, out_dir, "trimmed_cluster_report")
-    cluster_report(spark, data_dir, out_dir=out_dir)
-    return run_trimmed_clustering(
-        spark,
-        table_path(data_dir, "measurement_lines"),
-        f"{out_dir}/{CLUSTERS_FILE}",
-        f"{out_dir}/{TRIMMED_CLUSTERS_FILE}",
-        start=read_start(spark, data_dir, REFIT_START),
-    ).rows
-
+    """Trim the delivered cells by a cluster report, and report a fresh clustering of the rest.
 
-def full_study(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    Without ``model_path``, the cluster report is written first, from the same pass over the files.
+    """
+    out_dir = output_folder(spark, out_dir, "trimmed_cluster_report")
+    lines, report = table_path(data_dir, "measurement_lines"), f"{out_dir}/{TRIMMED_CLUSTERS_FILE}"
+    check_report_path(spark, report, overwrite)
+    fresh = read_start(spark, data_dir, start)
+    with _screened_cells(spark, lines, strict) as (cells, _):
+        if model_path is None:
+            model_path = f"{out_dir}/{CLUSTERS_FILE}"
+            first = read_start(spark, data_dir, FIRST_START)
+            fitted = cluster_summary(_points(cells), first, iterations)
+            save_model(spark, fitted, model_path, overwrite)
+        saved = load_model(spark, model_path)
+        refit = trimmed_cluster_summary(_points(cells), saved, fresh, keep, iterations)
+    save_model(spark, refit, report, overwrite)
+    return refit.to_frame(spark)
+
+
+def full_study(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    iterations: int = DEFAULT_ITERATIONS,
+    keep: float = DEFAULT_KEEP,
+    strict: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
     """Run the whole study on the delivered files; one row per line of its three reports."""
     return run_study(
         spark,
         table_path(data_dir, "experiment_lines"),
         table_path(data_dir, "measurement_lines"),
         output_folder(spark, out_dir, "full_study"),
+        iterations,
         start=read_start(spark, data_dir, FIRST_START),
         refit_start=read_start(spark, data_dir, REFIT_START),
+        keep=keep,
+        strict=strict,
     ).rows
 
 
@@ -221,18 +280,22 @@ def _read_sheet(spark: SparkSession, path: str, strict: bool) -> tuple[DataFrame
     return well_formed(sheet), {path: report_malformed(sheet, path, strict)}
 
 
-def _parse_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Measurement lines for clustering, where a bad marker inside the gate is malformed too."""
+@contextmanager
+def _screened_cells(
+    spark: SparkSession, path: str, strict: bool, keep: Sequence[str] = ()
+) -> Iterator[tuple[DataFrame, dict[str, Skipped]]]:
+    """The parsed measurement lines, cached for a block, and the report of the malformed ones.
+
+    For clustering, a bad marker inside the gate is malformed too. Such a line keeps its
+    ``sample_id``, since it still counts on the leaderboard; one with bad scatter does not.
+    """
     parsed = flag_valid(parse_measurements(read_lines(spark, path)))
     bad_scatter, bad_marker = F.col("is_malformed"), F.col("is_valid") & ~all_present(MARKERS)
-    return parsed.withColumns(
-        {"has_scatter": ~bad_scatter, "is_malformed": bad_scatter | bad_marker}
-    )
-
-
-def _screen_cells(parsed: DataFrame, cells: DataFrame, path: str, strict: bool) -> dict:
-    """Report malformed lines from the pass that fills the cache of ``cells``."""
-    return {path: report_malformed(parsed, path, strict, cells.where("is_malformed").count())}
+    sample = F.when(~bad_scatter, F.col("sample_id"))
+    parsed = parsed.withColumns({"sample_id": sample, "is_malformed": bad_scatter | bad_marker})
+    with cached(parsed.select(*keep, "is_malformed", "is_valid", *MARKERS)) as cells:
+        n_malformed = cells.where("is_malformed").count()
+        yield cells, {path: report_malformed(parsed, path, strict, n_malformed)}
 
 
 def _points(cells: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def read_start(spark: SparkSession, data_dir: str, name: str) -> Model:
 def _named_model(centres: DataFrame, name_column: str, name: str) -> Model:
     model = Model.from_frame(centres.where(F.col(name_column) == name))
     if not model:
-        raise KeyError(f"no centres with {name_column} {name!r}")
+        raise ValueError(f"no centres with {name_column} {name!r}")
     return model
 
 

@@ -17,6 +17,9 @@ from cytoloom.workspace import output_folder
 DAILY_MIX_SCHEMA = "day timestamp, cluster_id bigint, n_points bigint, distance_sum double"
 CUTOFFS_SCHEMA = "cluster_id bigint, cutoff double"
 
+# Unless told otherwise, trim radii are learnt from the cells loaded before this instant.
+HISTORY_END = datetime(2025, 3, 1, tzinfo=UTC)
+
 
 def stream_cluster_mix(
     spark: SparkSession,
@@ -40,7 +43,9 @@ def stream_cluster_mix(
         F.count("*").alias("n_points"), F.sum("distance").alias("distance_sum")
     )
     totals = totals.withColumn("day", F.col("window.start")).select(*daily.columns)
-    run_batches(totals, daily.upsert, out_dir, pace, mode="update")
+    # A replayed batch is written again. That changes no total, and Spark only saves the state
+    # of a batch whose rows were read.
+    run_batches(totals, lambda changed, _: daily.upsert(changed), out_dir, pace, mode="update")
 
     windows = daily.read().groupBy(F.window("day", f"{days} days", "1 day"), "cluster_id")
     windows = windows.agg(F.sum("n_points").alias("n_points"), F.sum("distance_sum").alias("total"))
@@ -59,7 +64,7 @@ def stream_outlier_alerts(
     data_dir: str,
     *,
     model: str = BASELINE_MODEL,
-    since: datetime = datetime(2025, 3, 1, tzinfo=UTC),
+    since: datetime = HISTORY_END,
     keep: float = DEFAULT_KEEP,
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,

@@ -5,14 +5,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cytoloom.operators.joins import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
+from tests.facility import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with an odd offset and summer time exposes any job that is not truly in UTC.
@@ -24,8 +26,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +45,12 @@ def large_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(params=["medium_data", "odd_data"])
+def any_data(request):
+    """Run a test once on the facility's tables and once on the odd rows."""
+    return request.getfixturevalue(request.param)
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
@@ -57,7 +70,14 @@ def settings(spark, values):
 @pytest.fixture
 def tight_limits(spark):
     """Limits so low that a few rows take the paths meant for hot keys and large lookups."""
-    with settings(spark, {BROADCAST_BYTES_SETTING: 0, GROUP_ROWS_SETTING: 12}):
+    limits = {
+        BROADCAST_BYTES_SETTING: 0,
+        GROUP_ROWS_SETTING: 12,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 16,
+        "spark.sql.shuffle.partitions": 3,
+    }
+    with settings(spark, limits):
         yield
 
 
