@@ -40,7 +40,7 @@ PAIRS = "key string, n bigint"
             {"2": 2.0, ".5": 0.5, "5.": 5.0, " 1E-1\t": 0.1},
             ["", ".", "0.5f", "1d", "nan", "Infinity", "0x1p3", "1e999"],
         ),
-        (clean_name, {" ZOË \t Lu\r": "zoë lu", "A B": "a b"}, []),
+        (clean_name, {" ZOE\u0308 \t Lu\r": "zoë lu", "A\u00a0B": "a\u00a0b"}, []),
     ],
 )
 def test_text_functions(spark, parse, readable, unreadable):
