@@ -1,12 +1,15 @@
 """Bridges from numeric columns to NumPy, for arithmetic too wide for generated JVM code."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The only column of a packed table.
+_BLOCK = "_block"
+
 
 def to_matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """Arrow columns as one row per record, still stored by column; nulls become NaN."""
@@ -67,13 +70,26 @@ def map_matrix(kernel: Callable[[np.ndarray], np.ndarray], columns: Sequence[str
     return apply_kernel(F.array(*columns).cast("array<double>"))
 
 
+def pack(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` as one binary block per batch, to be cached for many ``sum_over_batches`` calls.
+
+    A block reaches NumPy by a plain copy, where rows would be converted one by one in every pass.
+    """
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matrix in _matrices(batches, columns):
+            yield pa.record_batch({_BLOCK: [matrix.T.astype(float).tobytes()]})
+
+    return rows.select(*columns).mapInArrow(to_blocks, f"{_BLOCK} binary")
+
+
 def sum_over_batches(
     rows: DataFrame,
     columns: Sequence[str],
     kernel: Callable[[np.ndarray], np.ndarray],
     shape: tuple[int, ...],
 ) -> np.ndarray:
-    """Add up ``kernel``'s fixed-shape statistics over all batches of ``rows``.
+    """Add up ``kernel``'s fixed-shape statistics over all batches of ``rows``, packed or not.
 
     Every task emits one partial sum and Spark adds the partial sums entry by entry, so neither
     the shuffle nor the collected result grows with the number of rows in a task.
@@ -81,12 +97,30 @@ def sum_over_batches(
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for batch in batches:
-            total += kernel(to_matrix(batch, columns))
+        for matrix in _matrices(batches, columns):
+            total += kernel(matrix)
         yield pa.record_batch({"entry": np.arange(total.size), "value": total.ravel()})
 
-    partials = rows.select(*columns).mapInArrow(partial_sums, "entry bigint, value double")
+    needed = rows if rows.columns == [_BLOCK] else rows.select(*columns)
+    partials = needed.mapInArrow(partial_sums, "entry bigint, value double")
     result = np.zeros(shape)
     for entry, value in partials.groupBy("entry").sum("value").collect():
         result.flat[entry] = value
     return result
+
+
+def first_point(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """Some row of ``rows``, packed or not; zeros if there is none."""
+    for matrix in _matrices(rows.limit(1).toArrow().to_batches(), columns):
+        if len(matrix):
+            return matrix[0].astype(float)
+    return np.zeros(len(columns))
+
+
+def _matrices(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        if batch.schema.names == [_BLOCK]:
+            for block in batch[_BLOCK]:
+                yield np.frombuffer(block.as_buffer()).reshape(len(columns), -1).T
+        else:
+            yield to_matrix(batch, columns)

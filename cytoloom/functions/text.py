@@ -1,11 +1,11 @@
 """Strict parsing and cleaning of text fields."""
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cytoloom.functions.numbers import finite_or_null
-
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 # Spark's casts also take "0.5f", "0x1p3" and "nan", so the spelling is checked first.
@@ -25,7 +25,9 @@ def parse_integer(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number, exponent and padding allowed; null for anything else."""
-    return finite_or_null(F.when(text.rlike(DECIMAL_PATTERN), text).try_cast("double"))
+    number = F.when(text.rlike(DECIMAL_PATTERN), text).try_cast("double")
+    # A huge exponent overflows. Unlike a range test, nullif does not parse the text again.
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def clean_name(name: Column | str) -> Column:

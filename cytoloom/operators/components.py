@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoloom.operators.joins import join_lookup
+from cytoloom.operators.skew import join_lookup
 from cytoloom.workspace import materialise
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cytoloom.model import Model
 from cytoloom.operators.assignment import assign
-from cytoloom.operators.joins import join_lookup
 from cytoloom.operators.neighbours import exact_neighbourhoods
 from cytoloom.operators.ranking import top_per_group
+from cytoloom.operators.skew import join_lookup
 from cytoloom.workspace import materialise
 
 # Distances between mixes are compared to this many decimals, so that equal ones tie.

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoloom.operators.joins import join_lookup, split_by_group_size
 from cytoloom.operators.ranking import running_total
+from cytoloom.operators.skew import by_group_size, join_lookup
 from cytoloom.workspace import materialise
 
 
@@ -34,11 +34,12 @@ def robust_summary(points: DataFrame, key: str, markers: Sequence[str]) -> DataF
     A group that fits one task is sorted there, in a single shuffle. Larger ones are ranked in
     ranges, twice: for the median and then for the deviations from it.
     """
-    small, large = split_by_group_size(points, [key])
-    summary = _summarise_in_arrays(small, key, markers)
-    if large is None:
-        return summary
-    return summary.unionByName(_summarise_in_ranges(large, key, markers))
+    return by_group_size(
+        points,
+        [key],
+        small=lambda rows: _summarise_in_arrays(rows, key, markers),
+        large=lambda rows: _summarise_in_ranges(rows, key, markers),
+    )
 
 
 def distance_from_pool(points: DataFrame, key: str, markers: Sequence[str]) -> DataFrame:
@@ -47,15 +48,38 @@ def distance_from_pool(points: DataFrame, key: str, markers: Sequence[str]) -> D
     The gap between the two step functions peaks at one of the group's own values or just before
     it, so a group is only ever compared with the pool at those values.
     """
-    values = points.unpivot(key, list(markers), "marker", "value")
-    at, below = "running_total / group_total", "(running_total - n) / group_total"
-    pool = value_ranks(values, ["marker"])
-    pool = pool.selectExpr("marker", "value", f"{at} AS pool_at", f"{below} AS pool_below")
-    own = value_ranks(values.where(F.isnotnull(key)), [key, "marker"])
-    compared = join_lookup(own, materialise(pool), ["marker", "value"])
+    steps = ["running_total / group_total AS at", "(running_total - n) / group_total AS below"]
+    pool = value_ranks(_marker_values(points, key, markers), ["marker"])
+    pool = pool.selectExpr("marker", "value", f"struct({', '.join(steps)}) AS pool")
+    own = by_group_size(
+        points.where(F.isnotnull(key)),
+        [key],
+        small=lambda rows: _ranks_in_arrays(rows, key, markers),
+        large=lambda rows: value_ranks(_marker_values(rows, key, markers), [key, "marker"]),
+    )
+    compared = join_lookup(own.selectExpr("*", *steps), materialise(pool), ["marker", "value"])
     return compared.groupBy(key, "marker").agg(
         F.sum("n").alias("n_points"),
-        F.expr(f"max(greatest({at} - pool_at, pool_below - {below})) AS ks_distance"),
+        F.expr("max(greatest(at - pool.at, pool.below - below)) AS ks_distance"),
+    )
+
+
+def _marker_values(points: DataFrame, key: str, markers: Sequence[str]) -> DataFrame:
+    return points.unpivot(key, list(markers), "marker", "value")
+
+
+def _sorted_arrays(points: DataFrame, key: str, markers: Sequence[str]) -> DataFrame:
+    """Per key and ``marker``: ``n_points`` and the ``sorted`` values. Groups must fit a task."""
+    lists = [F.sort_array(F.collect_list(name)).alias(name) for name in markers]
+    groups = points.groupBy(key).agg(F.count("*").alias("n_points"), *lists)
+    return groups.unpivot([key, "n_points"], list(markers), "marker", "sorted")
+
+
+def _ranks_in_arrays(points: DataFrame, key: str, markers: Sequence[str]) -> DataFrame:
+    """The columns of ``value_ranks``, though equal values keep a row each."""
+    groups = _sorted_arrays(points, key, markers)
+    return groups.selectExpr("*", "posexplode(sorted) AS (i, value)").selectExpr(
+        key, "marker", "value", "1L AS n", "i + 1L AS running_total", "n_points AS group_total"
     )
 
 
@@ -63,10 +87,8 @@ def _summarise_in_arrays(points: DataFrame, key: str, markers: Sequence[str]) ->
     def middle(values: str) -> str:
         return f"({values}[int((n_points - 1) div 2)] + {values}[int(n_points div 2)]) / 2"
 
-    lists = [F.sort_array(F.collect_list(name)).alias(name) for name in markers]
-    groups = points.groupBy(key).agg(F.count("*").alias("n_points"), *lists)
     return (
-        groups.unpivot([key, "n_points"], list(markers), "marker", "sorted")
+        _sorted_arrays(points, key, markers)
         .selectExpr("*", f"{middle('sorted')} AS median_value")
         .selectExpr("*", "sort_array(transform(sorted, x -> abs(x - median_value))) AS deviations")
         .selectExpr(
@@ -83,7 +105,7 @@ def _summarise_in_arrays(points: DataFrame, key: str, markers: Sequence[str]) ->
 
 def _summarise_in_ranges(points: DataFrame, key: str, markers: Sequence[str]) -> DataFrame:
     group = [key, "marker"]
-    ranks = value_ranks(points.unpivot(key, list(markers), "marker", "value"), group)
+    ranks = value_ranks(_marker_values(points, key, markers), group)
     medians = ranks.groupBy(*group).agg(
         F.sum("n").alias("n_points"),
         F.min("value").alias("min_value"),

@@ -11,9 +11,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoloom.functions.matrices import map_matrix, squared_distances, sum_over_batches, to_matrix
+from cytoloom.functions.matrices import (
+    map_matrix,
+    pack,
+    squared_distances,
+    sum_over_batches,
+    to_matrix,
+)
 from cytoloom.functions.numbers import require_integer
 from cytoloom.operators.moments import principal_axes
+from cytoloom.operators.skew import for_sketching
+from cytoloom.workspace import cached
 
 LANDMARK_ITERATIONS = 2
 LAYOUT_STEPS = 400
@@ -30,7 +38,7 @@ BLOCK_POINTS = 256
 def embed(points: DataFrame, features: Sequence[str], n_landmarks: int, seed: int = 0) -> DataFrame:
     """Add ``map_x`` and ``map_y``. Only nearness on the map has a meaning, not its axes.
 
-    The input is read several times and should be materialised.
+    The input is read three times.
     """
     require_integer("n_landmarks", n_landmarks)
     landmarks = _choose_landmarks(points, features, n_landmarks, seed)
@@ -47,18 +55,19 @@ def embed(points: DataFrame, features: Sequence[str], n_landmarks: int, seed: in
 
 def _choose_landmarks(points: DataFrame, features: Sequence[str], n: int, seed: int) -> np.ndarray:
     """Up to ``n`` distinct points drawn by lot, then moved to the means of the points near them."""
-    drawn = points.orderBy(F.xxhash64(F.lit(seed), *points.columns)).limit(n)
+    drawn = for_sketching(points).orderBy(F.xxhash64(F.lit(seed), *points.columns)).limit(n)
     landmarks = np.unique(to_matrix(drawn.toArrow(), features), axis=0)
 
     def sums_by_landmark(batch: np.ndarray) -> np.ndarray:
         nearest = np.concatenate([block.argmin(axis=1) for block in _remoteness(batch, landmarks)])
         return np.column_stack([np.bincount(nearest, w, len(landmarks)) for w in (None, *batch.T)])
 
-    for _ in range(LANDMARK_ITERATIONS):
-        shape = (len(landmarks), 1 + len(features))
-        sums = sum_over_batches(points, features, sums_by_landmark, shape)
-        sums = sums[sums[:, 0] > 0]
-        landmarks = sums[:, 1:] / sums[:, :1]
+    with cached(pack(points, features)) as blocks:
+        for _ in range(LANDMARK_ITERATIONS):
+            shape = (len(landmarks), 1 + len(features))
+            sums = sum_over_batches(blocks, features, sums_by_landmark, shape)
+            sums = sums[sums[:, 0] > 0]
+            landmarks = sums[:, 1:] / sums[:, :1]
     return landmarks
 
 

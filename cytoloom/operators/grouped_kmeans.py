@@ -14,8 +14,8 @@ from cytoloom.functions.matrices import to_matrix
 from cytoloom.functions.numbers import require_integer
 from cytoloom.model import Model
 from cytoloom.operators.assignment import Tally, assign_to_columns, tally_batch
-from cytoloom.operators.joins import choose_lookup_join, split_by_group_size
 from cytoloom.operators.kmeans import DEFAULT_ITERATIONS
+from cytoloom.operators.skew import by_group_size, choose_lookup_join
 from cytoloom.schema import columns_ddl
 from cytoloom.workspace import cached, materialise
 
@@ -25,11 +25,12 @@ def cluster_each_group(
 ) -> DataFrame:
     """The cluster summary of every non-null ``key``, each fitted from the same ``start``."""
     require_integer("iterations", iterations)
-    small, large = split_by_group_size(points.select(key, *start.features), [key])
-    summary = _fit_within_tasks(small, key, start, iterations)
-    if large is None:
-        return summary
-    return summary.unionByName(_fit_across_tasks(large, key, start, iterations))
+    return by_group_size(
+        points.select(key, *start.features),
+        [key],
+        small=lambda rows: _fit_within_tasks(rows, key, start, iterations),
+        large=lambda rows: _fit_across_tasks(rows, key, start, iterations),
+    )
 
 
 def _fit_within_tasks(points: DataFrame, key: str, start: Model, iterations: int) -> DataFrame:

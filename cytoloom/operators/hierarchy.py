@@ -4,13 +4,14 @@ All leaves of a level are split in the same scans, so the scans grow with the de
 not with its leaves. MLlib has such a model too, but does not expose its inner nodes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cytoloom.functions.matrices import nearest_centres, sum_over_batches
+from cytoloom.functions.matrices import nearest_centres, pack, sum_over_batches
 from cytoloom.functions.numbers import require_integer
 from cytoloom.operators.moments import Moments, measure_moments, principal_axes, scatter_matrix
 from cytoloom.schema import MARKERS, columns_ddl
@@ -37,7 +38,7 @@ class _Node:
 
 
 def cluster_tree(
-    points: DataFrame, n_leaves: int, features=MARKERS, iterations: int = 3
+    points: DataFrame, n_leaves: int, features: Sequence[str] = MARKERS, iterations: int = 3
 ) -> DataFrame:
     """One row per node of a tree with ``n_leaves`` leaves, or one per distinct point if fewer.
 
@@ -45,12 +46,12 @@ def cluster_tree(
     """
     require_integer("n_leaves", n_leaves)
     require_integer("iterations", iterations)
-    with cached(points.select(*features)) as coordinates:
-        overall = measure_moments(coordinates, features)
+    with cached(pack(points, features)) as blocks:
+        overall = measure_moments(blocks, features)
         root = _Node(overall.mean, overall)
         level, n_grown = [root], 1
         while level and n_grown < n_leaves:
-            level = _split_level(coordinates, root, level, iterations)
+            level = _split_level(level, partial(_measure, blocks, features, root), iterations)
             n_grown += len(level) // 2
 
     # The last level has more splits than are wanted, so the most useful are chosen from the top.
@@ -71,7 +72,9 @@ def cluster_tree(
     return local_frame(points.sparkSession, rows, schema)
 
 
-def _split_level(points: DataFrame, root: _Node, level: list[_Node], iterations: int) -> list:
+def _split_level(
+    level: list[_Node], measure: Callable[[list[_Node]], None], iterations: int
+) -> list[_Node]:
     """Give each node two children, unless all its points are equal, and return the children."""
     for node in level:
         variances, axes = principal_axes(node.moments.covariance)
@@ -79,26 +82,26 @@ def _split_level(points: DataFrame, root: _Node, level: list[_Node], iterations:
         step = axes[0] * np.sqrt(2 / np.pi * variances[0])
         node.children = [_Node(node.moments.mean - step), _Node(node.moments.mean + step)]
     children = [child for node in level for child in node.children]
-    _measure(points, root, children)
+    measure(children)
     for _ in range(iterations):
         for child in children:
             child.centre = child.moments.mean
-        _measure(points, root, children)
+        measure(children)
     for node in level:
         if not all(child.moments.weight for child in node.children):
             node.children = []
     return [child for node in level for child in node.children]
 
 
-def _measure(points: DataFrame, root: _Node, leaves: list[_Node]) -> None:
+def _measure(blocks: DataFrame, features: Sequence[str], root: _Node, leaves: list[_Node]) -> None:
     """Route all points down the tree in one scan, and set the moments of ``leaves``."""
 
     def scatter_by_leaf(batch: np.ndarray) -> np.ndarray:
         reached = dict(_route(root, batch))
         return np.stack([scatter_matrix(reached[leaf], leaf.centre) for leaf in leaves])
 
-    side = len(points.columns) + 1
-    totals = sum_over_batches(points, points.columns, scatter_by_leaf, (len(leaves), side, side))
+    side = len(features) + 1
+    totals = sum_over_batches(blocks, features, scatter_by_leaf, (len(leaves), side, side))
     for leaf, total in zip(leaves, totals):
         leaf.moments = Moments.from_scatter(total, leaf.centre)
 

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytoloom.functions.matrices import pack
 from cytoloom.functions.numbers import require_integer
 from cytoloom.model import Model
 from cytoloom.operators.assignment import Tally, assign, tally_models
@@ -122,15 +123,17 @@ def fit_many(
     Without points the result is empty.
     """
     require_integer("iterations", iterations)
-    models = dict(starts)
-    with cached(points):
+    if not starts:
+        return {}
+    models, (features,) = dict(starts), {start.features for start in starts.values()}
+    with cached(pack(points, features)) as blocks:
         for _ in range(iterations):
             models = {
-                name: Model.from_centres(tally.means, models[name].features)
-                for name, tally in tally_models(points, models).items()
+                name: Model.from_centres(tally.means, features)
+                for name, tally in tally_models(blocks, models).items()
                 if len(tally.winners)
             }
-        tallies = tally_models(points, models)
+        tallies = tally_models(blocks, models)
     return {name: sized_model(models[name], tally) for name, tally in tallies.items()}
 
 

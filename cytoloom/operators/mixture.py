@@ -6,12 +6,13 @@ of all-zero and saturated cells that instruments produce can make a component si
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoloom.functions.matrices import map_matrix, sum_over_batches
+from cytoloom.functions.matrices import map_matrix, pack, sum_over_batches
 from cytoloom.functions.numbers import require_integer
 from cytoloom.operators.moments import Moments, measure_moments, scatter_matrix
 from cytoloom.workspace import cached
@@ -39,7 +40,7 @@ class Mixture:
         """Each point's probability of belonging to each component, and its log density."""
         joint = np.empty((len(self.weights), len(points)))
         for i, factor in enumerate(np.linalg.cholesky(self.covariances)):
-            whitened = np.einsum("de,ne->dn", np.linalg.inv(factor), points - self.means[i])
+            whitened = np.linalg.inv(factor) @ (points - self.means[i]).T
             log_volume = np.log(np.diag(factor) * np.sqrt(2 * np.pi)).sum()
             joint[i] = np.log(self.weights[i]) - log_volume - (whitened**2).sum(axis=0) / 2
         peak = joint.max(axis=0)
@@ -63,18 +64,19 @@ def fit_mixture(
     require_integer("n_components", n_components)
     if n_components > 2 ** len(features):
         raise ValueError(f"{len(features)} features allow at most {2 ** len(features)} components")
-    with cached(points.select(*features)) as coordinates:
-        overall = measure_moments(coordinates, features)
+    with cached(pack(points, features)) as blocks:
+        overall = measure_moments(blocks, features)
+        maximise = partial(_maximise, blocks, tuple(features), overall)
 
         def by_side_of_mean(batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             group = (batch > overall.mean) @ (1 << np.arange(len(features))) % n_components
             return np.arange(n_components)[:, None] == group, np.zeros(len(batch))
 
         origins = np.tile(overall.mean, (n_components, 1))
-        mixture, _ = _maximise(coordinates, by_side_of_mean, origins, overall)
+        mixture, _ = maximise(by_side_of_mean, origins)
         previous = -np.inf
         for _ in range(max_iterations):
-            mixture, reached = _maximise(coordinates, mixture.expectation, mixture.means, overall)
+            mixture, reached = maximise(mixture.expectation, mixture.means)
             if reached - previous < tolerance:
                 break
             previous = reached
@@ -94,23 +96,27 @@ def memberships(points: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _maximise(
-    points: DataFrame, expectation: Expectation, origins: np.ndarray, overall: Moments
+    blocks: DataFrame,
+    features: tuple[str, ...],
+    overall: Moments,
+    expectation: Expectation,
+    origins: np.ndarray,
 ) -> tuple[Mixture, float]:
     """The best mixture for the memberships, and the mean log likelihood that came with them."""
-    side = len(points.columns) + 1
+    side = len(features) + 1
 
     def statistics(batch: np.ndarray) -> np.ndarray:
         shares, log_densities = expectation(batch)
         scatters = [scatter_matrix(batch, origin, share) for origin, share in zip(origins, shares)]
         return np.append(scatters, log_densities.sum())
 
-    totals = sum_over_batches(points, points.columns, statistics, (len(origins) * side**2 + 1,))
+    totals = sum_over_batches(blocks, features, statistics, (len(origins) * side**2 + 1,))
     parts = map(Moments.from_scatter, totals[:-1].reshape(-1, side, side), origins)
     parts = sorted(parts, key=lambda part: tuple(part.mean))
     weights = np.array([max(part.weight, WEIGHT_FLOOR) for part in parts])
     floor = np.eye(side - 1) * VARIANCE_FLOOR * (np.trace(overall.covariance) or 1.0)
     mixture = Mixture(
-        features=tuple(points.columns),
+        features=features,
         weights=weights / weights.sum(),
         means=np.array([part.mean for part in parts]),
         covariances=np.array([part.covariance + floor for part in parts]),

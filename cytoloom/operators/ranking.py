@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytoloom.operators.joins import max_group_rows
+from cytoloom.operators.skew import max_group_rows
 from cytoloom.session import local_frame, shuffle_partitions
 from cytoloom.workspace import materialise
 
@@ -53,13 +53,23 @@ def running_total(
     # Only a range's first and last group can reach into another: two rows per shuffle partition.
     offsets = F.broadcast(offsets.where((F.col("_before") != 0) | (F.col("_elsewhere") != 0)))
 
-    ordered = Window.partitionBy(*piece).orderBy(*order_by)
+    within = running_total_within_tasks(ranged, piece, order_by, weight)
+    return within.join(offsets, piece, "left").select(
+        *rows.columns,
+        (F.col("running_total") + F.zeroifnull("_before")).alias("running_total"),
+        (F.col("group_total") + F.zeroifnull("_elsewhere")).alias("group_total"),
+    )
+
+
+def running_total_within_tasks(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], weight: str
+) -> DataFrame:
+    """``running_total`` by a plain window, for groups that are known to fit one task."""
+    ordered = Window.partitionBy(*group_by).orderBy(*order_by)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return ranged.join(offsets, piece, "left").select(
-        *rows.columns,
-        (F.sum(weight).over(so_far) + F.zeroifnull("_before")).alias("running_total"),
-        (F.sum(weight).over(whole) + F.zeroifnull("_elsewhere")).alias("group_total"),
+    return rows.withColumns(
+        {"running_total": F.sum(weight).over(so_far), "group_total": F.sum(weight).over(whole)}
     )
 
 

@@ -20,6 +20,9 @@ SALTED_KEYS = 10_000
 # A key that fills one task is met about this often when the sizes of keys are estimated.
 PROBES_PER_TASK = 100
 
+# One task merges the sketches that all others made of a group, so their number is bounded.
+MAX_SKETCHING_TASKS = 10_000
+
 
 def max_group_rows(rows: DataFrame) -> int:
     """The most rows of one group that a single task may be given."""
@@ -86,20 +89,28 @@ def rows_of_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return join_lookup(stored.where(F.col(last).between(low, high)), keys, keys.columns, "semi")
 
 
-def split_by_group_size(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Part the rows of groups that fit one task from those of larger groups, if there are any.
+def by_group_size(
+    rows: DataFrame,
+    key: Sequence[str],
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``small`` to the groups that fit one task and ``large`` to the others, if any.
 
-    The key must not be null.
+    Both give the same columns. The key must not be null, and ``rows`` are read up to three times.
     """
     sizes = rows.groupBy(*key).agg(F.count("*").alias("_n_rows"))
-    large = materialise(sizes.where(F.col("_n_rows") > max_group_rows(rows)))
-    if large.isEmpty():
-        return rows, None
-    sized = join_lookup(rows, large, key, "left")
-    return (
-        sized.where(F.isnull("_n_rows")).select(*rows.columns),
-        sized.where(F.isnotnull("_n_rows")).select(*rows.columns),
-    )
+    hot = materialise(sizes.where(F.col("_n_rows") > max_group_rows(rows)).select(*key))
+    if hot.isEmpty():
+        return small(rows)
+    join = choose_lookup_join(hot)
+    few, many = (join(rows, hot, key, how).select(*rows.columns) for how in ("anti", "semi"))
+    return small(few).unionByName(large(many))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """All ``rows``, without a shuffle, in few enough tasks for an aggregate with large partials."""
+    return rows.coalesce(MAX_SKETCHING_TASKS)
 
 
 def _broadcast_join(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cytoloom.functions.text import clean_name
 from cytoloom.operators.attribution import explode_researchers
 from cytoloom.operators.components import connected_components, relabel
-from cytoloom.operators.joins import join_lookup
+from cytoloom.operators.skew import join_lookup
 from cytoloom.workspace import materialise
 
 # A team is paired in tiles of about this many names a side, so a large one spreads over tasks.

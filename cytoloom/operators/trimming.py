@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from cytoloom.functions.numbers import require_integer
 from cytoloom.model import Model
 from cytoloom.operators.assignment import residuals
-from cytoloom.operators.joins import max_group_rows
 from cytoloom.operators.kmeans import DEFAULT_ITERATIONS, cluster_summary
 from cytoloom.operators.ranking import repeat_rows, running_total
+from cytoloom.operators.skew import max_group_rows
 from cytoloom.schema import MARKERS
 from cytoloom.session import local_frame
 from cytoloom.workspace import cached

@@ -8,20 +8,15 @@ from pyspark.sql import functions as F
 
 from cytoloom.functions.times import month_label, utc_date, utc_month
 from cytoloom.operators.gating import gate, has_markers, in_gate
-from cytoloom.operators.joins import join_lookup
-from cytoloom.plans.ingest import quarantine_table
+from cytoloom.operators.skew import for_sketching, join_lookup
+from cytoloom.plans.ingest import quarantine_malformed
 from cytoloom.schema import EXPERIMENT_FIELDS, MARKERS, TABLE_SCHEMAS, columns_ddl
 from cytoloom.sources import files
 from cytoloom.sources.catalog import read_table, table_path
-from cytoloom.sources.delimited import (
-    malformed_lines,
-    parse_experiments,
-    parse_measurements,
-    well_formed,
-)
+from cytoloom.sources.delimited import parse_experiments, parse_measurements, well_formed
 from cytoloom.sources.lines import read_lines
 from cytoloom.sources.versioned import KeyedTable
-from cytoloom.workspace import cached, materialise, output_folder
+from cytoloom.workspace import materialise, output_folder
 
 MERGED_ARCHIVE_SCHEMA = f"sample_id string, fsc_a bigint, ssc_a bigint, {columns_ddl(MARKERS)}"
 MONTHLY_POINTS_SCHEMA = (
@@ -49,16 +44,14 @@ def merge_delivery(spark: SparkSession, archive: DataFrame, path: str, out_dir:
     """
     table = merged_archive(spark, out_dir)
     table.upsert(archive, version=0)
-    parsed = parse_measurements(read_lines(spark, path, numbered=True))
-    with cached(_require_sample(parsed)) as rows:
-        _quarantine(rows, out_dir)
-        table.upsert(well_formed(rows))
-        delivered = materialise(well_formed(rows).select("sample_id").distinct())
+    lines = read_lines(spark, path, numbered=True)
+    contents = quarantine_malformed(_require_sample(parse_measurements(lines, markers=())), out_dir)
+    table.upsert(well_formed(_require_sample(parse_measurements(lines))))
 
     # One aggregate over all three keeps the null sample together, which a join would not.
     tagged = [
         archive.select("sample_id", F.lit("before").alias("side"), F.lit(False).alias("is_valid")),
-        delivered.select("sample_id", F.lit("delivery"), F.lit(False)),
+        well_formed(contents).select("sample_id", F.lit("delivery"), F.lit(False)),
         table.read().select("sample_id", F.lit("after"), in_gate()),
     ]
     side = F.col("side")
@@ -84,7 +77,7 @@ def apply_sheet(spark: SparkSession, experiments: DataFrame, path: str, out_dir:
     table = KeyedTable(spark, f"{out_dir}/experiments", TABLE_SCHEMAS["experiments"], ["sample_id"])
     table.upsert(experiments, version=0)
     rows = _require_sample(parse_experiments(read_lines(spark, path, numbered=True)))
-    _quarantine(rows, out_dir)
+    quarantine_malformed(rows, out_dir)
 
     fields = F.struct(*[F.nullif(name, F.lit("")).alias(name) for name in EXPERIMENT_FIELDS[1:]])
     last_line = F.max_by(fields, F.struct("file_name", "line_no")).alias("last_line")
@@ -122,7 +115,7 @@ def daily_summaries(measurements: DataFrame) -> DataFrame:
     """Per UTC load day: the valid rows, and HyperLogLog sketches of their events and samples."""
     # Hashing lets the empty sample id count; the sketch would ignore it as text.
     sample = F.when(F.isnotnull("sample_id"), F.xxhash64("sample_id"))
-    days = gate(measurements).groupBy(utc_date("loaded_at").alias("loaded_date"))
+    days = for_sketching(gate(measurements)).groupBy(utc_date("loaded_at").alias("loaded_date"))
     return days.agg(
         F.count("*").alias("n_rows"),
         F.hll_sketch_agg("event_id", SKETCH_BITS).alias("events"),
@@ -188,15 +181,8 @@ def approx_distinct_events(
 
 
 def _require_sample(parsed: DataFrame) -> DataFrame:
-    """Treat a line without a sample as malformed, and keep the text of malformed lines only."""
-    is_malformed = F.col("is_malformed") | (F.col("sample_id") == "")
-    bad_text = F.when(is_malformed, F.col("line_text"))
-    return parsed.withColumns({"is_malformed": is_malformed, "line_text": bad_text})
-
-
-def _quarantine(parsed: DataFrame, out_dir: str) -> None:
-    quarantine = quarantine_table(parsed.sparkSession, out_dir)
-    quarantine.upsert(malformed_lines(parsed), keys=parsed.select("file_name").distinct())
+    """Treat a line without a sample as malformed."""
+    return parsed.withColumn("is_malformed", F.col("is_malformed") | (F.col("sample_id") == ""))
 
 
 def _write_months(rows: DataFrame, path: str, months: Sequence[str] | None) -> None:

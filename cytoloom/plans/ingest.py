@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoloom.functions.text import strip
 from cytoloom.operators.attribution import split_researchers
 from cytoloom.operators.gating import flag_valid, in_gate
-from cytoloom.operators.joins import join_lookup
 from cytoloom.operators.ranking import running_total
+from cytoloom.operators.skew import join_lookup
 from cytoloom.schema import EXPERIMENT_FIELDS, MARKERS, SCATTER, columns_ddl
 from cytoloom.sources import delimited
 from cytoloom.sources.catalog import table_path
 from cytoloom.sources.delimited import QUARANTINE_SCHEMA, malformed_lines, well_formed
 from cytoloom.sources.lines import read_lines
 from cytoloom.sources.versioned import KeyedTable
-from cytoloom.workspace import cached, materialise, output_folder
+from cytoloom.workspace import materialise, output_folder
 
 LOADED_MEASUREMENTS_SCHEMA = (
     "file_name string, line_no bigint, sample_id string, fsc_a bigint, ssc_a bigint, "
@@ -34,14 +33,30 @@ def quarantine_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA, ["file_name"])
 
 
+def quarantine_malformed(parsed: DataFrame, out_dir: str) -> DataFrame:
+    """Set the malformed lines aside, and return what the same scan learnt about the delivery.
+
+    That is one row for each malformed line and for each ``sample_id`` of each ``file_name``.
+    The lines must be numbered.
+    """
+    where_bad = [F.when(F.col("is_malformed"), F.col(c)).alias(c) for c in ("line_no", "line_text")]
+    contents = parsed.select("file_name", "sample_id", "is_malformed", *where_bad).distinct()
+    contents = materialise(contents)
+    quarantine = quarantine_table(parsed.sparkSession, out_dir)
+    quarantine.upsert(malformed_lines(contents), keys=_file_names(contents))
+    return contents
+
+
 def load_measurements(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Load measurement files into the typed table in ``out_dir`` and return all its rows.
 
     A file that is loaded again replaces its earlier rows, so a rerun adds nothing twice.
     """
     table = KeyedTable(spark, f"{out_dir}/measurements", LOADED_MEASUREMENTS_SCHEMA, ["file_name"])
-    parsed = flag_valid(delimited.parse_measurements(read_lines(spark, path, numbered=True)))
-    _store(parsed, table, quarantine_table(spark, out_dir))
+    lines = read_lines(spark, path, numbered=True)
+    contents = quarantine_malformed(delimited.parse_measurements(lines, markers=()), out_dir)
+    rows = flag_valid(well_formed(delimited.parse_measurements(lines)))
+    table.upsert(rows, keys=_file_names(contents))
     return table.read()
 
 
@@ -50,7 +65,7 @@ def load_sheet(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     table = KeyedTable(spark, f"{out_dir}/experiments", LOADED_SHEET_SCHEMA, ["file_name"])
     parsed = delimited.parse_experiments(read_lines(spark, path, numbered=True))
     parsed = parsed.withColumn("researchers", split_researchers())
-    _store(parsed, table, quarantine_table(spark, out_dir))
+    table.upsert(well_formed(parsed), keys=_file_names(quarantine_malformed(parsed, out_dir)))
     return parsed.select("line_no", "n_fields", *EXPERIMENT_FIELDS)
 
 
@@ -74,9 +89,21 @@ def classify_files(lines: DataFrame) -> DataFrame:
 
 
 def find_copied_files(lines: DataFrame) -> DataFrame:
-    """The files whose data lines equal, in order, those of a file that landed before them."""
-    arrivals = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    files = materialise(_fingerprint_files(lines).join(arrivals, "file_name"))
+    """The files whose data lines equal, in order, those of a file that landed before them.
+
+    A first scan, which shuffles no line, finds the files that hold the same lines in any order.
+    Only the lines of those few are then put in order.
+    """
+    line_hash = F.when(F.isnotnull("data_text"), F.xxhash64("data_text").cast("decimal(19)"))
+    bags = _with_data_text(lines).groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"), F.sum(line_hash).alias("bag")
+    )
+    bags = materialise(bags.where(F.isnotnull("bag")))
+    repeated = bags.groupBy("bag").count().where("count > 1")
+    suspects = materialise(join_lookup(bags, repeated, ["bag"], "semi"))
+
+    their_lines = _with_data_text(join_lookup(lines, suspects, ["file_name"], "semi"))
+    files = materialise(_fingerprint_files(their_lines).join(suspects, "file_name"))
     first_file = F.min_by("file_name", F.struct("landed_at", "file_name"))
     originals = files.groupBy("fingerprint").agg(
         first_file.alias("original_file"), F.count("*").alias("n_files")
@@ -112,13 +139,16 @@ def duplicate_measurement_files(spark: SparkSession, data_dir: str) -> DataFrame
     return find_copied_files(read_lines(spark, table_path(data_dir, "measurement_lines")))
 
 
-def _store(parsed: DataFrame, table: KeyedTable, quarantine: KeyedTable) -> None:
-    """Replace the parsed files in both tables, also where a file now has no rows for one."""
-    bad_text = F.when(F.col("is_malformed"), F.col("line_text"))
-    with cached(parsed.withColumn("line_text", bad_text)) as rows:
-        file_names = rows.select("file_name").distinct()
-        quarantine.upsert(malformed_lines(rows), keys=file_names)
-        table.upsert(well_formed(rows), keys=file_names)
+def _file_names(contents: DataFrame) -> DataFrame:
+    """The keys that a delivery replaces, also in a table for which a file now has no rows."""
+    return contents.select("file_name").distinct()
+
+
+def _with_data_text(lines: DataFrame) -> DataFrame:
+    """Add ``data_text``: the stripped line, or null for a blank line or a header."""
+    is_header = delimited.field(1).eqNullSafe(delimited.MEASUREMENT_HEADER)
+    data_text = F.when(~delimited.is_blank() & ~is_header, F.array_join("fields", ","))
+    return delimited.split_fields(lines, ",", limit=3).withColumn("data_text", data_text)
 
 
 def _fingerprint_files(lines: DataFrame) -> DataFrame:
@@ -127,9 +157,8 @@ def _fingerprint_files(lines: DataFrame) -> DataFrame:
     Every line is hashed together with its place among the data lines. The hashes can then be
     combined in any order, so no file has to pass through a single task.
     """
-    split = delimited.split_fields(lines, ",", limit=3).where(~delimited.is_blank())
-    content = delimited.drop_headers(split, delimited.field(1), delimited.MEASUREMENT_HEADER)
-    line_hash = F.unhex(F.md5(strip("line_text"))).alias("line_hash")
+    content = lines.where(F.isnotnull("data_text"))
+    line_hash = F.unhex(F.md5("data_text")).alias("line_hash")
     hashed = content.select("file_name", "line_no", line_hash, F.lit(1).alias("one"))
     placed = running_total(hashed, ["file_name"], ["line_no"], "one")
     place = F.col("running_total").cast("string").cast("binary")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from cytoloom.functions.numbers import euclidean_distance, finite_or_null
 from cytoloom.functions.times import utc_date
 from cytoloom.operators.assignment import assign
-from cytoloom.operators.joins import join_lookup
 from cytoloom.operators.kmeans import attach_centres
+from cytoloom.operators.skew import for_sketching, join_lookup
 from cytoloom.schema import MARKERS, SCATTER
 from cytoloom.sources.catalog import read_model, read_table
 from cytoloom.views import BASELINE_MODEL, archive_points, sample_values
@@ -83,7 +83,8 @@ def approx_channel_quantiles(
         estimates = F.approx_percentile(channel, [p / 100 for p in percents], PERCENTILE_ACCURACY)
         return F.struct(F.count(channel).alias("n_values"), estimates.alias("estimates"))
 
-    summaries = rows.groupBy("instrument").agg(*[summary(name).alias(name) for name in channels])
+    by_instrument = for_sketching(rows).groupBy("instrument")
+    summaries = by_instrument.agg(*[summary(name).alias(name) for name in channels])
     by_percent = F.map_from_arrays(F.lit(list(percents)).cast("array<bigint>"), "summary.estimates")
     estimates = summaries.unpivot("instrument", channels, "channel", "summary")
     estimates = estimates.select("*", F.explode(by_percent).alias("pct", "estimate"))

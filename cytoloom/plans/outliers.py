@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoloom.operators.assignment import residuals, residuals_with_runner_up
+from cytoloom.operators.skew import for_sketching
 from cytoloom.operators.trimming import (
     DEFAULT_KEEP,
     flag_kept,
@@ -120,7 +121,8 @@ def approx_trim(
     points = archive_points(spark, data_dir, keep=["event_id"])
     scored = residuals(points, read_model(spark, data_dir, model))
     radius = F.approx_percentile("distance", keep, RADIUS_ACCURACY).alias("cutoff")
-    radii = materialise(scored.groupBy("cluster_id").agg(F.count("*").alias("n_points"), radius))
+    by_cluster = for_sketching(scored).groupBy("cluster_id")
+    radii = materialise(by_cluster.agg(F.count("*").alias("n_points"), radius))
     kept = scored.join(F.broadcast(radii), "cluster_id").where("distance <= cutoff")
     kept.select(*scored.columns).write.parquet(path)
 

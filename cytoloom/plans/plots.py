@@ -16,7 +16,7 @@ from cytoloom.sources.delimited import parse_clusters, report_malformed, well_fo
 from cytoloom.sources.lines import read_lines
 from cytoloom.sources.reports import read_clusters, write_points
 from cytoloom.views import BASELINE_MODEL, FINE_MODEL, archive_cells, archive_points
-from cytoloom.workspace import cached, materialise, output_folder
+from cytoloom.workspace import materialise, output_folder
 
 
 def labelled_points_export(
@@ -113,9 +113,9 @@ def _read_numbered_points(
     """The readable points of a file or folder, numbered in the order of files and lines."""
     parsed = parse_clusters(read_lines(spark, path, numbered=True), features)
     order = ["file_name", "line_no"]
-    with cached(parsed.select(*order, "is_malformed", "cluster_id", *features)) as rows:
-        report_malformed(parsed, path, strict, rows.where("is_malformed").count())
-        numbered = plot_data.number_points(well_formed(rows), order)
+    rows = materialise(parsed.select(*order, "is_malformed", "cluster_id", *features))
+    report_malformed(parsed, path, strict, rows.where("is_malformed").count())
+    numbered = plot_data.number_points(well_formed(rows), order)
     return numbered.select("point_no", "cluster_id", *features)
 
 

@@ -16,8 +16,8 @@ from cytoloom.operators.attribution import (
     valid_counts,
 )
 from cytoloom.operators.gating import flag_valid, in_gate
-from cytoloom.operators.joins import join_lookup
 from cytoloom.operators.ranking import top_per_group
+from cytoloom.operators.skew import join_lookup
 from cytoloom.sources.catalog import read_table
 from cytoloom.sources.versioned import AppendTable
 from cytoloom.views import sample_counts

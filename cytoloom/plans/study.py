@@ -8,8 +8,7 @@ The ``run_*`` functions take paths. They skip and report malformed lines, or wit
 on one before anything is written. The four jobs at the end run them on a data folder.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +43,7 @@ from cytoloom.sources.reports import (
     write_reports,
 )
 from cytoloom.views import FIRST_START, REFIT_START
-from cytoloom.workspace import cached, materialise, output_folder
+from cytoloom.workspace import materialise, output_folder
 
 LEADERBOARD_FILE = "leaderboard.tsv"
 CLUSTERS_FILE = "clusters.tsv"
@@ -98,8 +97,8 @@ def run_clustering(
     """Cluster the valid cells and write their sizes and centres."""
     require_integer("iterations", iterations)
     check_report_path(spark, report_path, overwrite)
-    with _screened_cells(spark, measurements_path, strict) as (cells, skipped):
-        model = cluster_summary(_points(cells), start, iterations)
+    cells, skipped = _read_cells(spark, measurements_path, strict)
+    model = cluster_summary(_points(cells), start, iterations)
     save_model(spark, model, report_path, overwrite)
     return Outcome(model.to_frame(spark), skipped)
 
@@ -120,8 +119,8 @@ def run_trimmed_clustering(
     require_integer("iterations", iterations)
     check_report_path(spark, report_path, overwrite)
     saved = load_model(spark, model_path)
-    with _screened_cells(spark, measurements_path, strict) as (cells, skipped):
-        model = trimmed_cluster_summary(_points(cells), saved, start, keep, iterations)
+    cells, skipped = _read_cells(spark, measurements_path, strict)
+    model = trimmed_cluster_summary(_points(cells), saved, start, keep, iterations)
     save_model(spark, model, report_path, overwrite)
     return Outcome(model.to_frame(spark), skipped)
 
@@ -144,10 +143,10 @@ def run_study(
     """
     require_integer("iterations", iterations)
     experiments, skipped_in_sheet = _read_sheet(spark, experiments_path, strict)
-    with _screened_cells(spark, measurements_path, strict, ["sample_id"]) as (cells, skipped):
-        board = leaderboard_from_counts(experiments, valid_counts(cells))
-        model = cluster_summary(_points(cells), start, iterations)
-        refit = trimmed_cluster_summary(_points(cells), model, refit_start, keep, iterations)
+    cells, skipped = _read_cells(spark, measurements_path, strict, ["sample_id"])
+    board = leaderboard_from_counts(experiments, valid_counts(cells))
+    model = cluster_summary(_points(cells), start, iterations)
+    refit = trimmed_cluster_summary(_points(cells), model, refit_start, keep, iterations)
 
     clusters, trimmed = model.to_frame(spark), refit.to_frame(spark)
     write_reports(
@@ -174,8 +173,8 @@ def run_labelling(
 ) -> Outcome:
     """Write every valid cell with its cluster in the report at ``model_path``, for plotting."""
     saved = load_model(spark, model_path)
-    with _screened_cells(spark, measurements_path, strict) as (cells, skipped):
-        write_points(labelled_points(_points(cells), saved), points_folder)
+    cells, skipped = _read_cells(spark, measurements_path, strict)
+    write_points(labelled_points(_points(cells), saved), points_folder)
     return Outcome(read_clusters(spark, points_folder), skipped)
 
 
@@ -240,14 +239,14 @@ def trimmed_cluster_report(
     lines, report = table_path(data_dir, "measurement_lines"), f"{out_dir}/{TRIMMED_CLUSTERS_FILE}"
     check_report_path(spark, report, overwrite)
     fresh = read_start(spark, data_dir, start)
-    with _screened_cells(spark, lines, strict) as (cells, _):
-        if model_path is None:
-            model_path = f"{out_dir}/{CLUSTERS_FILE}"
-            first = read_start(spark, data_dir, FIRST_START)
-            fitted = cluster_summary(_points(cells), first, iterations)
-            save_model(spark, fitted, model_path, overwrite)
-        saved = load_model(spark, model_path)
-        refit = trimmed_cluster_summary(_points(cells), saved, fresh, keep, iterations)
+    cells, _ = _read_cells(spark, lines, strict)
+    if model_path is None:
+        model_path = f"{out_dir}/{CLUSTERS_FILE}"
+        first = read_start(spark, data_dir, FIRST_START)
+        fitted = cluster_summary(_points(cells), first, iterations)
+        save_model(spark, fitted, model_path, overwrite)
+    saved = load_model(spark, model_path)
+    refit = trimmed_cluster_summary(_points(cells), saved, fresh, keep, iterations)
     save_model(spark, refit, report, overwrite)
     return refit.to_frame(spark)
 
@@ -280,11 +279,10 @@ def _read_sheet(spark: SparkSession, path: str, strict: bool) -> tuple[DataFrame
     return well_formed(sheet), {path: report_malformed(sheet, path, strict)}
 
 
-@contextmanager
-def _screened_cells(
+def _read_cells(
     spark: SparkSession, path: str, strict: bool, keep: Sequence[str] = ()
-) -> Iterator[tuple[DataFrame, dict[str, Skipped]]]:
-    """The parsed measurement lines, cached for a block, and the report of the malformed ones.
+) -> tuple[DataFrame, dict[str, Skipped]]:
+    """Parse the measurement lines once into a narrow table, and report the malformed ones.
 
     For clustering, a bad marker inside the gate is malformed too. Such a line keeps its
     ``sample_id``, since it still counts on the leaderboard; one with bad scatter does not.
@@ -293,9 +291,9 @@ def _screened_cells(
     bad_scatter, bad_marker = F.col("is_malformed"), F.col("is_valid") & ~all_present(MARKERS)
     sample = F.when(~bad_scatter, F.col("sample_id"))
     parsed = parsed.withColumns({"sample_id": sample, "is_malformed": bad_scatter | bad_marker})
-    with cached(parsed.select(*keep, "is_malformed", "is_valid", *MARKERS)) as cells:
-        n_malformed = cells.where("is_malformed").count()
-        yield cells, {path: report_malformed(parsed, path, strict, n_malformed)}
+    cells = materialise(parsed.select(*keep, "is_malformed", "is_valid", *MARKERS))
+    n_malformed = cells.where("is_malformed").count()
+    return cells, {path: report_malformed(parsed, path, strict, n_malformed)}
 
 
 def _points(cells: DataFrame) -> DataFrame:

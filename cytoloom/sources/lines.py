@@ -9,7 +9,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cytoloom.operators.joins import join_lookup
+from cytoloom.operators.skew import join_lookup
 from cytoloom.schema import TABLE_SCHEMAS
 from cytoloom.workspace import materialise
 

@@ -9,21 +9,29 @@ is renamed or removed. A table has one writer at a time.
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cytoloom.operators.joins import join_lookup
+from cytoloom.operators.skew import join_lookup
 from cytoloom.session import local_frame
 from cytoloom.sources import files
 from cytoloom.workspace import materialise
 
-# Every so many changes, a table checks whether they have outgrown its snapshot. Waiting for that
-# keeps the total cost of compaction proportional to the data written.
-COMPACTION_INTERVAL = 32
+# From this many folders on, a change first merges the newer ones.
+COMPACTION_FOLDERS = 32
 
-_FOLDER_NAME = re.compile(r"(?P<version>\d{12})-(?P<kind>change|snapshot)-[0-9a-f]{32}")
+_FOLDER_NAME = re.compile(r"(?P<last>\d{12})-(?P<n_versions>\d{12})-[0-9a-f]{32}")
+
+
+class _Folder(NamedTuple):
+    """A finished folder, which stands for the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
 
 
 class AppendTable:
@@ -32,62 +40,60 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
-        self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self._file_schema = schema
 
     def last_version(self) -> int:
         """The newest finished version; -1 for a table that was never written."""
-        return max(self._live_folders(), default=-1)
+        return max((folder.last for folder in self._live_folders()), default=-1)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._stored(self._live_folders()).select(*self.columns)
+        return self._merged(self._live_folders())
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` as ``version``, by default the next; a finished version is left alone."""
-        self._commit(self._live_rows(rows), version)
-
-    def compact(self) -> None:
-        """Write the current rows as one snapshot, after which older folders are no longer read."""
-        folders = self._live_folders()
-        if len(folders) > 1:
-            self._write(self._live_rows(self.read()), max(folders), "snapshot")
-
-    def _live_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns, F.lit(False).alias("_key_only"))
+        self._commit(rows.select(*self.columns), version)
 
     def _commit(self, rows: DataFrame, version: int | None) -> None:
         folders = self._live_folders()
-        last = max(folders, default=-1)
-        if version is not None and version <= last:
+        following = folders[-1].last + 1 if folders else 0
+        version = following if version is None else version
+        if version < following:
             return
-        if folders and len(folders) % COMPACTION_INTERVAL == 0:
-            base, *changes = (files.size_in_bytes(self.spark, folders[v]) for v in sorted(folders))
-            if sum(changes) >= base:
-                self.compact()
-        self._write(rows, last + 1 if version is None else version, "change")
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.withColumn("_version", F.lit(version).cast("bigint")).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
-
-    def _live_folders(self) -> dict[int, str]:
-        """The finished folder of each version, back to the newest snapshot."""
-        folders = {}
+        if len(folders) >= COMPACTION_FOLDERS:
+            self._compact(folders)
+        self._write(rows, version, version)
+
+    def _compact(self, folders: list[_Folder]) -> None:
+        """Merge from the oldest folder that the later ones have outgrown; it is then not read.
+
+        Sparing the large folders until then keeps the cost in proportion to the data written.
+        """
+        sizes = [files.size_in_bytes(self.spark, folder.path) for folder in folders]
+        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -2)
+        self._write(self._merged(folders[start:]), folders[start].first, folders[-1].last)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{last:012d}-{last - first + 1:012d}-{uuid.uuid4().hex}")
+
+    def _live_folders(self) -> list[_Folder]:
+        """The fewest finished folders that cover all versions, oldest first."""
+        folders = []
         for name in reversed(files.list_names(self.spark, self.path)):
-            match = _FOLDER_NAME.fullmatch(name)
-            if match and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                folders.setdefault(int(match["version"]), f"{self.path}/{name}")
-                if match["kind"] == "snapshot":
-                    break
+            if match := _FOLDER_NAME.fullmatch(name):
+                last, path = int(match["last"]), f"{self.path}/{name}"
+                is_covered = folders and last >= folders[0].first
+                if not is_covered and files.exists(self.spark, f"{path}/_SUCCESS"):
+                    folders.insert(0, _Folder(last - int(match["n_versions"]) + 1, last, path))
         return folders
 
-    def _stored(self, folders: dict[int, str]) -> DataFrame:
-        schema = f"{self.schema}, _key_only boolean, _version bigint"
+    def _merged(self, folders: list[_Folder]) -> DataFrame:
+        """The rows of one folder that could stand for all of these."""
         if not folders:
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders.values())
+            return local_frame(self.spark, [], self._file_schema)
+        return self.spark.read.schema(self._file_schema).parquet(*[f.path for f in folders])
 
 
 class FoldedTable(AppendTable):
@@ -106,10 +112,8 @@ class FoldedTable(AppendTable):
         """Fold ``rows`` and add the result as ``version``."""
         super().append(self.fold(rows.select(*self.columns)), version)
 
-    def read(self) -> DataFrame:
-        """All versions folded together."""
-        folders = self._live_folders()
-        rows = self._stored(folders).select(*self.columns)
+    def _merged(self, folders: list[_Folder]) -> DataFrame:
+        rows = super()._merged(folders)
         return self.fold(rows).select(*self.columns) if len(folders) > 1 else rows
 
 
@@ -122,24 +126,30 @@ class KeyedTable(AppendTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._file_schema = f"{schema}, _key_only boolean, _version bigint"
+
+    def read(self) -> DataFrame:
+        """Every key's rows of the newest version that holds the key."""
+        return super().read().where(F.isnull("_key_only")).select(*self.columns)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, keys: DataFrame | None = None
     ) -> None:
         """Replace the keys of ``rows``, and also empty those of ``keys`` that have no new row."""
-        change = self._live_rows(rows)
+        change = rows.select(*self.columns)
         if keys is not None:
             emptied = keys.select(*self.key, F.lit(True).alias("_key_only"))
             change = change.unionByName(emptied, allowMissingColumns=True)
         self._commit(change, version)
 
-    def read(self) -> DataFrame:
-        """Every key's rows of the newest version that holds the key."""
-        folders = self._live_folders()
-        rows = self._stored(folders)
-        if len(folders) > 1:
-            changes = self._stored({v: path for v, path in folders.items() if v > min(folders)})
-            newest = materialise(changes.groupBy(*self.key).agg(F.max("_version").alias("_newest")))
-            rows = join_lookup(rows, newest, self.key, "left")
-            rows = rows.where(F.col("_version") == F.coalesce("_newest", "_version"))
-        return rows.where(~F.col("_key_only")).select(*self.columns)
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        super()._write(rows.withColumn("_version", F.lit(last).cast("bigint")), first, last)
+
+    def _merged(self, folders: list[_Folder]) -> DataFrame:
+        rows = super()._merged(folders)
+        if len(folders) < 2:
+            return rows
+        changes = super()._merged(folders[1:]).groupBy(*self.key)
+        newest = materialise(changes.agg(F.max("_version").alias("_newest")))
+        rows = join_lookup(rows, newest, self.key, "left")
+        return rows.where(F.col("_version") == F.coalesce("_newest", "_version")).drop("_newest")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cytoloom.functions.numbers import require_integer
 from cytoloom.functions.times import SECONDS_PER_DAY, period_no
 from cytoloom.operators.gating import earliest_events, flag_valid
-from cytoloom.operators.joins import join_lookup, rows_of_keys
-from cytoloom.operators.ranking import running_total
+from cytoloom.operators.ranking import running_total, running_total_within_tasks
+from cytoloom.operators.skew import by_group_size, join_lookup, rows_of_keys
 from cytoloom.sources.versioned import AppendTable, KeyedTable
 from cytoloom.streaming.runner import CATCH_UP, Pace, run_batches, stream_table
 from cytoloom.workspace import materialise, output_folder
@@ -83,16 +83,28 @@ def _journal_entries(batch: DataFrame, journal: AppendTable) -> DataFrame:
     return changes.select(F.inline(F.array("new", "old"))).where(F.isnotnull("sign"))
 
 
+def _standing_events(entries: DataFrame) -> DataFrame:
+    """The events that were added and not taken back, with ``n_valid`` as 1 or 0."""
+    events = entries.groupBy(*SAMPLE_DAY, "acquired_at", "event_id", "is_valid")
+    events = events.agg(F.sum("sign").alias("balance")).where("balance > 0")
+    return events.withColumn("n_valid", F.col("is_valid").cast("int"))
+
+
 def _day_pieces(entries: DataFrame, min_events: int) -> DataFrame:
     """The invalid stretches within each sample's day that are long enough or may go on outside it.
 
     Invalid events belong together if equally many valid ones precede them. Every day has a piece
     that ends it, empty if need be, which thereby tells the day's number of valid events.
     """
-    events = entries.groupBy(*SAMPLE_DAY, "acquired_at", "event_id", "is_valid")
-    events = events.agg(F.sum("sign").alias("balance")).where("balance > 0")
-    events = events.withColumn("n_valid", F.col("is_valid").cast("int"))
-    ordered = running_total(events, SAMPLE_DAY, ["acquired_at", "event_id"], "n_valid")
+    in_time = (SAMPLE_DAY, ["acquired_at", "event_id"], "n_valid")
+    ordered = by_group_size(
+        entries,
+        SAMPLE_DAY,
+        small=lambda rows: running_total_within_tasks(
+            _standing_events(rows.repartition(*SAMPLE_DAY)), *in_time
+        ),
+        large=lambda rows: running_total(_standing_events(rows), *in_time),
+    )
     ordered = ordered.selectExpr(
         "*", "running_total AS n_valid_before", "running_total = group_total AS ends_day"
     )

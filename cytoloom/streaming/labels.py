@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 from cytoloom.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from cytoloom.operators.assignment import assign
 from cytoloom.operators.gating import valid_points
-from cytoloom.operators.joins import join_lookup, rows_of_keys
 from cytoloom.operators.ranking import running_total
+from cytoloom.operators.skew import join_lookup, rows_of_keys
 from cytoloom.sources.catalog import read_model
 from cytoloom.sources.versioned import AppendTable, FoldedTable
 from cytoloom.streaming.runner import CATCH_UP, Pace, run_batches, stream_table, summing
 from cytoloom.views import BASELINE_MODEL
 from cytoloom.workspace import materialise, output_folder
 
-# An entry is ``n`` equal labels, which have a population, or cells, which have a cluster.
+# An entry is a label, which has a population, or a cell, which has a cluster.
 JOURNAL_SCHEMA = (
-    "event_id bigint, micros bigint, population string, cluster_id bigint, n bigint, "
-    "batch_id bigint"
+    "event_id bigint, micros bigint, population string, cluster_id bigint, batch_id bigint"
 )
 PAIRS_SCHEMA = "population string, cluster_id bigint, n_pairs bigint"
 
@@ -48,15 +47,17 @@ def stream_label_match(
     reach = days * SECONDS_PER_DAY * MICROS_PER_SECOND
 
     def update_pairs(batch: DataFrame, batch_id: int) -> None:
-        entries = batch.groupBy(*batch.columns).agg(F.count("*").alias("n"))
-        journal.append(entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        journal.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         stored = journal.read()
         is_new, is_label = F.col("batch_id") == batch_id, F.isnotnull("population")
-        touched = stored.where(is_new).select("event_id").distinct()
-        labelled = stored.where(is_label).select("event_id").distinct()
-        affected = rows_of_keys(stored, materialise(labelled.join(touched, "event_id")))
+        events = stored.where(is_new | is_label).groupBy("event_id")
+        events = events.agg((F.bool_or(is_new) & F.bool_or(is_label)).alias("is_affected"))
+        affected = rows_of_keys(stored, materialise(events.where("is_affected").select("event_id")))
+
+        # Sign 1 counts the pairs with the batch, and sign -1 takes back those without it.
         signs = F.when(is_new, F.array(F.lit(1))).otherwise(F.array(F.lit(1), F.lit(-1)))
-        signed = materialise(affected.withColumn("sign", F.explode(signs)))
+        signed = affected.withColumn("sign", F.explode(signs)).groupBy("sign", *batch.columns)
+        signed = materialise(signed.agg(F.count("*").alias("n")))
         pairs.append(_count_pairs(signed, reach), batch_id)
 
     measurements = stream_table(spark, data_dir, "measurements", pace)

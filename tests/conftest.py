@@ -4,7 +4,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from cytoloom.operators.joins import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
+from cytoloom.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from tests.facility import odd_tables, write_tables
 
 

@@ -161,7 +161,7 @@ def _odd_experiments(dice) -> list[tuple]:
 
     arms = ("control", "infected")
     rows = [description(f"S{n}", f"EX{n % 3}", arms[n % 2]) for n in range(27)]
-    rows += [description(s, "EX0", "reference") for s in ("POOL", "POOL", "VOID", "", "S3 ", None)]
+    rows += [description(s, "EX0", "pooled") for s in ("POOL", "POOL", "VOID", "", "S3 ", None)]
     rows += [description("S0", "EX0", "infected"), description("S1", "EX2", "Control")]
     rows += [description("S4", None, None), description("S5", "", "control"), (None,) * 8]
     rows += [("POOL", None, "EX1", "0", None, "treated", "Beta", team) for team in _NAME_LISTS[:3]]

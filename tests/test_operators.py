@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cytoloom.model import MAX_CENTRES, Model
-from cytoloom.operators import joins, plot_data, teams
+from cytoloom.operators import plot_data, skew, teams
 from cytoloom.operators.assignment import assign, residuals, residuals_with_runner_up
 from cytoloom.operators.cluster_scores import adjusted_rand_index, silhouettes
 from cytoloom.operators.components import connected_components
@@ -104,7 +104,7 @@ def test_the_trim_cuts_through_heaps_and_crowds(spark, tight_limits, keep):
 def test_only_a_thin_band_is_ever_ranked(spark, tight_limits):
     scored = residuals(on_a_line(spark, np.linspace(1, 1.001, 5_000)), centres_on_a_line(0))
     (cut,) = find_cuts(scored, share_of_points())
-    assert cut.n_inside <= joins.max_group_rows(scored)
+    assert cut.n_inside <= skew.max_group_rows(scored)
     assert cut.n_nearer < cut.quota == 4_500 <= cut.n_nearer + cut.n_inside
 
 
@@ -147,21 +147,21 @@ def test_a_salted_join_equals_a_plain_one(spark, tight_limits, how):
     entries = [("hot", 1), ("hot", 2), ("cold", 3), ("unused", 4), (None, 5)]
     lookup = local_frame(spark, entries, "key string, entry int")
 
-    salted = joins.join_lookup(facts, lookup, ["key"], how)
+    salted = skew.join_lookup(facts, lookup, ["key"], how)
 
     assert Counter(salted.collect()) == Counter(facts.join(lookup, "key", how).collect())
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, tight_limits):
     facts = spark.range(600).withColumn("key", F.col("id") % 1)
-    joined = joins.join_lookup(facts, spark.range(3).toDF("key"), ["key"])
+    joined = skew.join_lookup(facts, spark.range(3).toDF("key"), ["key"])
     per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert per_task.total() == 600 and max(per_task.values()) < 300
 
 
 def test_a_broadcast_is_judged_by_bytes_and_not_by_rows(spark):
-    assert joins.fits_broadcast(spark.range(100_000))
-    assert not joins.fits_broadcast(spark.range(40).selectExpr("repeat(id, 1000000) AS text"))
+    assert skew.fits_broadcast(spark.range(100_000))
+    assert not skew.fits_broadcast(spark.range(40).selectExpr("repeat(id, 1000000) AS text"))
 
 
 def test_a_bounded_collect_fails_rather_than_cuts(spark):

@@ -72,8 +72,9 @@ def test_measurements_are_read_once_and_summed_before_any_shuffle(spark, odd_dat
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
 
 
-def test_each_line_is_split_once(spark, odd_data, plan_of):
-    assert plan_of(JOBS["validate_measurement_files"](spark, odd_data)).count("split(") == 1
+def test_each_line_is_split_once_and_each_number_parsed_once(spark, odd_data, plan_of):
+    plan = plan_of(JOBS["validate_measurement_files"](spark, odd_data))
+    assert (plan.count("split("), plan.count("RLIKE(")) == (1, 5)
 
 
 def test_copies_of_an_event_are_dropped_before_the_shuffle(spark, odd_data, plan_of):

@@ -118,16 +118,28 @@ def test_an_upsert_replaces_or_empties_whole_keys(spark, tmp_path, any_limits):
 
     expected = [("c", 3), (None, 4), ("a", 5), ("a", 6), (None, 7)]
     assert table.read().orderBy("n").collect() == expected
-    table.compact()
-    assert table.read().orderBy("n").collect() == expected
 
 
-def test_changes_are_compacted_once_they_outgrow_the_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "COMPACTION_INTERVAL", 3)
+def test_small_changes_are_merged_without_rewriting_a_large_start(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACTION_FOLDERS", 3)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "id AS n"))
+    first_files = set(table.read().inputFiles())
+    for n in range(1, 5):
+        emptied = local_frame(spark, [(str(n),)], "key string")
+        table.upsert(local_frame(spark, [("0", -n)], PAIRS), keys=emptied)
+
+    rows = table.read()
+    assert sorted(rows.where("n < 7").collect()) == [("0", -4), ("5", 5), ("6", 6)]
+    read_files = {path for path in rows.inputFiles() if str(tmp_path) in path}
+    assert first_files < read_files and len({path.rsplit("/", 1)[0] for path in read_files}) == 3
+
+
+def test_partial_results_add_up_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACTION_FOLDERS", 2)
     table = FoldedTable(spark, str(tmp_path), PAIRS, summing(["key"]))
     for n in range(6):
         table.append(local_frame(spark, [("a", n), ("b", 1)], PAIRS))
 
     assert sorted(table.read().collect()) == [("a", 15), ("b", 6)]
     assert table.last_version() == 5
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 3
