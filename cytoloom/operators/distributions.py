@@ -1,4 +1,4 @@
-"""Exact order statistics of groups of any size: quantiles, median deviation and KS distance."""
+"""Exact order statistics of groups of any size: quantiles, deviations, KS distance and AUC."""
 
 from collections.abc import Sequence
 
@@ -64,6 +64,26 @@ def distance_from_pool(points: DataFrame, key: str, markers: Sequence[str]) -> D
     )
 
 
+def chance_of_exceeding(values: DataFrame, key: str, within: str) -> DataFrame:
+    """Per ``key`` and ``within``: the chance ``auc`` that its ``value`` exceeds another key's.
+
+    This is the exact area under the ROC curve of one key against the rest, from mean ranks; ties
+    count half. The keys are few, such as a model's clusters.
+    """
+    counted = values.groupBy(within, "value", key).count().groupBy(within, "value")
+    distinct = counted.agg(
+        F.sum("count").alias("n"), F.collect_list(F.struct(key, "count")).alias("by_key")
+    )
+    ranks = running_total(distinct, [within], ["value"], "n").selectExpr(
+        within, "group_total", "running_total - (n - 1) / 2 AS mid_rank", "inline(by_key)"
+    )
+    beaten = "sum(count * mid_rank) / sum(count) - (sum(count) + 1) / 2"
+    return ranks.groupBy(key, within).agg(
+        F.sum("count").alias("n_values"),
+        F.expr(f"try_divide({beaten}, max(group_total) - sum(count)) AS auc"),
+    )
+
+
 def _marker_values(points: DataFrame, key: str, markers: Sequence[str]) -> DataFrame:
     return points.unpivot(key, list(markers), "marker", "value")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cytoloom.functions.numbers import all_of, is_finite
 from cytoloom.operators.ranking import top_per_group
-from cytoloom.schema import MARKERS, SCATTER
+from cytoloom.schema import CHANNELS, MARKERS, SCATTER
 
 # Forward and side scatter of a valid measurement lie within these bounds, both included.
 SCATTER_BOUNDS = (0, 150_000)
@@ -47,6 +47,11 @@ def valid_points(
     return select_markers(gate(measurements), markers, keep)
 
 
+def channel_values(measurements: DataFrame, key: str) -> DataFrame:
+    """One row of ``key``, ``channel`` and ``value`` for each finite channel value."""
+    return measurements.unpivot(key, list(CHANNELS), "channel", "value").where(is_finite("value"))
+
+
 def latest_events(measurements: DataFrame) -> DataFrame:
     """Each event's row with the greatest ``loaded_at``; rows that tie on it are copies."""
     return _one_row_per_event(measurements, F.desc("loaded_at"))

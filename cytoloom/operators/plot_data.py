@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytoloom.functions.numbers import require_integer
@@ -68,13 +68,15 @@ def centre_weights(
     return summary.withColumn(name, F.expr(f"`{size}` div {scale}"))
 
 
-def density_grid(assigned: DataFrame, features: Sequence[str] = MARKERS) -> DataFrame:
-    """Points per cluster and bin on every plane of two features; far values fill the edge bins."""
+def grid_bin(name: str) -> Column:
+    """The bin of a finite channel value; far values fill the edge bins."""
     lowest, highest = (F.lit(float(limit)) for limit in BIN_RANGE)
-    bins = [
-        F.floor(F.least(highest, F.greatest(lowest, F.col(name) * BINS_PER_UNIT))).alias(name)
-        for name in features
-    ]
+    return F.floor(F.least(highest, F.greatest(lowest, F.col(name) * BINS_PER_UNIT)))
+
+
+def density_grid(assigned: DataFrame, features: Sequence[str] = MARKERS) -> DataFrame:
+    """Points per cluster and bin on every plane of two features."""
+    bins = [grid_bin(name).alias(name) for name in features]
     planes = [
         F.struct(F.lit(f"{x}_{y}").alias("plane"), F.col(x).alias("x_bin"), F.col(y).alias("y_bin"))
         for x, y in combinations(features, 2)

@@ -1,21 +1,20 @@
 """Jobs that judge saved models: against the archive, each other and the analysts' labels."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytoloom.model import Model
 from cytoloom.operators.assignment import assign, tally_models
 from cytoloom.operators.cluster_scores import adjusted_rand_index, davies_bouldin, silhouettes
+from cytoloom.operators.kmeans import DEFAULT_ITERATIONS
 from cytoloom.operators.ranking import top_per_group
+from cytoloom.operators.stability import refit_on_halves
+from cytoloom.schema import MARKERS
 from cytoloom.session import collect_bounded, local_frame
 from cytoloom.sources.catalog import read_model, read_models
-from cytoloom.views import (
-    BASELINE_MODEL,
-    REVISED_MODEL,
-    archive_cells,
-    archive_points,
-    event_labels,
-)
+from cytoloom.views import BASELINE_MODEL, REVISED_MODEL, archive_points, labelled_cells
 
 # Two models of a thousand clusters each can share at most this many id pairs.
 MAX_CLUSTER_PAIRS = 1_000_000
@@ -51,6 +50,31 @@ def cluster_silhouette(
     )
 
 
+def cluster_stability(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str = BASELINE_MODEL,
+    n_halves: int = 16,
+    iterations: int = DEFAULT_ITERATIONS,
+    seed: int = 0,
+) -> DataFrame:
+    """Put error bars on a model's centres by refitting it on random halves of the samples.
+
+    Cells of one sample resemble each other, so whole samples are drawn. The spread between
+    halves estimates the standard error of a fit to all of them.
+    """
+    saved = read_model(spark, data_dir, model)
+    points = archive_points(spark, data_dir, keep=["sample_id"])
+    rows = []
+    if not points.isEmpty():
+        fits = refit_on_halves(points, "sample_id", saved, n_halves, iterations, seed)
+        estimates = zip(fits.mean(axis=0).flat, fits.std(axis=0, ddof=1).flat)
+        rows = [(*key, *values) for key, values in zip(product(saved.ids, MARKERS), estimates)]
+    schema = "cluster_id bigint, marker string, centre double, standard_error double"
+    return local_frame(spark, rows, schema)
+
+
 def model_overlap(
     spark: SparkSession,
     data_dir: str,
@@ -82,7 +106,7 @@ def model_overlap(
 def clusters_vs_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every saved cluster after its commonest cell type, with purity, recall and F1."""
     models = read_models(spark, data_dir)
-    cells = archive_cells(spark, data_dir).join(event_labels(spark, data_dir), "event_id")
+    cells = labelled_cells(spark, data_dir)
     entries = []
     for number, (name, model) in enumerate(models.items()):
         cells = _with_cluster(cells, model, f"cluster_{number}")

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from cytoloom.functions.numbers import euclidean_distance, finite_or_null
 from cytoloom.functions.times import utc_date
 from cytoloom.operators.assignment import assign
+from cytoloom.operators.gating import channel_values, gate
 from cytoloom.operators.kmeans import attach_centres
 from cytoloom.operators.skew import for_sketching, join_lookup
-from cytoloom.schema import MARKERS, SCATTER
+from cytoloom.operators.thresholds import best_thresholds
+from cytoloom.schema import CHANNELS, MARKERS, SCATTER
 from cytoloom.sources.catalog import read_model, read_table
 from cytoloom.views import BASELINE_MODEL, archive_points, sample_values
+from cytoloom.workspace import materialise
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -41,6 +44,38 @@ def centres_by_instrument(
     )
 
 
+def instrument_aligned_points(
+    spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL
+) -> DataFrame:
+    """Remove instrument bias from every valid cell, so that instruments can be pooled.
+
+    Each cluster of each instrument is shifted onto that cluster's overall mean, which leaves real
+    differences in composition alone. Cells whose sample names no single instrument stay put.
+    """
+    named = sample_values(spark, data_dir, "instrument").groupBy("sample_id")
+    known = named.agg(F.min("instrument").alias("instrument"), F.count("*").alias("n_named"))
+    points = archive_points(spark, data_dir, keep=["event_id", "sample_id"])
+    assigned = assign(points, read_model(spark, data_dir, model))
+    placed = join_lookup(assigned, known.where("n_named = 1"), ["sample_id"], "left")
+
+    group, pool, n = ["instrument", "cluster_id"], Window.partitionBy("cluster_id"), F.col("n")
+    sums = placed.groupBy(*group).agg(
+        F.count("*").alias("n"), *[F.sum(name).alias(name) for name in MARKERS]
+    )
+    gaps = [(F.sum(m).over(pool) / F.sum(n).over(pool) - F.col(m) / n).alias(m) for m in MARKERS]
+    shifts = materialise(sums.select(*group, F.struct(*gaps).alias("shift")))
+    aligned = [(F.col(name) + F.zeroifnull(f"shift.{name}")).alias(name) for name in MARKERS]
+    shifted = join_lookup(placed, shifts, group, "left")
+    return shifted.select("event_id", "sample_id", *group, *aligned)
+
+
+def channel_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose, per instrument and channel, the gate bound between dim and bright valid events."""
+    valid = gate(read_table(spark, data_dir, "measurements")).select("sample_id", *CHANNELS)
+    rows = join_lookup(valid, sample_values(spark, data_dir, "instrument"), ["sample_id"])
+    return best_thresholds(channel_values(rows, "instrument"), ["instrument", "channel"])
+
+
 def instrument_drift(
     spark: SparkSession, data_dir: str, *, days: int = 14, jump: float = 0.25
 ) -> DataFrame:

@@ -12,10 +12,12 @@ from cytoloom.operators.attribution import (
     leaderboard_from_counts,
     leaderboard_order,
     listings,
+    order_leaderboard,
+    researcher_leaderboard,
     researcher_totals,
     valid_counts,
 )
-from cytoloom.operators.gating import flag_valid, in_gate
+from cytoloom.operators.gating import flag_valid, in_gate, latest_events
 from cytoloom.operators.ranking import top_per_group
 from cytoloom.operators.skew import join_lookup
 from cytoloom.sources.catalog import read_table
@@ -72,6 +74,23 @@ def refresh_leaderboard(
     return board(stored.read()).join(old, "researcher", "left")
 
 
+def distinct_event_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank researchers by valid events, to show whom copies and corrections have favoured.
+
+    An event counts once, by its newest row. The ordinary leaderboard, by rows, stands beside.
+    """
+    experiments = read_table(spark, data_dir, "experiments")
+    rows = read_table(spark, data_dir, "measurements")
+    counts = valid_counts(flag_valid(latest_events(rows)))
+    by_events = researcher_totals(attribute_counts(listings(experiments), counts))
+    by_rows = researcher_leaderboard(experiments, rows)
+    both = by_rows.toDF("researcher", "n_rows", "place_by_rows")
+    both = both.join(by_events, "researcher", "left")
+    return order_leaderboard(both.fillna({"n_measurements": 0})).selectExpr(
+        "researcher", "n_measurements AS n_events", "place", "n_rows", "place_by_rows"
+    )
+
+
 def researcher_sample_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each researcher's leaderboard total down by sample."""
     listed = listings(read_table(spark, data_dir, "experiments"))

@@ -34,8 +34,8 @@ class _Folder(NamedTuple):
     path: str
 
 
-class AppendTable:
-    """A table whose versions add rows."""
+class VersionedTable:
+    """What the kinds of table below share: finding, committing and compacting versions."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -51,10 +51,6 @@ class AppendTable:
         """The table's current rows."""
         return self._merged(self._live_folders())
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows`` as ``version``, by default the next; a finished version is left alone."""
-        self._commit(rows.select(*self.columns), version)
-
     def _commit(self, rows: DataFrame, version: int | None) -> None:
         folders = self._live_folders()
         following = folders[-1].last + 1 if folders else 0
@@ -96,6 +92,14 @@ class AppendTable:
         return self.spark.read.schema(self._file_schema).parquet(*[f.path for f in folders])
 
 
+class AppendTable(VersionedTable):
+    """A table whose versions add rows."""
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows`` as ``version``, by default the next; a finished version is left alone."""
+        self._commit(rows.select(*self.columns), version)
+
+
 class FoldedTable(AppendTable):
     """A table whose versions are partial results, such as counts, that ``fold`` combines.
 
@@ -117,7 +121,7 @@ class FoldedTable(AppendTable):
         return self.fold(rows).select(*self.columns) if len(folders) > 1 else rows
 
 
-class KeyedTable(AppendTable):
+class KeyedTable(VersionedTable):
     """A table in which a version replaces all earlier rows of the keys that it holds.
 
     A null key matches nothing, so its rows are never replaced.

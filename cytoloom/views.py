@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cytoloom.operators.attribution import valid_counts
 from cytoloom.operators.gating import current_cells, flag_valid, valid_points
+from cytoloom.operators.ranking import top_per_group
+from cytoloom.operators.skew import fits_broadcast
 from cytoloom.schema import MARKERS
 from cytoloom.sources.catalog import read_table
 
@@ -54,8 +56,20 @@ def sample_arms(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> D
     return kinds.where("arm = other").drop("other")
 
 
-def event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's ``label``: the analysts' latest decided opinion, ties to the least name."""
+def event_labels(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each event's ``label``, optionally per ``by``: the latest decided one, ties to the least."""
     opinions = read_table(spark, data_dir, "manual_labels").where(F.isnotnull("population"))
-    latest_first = F.struct(-F.unix_micros("labelled_at"), "population")
-    return opinions.groupBy("event_id").agg(F.min_by("population", latest_first).alias("label"))
+    latest = top_per_group(opinions, ["event_id", *by], [F.desc("labelled_at"), "population"], 1)
+    return latest.select("event_id", *by, F.col("population").alias("label"))
+
+
+def labelled_cells(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``archive_cells`` that have a ``label``.
+
+    Those are few. If their ids fit a broadcast, all other rows are dropped before the shuffle.
+    """
+    measurements = read_table(spark, data_dir, "measurements")
+    labelled = read_table(spark, data_dir, "manual_labels").select("event_id")
+    if fits_broadcast(labelled):
+        measurements = measurements.join(F.broadcast(labelled), "event_id", "semi")
+    return current_cells(measurements, keep=keep).join(event_labels(spark, data_dir), "event_id")

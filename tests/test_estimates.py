@@ -4,8 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cytoloom.plans import archive, fitting, instruments, outliers, plots, populations
+from cytoloom.operators.stability import half_bits
+from cytoloom.plans import archive, evaluation, fitting, instruments, outliers, plots, populations
 from cytoloom.schema import SCATTER
+from cytoloom.sources.catalog import read_table
 from tests import brute_force
 from tests.brute_force import AXES
 from tests.facility import measurement, odd_tables, write_tables
@@ -118,6 +120,26 @@ def test_final_clusters_follow_from_the_recorded_random_start(spark, any_data):
     np.testing.assert_allclose(final[AXES], centres[winners])
 
 
+def test_error_bars_come_from_separate_fits_on_halves_of_the_samples(spark, any_data):
+    points, saved = brute_force.points(any_data), brute_force.saved_centres(any_data, "baseline")
+    samples = read_table(spark, any_data, "measurements").select("sample_id").distinct()
+    bits = dict(samples.select("sample_id", half_bits("sample_id", seed=0)).collect())
+    fits = []
+    for half in range(5):
+        drawn = points[[bool(bits[sample] >> half & 1) for sample in points.sample_id]][AXES]
+        centres = saved.copy()
+        for _ in range(3):
+            position, _ = brute_force.nearest(drawn, centres)
+            centres.update(drawn.groupby(saved.index[position]).mean())
+        fits.append(centres.stack())
+
+    result = evaluation.cluster_stability(spark, any_data, n_halves=5, iterations=3).toPandas()
+
+    assert list(zip(result.cluster_id, result.marker)) == fits[0].index.tolist()
+    np.testing.assert_allclose(result.centre, np.mean(fits, axis=0))
+    np.testing.assert_allclose(result.standard_error, np.std(fits, axis=0, ddof=1), atol=1e-12)
+
+
 def test_a_balanced_sample_represents_every_cluster(spark, medium_data):
     cells, centres = brute_force.cells(medium_data), brute_force.saved_centres(medium_data, "fine")
     position, _ = brute_force.nearest(cells[AXES], centres)

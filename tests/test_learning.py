@@ -6,12 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cytoloom.plans import channels, classifiers, populations
+from cytoloom.plans import channels, classifiers, label_checks, populations
 from cytoloom.schema import CHANNELS
 from cytoloom.sources.reports import load_model
 from tests import brute_force
 from tests.brute_force import AXES
-from tests.facility import measurement, write_tables
+from tests.facility import NEW_YEAR, measurement, write_tables
 
 ALL_CHANNELS = list(CHANNELS)
 
@@ -205,6 +205,20 @@ def test_the_cell_classifier_beats_nearest_means_on_held_out_labels(spark, any_d
     assert accuracy >= (0.7 if len(test) < 200 else (by_nearest_mean == test.population).mean())
 
 
+def test_planted_wrong_labels_are_the_suspects(spark, tmp_path):
+    dice = np.random.default_rng(0)
+    types = {n: ("dim", "bright")[n % 2] for n in range(120)}
+    rows = [measurement(n, **dict(zip(CHANNELS, dice.normal(n % 2, 0.1, 9)))) for n in types]
+    rows[7]["ch10"], rows[9]["ly6c"] = None, nan
+    given = types | {7: "dim", 9: "dim", 40: "bright", 41: None}
+    labels = [(n, name, "a1", NEW_YEAR) for n, name in given.items()]
+    data_dir = write_tables(tmp_path, measurements=rows + rows[:50], manual_labels=labels * 2)
+
+    suspects = label_checks.suspect_labels(spark, data_dir).drop("n_votes").collect()
+
+    assert sorted(suspects) == [(7, "dim", "bright"), (40, "bright", "dim")]
+
+
 def test_the_sample_classifier_ranks_held_out_samples(spark, large_data):
     brightness = brute_force.points(large_data).groupby("sample_id").ly6c.mean()
 
