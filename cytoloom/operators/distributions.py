@@ -28,6 +28,19 @@ def quantile(share: float) -> Column:
     return F.expr(f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))")
 
 
+def profile(values: DataFrame, group_by: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Per group: ``n_values``, ``mean``, sample deviation ``sd`` and exact ``q<percent>``."""
+    ranks = value_ranks(values, group_by)
+    means = ranks.groupBy(*group_by).agg(F.expr("sum(n * value) / sum(n) AS mean"))
+    groups = join_lookup(ranks, means, group_by).groupBy(*group_by)
+    return groups.agg(
+        F.sum("n").alias("n_values"),
+        F.first("mean").alias("mean"),
+        F.expr("sqrt(try_divide(sum(n * (value - mean) * (value - mean)), sum(n) - 1)) AS sd"),
+        *[quantile(percent / 100).alias(f"q{percent}") for percent in percents],
+    )
+
+
 def robust_summary(points: DataFrame, key: str, markers: Sequence[str]) -> DataFrame:
     """Per key and ``marker``: count, extremes, exact median and median absolute deviation.
 

@@ -28,7 +28,7 @@ class Gate:
         if not set(self.intervals) <= {*SCATTER, *CHANNELS}:
             return "false"
         return " AND ".join(
-            f"{channel} BETWEEN {double_sql(low)} AND {double_sql(high)}"
+            f"{channel} >= {double_sql(low)} AND {channel} <= {double_sql(high)}"
             for channel, (low, high) in self.intervals.items()
         )
 

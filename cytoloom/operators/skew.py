@@ -78,15 +78,19 @@ def salted_join(
     return joined.drop("_salt")
 
 
-def rows_of_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows that match one of the distinct ``keys`` on all its columns.
+def within_range(stored: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose ``column`` lies between its least and greatest value in ``keys``.
 
-    The range of the last key column is also given to the scan. Where that column grows over
-    time, as ids and dates do, old Parquet files are skipped by their statistics.
+    The range reaches the scan. Where the column grows over time, as ids and dates do, old Parquet
+    files are skipped by their statistics.
     """
-    last = keys.columns[-1]
-    low, high = keys.agg(F.min(last), F.max(last)).first()
-    return join_lookup(stored.where(F.col(last).between(low, high)), keys, keys.columns, "semi")
+    low, high = keys.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(low, high))
+
+
+def rows_of_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that match one of the distinct ``keys``; the last column bounds the scan."""
+    return join_lookup(within_range(stored, keys, keys.columns[-1]), keys, keys.columns, "semi")
 
 
 def by_group_size(

@@ -21,7 +21,7 @@ from cytoloom.operators.ranking import repeat_rows, running_total
 from cytoloom.operators.skew import max_group_rows
 from cytoloom.schema import MARKERS
 from cytoloom.session import local_frame
-from cytoloom.workspace import cached
+from cytoloom.workspace import cached, materialise, scratch_scope
 
 DEFAULT_KEEP = 0.9
 
@@ -71,9 +71,9 @@ def flag_kept(scored: DataFrame, quotas: Quotas, ties: Sequence[str] = MARKERS)
 
     Equal distances are ordered by the ``ties`` columns, nulls last. If ``quotas`` names several
     cuts, a point appears once for each, told apart by the zero-based ``cut_no``. The input is
-    read at least three times, so one that is costly to compute should be cached.
+    read three times whatever its size, so one that is costly to compute should be cached.
     """
-    cuts = find_cuts(scored, quotas)
+    cuts, near_cuts = find_cuts(scored, quotas)
     limit = max_group_rows(scored)
     order = [F.asc_nulls_last(name) for name in ("distance", *ties)]
     columns = [*scored.columns, "cut_no", "is_kept"]
@@ -85,7 +85,7 @@ def flag_kept(scored: DataFrame, quotas: Quotas, ties: Sequence[str] = MARKERS)
         (_rank_tied_bands, [cut for cut in cuts if cut.n_inside > limit]),
     ):
         if chosen:
-            flagged = flagged.union(rank(_in_bands(scored, chosen), order).select(*columns))
+            flagged = flagged.union(rank(_in_bands(near_cuts, chosen), order).select(*columns))
     return flagged
 
 
@@ -130,7 +130,7 @@ def fit_trimmed_kmeans(
     """
     require_integer("iterations", iterations)
     model, features, quotas = start, start.features, share_of_points(keep)
-    with cached(points.select(*features)) as coordinates:
+    with cached(points.select(*features)) as coordinates, scratch_scope(points.sparkSession):
         for _ in range(iterations):
             flagged = flag_kept(residuals(coordinates, model), quotas, features)
             moved = summarise_trim(flagged, features).where("n_kept > 0").collect()
@@ -138,8 +138,12 @@ def fit_trimmed_kmeans(
     return model
 
 
-def find_cuts(scored: DataFrame, quotas: Quotas) -> list[Cut]:
-    """Narrow every cut until its band fits one task or holds a single distance."""
+def find_cuts(scored: DataFrame, quotas: Quotas) -> tuple[list[Cut], DataFrame]:
+    """Narrow every cut until its band fits one task or holds a single distance.
+
+    Also returns points that include all bands. If the first bands are large, their points are set
+    apart, and all further work reads only those: usually less than a hundredth of the input.
+    """
     log_bin = F.expr(f"floor(log2(distance) * {BINS_PER_DOUBLING})")
     cuts = [
         _narrow(Cut(cluster_id, cut_no, quota), bins)
@@ -147,12 +151,17 @@ def find_cuts(scored: DataFrame, quotas: Quotas) -> list[Cut]:
         for cut_no, quota in enumerate(quotas(cluster_id, sum(n for _, _, n in bins)))
     ]
     limit = max_group_rows(scored)
+    if all(cut.n_inside <= limit for cut in cuts):
+        return cuts, scored
+
+    one_per_band = {(cut.cluster_id, cut.low): cut for cut in cuts}.values()
+    near = materialise(_in_bands(scored, one_per_band).select(*scored.columns))
     even_bin = F.expr(f"floor((distance - _low) / (_high - _low) * {BINS_PER_BAND})")
     while wide := [cut for cut in cuts if cut.n_inside > limit and cut.low < cut.high]:
-        histograms = _histograms(_in_bands(scored, wide), ["cluster_id", "cut_no"], even_bin)
+        histograms = _histograms(_in_bands(near, wide), ["cluster_id", "cut_no"], even_bin)
         narrowed = {cut: _narrow(cut, histograms[cut.cluster_id, cut.cut_no]) for cut in wide}
         cuts = [narrowed.get(cut, cut) for cut in cuts]
-    return cuts
+    return cuts, near
 
 
 def _histograms(rows: DataFrame, key: list[str], bin_no: Column) -> dict[tuple, list[tuple]]:
@@ -177,12 +186,12 @@ def _narrow(cut: Cut, bins: Iterable[tuple]) -> Cut:
     return cut
 
 
-def _join_cuts(scored: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+def _join_cuts(scored: DataFrame, cuts: Iterable[Cut]) -> DataFrame:
     cut_table = local_frame(scored.sparkSession, cuts, _CUT_SCHEMA)
     return scored.join(F.broadcast(cut_table), "cluster_id")
 
 
-def _in_bands(scored: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+def _in_bands(scored: DataFrame, cuts: Iterable[Cut]) -> DataFrame:
     return _join_cuts(scored, cuts).where("distance BETWEEN _low AND _high")
 
 

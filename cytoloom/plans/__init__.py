@@ -2,4 +2,8 @@
 
 Jobs that write take ``out_dir``. Without it, a run writes to a new folder of its own inside the
 cluster's shared folder.
+
+A *valid cell* is a row inside the scatter gate whose three markers are finite. Unless a job says
+that it counts events, every row counts, also copies and older versions of an event. Ids and names
+are compared verbatim, and a null id matches nothing.
 """

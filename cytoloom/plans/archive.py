@@ -137,7 +137,11 @@ def period_estimates(summaries: DataFrame) -> DataFrame:
 def merge_measurement_files(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the delivered files into the archive; a sample measured again replaces its rows."""
+    """Merge the delivered files into the archive; a sample measured again replaces its rows.
+
+    One row per sample of the merged table, with its ``outcome`` (inserted, replaced or kept), its
+    rows before and after, and how many are now valid.
+    """
     return merge_delivery(
         spark,
         read_table(spark, data_dir, "measurements"),
@@ -149,7 +153,10 @@ def merge_measurement_files(
 def upsert_experiments(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply the delivered experiments sheet to the stored sample descriptions."""
+    """Apply the delivered experiments sheet to the stored sample descriptions.
+
+    One row per resulting description, with its ``outcome``: inserted, replaced or kept.
+    """
     return apply_sheet(
         spark,
         read_table(spark, data_dir, "experiments"),
@@ -165,7 +172,11 @@ def gated_points_table(
     months: Sequence[str] | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Keep a narrow table of the valid cells' markers, by month, for later clustering runs."""
+    """Keep a narrow table of the valid cells' markers, by month, for later clustering runs.
+
+    Returns the stored table, one row per valid row with finite markers. ``months`` limits the
+    rewrite to some UTC months of acquisition, given as YYYY-MM or ``unknown``.
+    """
     out_dir = output_folder(spark, out_dir, "gated_points_table")
     return write_monthly_points(read_table(spark, data_dir, "measurements"), out_dir, months)
 
@@ -173,7 +184,11 @@ def gated_points_table(
 def approx_distinct_events(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a small summary per load day, and estimate distinct events and samples from those."""
+    """Store a small summary per load day, and estimate distinct events and samples from those.
+
+    One row per ``period``, a UTC month of loading or ``all``. Only valid rows count; ``n_rows`` is
+    exact, and ``n_events`` and ``n_samples`` have a standard error below 1%.
+    """
     path = f"{output_folder(spark, out_dir, 'approx_distinct_events')}/daily_summaries"
     stored = KeyedTable(spark, path, DAILY_SUMMARY_SCHEMA, ["loaded_date"])
     stored.upsert(daily_summaries(read_table(spark, data_dir, "measurements")))

@@ -11,7 +11,10 @@ from cytoloom.workspace import cached
 
 
 def researcher_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank researchers by the valid archived measurements of the samples that list them."""
+    """Rank researchers by the valid archived measurements of the samples that list them.
+
+    One row per ``researcher`` with ``n_measurements`` and ``place``; ties go by name.
+    """
     return attribution.researcher_leaderboard(
         read_table(spark, data_dir, "experiments"), read_table(spark, data_dir, "measurements")
     )
@@ -41,7 +44,10 @@ def valid_measurements(
 
 
 def centre_update(spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL) -> DataFrame:
-    """Where one k-means step would move a saved model's centres, under their saved ids."""
+    """Where one k-means step would move a saved model's centres, under their saved ids.
+
+    One row per centre that wins cells, with their number, their mean and their squared error.
+    """
     assigned = assign(archive_points(spark, data_dir), read_model(spark, data_dir, model))
     return kmeans.update_centres(assigned)
 

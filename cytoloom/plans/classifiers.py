@@ -26,7 +26,8 @@ POSITIVE_ABOVE = 1.0
 def population_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every cell a type, by multinomial logistic regression on scatter and channels.
 
-    Labelled events whose id is divisible by 5 are held back.
+    Labelled events whose id is divisible by 5 are held back. One row per event, with its ``split``
+    (train, test or unlabelled), the analysts' ``label`` and the ``predicted`` type.
     """
     inputs = [*SCATTER, *CHANNELS]
     cells = archive_cells(spark, data_dir, keep=[*SCATTER, *OTHER_CHANNELS])
@@ -52,7 +53,8 @@ def sample_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every sample's chance of being infected, by logistic regression on its cells.
 
     A sample is described by its markers' means and by its shares of the eight combinations of
-    positive and negative markers. Samples whose least event id is divisible by 4 are held back.
+    positive and negative markers. Samples whose least event id is divisible by 4 are held back. One
+    row per sample, with its ``split``, its described ``label`` and a ``score`` from 0 to 1.
     """
     points = archive_points(spark, data_dir, keep=["sample_id", "event_id"])
     profile = {name: F.avg(name) for name in MARKERS}

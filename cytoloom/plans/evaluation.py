@@ -21,7 +21,11 @@ MAX_CLUSTER_PAIRS = 1_000_000
 
 
 def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare all saved models by error, mean distance and Davies-Bouldin index, in one scan."""
+    """Compare all saved models by error, mean distance and Davies-Bouldin index, in one scan.
+
+    One row per model; only centres that win cells count. Lower is better on all three, but only the
+    index can compare models of different sizes.
+    """
     models = read_models(spark, data_dir)
     rows = [
         (
@@ -41,7 +45,11 @@ def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_silhouette(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL
 ) -> DataFrame:
-    """Measure how well each cluster is separated from the others, over all cells."""
+    """Measure how well each cluster is separated from the others, over all cells.
+
+    One row per cluster. Silhouettes run from -1 to 1 and use squared distances; ``n_negative``
+    counts the cells that are on average nearer to another cluster's cells than to their own.
+    """
     scores = silhouettes(archive_points(spark, data_dir), read_model(spark, data_dir, model))
     return scores.groupBy("cluster_id").agg(
         F.count("*").alias("n_points"),
@@ -82,7 +90,11 @@ def model_overlap(
     baseline: str = BASELINE_MODEL,
     revised: str = REVISED_MODEL,
 ) -> DataFrame:
-    """Match the clusters of two models, whose ids are unrelated, and measure their agreement."""
+    """Match the clusters of two models, whose ids are unrelated, and measure their agreement.
+
+    One row per pair of ids that shares cells, with their Jaccard index. ``is_best_match`` marks
+    each baseline cluster's largest partner, and all rows carry the adjusted Rand index.
+    """
     points = archive_points(spark, data_dir)
     for column, name in (("baseline_id", baseline), ("revised_id", revised)):
         points = _with_cluster(points, read_model(spark, data_dir, name), column)
@@ -104,7 +116,11 @@ def model_overlap(
 
 
 def clusters_vs_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name every saved cluster after its commonest cell type, with purity, recall and F1."""
+    """Name every saved cluster after its commonest cell type, with purity, recall and F1.
+
+    One row per model and cluster with labelled cells, each event counted once. ``purity`` is the
+    type's share of the cluster, and ``recall`` the cluster's share of the type.
+    """
     models = read_models(spark, data_dir)
     cells = labelled_cells(spark, data_dir)
     entries = []

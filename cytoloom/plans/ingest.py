@@ -116,7 +116,12 @@ def find_copied_files(lines: DataFrame) -> DataFrame:
 def load_measurement_files(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the delivered measurement files with a validity flag, setting bad lines aside."""
+    """Load the delivered measurement files with a validity flag, setting bad lines aside.
+
+    One row per line whose scatter values are integers, by ``file_name`` and ``line_no``. A marker
+    that cannot be read is null. The tables ``measurements`` and ``quarantine`` are kept in
+    ``out_dir``.
+    """
     out_dir = output_folder(spark, out_dir, "load_measurement_files")
     return load_measurements(spark, table_path(data_dir, "measurement_lines"), out_dir)
 
@@ -124,18 +129,30 @@ def load_measurement_files(
 def load_experiment_sheet(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the delivered experiments sheet and unpack its researcher lists."""
+    """Load the delivered experiments sheet and unpack its researcher lists.
+
+    One row per line that is neither blank nor a header. Without exactly eight fields it shows only
+    ``n_fields`` and goes to the table ``quarantine``; the others go to ``experiments``.
+    """
     out_dir = output_folder(spark, out_dir, "load_experiment_sheet")
     return load_sheet(spark, table_path(data_dir, "experiment_lines"), out_dir)
 
 
 def validate_measurement_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every delivered file before a study, and show where a strict run would stop."""
+    """Check every delivered file before a study, and show where a strict run would stop.
+
+    One row per file, with each line counted in the first of ``LINE_CLASSES`` that fits it.
+    ``first_bad_line`` is the first with bad scatter, or with a bad marker inside the gate.
+    """
     return classify_files(read_lines(spark, table_path(data_dir, "measurement_lines")))
 
 
 def duplicate_measurement_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files delivered again under another name, which a study would count twice."""
+    """Find files delivered again under another name, which a study would count twice.
+
+    One row per copy, with the ``original_file`` that landed first and the number of data lines.
+    Headers, blank lines and line ends play no part in the comparison; order and case do.
+    """
     return find_copied_files(read_lines(spark, table_path(data_dir, "measurement_lines")))
 
 

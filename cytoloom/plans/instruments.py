@@ -30,7 +30,11 @@ PERCENTILE_ACCURACY = 5_000
 def centres_by_instrument(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL
 ) -> DataFrame:
-    """Recompute each cluster's centre per instrument, with its offset from the saved centre."""
+    """Recompute each cluster's centre per instrument, with its offset from the saved centre.
+
+    One row per instrument and cluster. A large ``offset_distance`` in all of an instrument's
+    clusters points to a bias in its detectors.
+    """
     saved = read_model(spark, data_dir, model)
     assigned = assign(archive_points(spark, data_dir, keep=["sample_id"]), saved)
     sums = _marker_sums(assigned, sample_values(spark, data_dir, "instrument"), "cluster_id")
@@ -70,7 +74,11 @@ def instrument_aligned_points(
 
 
 def channel_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose, per instrument and channel, the gate bound between dim and bright valid events."""
+    """Propose, per instrument and channel, the gate bound between dim and bright valid events.
+
+    One row for each, with the share of events above the ``threshold``. ``separation`` nears 1 where
+    the channel has two distinct peaks, and is about 0.64 for a single one.
+    """
     valid = gate(read_table(spark, data_dir, "measurements")).select("sample_id", *CHANNELS)
     rows = join_lookup(valid, sample_values(spark, data_dir, "instrument"), ["sample_id"])
     return best_thresholds(channel_values(rows, "instrument"), ["instrument", "channel"])
@@ -79,7 +87,11 @@ def channel_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def instrument_drift(
     spark: SparkSession, data_dir: str, *, days: int = 14, jump: float = 0.25
 ) -> DataFrame:
-    """Set each instrument's daily marker means against the ``days`` before, and flag jumps."""
+    """Set each instrument's daily marker means against the ``days`` before, and flag jumps.
+
+    One row per instrument, UTC day and marker. ``trailing_mean`` is over all cells of the earlier
+    days, and ``is_jump`` says that the day differs from it by more than ``jump``.
+    """
     points = archive_points(spark, data_dir, keep=["sample_id", "acquired_at"])
     dated = points.where(F.isnotnull("acquired_at"))
     dated = dated.withColumn("acquired_date", utc_date("acquired_at"))
@@ -107,7 +119,11 @@ def instrument_drift(
 def approx_channel_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
-    """Estimate each instrument's scatter and marker percentiles, over gated and ungated rows."""
+    """Estimate each instrument's scatter and marker percentiles, over gated and ungated rows.
+
+    One row per instrument, channel and ``pct``, to choose gate bounds and plot ranges by. Each
+    ``estimate`` is a measured value.
+    """
     channels = [*SCATTER, *MARKERS]
     rows = read_table(spark, data_dir, "measurements").select(
         "sample_id", *[finite_or_null(F.col(name).cast("double")).alias(name) for name in channels]

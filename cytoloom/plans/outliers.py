@@ -27,7 +27,10 @@ RADIUS_ACCURACY = 10_000
 
 
 def point_residuals(spark: SparkSession, data_dir: str, *, model: str = FINE_MODEL) -> DataFrame:
-    """Give every valid cell its cluster, its distance to that centre, and the runner-up."""
+    """Give every valid cell its cluster, its distance to that centre, and the runner-up.
+
+    A cell whose ``second_distance`` is hardly above its ``distance`` lies on a boundary.
+    """
     points = archive_points(spark, data_dir, keep=["event_id", "sample_id"])
     return residuals_with_runner_up(points, read_model(spark, data_dir, model)).drop(*MARKERS)
 
@@ -40,7 +43,11 @@ def trim_outliers(
     keep: float = DEFAULT_KEEP,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Write each cluster's nearest cells and its outliers as two tables; return the kept ones."""
+    """Write each cluster's nearest cells and its outliers as two tables; return the kept ones.
+
+    A cluster keeps exactly the share ``keep`` of the cells it wins here, rounded down. Equal
+    distances go by markers and then event id. The tables are ``kept`` and ``outliers``.
+    """
     out_dir = output_folder(spark, out_dir, "trim_outliers")
     points = archive_points(spark, data_dir, keep=["event_id"])
     scored = residuals(points, read_model(spark, data_dir, model))
@@ -55,7 +62,12 @@ def trim_outliers(
 def trim_by_saved_sizes(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL, keep: float = DEFAULT_KEEP
 ) -> DataFrame:
-    """Trim the archive with quotas taken from a model's saved sizes, and report each cluster."""
+    """Trim the archive with quotas taken from a model's saved sizes, and report each cluster.
+
+    One row per centre of the model: its ``quota``, the cells assigned and kept, the greatest kept
+    distance as ``cutoff``, and the kept cells' mean. A quota above the cells assigned trims
+    nothing.
+    """
     saved = read_model(spark, data_dir, model)
     quotas = share_of_saved_sizes(saved, keep)
     flagged = flag_kept(residuals(archive_points(spark, data_dir), saved), quotas)
@@ -78,7 +90,11 @@ def trim_fraction_sweep(
     model: str = BASELINE_MODEL,
     percents: Sequence[int] = SWEEP_PERCENTS,
 ) -> DataFrame:
-    """Compare trim strengths by the exact radius and error that each leaves in every cluster."""
+    """Compare trim strengths by the exact radius and error that each leaves in every cluster.
+
+    One row per cluster and ``keep_percent``. ``cutoff`` is the greatest kept distance and ``sse``
+    the sum of the kept cells' squared distances. All strengths share the same scans.
+    """
     scored = residuals(archive_points(spark, data_dir), read_model(spark, data_dir, model))
     flagged = flag_kept(
         scored.select("cluster_id", "distance"),
@@ -92,7 +108,11 @@ def trim_fraction_sweep(
 def sample_outlier_rates(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL, keep: float = DEFAULT_KEEP
 ) -> DataFrame:
-    """Find badly stained samples by the share of their cells that the trim removes."""
+    """Find badly stained samples by the share of their cells that the trim removes.
+
+    The trim runs over all samples together. One row per sample, which also gives the mean distance
+    of all its cells from their centres.
+    """
     points = archive_points(spark, data_dir, keep=["sample_id"])
     scored = residuals(points, read_model(spark, data_dir, model))
     flagged = flag_kept(scored, share_of_points(keep), ties=[*MARKERS, "sample_id"])
@@ -115,7 +135,9 @@ def approx_trim(
 ) -> DataFrame:
     """Trim by an estimated radius, write the kept cells and report each cluster.
 
-    This takes two scans whatever the size of the archive, and shuffles no point.
+    This takes two scans whatever the size of the archive, and shuffles no point. One row per
+    cluster with the radius as ``cutoff``; all cells within it are kept, ties included, and the
+    markers hold their mean.
     """
     path = f"{output_folder(spark, out_dir, 'approx_trim')}/kept"
     points = archive_points(spark, data_dir, keep=["event_id"])

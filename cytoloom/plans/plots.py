@@ -22,7 +22,10 @@ from cytoloom.workspace import materialise, output_folder
 def labelled_points_export(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL, out_dir: str | None = None
 ) -> DataFrame:
-    """Label every valid cell with a saved model, write the point files and return their rows."""
+    """Label every valid cell with a saved model, write the point files and return their rows.
+
+    The files have the layout of a cluster report, with every cell as a cluster of size 1.
+    """
     folder = f"{output_folder(spark, out_dir, 'labelled_points_export')}/labelled_points"
     points = archive_points(spark, data_dir)
     write_points(plot_data.labelled_points(points, read_model(spark, data_dir, model)), folder)
@@ -60,17 +63,29 @@ def weigh_cluster_file(
 
 
 def plot_points_2d(spark: SparkSession, data_dir: str, *, step: int = DEFAULT_SCALE) -> DataFrame:
-    """Thin the handed-in point file for a scatter plot of Ly6C against CD11b."""
+    """Thin the handed-in point file for a scatter plot of Ly6C against CD11b.
+
+    One row for every ``step``-th readable point, numbered by ``point_no``. All rows carry the same
+    axis limits, which take in every point and at least the range from 0 to 2.
+    """
     return thin_file_2d(spark, table_path(data_dir, "point_lines"), step)
 
 
 def plot_points_3d(spark: SparkSession, data_dir: str, *, step: int = DEFAULT_SCALE) -> DataFrame:
-    """Thin the handed-in point file for a scatter plot of all three markers."""
+    """Thin the handed-in point file for a scatter plot of all three markers.
+
+    One row for the first readable point and every ``step``-th after it. All rows carry each
+    marker's least and greatest value before thinning.
+    """
     return thin_file_3d(spark, table_path(data_dir, "point_lines"), step)
 
 
 def plot_centroids(spark: SparkSession, data_dir: str, *, scale: int = DEFAULT_SCALE) -> DataFrame:
-    """Bubble sizes for every saved model's centres, by the cells they win and by saved size."""
+    """Bubble sizes for every saved model's centres, by the cells they win and by saved size.
+
+    One row per model and centre that wins archived cells. ``weight`` is their number over
+    ``scale``, rounded down, and ``saved_weight`` the same for the size stored in the model.
+    """
     models = read_models(spark, data_dir)
     rows = []
     for name, tally in tally_models(archive_points(spark, data_dir), models).items():
@@ -88,7 +103,11 @@ def plot_centroids(spark: SparkSession, data_dir: str, *, scale: int = DEFAULT_S
 def plot_density_grid(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL
 ) -> DataFrame:
-    """Count all cells on two-axis grids per cluster, for plots that thinning would distort."""
+    """Count all cells on two-axis grids per cluster, for plots that thinning would distort.
+
+    One row per ``plane``, such as ``ly6c_cd11b``, cluster and occupied bin. A bin is a sixteenth of
+    a marker unit wide, and values beyond -2 and 5 fill the edge bins.
+    """
     points = archive_points(spark, data_dir)
     return plot_data.density_grid(assign(points, read_model(spark, data_dir, model)))
 
@@ -101,7 +120,11 @@ def balanced_plot_sample(
     per_cluster: int = 200,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw equally many cells from every cluster, so that rare populations stay visible."""
+    """Draw equally many cells from every cluster, so that rare populations stay visible.
+
+    Each event takes part once. One row per drawn cell, whose ``weight`` is the number of its
+    cluster's cells that it stands for.
+    """
     cells = materialise(assign(archive_cells(spark, data_dir), read_model(spark, data_dir, model)))
     drawn = plot_data.balanced_sample(cells, per_cluster, seed)
     return drawn.select("cluster_id", "draw_no", "event_id", *MARKERS, "weight")

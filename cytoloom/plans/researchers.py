@@ -56,7 +56,8 @@ def refresh_leaderboard(
 ) -> DataFrame:
     """Update the stored per-sample counts from newly loaded rows, and show who moved.
 
-    The old leaderboard covers the rows loaded before the UTC day ``since``.
+    The old leaderboard covers the rows loaded before the UTC day ``since``. One row per researcher
+    with the new and the old total and place; the old ones are null for a newcomer.
     """
     path = f"{output_folder(spark, out_dir, 'refresh_leaderboard')}/sample_counts"
     stored = AppendTable(spark, path, STORED_COUNTS_SCHEMA)
@@ -92,7 +93,11 @@ def distinct_event_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def researcher_sample_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each researcher's leaderboard total down by sample."""
+    """Break each researcher's leaderboard total down by sample.
+
+    One row per researcher and measured sample. ``credit`` is the sample's valid rows times the
+    ``n_listings`` of the name, and ``credit_share`` its part of the researcher's total.
+    """
     listed = listings(read_table(spark, data_dir, "experiments"))
     earned = materialise(attribute_counts(listed, sample_counts(spark, data_dir)))
     return join_lookup(earned, researcher_totals(earned), ["researcher"]).select(
@@ -105,7 +110,11 @@ def researcher_sample_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_credit_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the spellings of a name, and split each sample's valid rows evenly over its team."""
+    """Merge the spellings of a name, and split each sample's valid rows evenly over its team.
+
+    One row per cleaned name. ``n_measurements`` counts each of its measured samples in full, while
+    ``shared_credit`` divides it by the team's size, so that no row is credited twice.
+    """
     members = materialise(teams.cleaned_team_members(read_table(spark, data_dir, "experiments")))
     sizes = members.groupBy("sample_id").agg(F.count("*").alias("team_size"))
     samples = materialise(sizes.join(sample_counts(spark, data_dir), "sample_id"))
@@ -118,7 +127,10 @@ def shared_credit_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_top_researchers(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
-    """Name the heaviest users of each instrument in each UTC month of acquisition."""
+    """Name the heaviest users of each instrument in each UTC month of acquisition.
+
+    Up to ``top`` rows per instrument and month, credited and ordered as on the leaderboard.
+    """
     dated = read_table(spark, data_dir, "measurements").where(F.isnotnull("acquired_at"))
     month = utc_month("acquired_at").alias("acquired_month")
     counts = valid_counts(flag_valid(dated), by=["sample_id", month]).where("n_valid > 0")
@@ -132,7 +144,11 @@ def monthly_top_researchers(spark: SparkSession, data_dir: str, *, top: int = 3)
 
 
 def researcher_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which researchers share samples; ``overlap`` is the Jaccard index of their samples."""
+    """Show which researchers share samples; ``overlap`` is the Jaccard index of their samples.
+
+    One row per pair of names, the lesser first, with their shared samples, measured or not, and
+    those samples' valid rows.
+    """
     members = materialise(teams.team_members(read_table(spark, data_dir, "experiments")))
     pairs = teams.team_pairs(members, sample_counts(spark, data_dir))
     workloads = materialise(members.groupBy("researcher").count())
@@ -148,12 +164,20 @@ def researcher_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def researcher_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find near-identical spellings that split one researcher over several leaderboard rows."""
+    """Find near-identical spellings that split one researcher over several leaderboard rows.
+
+    One row per pair of names that are at most one edit apart once spacing, Unicode form and case
+    are evened out. How often each is listed hints at which one is the typing error.
+    """
     return teams.name_variants(listings(read_table(spark, data_dir, "experiments"), by=()))
 
 
 def researcher_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the groups that shared samples link, and credit each group's measurements once."""
+    """Find the groups that shared samples link, and credit each group's measurements once.
+
+    One row per researcher. A group is named after its least name, and its samples and valid rows
+    are those that list any member.
+    """
     members = materialise(teams.team_members(read_table(spark, data_dir, "experiments")))
     grouped = teams.linked_groups(members)
     researchers = grouped.select("researcher", "group").distinct()

@@ -17,7 +17,10 @@ LEAST_STANDARD_ERROR = 1e-6
 def sample_cluster_composition(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL
 ) -> DataFrame:
-    """Give every sample's count and share per cluster, and how enriched that is over all cells."""
+    """Give every sample's count and share per cluster, and how enriched that is over all cells.
+
+    One row per sample with valid cells and cluster of the model, zeros included.
+    """
     shares = cluster_shares(*_counts_and_model(spark, data_dir, model))
     overall = shares.groupBy("cluster_id").agg(F.expr("sum(n_points) / sum(n_sample) AS overall"))
     return shares.join(F.broadcast(overall), "cluster_id").select(
@@ -34,7 +37,8 @@ def cluster_time_course(
 ) -> DataFrame:
     """Follow each cluster's mean share over an experiment's days, per kind of subject.
 
-    Only descriptions whose day is a plain number take part.
+    Only descriptions whose day is a plain number take part. One row per experiment, kind, day and
+    cluster, in which every sample weighs the same. ``fold_change`` is relative to the first day.
     """
     described = read_table(spark, data_dir, "experiments").dropna(subset=["experiment", "kind"])
     described = described.where(F.col("study_day").rlike(r"\A[0-9]{1,4}\z"))
@@ -54,7 +58,12 @@ def cluster_time_course(
 def differential_abundance(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL
 ) -> DataFrame:
-    """Test by Welch's t, per experiment, which clusters differ between infected and control."""
+    """Test by Welch's t, per experiment, which clusters differ between infected and control.
+
+    Samples are the observations, each with its share of cells in the cluster. One row per cluster
+    and experiment with at least two samples in each arm; a positive ``t_value`` means that the
+    cluster grows with infection.
+    """
     arms = sample_arms(spark, data_dir, by=["experiment"]).where(F.isnotnull("experiment"))
     counts, saved = _counts_and_model(spark, data_dir, model)
     shares = cluster_shares(counts.join(arms, "sample_id"), saved)
@@ -71,13 +80,19 @@ def differential_abundance(
 
 
 def sample_marker_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each sample's exact median brightness and robust spread for the three markers."""
+    """Report each sample's exact median brightness and robust spread for the three markers.
+
+    One row per sample and marker. ``mad`` is the unscaled median absolute deviation.
+    """
     points = archive_points(spark, data_dir, keep=["sample_id"]).where(F.isnotnull("sample_id"))
     return robust_summary(points, "sample_id", MARKERS)
 
 
 def sample_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each sample's marker distributions lie from those of the whole archive."""
+    """Measure how far each sample's marker distributions lie from those of the whole archive.
+
+    One row per sample and marker with the exact Kolmogorov-Smirnov distance, from 0 to 1.
+    """
     points = archive_points(spark, data_dir, keep=["sample_id"])
     return distance_from_pool(points, "sample_id", MARKERS)
 
@@ -85,7 +100,11 @@ def sample_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_samples(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL, n: int = 5
 ) -> DataFrame:
-    """For every sample, find the ``n`` samples with the most similar mix of clusters."""
+    """For every sample, find the ``n`` samples with the most similar mix of clusters.
+
+    One row per sample and ``place``. The search is exact, by Euclidean distance between the shares.
+    It is meant for models of a few clusters, and slows down with many.
+    """
     return most_similar(*_counts_and_model(spark, data_dir, model), n)
 
 

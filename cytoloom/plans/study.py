@@ -186,7 +186,11 @@ def leaderboard_report(
     overwrite: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Rank researchers by the valid lines of the delivered files, and write the report."""
+    """Rank researchers by the valid lines of the delivered files, and write the report.
+
+    One row per ``researcher`` with ``n_measurements`` and ``place``. A name earns a sample's whole
+    count each time it is listed, and appears with 0 if its samples have only invalid lines.
+    """
     return run_leaderboard(
         spark,
         table_path(data_dir, "experiment_lines"),
@@ -207,7 +211,11 @@ def cluster_report(
     overwrite: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Cluster the delivered files' valid cells from a recorded start, and write the report."""
+    """Cluster the delivered files' valid cells from a recorded start, and write the report.
+
+    One row per cluster with ``n_points`` and its centre. There may be fewer than the start had,
+    since a centre that wins no cell vanishes.
+    """
     return run_clustering(
         spark,
         table_path(data_dir, "measurement_lines"),
@@ -234,6 +242,8 @@ def trimmed_cluster_report(
     """Trim the delivered cells by a cluster report, and report a fresh clustering of the rest.
 
     Without ``model_path``, the cluster report is written first, from the same pass over the files.
+    The rows are those of ``cluster_report``, but the sizes count survivors only and the ids are
+    unrelated to the first fit's.
     """
     out_dir = output_folder(spark, out_dir, "trimmed_cluster_report")
     lines, report = table_path(data_dir, "measurement_lines"), f"{out_dir}/{TRIMMED_CLUSTERS_FILE}"
@@ -260,7 +270,11 @@ def full_study(
     strict: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Run the whole study on the delivered files; one row per line of its three reports."""
+    """Run the whole study on the delivered files; one row per line of its three reports.
+
+    A row names its ``report`` and its ``place`` there. ``label`` is the researcher or cluster id,
+    ``total`` the count or size, and the markers hold a cluster's centre.
+    """
     return run_study(
         spark,
         table_path(data_dir, "experiment_lines"),

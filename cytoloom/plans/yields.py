@@ -16,7 +16,11 @@ ROLLUP_LEVELS = ("instrument", "experiment", "kind")
 def sample_gate_counts(
     spark: SparkSession, data_dir: str, *, bounds: tuple[int, int] = SCATTER_BOUNDS
 ) -> DataFrame:
-    """Count each sample's valid rows, and the others by their first reason to fail the gate."""
+    """Count each sample's valid rows, and the others by their first reason to fail the gate.
+
+    One row per sample, the null id included. The reasons are, in order: missing scatter, forward
+    scatter too low or too high, and side scatter too low or too high.
+    """
     low, high = bounds
     fsc, ssc = F.col("fsc_a"), F.col("ssc_a")
     outcome = (
@@ -36,7 +40,12 @@ def sample_gate_counts(
 
 
 def gate_tree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each sample's events in every gate of the facility's gating tree."""
+    """Count each sample's events in every gate of the facility's gating tree.
+
+    One row per sample and gate, zeros included. An event is in a gate if it is in the parent and
+    within the gate's own bounds. ``gate_path`` names the gates from the root down, and
+    ``parent_share`` relates the count to the parent's, or for a root to all the sample's rows.
+    """
     gates = resolve_gates(read_table(spark, data_dir, "gates"))
     return count_in_gates(read_table(spark, data_dir, "measurements"), gates)
 
@@ -44,8 +53,9 @@ def gate_tree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def yield_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total samples, rows and valid rows by instrument, experiment and kind, with subtotals.
 
-    A sample with conflicting descriptions belongs to several groups, but only once to each, so
-    a subtotal is not the sum of the rows below it.
+    A sample with conflicting descriptions belongs to several groups, but only once to each, so a
+    subtotal is not the sum of the rows below it. ``depth`` says how many of the three columns a row
+    is grouped by; 0 is the grand total.
     """
     depths = range(len(ROLLUP_LEVELS) + 1)
     groupings = [["sample_id", *ROLLUP_LEVELS[:depth]] for depth in depths]
@@ -67,7 +77,8 @@ def unmatched_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the samples that the leaderboard loses or counts more than once.
 
     For a sample without a description, ``likely_id`` suggests a described id that differs from it
-    only in padding or case.
+    only in padding or case. The ``problem`` is ``not_described``, ``not_measured`` or
+    ``described_repeatedly``.
     """
     experiments = read_table(spark, data_dir, "experiments").where(F.isnotnull("sample_id"))
     described = experiments.groupBy("sample_id").agg(F.count("*").alias("n_descriptions"))

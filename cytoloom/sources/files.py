@@ -55,10 +55,12 @@ def temporary_folder(spark: SparkSession, inside: str) -> Iterator[str]:
         file_system.delete(folder, True)
 
 
-def remove_at_exit(spark: SparkSession, scratch_table: str) -> None:
-    """Have a table that this run has just written removed when the application ends."""
-    file_system, hadoop_path = _resolve(spark, scratch_table)
-    file_system.deleteOnExit(hadoop_path)
+def folder_until_exit(spark: SparkSession, inside: str) -> str:
+    """Make a new folder in ``inside`` that is removed when the application ends."""
+    file_system, folder = _resolve(spark, f"{inside}/{uuid.uuid4().hex}")
+    file_system.mkdirs(folder)
+    file_system.deleteOnExit(folder)
+    return folder.toString()
 
 
 def publish(spark: SparkSession, staged_file: str, path: str, overwrite: bool) -> None:

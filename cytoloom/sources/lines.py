@@ -27,7 +27,7 @@ def is_line_table(path: str) -> bool:
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """All lines under ``path``.
 
-    Numbering the lines of text files takes one more scan, so their ``line_no`` is null unless
+    Numbering the lines of text files takes a scratch copy, so their ``line_no`` is null unless
     ``numbered`` is set.
     """
     if is_line_table(path):
@@ -50,10 +50,11 @@ def text_line_columns() -> list[Column]:
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
-    """Number each file's lines without moving them, however many tasks share the file.
+    """Number each file's lines without a shuffle, however many tasks share the file.
 
     A task reads a split from front to back, so row ids are consecutive inside it. One row per
-    split is enough to turn those ids into positions in the file.
+    split is enough to turn those ids into positions in the file. The ids are materialised because
+    a second scan may be split differently, if the cluster has gained or lost executors.
     """
     split = ["file_path", "split_start"]
     lines = text.select(
@@ -62,6 +63,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
     )
+    lines = materialise(lines)
     sizes = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = materialise(sizes.select(*split, (last_line_no - F.col("last")).alias("shift")))

@@ -61,7 +61,8 @@ def stream_acquisition_sessions(
 ) -> DataFrame:
     """Rebuild each sample's acquisition runs, which a pause of over ``gap_seconds`` ends.
 
-    A batch stores only its own runs. A late row fuses the stored runs that it connects.
+    A batch stores only its own runs. A late row fuses the stored runs that it connects. One row per
+    run, with its first and last instant and its rows.
     """
     require_integer("gap_seconds", gap_seconds)
     out_dir = output_folder(spark, out_dir, "stream_acquisition_sessions")

@@ -42,7 +42,8 @@ def stream_clog_alarms(
 ) -> DataFrame:
     """Keep a table of every stretch of at least ``min_events`` invalid events in a sample.
 
-    An event counts once, by its earliest-loaded row: what the instrument itself reported.
+    An event counts once, by its earliest-loaded row: what the instrument itself reported. One row
+    per stretch, with its first event, its first and last instant and its length.
     """
     require_integer("min_events", min_events)
     out_dir = output_folder(spark, out_dir, "stream_clog_alarms")

@@ -41,7 +41,8 @@ def stream_kmeans(
     Each month scales the centres' weights by ``decay`` and adds its cells, all assigned to the
     centres as they stood before it. A month's sums add up over batches, so batching changes
     nothing. The points are stored as well: should a file of an earlier month turn up, the months
-    after it are worked out again.
+    after it are worked out again. One row per month and centre, with the cells it won and its
+    weight and place afterwards.
     """
     out_dir = output_folder(spark, out_dir, "stream_kmeans")
     start = read_model(spark, data_dir, model)

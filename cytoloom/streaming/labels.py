@@ -12,7 +12,7 @@ from cytoloom.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from cytoloom.operators.assignment import assign
 from cytoloom.operators.gating import valid_points
 from cytoloom.operators.ranking import running_total
-from cytoloom.operators.skew import join_lookup, rows_of_keys
+from cytoloom.operators.skew import join_lookup, within_range
 from cytoloom.sources.catalog import read_model
 from cytoloom.sources.versioned import AppendTable, FoldedTable
 from cytoloom.streaming.runner import CATCH_UP, Pace, run_batches, stream_table, summing
@@ -48,11 +48,13 @@ def stream_label_match(
 
     def update_pairs(batch: DataFrame, batch_id: int) -> None:
         journal.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        stored = journal.read()
         is_new, is_label = F.col("batch_id") == batch_id, F.isnotnull("population")
+        stored = journal.read()
+        stored = within_range(stored, stored.where(is_new), "event_id")
         events = stored.where(is_new | is_label).groupBy("event_id")
         events = events.agg((F.bool_or(is_new) & F.bool_or(is_label)).alias("is_affected"))
-        affected = rows_of_keys(stored, materialise(events.where("is_affected").select("event_id")))
+        events = materialise(events.where("is_affected").select("event_id"))
+        affected = join_lookup(stored, events, ["event_id"], "semi")
 
         # Sign 1 counts the pairs with the batch, and sign -1 takes back those without it.
         signs = F.when(is_new, F.array(F.lit(1))).otherwise(F.array(F.lit(1), F.lit(-1)))

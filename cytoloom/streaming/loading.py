@@ -68,7 +68,10 @@ def stream_file_load(
 def stream_leaderboard(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each researcher's total current; a batch rewrites only the totals that it touches."""
+    """Keep each researcher's total current; a batch rewrites only the totals that it touches.
+
+    Credit is given as on the batch leaderboard. Returns ``researcher`` and ``n_measurements``.
+    """
     out_dir = output_folder(spark, out_dir, "stream_leaderboard")
     board = KeyedTable(spark, f"{out_dir}/leaderboard", LEADERBOARD_SCHEMA, ["researcher"])
     listed = listings(read_table(spark, data_dir, "experiments"))
@@ -87,7 +90,10 @@ def stream_leaderboard(
 def stream_event_upsert(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep one current row per event: the latest loaded, in whatever order versions arrive."""
+    """Keep one current row per event: the latest loaded, in whatever order versions arrive.
+
+    A newer version replaces the whole row, even with nulls. Returns the table of current events.
+    """
     out_dir = output_folder(spark, out_dir, "stream_event_upsert")
     events = FoldedTable(spark, f"{out_dir}/events", CURRENT_EVENTS_SCHEMA, latest_events)
     rows = flag_valid(stream_table(spark, data_dir, "measurements", pace))

@@ -33,7 +33,7 @@ def stream_cluster_mix(
     """Track cluster shares and residuals in windows of ``days`` that start every UTC midnight.
 
     The stream's state has one row per day and cluster. The sliding windows are added up from those
-    days, so a cell is counted once and not once per window.
+    days, so a cell is counted once and not once per window. One row per window and cluster.
     """
     out_dir = output_folder(spark, out_dir, "stream_cluster_mix")
     daily = KeyedTable(spark, f"{out_dir}/daily_mix", DAILY_MIX_SCHEMA, ["day", "cluster_id"])

@@ -49,10 +49,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     after a few passes of a loop, planning alone would take hours. A table has its true size.
     """
     spark, scope = rows.sparkSession, _scoped_scratch.get()
-    path = f"{scope or _scratch_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
     if scope is None:
-        files.remove_at_exit(spark, path)
+        path = files.folder_until_exit(spark, _scratch_folder(spark))
+    else:
+        path = f"{scope}/{uuid.uuid4().hex}"
+    rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -103,7 +103,7 @@ def test_the_trim_cuts_through_heaps_and_crowds(spark, tight_limits, keep):
 
 def test_only_a_thin_band_is_ever_ranked(spark, tight_limits):
     scored = residuals(on_a_line(spark, np.linspace(1, 1.001, 5_000)), centres_on_a_line(0))
-    (cut,) = find_cuts(scored, share_of_points())
+    (cut,), _ = find_cuts(scored, share_of_points())
     assert cut.n_inside <= skew.max_group_rows(scored)
     assert cut.n_nearer < cut.quota == 4_500 <= cut.n_nearer + cut.n_inside
 

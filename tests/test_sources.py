@@ -78,7 +78,9 @@ def test_lines_keep_their_numbers_when_tasks_share_a_file(spark, tmp_path, any_l
         write_lines(tmp_path / name, [f"line {number}" for number in range(1, n_lines + 1)])
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        rows = read_lines(spark, str(tmp_path), numbered=True).drop("landed_at").collect()
+        lines = read_lines(spark, str(tmp_path), numbered=True)
+    # A later scan would now cut the files elsewhere, as it would after the loss of executors.
+    rows = lines.drop("landed_at").collect()
 
     expected = [(name, n, f"line {n}") for name in sizes for n in range(1, sizes[name] + 1)]
     assert sorted(rows) == expected
