@@ -6,7 +6,9 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cytoloom.jobs import all_jobs, job_summary
@@ -41,6 +43,7 @@ _ARGUMENTS = {
     "--keep": {"type": float, "default": DEFAULT_KEEP, "help": "share of each cluster to keep"},
     "--scale": {"type": int, "default": DEFAULT_SCALE, "help": "points per drawn point or weight"},
     "--strict": {"action": "store_true", "help": "stop on a malformed line and write nothing"},
+    "--skipped": {"help": "write the malformed lines to this new folder, as JSON lines"},
     "--overwrite": {"action": "store_true", "help": "replace an existing report"},
 }
 
@@ -64,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="cytoloom: %(message)s")
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (ValueError, FileExistsError, IsADirectoryError) as error:
+    except (AnalysisException, FileExistsError, IsADirectoryError, ValueError) as error:
         print(f"cytoloom: {error}", file=sys.stderr)
         return 1
     return 0
@@ -74,22 +77,19 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands. Each sets ``command``, a function of session and arguments."""
     parser = ArgumentParser(prog="cytoloom", description="Flow-cytometry analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    fit = ["--iterations", "--clusters", "--seed"]
+    checks, fit = ["--strict", "--skipped"], ["--iterations", "--clusters", "--seed"]
+    report = ["report", "--overwrite", *checks]
     for name, command, arguments in (
-        ("study", _study, ["experiments", "measurements", "folder", *fit, "--keep"]),
-        ("leaderboard", _leaderboard, ["experiments", "measurements", "report", "--overwrite"]),
-        ("cluster", _cluster, ["measurements", "report", *fit, "--start", "--overwrite"]),
-        (
-            "trim",
-            _trim,
-            ["measurements", "model", "report", *fit, "--start", "--keep", "--overwrite"],
-        ),
-        ("label", _label, ["measurements", "model", "folder"]),
-        ("plot-data", _plot_data, ["plot", "source", "folder", "--scale"]),
+        ("study", _study, ["experiments", "measurements", "folder", *fit, "--keep", *checks]),
+        ("leaderboard", _leaderboard, ["experiments", "measurements", *report]),
+        ("cluster", _cluster, ["measurements", *report, *fit, "--start"]),
+        ("trim", _trim, ["measurements", "model", *report, *fit, "--start", "--keep"]),
+        ("label", _label, ["measurements", "model", "folder", *checks]),
+        ("plot-data", _plot_data, ["plot", "source", "folder", "--scale", "--strict"]),
     ):
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for argument in (*arguments, "--strict"):
+        for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     run = commands.add_parser("run", help=_run_job.__doc__, description=_run_job.__doc__)
@@ -111,7 +111,7 @@ def build_parser() -> ArgumentParser:
 
 def _study(spark: SparkSession, args: Namespace) -> None:
     """Write all three reports, replacing those of an earlier run."""
-    study.run_study(
+    outcome = study.run_study(
         spark,
         args.experiments,
         args.measurements,
@@ -122,11 +122,12 @@ def _study(spark: SparkSession, args: Namespace) -> None:
         keep=args.keep,
         strict=args.strict,
     )
+    _write_skipped(outcome, args)
 
 
 def _leaderboard(spark: SparkSession, args: Namespace) -> None:
     """Rank researchers by their valid measurements."""
-    study.run_leaderboard(
+    outcome = study.run_leaderboard(
         spark,
         args.experiments,
         args.measurements,
@@ -134,11 +135,12 @@ def _leaderboard(spark: SparkSession, args: Namespace) -> None:
         strict=args.strict,
         overwrite=args.overwrite,
     )
+    _write_skipped(outcome, args)
 
 
 def _cluster(spark: SparkSession, args: Namespace) -> None:
     """Cluster the valid cells; the report is also the saved model."""
-    study.run_clustering(
+    outcome = study.run_clustering(
         spark,
         args.measurements,
         args.report,
@@ -147,11 +149,12 @@ def _cluster(spark: SparkSession, args: Namespace) -> None:
         strict=args.strict,
         overwrite=args.overwrite,
     )
+    _write_skipped(outcome, args)
 
 
 def _trim(spark: SparkSession, args: Namespace) -> None:
     """Drop each saved cluster's farthest cells and cluster the rest afresh."""
-    study.run_trimmed_clustering(
+    outcome = study.run_trimmed_clustering(
         spark,
         args.measurements,
         args.model,
@@ -162,11 +165,15 @@ def _trim(spark: SparkSession, args: Namespace) -> None:
         strict=args.strict,
         overwrite=args.overwrite,
     )
+    _write_skipped(outcome, args)
 
 
 def _label(spark: SparkSession, args: Namespace) -> None:
     """Write every valid cell with its cluster, as input for plots."""
-    study.run_labelling(spark, args.measurements, args.model, args.folder, strict=args.strict)
+    outcome = study.run_labelling(
+        spark, args.measurements, args.model, args.folder, strict=args.strict
+    )
+    _write_skipped(outcome, args)
 
 
 def _plot_data(spark: SparkSession, args: Namespace) -> None:
@@ -185,6 +192,12 @@ def _run_job(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _write_skipped(outcome: study.Outcome, args: Namespace) -> None:
+    if args.skipped:
+        lines = [skipped.lines for skipped in outcome.skipped.values()]
+        reduce(DataFrame.union, lines).write.json(args.skipped)
+
+
 def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

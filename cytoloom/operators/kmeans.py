@@ -54,6 +54,11 @@ def attach_centres(sizes: DataFrame, model: Model) -> DataFrame:
     return sizes.join(F.broadcast(centres), "cluster_id")
 
 
+def order_clusters(summary: DataFrame) -> DataFrame:
+    """The rows in numeric order of ``cluster_id``."""
+    return summary.orderBy("cluster_id")
+
+
 def lloyd_step(points: DataFrame, model: Model) -> Model:
     """Move every centre to the mean of its points. Empty centres vanish and the ids close up.
 

@@ -7,6 +7,7 @@ of all-zero and saturated cells that instruments produce can make a component si
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import prod
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +24,9 @@ VARIANCE_FLOOR = 1e-7
 # The weight, in points, that a component keeps when it explains none.
 WEIGHT_FLOOR = 1e-9
 
+# After this many iterations, only the likeliest start is followed further.
+TRIAL_ITERATIONS = 6
+
 # From a batch of points to their memberships, components by points, and their log densities.
 Expectation = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -58,29 +62,34 @@ def fit_mixture(
 ) -> Mixture:
     """Fit until the mean log likelihood gains less than ``tolerance`` in an iteration.
 
-    The first components are the groups of points above and below the mean on the leading
-    features. Since no iteration lowers the likelihood, the fit is at least as good as those.
+    A start groups the points by their side of the mean on a few features, with one start for each
+    leading feature. The starts share the first scans, and then only the likeliest goes on. No
+    iteration lowers the likelihood, so the fit is at least as good as every start.
     """
     require_integer("n_components", n_components)
+    require_integer("max_iterations", max_iterations)
     if n_components > 2 ** len(features):
         raise ValueError(f"{len(features)} features allow at most {2 ** len(features)} components")
     with cached(pack(points, features)) as blocks:
         overall = measure_moments(blocks, features)
-        maximise = partial(_maximise, blocks, tuple(features), overall)
 
-        def by_side_of_mean(batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            group = (batch > overall.mean) @ (1 << np.arange(len(features))) % n_components
+        def by_side_of_mean(leading: int, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            bits = np.roll(1 << np.arange(len(features)), leading)
+            group = (batch > overall.mean) @ bits % n_components
             return np.arange(n_components)[:, None] == group, np.zeros(len(batch))
 
-        origins = np.tile(overall.mean, (n_components, 1))
-        mixture, _ = maximise(by_side_of_mean, origins)
+        maximise = partial(_maximise, blocks, tuple(features), overall, n_components)
+        mixtures, _ = maximise([partial(by_side_of_mean, i) for i in range(len(features))])
         previous = -np.inf
-        for _ in range(max_iterations):
-            mixture, reached = maximise(mixture.expectation, mixture.means)
-            if reached - previous < tolerance:
-                break
-            previous = reached
-    return mixture
+        for iteration in range(1, max_iterations + 1):
+            mixtures, reached = maximise([mixture.expectation for mixture in mixtures])
+            best = mixtures[reached.argmax()]
+            if iteration >= TRIAL_ITERATIONS:
+                if reached.max() - previous < tolerance:
+                    break
+                mixtures = [best]
+            previous = reached.max()
+    return best
 
 
 def memberships(points: DataFrame, mixture: Mixture) -> DataFrame:
@@ -99,26 +108,32 @@ def _maximise(
     blocks: DataFrame,
     features: tuple[str, ...],
     overall: Moments,
-    expectation: Expectation,
-    origins: np.ndarray,
-) -> tuple[Mixture, float]:
-    """The best mixture for the memberships, and the mean log likelihood that came with them."""
-    side = len(features) + 1
+    n_components: int,
+    expectations: Sequence[Expectation],
+) -> tuple[list[Mixture], np.ndarray]:
+    """For each expectation, in one scan: its best mixture and its own mean log likelihood."""
+    shape = (n_components, len(features) + 1, len(features) + 1)
 
     def statistics(batch: np.ndarray) -> np.ndarray:
-        shares, log_densities = expectation(batch)
-        scatters = [scatter_matrix(batch, origin, share) for origin, share in zip(origins, shares)]
-        return np.append(scatters, log_densities.sum())
+        rows = []
+        for shares, log_densities in (expectation(batch) for expectation in expectations):
+            scatters = [scatter_matrix(batch, overall.mean, share) for share in shares]
+            rows.append(np.append(scatters, log_densities.sum()))
+        return np.array(rows)
+
+    totals = sum_over_batches(blocks, features, statistics, (len(expectations), prod(shape) + 1))
+    mixtures = [_from_scatters(total[:-1].reshape(shape), features, overall) for total in totals]
+    return mixtures, totals[:, -1] / max(overall.weight, 1)
+
 
-    totals = sum_over_batches(blocks, features, statistics, (len(origins) * side**2 + 1,))
-    parts = map(Moments.from_scatter, totals[:-1].reshape(-1, side, side), origins)
-    parts = sorted(parts, key=lambda part: tuple(part.mean))
+def _from_scatters(scatters: np.ndarray, features: tuple[str, ...], overall: Moments) -> Mixture:
+    parts = [Moments.from_scatter(scatter, overall.mean) for scatter in scatters]
+    parts.sort(key=lambda part: tuple(part.mean))
     weights = np.array([max(part.weight, WEIGHT_FLOOR) for part in parts])
-    floor = np.eye(side - 1) * VARIANCE_FLOOR * (np.trace(overall.covariance) or 1.0)
-    mixture = Mixture(
+    floor = np.eye(len(features)) * VARIANCE_FLOOR * (np.trace(overall.covariance) or 1.0)
+    return Mixture(
         features=features,
         weights=weights / weights.sum(),
         means=np.array([part.mean for part in parts]),
         covariances=np.array([part.covariance + floor for part in parts]),
     )
-    return mixture, totals[-1] / max(overall.weight, 1)

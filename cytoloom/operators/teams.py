@@ -111,9 +111,9 @@ def _forms_one_edit_apart(forms: DataFrame) -> DataFrame:
     inserted = forms.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("form") + 1)))
     around_letter = replaced.select("form", _context(width=1))
     around_gap = inserted.select("form", _context(width=0))
-    pairs = around_letter.toDF("form_a", "context").join(
-        around_letter.union(around_gap).toDF("form_b", "context"), "context"
-    )
+    # The planner does not see that a name has become many rows, and would broadcast them.
+    partners = around_letter.union(around_gap).toDF("form_b", "context").hint("merge")
+    pairs = around_letter.toDF("form_a", "context").join(partners, "context")
     pairs = pairs.where("(length(form_a), form_a) > (length(form_b), form_b)")
     pairs = pairs.select("form_a", "form_b").distinct()
     return pairs.where(F.levenshtein("form_a", "form_b", 1) == 1)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,11 +188,17 @@ def approx_distinct_events(
     """Store a small summary per load day, and estimate distinct events and samples from those.
 
     One row per ``period``, a UTC month of loading or ``all``. Only valid rows count; ``n_rows`` is
-    exact, and ``n_events`` and ``n_samples`` have a standard error below 1%.
+    exact, and ``n_events`` and ``n_samples`` have a standard error below 1%. Run again with the
+    same ``out_dir``, the job reads only the last stored day and those after it.
     """
     path = f"{output_folder(spark, out_dir, 'approx_distinct_events')}/daily_summaries"
     stored = KeyedTable(spark, path, DAILY_SUMMARY_SCHEMA, ["loaded_date"])
-    stored.upsert(daily_summaries(read_table(spark, data_dir, "measurements")))
+    measurements = read_table(spark, data_dir, "measurements")
+    if stored.last_version() >= 0:
+        (last_day,) = stored.read().agg(F.max("loaded_date")).first()
+        since = datetime.combine(last_day or date.min, time(), UTC)
+        measurements = measurements.where(F.col("loaded_at") >= since)
+    stored.upsert(daily_summaries(measurements))
     return period_estimates(stored.read())
 
 

@@ -49,7 +49,7 @@ def centre_update(spark: SparkSession, data_dir: str, *, model: str = BASELINE_M
     One row per centre that wins cells, with their number, their mean and their squared error.
     """
     assigned = assign(archive_points(spark, data_dir), read_model(spark, data_dir, model))
-    return kmeans.update_centres(assigned)
+    return kmeans.order_clusters(kmeans.update_centres(assigned))
 
 
 def marker_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from cytoloom.operators.skew import join_lookup
 from cytoloom.schema import EXPERIMENT_FIELDS, MARKERS, SCATTER, columns_ddl
 from cytoloom.sources import delimited
 from cytoloom.sources.catalog import table_path
-from cytoloom.sources.delimited import QUARANTINE_SCHEMA, malformed_lines, well_formed
+from cytoloom.sources.delimited import QUARANTINE_SCHEMA, if_malformed, malformed_lines, well_formed
 from cytoloom.sources.lines import read_lines
 from cytoloom.sources.versioned import KeyedTable
 from cytoloom.workspace import materialise, output_folder
@@ -39,9 +39,8 @@ def quarantine_malformed(parsed: DataFrame, out_dir: str) -> DataFrame:
     That is one row for each malformed line and for each ``sample_id`` of each ``file_name``.
     The lines must be numbered.
     """
-    where_bad = [F.when(F.col("is_malformed"), F.col(c)).alias(c) for c in ("line_no", "line_text")]
-    contents = parsed.select("file_name", "sample_id", "is_malformed", *where_bad).distinct()
-    contents = materialise(contents)
+    columns = ["file_name", "sample_id", "is_malformed", *if_malformed("line_no", "line_text")]
+    contents = materialise(parsed.select(*columns).distinct())
     quarantine = quarantine_table(parsed.sparkSession, out_dir)
     quarantine.upsert(malformed_lines(contents), keys=_file_names(contents))
     return contents

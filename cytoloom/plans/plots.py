@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from cytoloom.functions.numbers import require_integer
 from cytoloom.operators import plot_data
 from cytoloom.operators.assignment import assign, tally_models
+from cytoloom.operators.kmeans import order_clusters
 from cytoloom.operators.plot_data import DEFAULT_SCALE
 from cytoloom.schema import MARKERS, columns_ddl
 from cytoloom.session import local_frame
 from cytoloom.sources.catalog import read_model, read_models, table_path
-from cytoloom.sources.delimited import parse_clusters, report_malformed, well_formed
+from cytoloom.sources.delimited import if_malformed, parse_clusters, report_malformed, well_formed
 from cytoloom.sources.lines import read_lines
 from cytoloom.sources.reports import read_clusters, write_points
 from cytoloom.views import BASELINE_MODEL, FINE_MODEL, archive_cells, archive_points
@@ -59,7 +60,7 @@ def weigh_cluster_file(
     parsed = parse_clusters(read_lines(spark, path))
     report_malformed(parsed, path, strict)
     summary = well_formed(parsed).select("cluster_id", "n_points", *MARKERS)
-    return plot_data.centre_weights(summary, scale)
+    return order_clusters(plot_data.centre_weights(summary, scale))
 
 
 def plot_points_2d(spark: SparkSession, data_dir: str, *, step: int = DEFAULT_SCALE) -> DataFrame:
@@ -136,9 +137,10 @@ def _read_numbered_points(
     """The readable points of a file or folder, numbered in the order of files and lines."""
     parsed = parse_clusters(read_lines(spark, path, numbered=True), features)
     order = ["file_name", "line_no"]
-    rows = materialise(parsed.select(*order, "is_malformed", "cluster_id", *features))
-    report_malformed(parsed, path, strict, rows.where("is_malformed").count())
-    numbered = plot_data.number_points(well_formed(rows), order)
+    columns = [*order, *if_malformed("line_text"), "is_malformed", "cluster_id", *features]
+    rows = materialise(parsed.select(*columns))
+    report_malformed(rows, path, strict)
+    numbered = plot_data.number_points(well_formed(rows).drop("line_text"), order)
     return numbered.select("point_no", "cluster_id", *features)
 
 

@@ -24,8 +24,10 @@ from cytoloom.operators.trimming import DEFAULT_KEEP, trimmed_cluster_summary
 from cytoloom.schema import MARKERS
 from cytoloom.sources.catalog import read_start, table_path
 from cytoloom.sources.delimited import (
+    LINE_ORIGIN,
     Skipped,
     all_present,
+    if_malformed,
     parse_experiments,
     parse_measurements,
     report_malformed,
@@ -75,9 +77,9 @@ def run_leaderboard(
     experiments, skipped = _read_sheet(spark, experiments_path, strict)
 
     parsed = parse_measurements(read_lines(spark, measurements_path), markers=())
-    counts = materialise(valid_counts(flag_valid(parsed), by=["sample_id", "is_malformed"]))
-    ((n_malformed,),) = counts.where("is_malformed").agg(F.zeroifnull(F.sum("n_rows"))).collect()
-    skipped[measurements_path] = report_malformed(parsed, measurements_path, strict, n_malformed)
+    by = ["sample_id", "is_malformed", *if_malformed(*LINE_ORIGIN)]
+    counts = materialise(valid_counts(flag_valid(parsed), by))
+    skipped[measurements_path] = report_malformed(counts, measurements_path, strict, "n_rows")
 
     board = leaderboard_from_counts(experiments, well_formed(counts))
     write_reports(leaderboard_file(board, report_path), overwrite=overwrite)
@@ -305,9 +307,9 @@ def _read_cells(
     bad_scatter, bad_marker = F.col("is_malformed"), F.col("is_valid") & ~all_present(MARKERS)
     sample = F.when(~bad_scatter, F.col("sample_id"))
     parsed = parsed.withColumns({"sample_id": sample, "is_malformed": bad_scatter | bad_marker})
-    cells = materialise(parsed.select(*keep, "is_malformed", "is_valid", *MARKERS))
-    n_malformed = cells.where("is_malformed").count()
-    return cells, {path: report_malformed(parsed, path, strict, n_malformed)}
+    columns = [*keep, "is_malformed", "is_valid", *MARKERS, *if_malformed(*LINE_ORIGIN)]
+    cells = materialise(parsed.select(*columns))
+    return cells, {path: report_malformed(cells, path, strict)}
 
 
 def _points(cells: DataFrame) -> DataFrame:

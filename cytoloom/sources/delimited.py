@@ -26,6 +26,7 @@ MEASUREMENT_POSITIONS = {"sample_id": 0, "fsc_a": 1, "ssc_a": 2, "sca1": 6, "cd1
 MEASUREMENT_HEADER = "FSC-A"
 EXPERIMENT_HEADER = "sample"
 
+LINE_ORIGIN = ("file_name", "line_no", "line_text")
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 
@@ -121,26 +122,30 @@ def well_formed(parsed: DataFrame) -> DataFrame:
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """File, line number and text of the rows that a parser could not read."""
-    return parsed.where("is_malformed").select("file_name", "line_no", "line_text")
+    return parsed.where("is_malformed").select(*LINE_ORIGIN)
+
+
+def if_malformed(*names: str) -> list[Column]:
+    """These columns, null for well-formed lines, so that storing or grouping by them is cheap."""
+    return [F.when(F.col("is_malformed"), F.col(name)).alias(name) for name in names]
 
 
 def report_malformed(
-    parsed: DataFrame, path: str, strict: bool, n_lines: int | None = None
+    parsed: DataFrame, path: str, strict: bool, n_lines: str | None = None
 ) -> Skipped:
-    """Log how many lines of an input are skipped, or in strict mode stop on one of them.
+    """Log how many lines of an input are skipped and name one, or in strict mode stop on it.
 
-    A job that has counted them on its own way through the data passes ``n_lines`` to save a scan.
+    ``n_lines`` names a column with the number of lines that a row stands for, if not just one.
     """
-    lines = malformed_lines(parsed)
-    if n_lines is None:
-        n_lines = lines.count()
-    if n_lines and strict:
-        file_name, line_no, line_text = lines.first()
-        place = file_name if line_no is None else f"{file_name}, line {line_no}"
-        raise MalformedLineError(f"{place}: {line_text!r} ({n_lines} malformed in {path})")
-    if n_lines:
-        logger.warning("skipped %d malformed line(s) of %s", n_lines, path)
-    return Skipped(n_lines, lines)
+    count = F.count("*") if n_lines is None else F.zeroifnull(F.sum(n_lines))
+    total, first = parsed.where("is_malformed").agg(count, F.min(F.struct(*LINE_ORIGIN))).first()
+    if total:
+        place = first.file_name + ("" if first.line_no is None else f", line {first.line_no}")
+        message = f"{total} malformed line(s) of {path}, such as {place}: {first.line_text!r}"
+        if strict:
+            raise MalformedLineError(f"stopped by {message}")
+        logger.warning("skipped %s", message)
+    return Skipped(total, malformed_lines(parsed))
 
 
 def read_measurements(

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from cytoloom.operators.stability import half_bits
@@ -52,11 +53,14 @@ def test_trim_by_estimated_radius(spark, any_data, tmp_path):
     assert len(pd.read_parquet(tmp_path / "kept")) == sum(row.n_kept for row in result)
 
 
-def test_distinct_events_also_after_a_rerun(spark, any_data, tmp_path):
+def test_distinct_events_from_summaries_made_in_two_runs(spark, any_data, tmp_path):
     valid = brute_force.points(any_data, finite=())
     periods = dict(iter(valid.groupby(valid.loaded_at.dt.strftime("%Y-%m")))) | {"all": valid}
+    first_half = [("loaded_at", "<", valid.loaded_at.median())]
+    earlier = pq.read_table(f"{any_data}/measurements.parquet", filters=first_half)
+    pq.write_table(earlier, tmp_path / "measurements.parquet")
 
-    archive.approx_distinct_events(spark, any_data, out_dir=str(tmp_path))
+    archive.approx_distinct_events(spark, str(tmp_path), out_dir=str(tmp_path))
     result = archive.approx_distinct_events(spark, any_data, out_dir=str(tmp_path)).collect()
 
     assert sorted(row.period for row in result) == sorted(periods)

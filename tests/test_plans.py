@@ -8,7 +8,8 @@ from urllib.parse import urlparse
 import pytest
 
 from cytoloom.jobs import all_jobs
-from cytoloom.operators.assignment import residuals
+from cytoloom.operators.assignment import assign, residuals
+from cytoloom.operators.kmeans import update_centres
 from cytoloom.operators.trimming import flag_kept, share_of_points
 from cytoloom.sources.catalog import read_model
 from cytoloom.views import archive_cells, archive_points
@@ -32,7 +33,8 @@ def operators(plan: str) -> list[str]:
 
 
 def test_a_kmeans_step_reads_five_columns_and_shuffles_only_partial_sums(spark, odd_data, plan_of):
-    plan = plan_of(JOBS["centre_update"](spark, odd_data))
+    assigned = assign(archive_points(spark, odd_data), read_model(spark, odd_data, "baseline"))
+    plan = plan_of(update_centres(assigned))
 
     assert "struct<fsc_a:bigint,ssc_a:bigint,sca1:double,cd11b:double,ly6c:double>" in plan
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(ssc_a,150000\)", plan)
