@@ -1,6 +1,6 @@
 """Bridges from numeric columns to NumPy, for arithmetic too wide for generated JVM code."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -101,8 +101,7 @@ def sum_over_batches(
             total += kernel(matrix)
         yield pa.record_batch({"entry": np.arange(total.size), "value": total.ravel()})
 
-    needed = rows if rows.columns == [_BLOCK] else rows.select(*columns)
-    partials = needed.mapInArrow(partial_sums, "entry bigint, value double")
+    partials = _needed(rows, columns).mapInArrow(partial_sums, "entry bigint, value double")
     result = np.zeros(shape)
     for entry, value in partials.groupBy("entry").sum("value").collect():
         result.flat[entry] = value
@@ -111,16 +110,23 @@ def sum_over_batches(
 
 def first_point(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
     """Some row of ``rows``, packed or not; zeros if there is none."""
-    for matrix in _matrices(rows.limit(1).toArrow().to_batches(), columns):
-        if len(matrix):
-            return matrix[0].astype(float)
-    return np.zeros(len(columns))
+    row = _needed(rows, columns).first()
+    if row is None:
+        return np.zeros(len(columns))
+    return _unpack(row[_BLOCK], columns)[0] if _BLOCK in row else np.array(row, dtype=float)
 
 
-def _matrices(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[np.ndarray]:
+def _needed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows if rows.columns == [_BLOCK] else rows.select(*columns)
+
+
+def _unpack(block: bytes, columns: Sequence[str]) -> np.ndarray:
+    return np.frombuffer(block).reshape(len(columns), -1).T
+
+
+def _matrices(batches: Iterator[pa.RecordBatch], columns: Sequence[str]) -> Iterator[np.ndarray]:
     for batch in batches:
         if batch.schema.names == [_BLOCK]:
-            for block in batch[_BLOCK]:
-                yield np.frombuffer(block.as_buffer()).reshape(len(columns), -1).T
+            yield from (_unpack(block.as_py(), columns) for block in batch[_BLOCK])
         else:
             yield to_matrix(batch, columns)

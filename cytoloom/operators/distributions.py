@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cytoloom.functions.numbers import double_sql
 from cytoloom.operators.ranking import running_total
 from cytoloom.operators.skew import by_group_size, join_lookup
 from cytoloom.workspace import materialise
@@ -22,7 +23,7 @@ def value_ranks(values: DataFrame, group_by: Sequence[str], weight: str | None =
 
 def quantile(share: float) -> Column:
     """An aggregate over ``value_ranks``: the exact quantile, interpolated between two values."""
-    position = f"({float(share)!r}D * (group_total - 1))"
+    position = f"({double_sql(share)} * (group_total - 1))"
     lower = f"min(value) FILTER (WHERE running_total > floor({position}))"
     upper = f"min(value) FILTER (WHERE running_total > ceil({position}))"
     return F.expr(f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))")

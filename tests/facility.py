@@ -99,9 +99,9 @@ def sheet_line(sample: str, researchers: str) -> str:
     return f"{sample},2025-01-01,EX1,0,M1,control,Alpha,{researchers}"
 
 
-def odd_tables() -> dict[str, list]:
+def odd_tables(seed: int = 7) -> dict[str, list]:
     """A few hundred rows per table with every kind of dirt, a hot sample and heaps of copies."""
-    dice = random.Random(7)
+    dice = random.Random(seed)
     measurements = _odd_measurements(dice)
     tables = {
         "measurements": measurements,
