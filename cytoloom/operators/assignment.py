@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cytoloom.functions.matrices import (
     map_matrix,
@@ -96,6 +97,14 @@ def residuals_with_runner_up(points: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def join_per_cluster(rows: DataFrame, clusters: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of a table with a few numbers for each ``cluster_id`` of one model.
+
+    A model has at most ``MAX_CENTRES`` clusters, so such a table is always safe to broadcast.
+    """
+    return rows.join(F.broadcast(clusters), "cluster_id", how)
+
+
 @dataclass(frozen=True)
 class Tally:
     """What each centre of one model won in a pass over the points, in id order."""
@@ -139,9 +148,15 @@ def tally_models(points: DataFrame, models: Mapping[str, Model]) -> dict[str, Ta
     return dict(zip(models, map(Tally.from_totals, np.split(totals, ends[:-1]))))
 
 
-def tally_batch(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre: its points' number, squared distances, distances and coordinates, summed."""
-    position, squared = nearest_centres(points, centres)
+def tally_batch(
+    points: np.ndarray, centres: np.ndarray, scales: np.ndarray | None = None
+) -> np.ndarray:
+    """Per centre: its points' number, squared distances, distances and coordinates, summed.
+
+    ``scales`` stretch the axes for measuring distances only.
+    """
+    compared = (points, centres) if scales is None else (points * scales, centres * scales)
+    position, squared = nearest_centres(*compared)
     weights = [None, squared, np.sqrt(squared), *points.T]
     return np.column_stack([np.bincount(position, weight, len(centres)) for weight in weights])
 

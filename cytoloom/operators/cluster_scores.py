@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cytoloom.functions.matrices import squared_distances
 from cytoloom.functions.numbers import double_sql
 from cytoloom.model import Model
-from cytoloom.operators.assignment import Tally, assign, squared_distance_sql
+from cytoloom.operators.assignment import Tally, assign, join_per_cluster, squared_distance_sql
 from cytoloom.session import local_frame
 
 
@@ -69,7 +69,7 @@ def silhouettes(points: DataFrame, model: Model) -> DataFrame:
         zip(means.ids, range(len(means)), means.sizes),
         "cluster_id bigint, own int, n bigint",
     )
-    placed = assigned.join(F.broadcast(own_clusters), "cluster_id")
+    placed = join_per_cluster(assigned, own_clusters)
     to_others = [f"if(own = {i}, NULL, to_cluster[{i}])" for i in range(len(means))]
     distances = placed.selectExpr("*", f"array({', '.join(to_clusters)}) AS to_cluster").selectExpr(
         "cluster_id",

@@ -7,15 +7,17 @@ it takes no initial centres and keeps empty clusters.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoloom.functions.matrices import pack
+from cytoloom.functions.matrices import pack, sum_over_batches
 from cytoloom.functions.numbers import require_integer
 from cytoloom.model import Model
-from cytoloom.operators.assignment import Tally, assign, tally_models
+from cytoloom.operators.assignment import Tally, assign, join_per_cluster, tally_batch, tally_models
+from cytoloom.operators.moments import measure_moments
 from cytoloom.schema import MARKERS
 from cytoloom.workspace import cached
 
@@ -51,7 +53,7 @@ def cluster_sizes(assigned: DataFrame) -> DataFrame:
 def attach_centres(sizes: DataFrame, model: Model) -> DataFrame:
     """Add each cluster's centre to rows keyed by ``cluster_id``."""
     centres = model.to_frame(sizes.sparkSession).drop("n_points")
-    return sizes.join(F.broadcast(centres), "cluster_id")
+    return join_per_cluster(sizes, centres)
 
 
 def order_clusters(summary: DataFrame) -> DataFrame:
@@ -142,6 +144,36 @@ def fit_many(
     return {name: sized_model(models[name], tally) for name, tally in tallies.items()}
 
 
+def refine_on_more_features(
+    points: DataFrame, start: Model, features: Sequence[str], iterations: int = DEFAULT_ITERATIONS
+) -> Model:
+    """``cluster_summary`` on ``features``, which include those of ``start``.
+
+    ``start`` makes the first assignment as it is. Later ones use all features, each divided by its
+    standard deviation and a constant one not at all. Centres stay in the original units.
+    """
+    require_integer("iterations", iterations)
+    own = [features.index(name) for name in start.features]
+    centres, unscaled = np.zeros((len(start), len(features))), np.zeros(len(features))
+    centres[:, own], unscaled[own] = start.matrix, 1.0
+
+    with cached(pack(points, features)) as blocks:
+        moments = measure_moments(blocks, features)
+        if not moments.weight:
+            return Model.from_centres([], features)
+        spreads = np.sqrt(moments.covariance.diagonal())
+        equalised = np.divide(1, spreads, out=np.zeros_like(spreads), where=spreads > 0)
+
+        def tally(current: np.ndarray, scales: np.ndarray) -> Tally:
+            kernel = partial(tally_batch, centres=current, scales=scales)
+            shape = (len(current), 3 + len(features))
+            return Tally.from_totals(sum_over_batches(blocks, features, kernel, shape))
+
+        for iteration in range(iterations):
+            centres = tally(centres, equalised if iteration else unscaled).means
+        return sized_model(Model.from_centres(centres, features), tally(centres, equalised))
+
+
 def sized_model(model: Model, tally: Tally) -> Model:
     """The centres that won points, with the tally's sizes and errors and their ids unchanged."""
     return Model(

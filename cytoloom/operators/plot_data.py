@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cytoloom.functions.numbers import require_integer
 from cytoloom.model import Model
-from cytoloom.operators.assignment import assign
+from cytoloom.operators.assignment import assign, join_per_cluster
 from cytoloom.operators.ranking import number_rows, top_per_group
 from cytoloom.schema import MARKERS
 
@@ -95,7 +95,7 @@ def balanced_sample(assigned: DataFrame, per_cluster: int, seed: int) -> DataFra
     require_integer("per_cluster", per_cluster)
     sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("_n_events"))
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "event_id"), 11) / float(1 << 53)
-    lots = assigned.join(F.broadcast(sizes), "cluster_id").withColumn("_lot", lot)
+    lots = join_per_cluster(assigned, sizes).withColumn("_lot", lot)
 
     # Only low lots can win. The chance that too few lie under this bar is below 1e-40.
     finalists = lots.where(F.col("_lot") * F.col("_n_events") <= 2 * per_cluster + 200)

@@ -27,7 +27,8 @@ def learn_centres(
         if coordinates.isEmpty():
             return Model.from_centres([], features)
         vectors = coordinates.select(array_to_vector(F.array(*features)).alias("features"))
-        learnt = KMeans(k=k, maxIter=iterations, seed=seed).fit(vectors)
+        # The block solver can fail when there are fewer distinct points than centres.
+        learnt = KMeans(k=k, maxIter=iterations, seed=seed, solver="row").fit(vectors)
         centres = [tuple(centre) for centre in learnt.clusterCenters()]
         while True:
             model = measure_clusters(coordinates, Model.from_centres(sorted(centres), features))

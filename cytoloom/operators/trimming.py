@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cytoloom.functions.numbers import require_integer
 from cytoloom.model import Model
-from cytoloom.operators.assignment import residuals
+from cytoloom.operators.assignment import join_per_cluster, residuals
 from cytoloom.operators.kmeans import DEFAULT_ITERATIONS, cluster_summary
 from cytoloom.operators.ranking import repeat_rows, running_total
 from cytoloom.operators.skew import max_group_rows
@@ -187,8 +187,7 @@ def _narrow(cut: Cut, bins: Iterable[tuple]) -> Cut:
 
 
 def _join_cuts(scored: DataFrame, cuts: Iterable[Cut]) -> DataFrame:
-    cut_table = local_frame(scored.sparkSession, cuts, _CUT_SCHEMA)
-    return scored.join(F.broadcast(cut_table), "cluster_id")
+    return join_per_cluster(scored, local_frame(scored.sparkSession, cuts, _CUT_SCHEMA))
 
 
 def _in_bands(scored: DataFrame, cuts: Iterable[Cut]) -> DataFrame:

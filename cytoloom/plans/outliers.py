@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoloom.operators.assignment import residuals, residuals_with_runner_up
+from cytoloom.operators.assignment import join_per_cluster, residuals, residuals_with_runner_up
 from cytoloom.operators.skew import for_sketching
 from cytoloom.operators.trimming import (
     DEFAULT_KEEP,
@@ -145,9 +145,9 @@ def approx_trim(
     radius = F.approx_percentile("distance", keep, RADIUS_ACCURACY).alias("cutoff")
     by_cluster = for_sketching(scored).groupBy("cluster_id")
     radii = materialise(by_cluster.agg(F.count("*").alias("n_points"), radius))
-    kept = scored.join(F.broadcast(radii), "cluster_id").where("distance <= cutoff")
+    kept = join_per_cluster(scored, radii).where("distance <= cutoff")
     kept.select(*scored.columns).write.parquet(path)
 
     clusters = spark.read.schema(scored.schema).parquet(path).groupBy("cluster_id")
     means = clusters.agg(F.count("*").alias("n_kept"), *[F.avg(m).alias(m) for m in MARKERS])
-    return F.broadcast(radii).join(means, "cluster_id")
+    return radii.join(means, "cluster_id")

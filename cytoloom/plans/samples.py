@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytoloom.model import Model
+from cytoloom.operators.assignment import join_per_cluster
 from cytoloom.operators.composition import cluster_counts, cluster_shares, most_similar
 from cytoloom.operators.distributions import distance_from_pool, robust_summary
 from cytoloom.schema import MARKERS
@@ -23,7 +24,7 @@ def sample_cluster_composition(
     """
     shares = cluster_shares(*_counts_and_model(spark, data_dir, model))
     overall = shares.groupBy("cluster_id").agg(F.expr("sum(n_points) / sum(n_sample) AS overall"))
-    return shares.join(F.broadcast(overall), "cluster_id").select(
+    return join_per_cluster(shares, overall).select(
         "sample_id",
         "cluster_id",
         "n_points",

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 
 def build_session(app_name: str = "cytoloom") -> SparkSession:
-    """A session for the command line; master and sizing are left to ``spark-submit``."""
+    """A session without a web UI; master and sizing are left to ``spark-submit``."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")

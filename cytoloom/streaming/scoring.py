@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cytoloom.operators.assignment import residuals
+from cytoloom.operators.assignment import join_per_cluster, residuals
 from cytoloom.operators.gating import valid_points
 from cytoloom.operators.trimming import DEFAULT_KEEP, flag_kept, share_of_points, summarise_trim
 from cytoloom.sources.catalog import read_model
@@ -85,7 +85,7 @@ def stream_outlier_alerts(
     columns = ["event_id", "sample_id", "loaded_at"]
     rows = stream_table(spark, data_dir, "measurements", pace).where(F.col("loaded_at") >= since)
     scored = residuals(valid_points(rows, keep=columns), saved)
-    judged = scored.join(F.broadcast(cutoffs.read()), "cluster_id", "left")
+    judged = join_per_cluster(scored, cutoffs.read(), "left")
     alerts = judged.where("cutoff IS NULL OR distance > cutoff")
     alerts = alerts.select(*columns, "cluster_id", "distance", "cutoff")
     return run_into_table(alerts, "alerts", out_dir, pace)

@@ -188,6 +188,11 @@ def test_learners_on_fewer_distinct_points_than_clusters(spark, three_heaps):
     assert channels.impute_missing_channel(spark, three_heaps).collect() == [(99, "A", None, None)]
 
 
+def test_a_single_cell_is_one_fine_cluster(spark, tmp_path):
+    data_dir = write_tables(tmp_path, measurements=[measurement(1, ly6c=0.3)])
+    assert populations.fine_clusters(spark, data_dir).collect() == [(1, 1, 0.3, 0.0, 0.0, 0.0)]
+
+
 def test_the_cell_classifier_beats_nearest_means_on_held_out_labels(spark, any_data):
     cells = brute_force.cells(any_data).join(brute_force.labels(any_data))
 

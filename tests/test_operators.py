@@ -14,9 +14,16 @@ from cytoloom.operators.assignment import assign, residuals, residuals_with_runn
 from cytoloom.operators.cluster_scores import adjusted_rand_index, silhouettes
 from cytoloom.operators.components import connected_components
 from cytoloom.operators.gating import flag_valid, gate
-from cytoloom.operators.kmeans import cluster_summary, fit_many, measure_clusters, random_start
+from cytoloom.operators.kmeans import (
+    cluster_summary,
+    fit_many,
+    measure_clusters,
+    random_start,
+    refine_on_more_features,
+)
 from cytoloom.operators.ranking import number_rows, repeat_rows, running_total
 from cytoloom.operators.trimming import find_cuts, share_of_points, trim_outliers
+from cytoloom.schema import MARKERS
 from cytoloom.session import collect_bounded, local_frame
 from tests import brute_force
 
@@ -72,6 +79,14 @@ def test_fits_that_share_scans_equal_single_fits(spark):
         np.testing.assert_allclose(together.matrix, alone.matrix)
 
 
+def test_refining_weighs_features_by_their_spread_and_ignores_a_constant_one(spark):
+    # By raw distance the point at 480 would stay with the two on its left.
+    rows = [(0.0, 0.0, 0.1), (100.0, 0.0, 0.1), (480.0, 1.0, 0.1), (1000.0, 1.0, 0.1)]
+    start = Model.from_centres([(0,), (1000,)], features=["ly6c"])
+    fit = refine_on_more_features(local_frame(spark, rows, POINTS), start, MARKERS)
+    assert (fit.sizes, fit.centres) == ((2, 2), ((50.0, 0.0, 0.1), (740.0, 1.0, 0.1)))
+
+
 def test_a_seed_repeats_its_start():
     assert random_start(5, seed=3) == random_start(5, seed=3) != random_start(5, seed=4)
 

@@ -1,14 +1,17 @@
 """Properties of the physical plans and of the workspace that decide whether a job scales."""
 
 import re
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import cloudpickle
 
 from cytoloom.jobs import all_jobs
-from cytoloom.operators.assignment import assign, residuals
+from cytoloom.operators.assignment import assign, residuals, tally_batch
 from cytoloom.operators.kmeans import update_centres
 from cytoloom.operators.trimming import flag_kept, share_of_points
 from cytoloom.sources.catalog import read_model
@@ -107,6 +110,12 @@ def test_size_estimates_do_not_grow_in_a_loop_of_joins(spark, plan_of):
     assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", plan_of(rows, "cost"))
 
 
+def test_kernels_run_where_the_package_is_not_installed(tmp_path):
+    worker = "import numpy, pickle, sys; pickle.load(sys.stdin.buffer)(numpy.eye(3), numpy.eye(3))"
+    kernel = cloudpickle.dumps(tally_batch)
+    subprocess.run([sys.executable, "-E", "-c", worker], input=kernel, cwd=tmp_path, check=True)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
