@@ -1,6 +1,7 @@
 """Bridges from numeric columns to NumPy, for arithmetic too wide for generated JVM code."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,7 @@ def squared_distances_by_centre(points: np.ndarray, centres: np.ndarray) -> Iter
     for centre in centres:
         np.subtract(axes, centre[:, None], out=gaps)
         gaps *= gaps
-        yield gaps.sum(axis=0)
+        yield reduce(np.add, gaps)
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,8 @@
 """UTC calendar fields that do not depend on the session's time zone."""
 
+import re
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +34,12 @@ def month_label(date: Column | str) -> Column:
 def utc_month(instant: Column | str) -> Column:
     """The UTC month of an instant as YYYY-MM."""
     return month_label(utc_date(instant))
+
+
+def in_month(instant: str, month: str) -> Column:
+    """Whether an instant lies in the UTC month YYYY-MM, as a range that can reach the scan."""
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}", month):
+        raise ValueError(f"a month is written YYYY-MM, got {month!r}")
+    start = datetime.strptime(month, "%Y-%m").replace(tzinfo=UTC)
+    end = (start + timedelta(days=31)).replace(day=1)
+    return (F.col(instant) >= start) & (F.col(instant) < end)

@@ -42,14 +42,16 @@ class Model:
         return np.array(self.centres, dtype=float).reshape(len(self), len(self.features))
 
     @classmethod
-    def from_centres(cls, centres: Iterable[Sequence[float]], features=MARKERS) -> "Model":
+    def from_centres(
+        cls, centres: Iterable[Sequence[float]], features: Sequence[str] = MARKERS
+    ) -> "Model":
         """A model of these centres, numbered from 1."""
         values = tuple(tuple(map(float, centre)) for centre in centres)
         unknown = (None,) * len(values)
         return cls(tuple(features), tuple(range(1, len(values) + 1)), values, unknown, unknown)
 
     @classmethod
-    def from_rows(cls, rows: Iterable[Row], features=MARKERS) -> "Model":
+    def from_rows(cls, rows: Iterable[Row], features: Sequence[str] = MARKERS) -> "Model":
         """A model from rows of ``cluster_id``, features and maybe ``n_points`` and ``sse``."""
         records = sorted((row.asDict() for row in rows), key=lambda record: record["cluster_id"])
         return cls(
@@ -61,7 +63,7 @@ class Model:
         )
 
     @classmethod
-    def from_frame(cls, summary: DataFrame, features=MARKERS) -> "Model":
+    def from_frame(cls, summary: DataFrame, features: Sequence[str] = MARKERS) -> "Model":
         """A model from a cluster summary, whose rows may be in any order."""
         return cls.from_rows(collect_bounded(summary, MAX_CENTRES, "centres"), features)
 

@@ -1,18 +1,16 @@
 """Jobs that keep stored tables up to date: the archive, descriptions, points and summaries."""
 
-import re
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoloom.functions.times import month_label, utc_date, utc_month
+from cytoloom.functions.times import in_month, month_label, utc_date, utc_month
 from cytoloom.operators.gating import gate, has_markers, in_gate
 from cytoloom.operators.skew import for_sketching, join_lookup
 from cytoloom.plans.ingest import quarantine_malformed
 from cytoloom.schema import EXPERIMENT_FIELDS, MARKERS, TABLE_SCHEMAS, columns_ddl
-from cytoloom.sources import files
 from cytoloom.sources.catalog import read_table, table_path
 from cytoloom.sources.delimited import parse_experiments, parse_measurements, well_formed
 from cytoloom.sources.lines import read_lines
@@ -100,12 +98,7 @@ def write_monthly_points(
     Rows inside the gate with a bad marker go to a quarantine of the same layout. With ``months``,
     only those months are written again and the other folders stay as they are.
     """
-    month = F.coalesce(utc_month("acquired_at"), F.lit(UNKNOWN_MONTH)).alias("acquired_month")
-    rows = gate(measurements).select("event_id", "sample_id", *MARKERS, month)
-    if months is not None:
-        if not all(re.fullmatch(rf"[0-9]{{4}}-[0-9]{{2}}|{UNKNOWN_MONTH}", m) for m in months):
-            raise ValueError(f"a month is YYYY-MM or {UNKNOWN_MONTH!r}, got {months!r}")
-        rows = rows.where(F.col("acquired_month").isin(*months))
+    rows = gate(measurements).select("event_id", "sample_id", *MARKERS, "acquired_at")
     _write_months(rows.where(~has_markers().eqNullSafe(True)), f"{out_dir}/quarantine", months)
     _write_months(rows.where(has_markers()), f"{out_dir}/points", months)
     stored = rows.sparkSession.read.schema(MONTHLY_POINTS_SCHEMA).parquet(f"{out_dir}/points")
@@ -208,11 +201,17 @@ def _require_sample(parsed: DataFrame) -> DataFrame:
 
 
 def _write_months(rows: DataFrame, path: str, months: Sequence[str] | None) -> None:
-    """Overwrite the folders of the months in ``rows``, and of ``months`` even if now empty."""
-    if months is None or not files.exists(rows.sparkSession, path):
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write the folders of ``months`` anew, even if now empty, or else of all months with rows."""
+    if months is None:
+        month = F.coalesce(utc_month("acquired_at"), F.lit(UNKNOWN_MONTH))
+        writer = rows.withColumn("acquired_month", month).drop("acquired_at").write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("acquired_month").parquet(path)
         return
-    for month in months:
-        of_month = rows.where(F.col("acquired_month") == month).drop("acquired_month")
-        of_month.write.mode("overwrite").parquet(f"{path}/acquired_month={month}")
+    conditions = {
+        month: F.isnull("acquired_at") if month == UNKNOWN_MONTH else in_month("acquired_at", month)
+        for month in months
+    }
+    for month, condition in conditions.items():
+        writer = rows.where(condition).drop("acquired_at").write
+        writer.mode("overwrite").parquet(f"{path}/acquired_month={month}")

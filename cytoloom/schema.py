@@ -1,5 +1,7 @@
 """Column groups and table layouts of a cytometry facility's data."""
 
+from collections.abc import Iterable
+
 SCATTER = ("fsc_a", "ssc_a")
 
 # The markers that cells are clustered on, in axis order.
@@ -22,7 +24,7 @@ EXPERIMENT_FIELDS = (
 )
 
 
-def columns_ddl(names, data_type: str = "double") -> str:
+def columns_ddl(names: Iterable[str], data_type: str = "double") -> str:
     """Schema text for several columns of one type."""
     return ", ".join(f"{name} {data_type}" for name in names)
 

@@ -1,11 +1,11 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from cytoloom.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from tests.facility import odd_tables, write_tables
+from tests.sessions import settings
 
 
 @pytest.fixture(scope="session")
@@ -51,22 +51,6 @@ def any_data(request):
     return request.getfixturevalue(request.param)
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @pytest.fixture
 def tight_limits(spark):
     """Limits so low that a few rows take the paths meant for hot keys and large lookups."""

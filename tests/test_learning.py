@@ -265,7 +265,10 @@ def test_communities_are_the_analysts_cell_types(spark, medium_data):
 def test_every_cell_is_in_one_community_numbered_by_size(spark, odd_data, any_limits):
     result = populations.cell_graph_communities(spark, odd_data).toPandas()
 
-    assert sorted(result.event_id) == brute_force.cells(odd_data).index.tolist()
+    cells = brute_force.cells(odd_data)
+    assert sorted(result.event_id) == cells.index.tolist()
+    equal_cells = result.join(cells, on="event_id").groupby(ALL_CHANNELS)
+    assert equal_cells.community_id.nunique().max() == 1
     sizes = result.groupby("community_id").size()
     assert sizes.index.tolist() == list(range(1, len(sizes) + 1)) and 4 <= len(sizes) <= 12
     assert sizes.is_monotonic_decreasing and result.n_cells.equals(result.community_id.map(sizes))

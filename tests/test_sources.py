@@ -15,7 +15,6 @@ from cytoloom.sources.lines import read_lines
 from cytoloom.sources.reports import load_model, read_clusters, save_model, write_points
 from cytoloom.sources.versioned import AppendTable, FoldedTable, KeyedTable
 from cytoloom.streaming.runner import summing
-from tests.conftest import settings
 from tests.facility import (
     MEASUREMENT_HEADER,
     SHEET_HEADER,
@@ -23,6 +22,7 @@ from tests.facility import (
     sheet_line,
     write_lines,
 )
+from tests.sessions import settings
 
 PAIRS = "key string, n bigint"
 
