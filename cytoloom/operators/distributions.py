@@ -10,6 +10,9 @@ from cytoloom.operators.ranking import running_total
 from cytoloom.operators.skew import by_group_size, join_lookup
 from cytoloom.workspace import materialise
 
+# Values with three decimals each get a bin of their own, which saves ``profile`` a second scan.
+FINE_BINS_PER_UNIT = 2048
+
 
 def value_ranks(values: DataFrame, group_by: Sequence[str], weight: str | None = None) -> DataFrame:
     """Each group's distinct ``value``s with their count ``n`` and the counts' running total.
@@ -23,23 +26,38 @@ def value_ranks(values: DataFrame, group_by: Sequence[str], weight: str | None =
 
 def quantile(share: float) -> Column:
     """An aggregate over ``value_ranks``: the exact quantile, interpolated between two values."""
-    position = f"({double_sql(share)} * (group_total - 1))"
+    position = _position_sql(share)
     lower = f"min(value) FILTER (WHERE running_total > floor({position}))"
     upper = f"min(value) FILTER (WHERE running_total > ceil({position}))"
     return F.expr(f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))")
 
 
 def profile(values: DataFrame, group_by: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Per group: ``n_values``, ``mean``, sample deviation ``sd`` and exact ``q<percent>``."""
-    ranks = value_ranks(values, group_by)
-    means = ranks.groupBy(*group_by).agg(F.expr("sum(n * value) / sum(n) AS mean"))
-    groups = join_lookup(ranks, means, group_by).groupBy(*group_by)
-    return groups.agg(
+    """Per group: ``n_values``, ``mean``, sample deviation ``sd`` and exact ``q<percent>``.
+
+    A fine histogram tells which bins hold the quantiles, and only their values are ranked.
+    """
+    binned = values.withColumn("bin", F.floor(F.col("value") * FINE_BINS_PER_UNIT))
+    bins = binned.groupBy(*group_by, "bin").agg(
+        F.count("*").alias("n"),
+        F.min("value").alias("value"),
+        F.max("value").alias("bin_max"),
+        F.avg("value").alias("bin_mean"),
+        F.var_pop("value").alias("bin_variance"),
+    )
+    bins = materialise(running_total(bins, group_by, ["bin"], "n"))
+
+    means = bins.groupBy(*group_by).agg(F.expr("sum(n * bin_mean) / sum(n) AS mean"))
+    squares = "sum(n * (bin_variance + (bin_mean - mean) * (bin_mean - mean)))"
+    moments = bins.join(means, list(group_by)).groupBy(*group_by)
+    moments = moments.agg(
         F.sum("n").alias("n_values"),
         F.first("mean").alias("mean"),
-        F.expr("sqrt(try_divide(sum(n * (value - mean) * (value - mean)), sum(n) - 1)) AS sd"),
-        *[quantile(percent / 100).alias(f"q{percent}") for percent in percents],
+        F.expr(f"sqrt(try_divide({squares}, sum(n) - 1)) AS sd"),
     )
+    ranks = _ranks_around(binned, bins, group_by, [percent / 100 for percent in percents])
+    quantiles = [quantile(percent / 100).alias(f"q{percent}") for percent in percents]
+    return moments.join(ranks.groupBy(*group_by).agg(*quantiles), list(group_by))
 
 
 def robust_summary(points: DataFrame, key: str, markers: Sequence[str]) -> DataFrame:
@@ -78,26 +96,51 @@ def distance_from_pool(points: DataFrame, key: str, markers: Sequence[str]) -> D
     )
 
 
-def chance_of_exceeding(values: DataFrame, key: str, within: str) -> DataFrame:
+def chance_of_exceeding(values: DataFrame, key: str, keys: Sequence[int], within: str) -> DataFrame:
     """Per ``key`` and ``within``: the chance ``auc`` that its ``value`` exceeds another key's.
 
     This is the exact area under the ROC curve of one key against the rest, from mean ranks; ties
-    count half. The keys are few, such as a model's clusters.
+    count half. ``keys`` lists the few that there are, such as a model's cluster ids.
     """
-    counted = values.groupBy(within, "value", key).count().groupBy(within, "value")
-    distinct = counted.agg(
-        F.sum("count").alias("n"), F.collect_list(F.struct(key, "count")).alias("by_key")
+    by_key = ", ".join(f"{number}L, count_if({key} = {number})" for number in keys)
+    distinct = values.groupBy(within, "value").agg(
+        F.count("*").alias("n"), F.expr(f"map({by_key}) AS by_key")
     )
     ranks = running_total(distinct, [within], ["value"], "n").selectExpr(
-        within, "group_total", "running_total - (n - 1) / 2 AS mid_rank", "inline(by_key)"
+        "*", "running_total - (n - 1) / 2 AS mid_rank", f"explode(by_key) AS ({key}, count)"
     )
     beaten = "sum(count * mid_rank) / sum(count) - (sum(count) + 1) / 2"
-    return ranks.groupBy(key, within).agg(
+    return ranks.where("count > 0").groupBy(key, within).agg(
         F.sum("count").alias("n_values"),
         F.expr(f"try_divide({beaten}, max(group_total) - sum(count)) AS auc"),
     )
 
 
+def _position_sql(share: float) -> str:
+    """SQL for a quantile's zero-based, maybe fractional place among its group's sorted values."""
+    return f"({double_sql(share)} * (group_total - 1))"
+
+
+def _ranks_around(
+    binned: DataFrame, bins: DataFrame, group_by: Sequence[str], shares: Sequence[float]
+) -> DataFrame:
+    """The rows of ``value_ranks`` for just those bins that hold one of the quantiles."""
+    holds = [
+        f"running_total > floor({position}) AND running_total - n <= ceil({position})"
+        for position in map(_position_sql, shares)
+    ]
+    wanted = bins.where(" OR ".join(holds))
+    if wanted.where("value < bin_max").isEmpty():
+        return wanted
+    offsets = wanted.selectExpr(
+        *group_by, "bin", "running_total - n AS n_before", "group_total AS n_all"
+    )
+    inside = join_lookup(binned, offsets, [*group_by, "bin"])
+    return value_ranks(inside, offsets.columns).withColumns(
+        {"running_total": F.expr("running_total + n_before"), "group_total": F.col("n_all")}
+    )
+
+
 def _marker_values(points: DataFrame, key: str, markers: Sequence[str]) -> DataFrame:
     return points.unpivot(key, list(markers), "marker", "value")
 

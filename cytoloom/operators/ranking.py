@@ -53,7 +53,9 @@ def running_total(
     # Only a range's first and last group can reach into another: two rows per shuffle partition.
     offsets = F.broadcast(offsets.where((F.col("_before") != 0) | (F.col("_elsewhere") != 0)))
 
-    within = running_total_within_tasks(ranged, piece, order_by, weight)
+    # One task for each range and thus each file. By hashing, some tasks would get several.
+    spread = ranged.repartitionById(max(len(ranged.inputFiles()), 1), "_range")
+    within = running_total_within_tasks(spread, piece, order_by, weight)
     return within.join(offsets, piece, "left").select(
         *rows.columns,
         (F.col("running_total") + F.zeroifnull("_before")).alias("running_total"),

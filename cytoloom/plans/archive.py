@@ -39,7 +39,7 @@ def merge_delivery(spark: SparkSession, archive: DataFrame, path: str, out_dir:
 
     A delivered sample replaces all its stored rows. The first call makes the copy; after that a
     merge writes only the delivery, as one version, so a stop leaves no sample half replaced.
-    Returns each sample's outcome and its counts before and after.
+    Returns each sample's outcome, its rows in ``archive`` and its rows in the copy.
     """
     table = merged_archive(spark, out_dir)
     table.upsert(archive, version=0)

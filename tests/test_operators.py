@@ -13,6 +13,7 @@ from cytoloom.operators import plot_data, skew, teams
 from cytoloom.operators.assignment import assign, residuals, residuals_with_runner_up
 from cytoloom.operators.cluster_scores import adjusted_rand_index, silhouettes
 from cytoloom.operators.components import connected_components
+from cytoloom.operators.distributions import profile
 from cytoloom.operators.gating import flag_valid, gate
 from cytoloom.operators.kmeans import (
     cluster_summary,
@@ -150,6 +151,24 @@ def test_numbers_and_running_totals_reach_across_ranges(spark, any_limits):
     assert sorted(running_total(frame, ["key"], ["at"], "weight").collect()) == expected
 
 
+def test_quantiles_are_exact_for_values_of_any_precision_and_scale(spark, any_limits):
+    dice = np.random.default_rng(5)
+    groups = {
+        "narrow": dice.normal(1, 1e-4, 300),
+        "wide": dice.normal(0, 1e6, 50),
+        "heaped": np.append(np.zeros(40), dice.normal(0, 1e-3, 62)),
+    }
+    rows = [(key, value) for key, values in groups.items() for value in values]
+
+    result = profile(local_frame(spark, rows, "key string, value double"), ["key"], [0, 25, 50, 99])
+
+    assert result.count() == len(groups)
+    for key, *statistics in result.collect():
+        own = groups[key]
+        expected = [len(own), own.mean(), own.std(ddof=1), *np.percentile(own, [0, 25, 50, 99])]
+        np.testing.assert_allclose(statistics, expected, rtol=1e-10)
+
+
 def test_repeat_rows_undoes_a_count(spark, any_limits):
     counts = local_frame(spark, [("a", 0), ("b", 1), ("c", 24), ("d", 25)], "key string, n bigint")
     assert Counter(key for (key,) in repeat_rows(counts, "n").collect()) == dict(b=1, c=24, d=25)

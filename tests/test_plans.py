@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,6 +14,7 @@ from pyspark import cloudpickle
 from cytoloom.jobs import all_jobs
 from cytoloom.operators.assignment import assign, residuals, tally_batch
 from cytoloom.operators.kmeans import update_centres
+from cytoloom.operators.ranking import running_total
 from cytoloom.operators.trimming import flag_kept, share_of_points
 from cytoloom.sources.catalog import read_model
 from cytoloom.views import archive_cells, archive_points
@@ -95,6 +97,13 @@ def test_the_trim_shuffles_only_the_band_around_the_cut(spark, odd_data, plan_of
     assert re.search(r"Join condition: .*distance#\d+ >= _low", before_shuffle)
 
 
+def test_a_running_total_shares_one_group_evenly_among_tasks(spark, tight_limits):
+    rows = spark.range(3_000).selectExpr("'only' AS key", "id", "1 AS weight")
+    tasks = running_total(rows, ["key"], ["id"], "weight").selectExpr("*", "spark_partition_id()")
+    per_task = Counter(row[-1] for row in tasks.collect())
+    assert len(per_task) == 3 and max(per_task.values()) < 1_300
+
+
 def test_materialised_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         paths = [Path(urlparse(uri).path) for uri in materialise(spark.range(5)).inputFiles()]
