@@ -5,7 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -53,7 +53,6 @@ _OPTION_TYPES = {
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat},
-    datetime: {"type": datetime.fromisoformat},
     tuple[int, int]: {"type": int, "nargs": 2},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},

@@ -1,7 +1,7 @@
 """UTC calendar fields that do not depend on the session's time zone."""
 
 import re
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def utc_month(instant: Column | str) -> Column:
     return month_label(utc_date(instant))
 
 
+def utc_midnight(day: date) -> datetime:
+    """The instant at which a UTC day begins."""
+    return datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
 def in_month(instant: str, month: str) -> Column:
     """Whether an instant lies in the UTC month YYYY-MM, as a range that can reach the scan."""
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}", month):

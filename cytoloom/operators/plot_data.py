@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cytoloom.functions.numbers import require_integer
 from cytoloom.model import Model
 from cytoloom.operators.assignment import assign, join_per_cluster
-from cytoloom.operators.ranking import number_rows, top_per_group
+from cytoloom.operators.ranking import number_rows_in_place, top_per_group
 from cytoloom.schema import MARKERS
 
 # Every 25th point is drawn, and a centre's bubble grows by one for every 25 points.
@@ -29,9 +29,12 @@ def labelled_points(points: DataFrame, model: Model) -> DataFrame:
     return assign(points, model).select("cluster_id", size, *model.features)
 
 
-def number_points(points: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Add ``point_no``, counting from 1 without gaps."""
-    return number_rows(points, order_by, "point_no")
+def number_points(
+    points: DataFrame, order_by: Sequence[str], skip: Column | None = None
+) -> DataFrame:
+    """Add ``point_no``, counting from 1 without gaps; it is null for rows to ``skip``."""
+    skip = F.lit(False) if skip is None else skip
+    return number_rows_in_place(points, order_by, "point_no", skip)
 
 
 def thin_points(numbered: DataFrame, step: int = DEFAULT_SCALE, first: int = 1) -> DataFrame:

@@ -6,9 +6,9 @@ a sample, so they are materialised: offsets and rows must see the same cut, also
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cytoloom.operators.skew import max_group_rows
@@ -18,17 +18,27 @@ from cytoloom.workspace import materialise
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Add column ``name``, numbering all rows from 1. The order should have few ties."""
-    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    position = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    ordered = materialise(ordered.withColumns(position))
+    stored = _store_sorted(rows.repartitionByRange(*order_by), order_by)
+    return _add_numbers(stored, sorted(_measure_ranges(stored)), name)
+
+
+def number_rows_in_place(
+    rows: DataFrame, order_by: Sequence[str], name: str, skip: Column
+) -> DataFrame:
+    """``number_rows`` by ascending, non-null columns; rows to ``skip`` get no number.
 
-    # One row per shuffle partition, whatever the size of the table.
-    ranges = sorted(ordered.groupBy("_range").agg(F.count("*"), F.max("_row")).collect())
-    last_numbers = accumulate(n_rows for _, n_rows, _ in ranges)
-    shifts = [(part, number - last) for (part, _, last), number in zip(ranges, last_numbers)]
-    shifts = local_frame(rows.sparkSession, shifts, "_range int, _shift bigint")
-    numbered = ordered.join(F.broadcast(shifts), "_range")
-    return numbered.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
+    The partitions of one file already hold separate stretches of its lines. Where that proves true
+    of ``rows``, they are read once and not shuffled.
+    """
+    stored = _store_sorted(rows, [skip, *order_by])
+    counted, key = stored.where(~skip), F.struct(*order_by)
+    ranges = _measure_ranges(counted, F.min(key).alias("low"), F.max(key).alias("high"))
+    ranges.sort(key=lambda stretch: stretch.low)
+    if all(earlier.high < later.low for earlier, later in pairwise(ranges)):
+        numbered = _add_numbers(counted, ranges, name)
+    else:
+        numbered = number_rows(counted.select(*rows.columns), order_by, name)
+    return numbered.unionByName(stored.where(skip).select(*rows.columns), allowMissingColumns=True)
 
 
 def running_total(
@@ -101,3 +111,24 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     runs = runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns)
     copies = F.sequence(F.lit(1), F.least(F.col(count) - F.col("_start"), F.lit(size)))
     return runs.withColumn("_copy", F.explode(copies)).drop(count, "_start", "_copy")
+
+
+def _store_sorted(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Sort each partition, and fix its id as ``_range`` and its consecutive row ids as ``_row``."""
+    position = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return materialise(rows.sortWithinPartitions(*order_by).withColumns(position))
+
+
+def _measure_ranges(stored: DataFrame, *more: Column) -> list[Row]:
+    """One row per partition, whatever the size of the table."""
+    totals = [F.count("*").alias("n_rows"), F.max("_row").alias("last_id"), *more]
+    return stored.groupBy("_range").agg(*totals).collect()
+
+
+def _add_numbers(stored: DataFrame, ranges: Sequence[Row], name: str) -> DataFrame:
+    """Shift the row ids of ``ranges``, taken in this order, so that they run on from 1."""
+    ends = accumulate(stretch.n_rows for stretch in ranges)
+    shifts = [(stretch["_range"], end - stretch.last_id) for stretch, end in zip(ranges, ends)]
+    shifts = local_frame(stored.sparkSession, shifts, "_range int, _shift bigint")
+    numbered = stored.join(F.broadcast(shifts), "_range").withColumn(name, F.expr("_row + _shift"))
+    return numbered.drop("_range", "_row", "_shift")

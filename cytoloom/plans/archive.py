@@ -1,12 +1,12 @@
 """Jobs that keep stored tables up to date: the archive, descriptions, points and summaries."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoloom.functions.times import in_month, month_label, utc_date, utc_month
+from cytoloom.functions.times import in_month, month_label, utc_date, utc_midnight, utc_month
 from cytoloom.operators.gating import gate, has_markers, in_gate
 from cytoloom.operators.skew import for_sketching, join_lookup
 from cytoloom.plans.ingest import quarantine_malformed
@@ -189,7 +189,7 @@ def approx_distinct_events(
     measurements = read_table(spark, data_dir, "measurements")
     if stored.last_version() >= 0:
         (last_day,) = stored.read().agg(F.max("loaded_date")).first()
-        since = datetime.combine(last_day or date.min, time(), UTC)
+        since = utc_midnight(last_day or date.min)
         measurements = measurements.where(F.col("loaded_at") >= since)
     stored.upsert(daily_summaries(measurements))
     return period_estimates(stored.read())

@@ -138,10 +138,9 @@ def _read_numbered_points(
     parsed = parse_clusters(read_lines(spark, path, numbered=True), features)
     order = ["file_name", "line_no"]
     columns = [*order, *if_malformed("line_text"), "is_malformed", "cluster_id", *features]
-    rows = materialise(parsed.select(*columns))
+    rows = plot_data.number_points(parsed.select(*columns), order, skip=F.col("is_malformed"))
     report_malformed(rows, path, strict)
-    numbered = plot_data.number_points(well_formed(rows).drop("line_text"), order)
-    return numbered.select("point_no", "cluster_id", *features)
+    return well_formed(rows).select("point_no", "cluster_id", *features)
 
 
 def _with_constants(rows: DataFrame, one_row: DataFrame) -> DataFrame:

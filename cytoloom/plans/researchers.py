@@ -1,11 +1,11 @@
 """Jobs that look behind the leaderboard: who earned what, when, and with whom."""
 
-from datetime import UTC, date, datetime, time
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoloom.functions.times import utc_date, utc_month
+from cytoloom.functions.times import utc_date, utc_midnight, utc_month
 from cytoloom.operators import teams
 from cytoloom.operators.attribution import (
     attribute_counts,
@@ -63,7 +63,7 @@ def refresh_leaderboard(
     stored = AppendTable(spark, path, STORED_COUNTS_SCHEMA)
     measurements = read_table(spark, data_dir, "measurements")
     if stored.last_version() < 0:
-        count_new_loads(stored, measurements, before=datetime.combine(since, time(), UTC))
+        count_new_loads(stored, measurements, before=utc_midnight(since))
     count_new_loads(stored, measurements)
 
     def board(counts: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Streaming jobs that score arriving cells against a saved model."""
 
-from datetime import UTC, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cytoloom.functions.times import utc_midnight
 from cytoloom.operators.assignment import join_per_cluster, residuals
 from cytoloom.operators.gating import valid_points
 from cytoloom.operators.trimming import DEFAULT_KEEP, flag_kept, share_of_points, summarise_trim
@@ -17,8 +18,8 @@ from cytoloom.workspace import output_folder
 DAILY_MIX_SCHEMA = "day timestamp, cluster_id bigint, n_points bigint, distance_sum double"
 CUTOFFS_SCHEMA = "cluster_id bigint, cutoff double"
 
-# Unless told otherwise, trim radii are learnt from the cells loaded before this instant.
-HISTORY_END = datetime(2025, 3, 1, tzinfo=UTC)
+# Unless told otherwise, trim radii are learnt from the cells loaded before this UTC day.
+HISTORY_END = date(2025, 3, 1)
 
 
 def stream_cluster_mix(
@@ -64,26 +65,28 @@ def stream_outlier_alerts(
     data_dir: str,
     *,
     model: str = BASELINE_MODEL,
-    since: datetime = HISTORY_END,
+    since: date = HISTORY_END,
     keep: float = DEFAULT_KEEP,
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append an alert for each arriving cell that lies beyond its cluster's trim radius.
 
-    The radii are learnt from the cells loaded before ``since`` and stored on the first run, so a
-    resumed job judges by the same ones. A cluster without a radius alerts on every cell.
+    The radii are learnt from the cells loaded before the UTC day ``since`` and stored on the first
+    run, so a resumed job judges by the same ones. A cluster without a radius alerts on every cell.
+    Returns all alerts, each with the cell's ``distance`` and the radius as ``cutoff``.
     """
     out_dir = output_folder(spark, out_dir, "stream_outlier_alerts")
     saved = read_model(spark, data_dir, model)
     cutoffs = AppendTable(spark, f"{out_dir}/cutoffs", CUTOFFS_SCHEMA)
+    is_history = F.col("loaded_at") < utc_midnight(since)
     if cutoffs.last_version() < 0:
-        history = archive_points(spark, data_dir, ["loaded_at"]).where(F.col("loaded_at") < since)
+        history = archive_points(spark, data_dir, ["loaded_at"]).where(is_history)
         distances = residuals(history, saved).select("cluster_id", "distance")
         cutoffs.append(summarise_trim(flag_kept(distances, share_of_points(keep), ties=())))
 
     columns = ["event_id", "sample_id", "loaded_at"]
-    rows = stream_table(spark, data_dir, "measurements", pace).where(F.col("loaded_at") >= since)
+    rows = stream_table(spark, data_dir, "measurements", pace).where(~is_history)
     scored = residuals(valid_points(rows, keep=columns), saved)
     judged = join_per_cluster(scored, cutoffs.read(), "left")
     alerts = judged.where("cutoff IS NULL OR distance > cutoff")

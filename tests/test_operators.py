@@ -22,7 +22,7 @@ from cytoloom.operators.kmeans import (
     random_start,
     refine_on_more_features,
 )
-from cytoloom.operators.ranking import number_rows, repeat_rows, running_total
+from cytoloom.operators.ranking import number_rows, number_rows_in_place, repeat_rows, running_total
 from cytoloom.operators.trimming import find_cuts, share_of_points, trim_outliers
 from cytoloom.schema import MARKERS
 from cytoloom.session import collect_bounded, local_frame
@@ -151,6 +151,16 @@ def test_numbers_and_running_totals_reach_across_ranges(spark, any_limits):
     assert sorted(running_total(frame, ["key"], ["at"], "weight").collect()) == expected
 
 
+@pytest.mark.parametrize(("line_no", "n_tables"), [("id", 1), ("299 - id", 1), ("id * 7 % 300", 2)])
+def test_rows_are_numbered_in_place_unless_partitions_overlap(spark, line_no, n_tables):
+    lines = spark.range(0, 300, 1, 4).selectExpr(f"{line_no} AS line_no")
+
+    numbered = number_rows_in_place(lines, ["line_no"], "no", skip=F.col("line_no") % 2 == 1)
+
+    assert sorted(numbered.collect()) == [(n, None if n % 2 else n // 2 + 1) for n in range(300)]
+    assert len({path.rsplit("/", 1)[0] for path in numbered.inputFiles()}) == n_tables
+
+
 def test_quantiles_are_exact_for_values_of_any_precision_and_scale(spark, any_limits):
     dice = np.random.default_rng(5)
     groups = {

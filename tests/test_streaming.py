@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cytoloom.functions.times import utc_midnight
 from cytoloom.jobs import all_jobs
 from cytoloom.sources.versioned import AppendTable, FoldedTable, KeyedTable
 from cytoloom.streaming import acquisition, clogs, loading, scoring
@@ -32,7 +33,7 @@ def deliver(tmp_path, name):
     data_dir = write_tables(tmp_path / "data", **tables | dict.fromkeys(ARRIVING))
     if name == "stream_outlier_alerts":
         # This job learns from a history, which is in place before the stream begins.
-        rows, since = tables["measurements"], scoring.HISTORY_END
+        rows, since = tables["measurements"], utc_midnight(scoring.HISTORY_END)
         add_file(data_dir, "measurements", [row for row in rows if row["loaded_at"] < since])
         tables["measurements"] = [row for row in rows if row["loaded_at"] >= since]
 
