@@ -10,6 +10,7 @@ from cytoloom.functions.text import strip
 from cytoloom.operators.gating import flag_valid
 from cytoloom.operators.ranking import number_rows
 
+# What stands between the names of a researcher list; a bare semicolon is part of a name.
 NAME_SEPARATOR = "; "
 
 

@@ -21,6 +21,7 @@ from cytoloom.operators.moments import measure_moments
 from cytoloom.schema import MARKERS
 from cytoloom.workspace import cached
 
+# The standard study fits four clusters in ten iterations.
 DEFAULT_K = 4
 DEFAULT_ITERATIONS = 10
 

@@ -23,6 +23,7 @@ from cytoloom.schema import MARKERS
 from cytoloom.session import local_frame
 from cytoloom.workspace import cached, materialise, scratch_scope
 
+# The standard study drops each cluster's farthest tenth.
 DEFAULT_KEEP = 0.9
 
 # The first histogram is logarithmic, so it needs no range. Later ones divide a band evenly.

@@ -34,8 +34,8 @@ def suspect_labels(
 ) -> DataFrame:
     """List the labels that most of the similar labelled cells contradict, for a second look.
 
-    A label is suspect if at least ``min_votes`` of the cell's ``k`` nearest labelled cells, on all
-    nine channels, bear one other label. That one is ``suggested``.
+    An approximate search on all nine channels finds ``k`` labelled cells near each one. A label is
+    suspect if at least ``min_votes`` of those bear one other label, which is then ``suggested``.
     """
     cells = materialise(labelled_cells(spark, data_dir, keep=OTHER_CHANNELS))
     near = approximate_neighbours(fill_gaps(cells, CHANNELS), "event_id", CHANNELS, k)
