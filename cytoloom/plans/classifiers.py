@@ -22,6 +22,9 @@ MAX_POPULATIONS = 1_000
 # On the channels' log-like scale, a cell above this value is positive for the marker.
 POSITIVE_ABOVE = 1.0
 
+# The profile of a few cells is mostly noise. That of so many is pulled half-way to the average.
+HALF_TRUSTED_POINTS = 50
+
 
 def population_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every cell a type, by multinomial logistic regression on scatter and channels.
@@ -52,12 +55,13 @@ def population_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every sample's chance of being infected, by logistic regression on its cells.
 
-    A sample is described by its markers' means and by its shares of the eight combinations of
-    positive and negative markers. Samples whose least event id is divisible by 4 are held back. One
-    row per sample, with its ``split``, its described ``label`` and a ``score`` from 0 to 1.
+    A sample is described by its mean scatter and channel values and by its shares of the eight
+    combinations of positive and negative markers. Samples whose least event id is divisible by 4
+    are held back. One row per sample, with its ``split``, its described ``label`` and a ``score``
+    from 0 to 1.
     """
-    points = archive_points(spark, data_dir, keep=["sample_id", "event_id"])
-    profile = {name: F.avg(name) for name in MARKERS}
+    points = archive_points(spark, data_dir, ["sample_id", "event_id", *SCATTER, *OTHER_CHANNELS])
+    profile = {name: F.avg(_as_number(name)) for name in (*SCATTER, *CHANNELS)}
     for number, signs in enumerate(product((False, True), repeat=len(MARKERS))):
         tests = [(F.col(name) > POSITIVE_ABOVE) == sign for name, sign in zip(MARKERS, signs)]
         profile[f"phenotype_{number}"] = F.avg(all_of(tests).cast("double"))
@@ -72,24 +76,29 @@ def sample_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train = samples.where("split = 'train'")
     if train.select("label").distinct().count() < 2:
         return samples.select("sample_id", "split", "label", F.lit(0.5).alias("score"))
-    features = _feature_vector(train, list(profile))
+    trust = F.col("n_points") / (F.col("n_points") + HALF_TRUSTED_POINTS)
+    features = _feature_vector(train, list(profile), trust)
     target = (F.col("label") == "infected").cast("double").alias("target")
-    # The profile of a handful of cells is mostly noise, so such samples weigh less.
-    trust = (F.col("n_points") / (F.col("n_points") + 50)).alias("trust")
-    learner = LogisticRegression(labelCol="target", weightCol="trust", regParam=0.02, tol=1e-4)
-    model = learner.fit(train.select(features, target, trust))
-    scored = model.transform(samples.select("*", features))
+    learner = LogisticRegression(labelCol="target", regParam=0.02, tol=1e-4)
+    scored = learner.fit(train.select(features, target)).transform(samples.select("*", features))
     score = vector_to_array(F.col("probability"))[1].alias("score")
     return scored.select("sample_id", "split", "label", score)
 
 
+def _as_number(name: str) -> Column:
+    return finite_or_null(F.col(name).cast("double"))
+
+
 def _split(is_held_back: Column) -> Column:
     return F.when(F.isnull("label"), "unlabelled").when(is_held_back, "test").otherwise("train")
 
 
-def _feature_vector(train: DataFrame, inputs: Sequence[str]) -> Column:
-    """The inputs as an MLlib vector, with the training mean in place of a missing value."""
-    values = [finite_or_null(F.col(name).cast("double")) for name in inputs]
+def _feature_vector(train: DataFrame, inputs: Sequence[str], trust: Column | float = 1.0) -> Column:
+    """An MLlib vector of the inputs' offsets from their training means, times ``trust``.
+
+    A missing value counts as the mean.
+    """
+    values = [_as_number(name) for name in inputs]
     means = train.agg(*map(F.avg, values)).first()
-    filled = [F.coalesce(value, F.lit(mean or 0.0)) for value, mean in zip(values, means)]
-    return array_to_vector(F.array(*filled)).alias("features")
+    offsets = [F.zeroifnull(value - mean) * trust for value, mean in zip(values, means)]
+    return array_to_vector(F.array(*offsets)).alias("features")
