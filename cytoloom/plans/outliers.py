@@ -18,7 +18,7 @@ from cytoloom.schema import MARKERS
 from cytoloom.session import local_frame
 from cytoloom.sources.catalog import read_model
 from cytoloom.views import BASELINE_MODEL, FINE_MODEL, archive_points
-from cytoloom.workspace import materialise, output_folder
+from cytoloom.workspace import materialise, new_output, output_folder
 
 SWEEP_PERCENTS = (50, 80, 90, 95, 99, 100)
 
@@ -49,14 +49,15 @@ def trim_outliers(
     distances go by markers and then event id. The tables are ``kept`` and ``outliers``.
     """
     out_dir = output_folder(spark, out_dir, "trim_outliers")
+    kept_path, outliers_path = (new_output(spark, out_dir, name) for name in ("kept", "outliers"))
     points = archive_points(spark, data_dir, keep=["event_id"])
     scored = residuals(points, read_model(spark, data_dir, model))
     flagged = flag_kept(scored, share_of_points(keep), ties=[*MARKERS, "event_id"])
     columns = ["event_id", "cluster_id", *MARKERS, "distance"]
     kept = flagged.where("is_kept").select(*columns)
-    kept.write.parquet(f"{out_dir}/kept")
-    flagged.where("NOT is_kept").select(*columns).write.parquet(f"{out_dir}/outliers")
-    return spark.read.schema(kept.schema).parquet(f"{out_dir}/kept")
+    kept.write.parquet(kept_path)
+    flagged.where("NOT is_kept").select(*columns).write.parquet(outliers_path)
+    return spark.read.schema(kept.schema).parquet(kept_path)
 
 
 def trim_by_saved_sizes(
@@ -135,11 +136,11 @@ def approx_trim(
 ) -> DataFrame:
     """Trim by an estimated radius, write the kept cells and report each cluster.
 
-    This takes two scans whatever the size of the archive, and shuffles no point. One row per
+    This reads the archive twice whatever its size, and never shuffles a point. One row per
     cluster with the radius as ``cutoff``; all cells within it are kept, ties included, and the
     markers hold their mean.
     """
-    path = f"{output_folder(spark, out_dir, 'approx_trim')}/kept"
+    path = new_output(spark, output_folder(spark, out_dir, "approx_trim"), "kept")
     points = archive_points(spark, data_dir, keep=["event_id"])
     scored = residuals(points, read_model(spark, data_dir, model))
     radius = F.approx_percentile("distance", keep, RADIUS_ACCURACY).alias("cutoff")

@@ -17,7 +17,7 @@ from cytoloom.sources.delimited import if_malformed, parse_clusters, report_malf
 from cytoloom.sources.lines import read_lines
 from cytoloom.sources.reports import read_clusters, write_points
 from cytoloom.views import BASELINE_MODEL, FINE_MODEL, archive_cells, archive_points
-from cytoloom.workspace import materialise, output_folder
+from cytoloom.workspace import materialise, new_output, output_folder
 
 
 def labelled_points_export(
@@ -27,7 +27,7 @@ def labelled_points_export(
 
     The files have the layout of a cluster report, with every cell as a cluster of size 1.
     """
-    folder = f"{output_folder(spark, out_dir, 'labelled_points_export')}/labelled_points"
+    folder = new_output(spark, output_folder(spark, out_dir, "labelled_points_export"), "points")
     points = archive_points(spark, data_dir)
     write_points(plot_data.labelled_points(points, read_model(spark, data_dir, model)), folder)
     return read_clusters(spark, folder)

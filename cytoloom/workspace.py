@@ -41,6 +41,14 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return f"{shared_folder(spark)}/cytoloom/{job}-{uuid.uuid4().hex}"
 
 
+def new_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of an output that is written once. Asking first saves a run that could not end."""
+    path = f"{folder}/{name}"
+    if files.exists(spark, path):
+        raise FileExistsError(f"{path} exists; choose another output folder")
+    return path
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into a scratch table in the shared folder, and read them from there.
 

@@ -10,6 +10,7 @@ from math import nan
 import pandas as pd
 import pytest
 
+from cytoloom.jobs import all_jobs
 from cytoloom.operators import kmeans
 from cytoloom.plans import archive, fitting, ingest, outliers, researchers
 from cytoloom.sources.reports import load_model
@@ -39,6 +40,26 @@ def test_a_second_load_changes_neither_table_nor_quarantine(spark, odd_data, tmp
     assert quarantined(spark, tmp_path) == set_aside != []
 
 
+@pytest.mark.parametrize(
+    ("name", "output"),
+    [
+        ("approx_trim", "kept"),
+        ("channel_components", "scores"),
+        ("fine_clusters", "fine_clusters.tsv"),
+        ("kmeans_start_sweep", "best_k2.tsv"),
+        ("kmeans_until_stable", "stable_clusters.tsv"),
+        ("labelled_points_export", "points"),
+        ("mixture_populations", "memberships"),
+        ("trim_outliers", "outliers"),
+    ],
+)
+def test_earlier_output_is_refused_before_the_archive_is_read(spark, tmp_path, name, output):
+    without_archive = write_tables(tmp_path / "data", measurements=None)
+    (tmp_path / output).write_text("earlier")
+    with pytest.raises(FileExistsError):
+        all_jobs()[name](spark, without_archive, out_dir=str(tmp_path))
+
+
 def test_a_corrected_file_replaces_its_rows_and_leaves_the_quarantine(spark, tmp_path):
     def load(name, lines):
         table = ingest.load_measurements(spark, write_lines(tmp_path / name, lines), out)
