@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 LARGEST_DOUBLE = sys.float_info.max
 
+# Doubles of this size lie 1/1024 apart, so adding it and taking it away rounds to that grid.
+_COARSENER = 1.5 * 2**42
+
 
 def is_finite(value: Column | str) -> Column:
     """True for an ordinary number, false for NaN and infinities, null for null.
@@ -42,6 +45,16 @@ def double_sql(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def steady_mean_sql(name: str) -> str:
+    """SQL for a column's mean whose last digit hardly ever depends on the order of the rows.
+
+    Each value is split into a multiple of 1/1024, and those add up exactly, and a rest so small
+    that its rounding errors are lost in the total.
+    """
+    coarse = f"(`{name}` + {double_sql(_COARSENER)} - {double_sql(_COARSENER)})"
+    return f"(sum({coarse}) + sum(`{name}` - {coarse})) / count(`{name}`)"
+
+
 def require_integer(name: str, value: int, minimum: int = 1) -> None:
     """Reject a parameter that is not a whole number of at least ``minimum``."""
     if isinstance(value, bool) or not isinstance(value, int) or value < minimum:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.functions.matrices import pack, sum_over_batches
-from cytoloom.functions.numbers import require_integer
+from cytoloom.functions.numbers import require_integer, steady_mean_sql
 from cytoloom.model import Model
 from cytoloom.operators.assignment import Tally, assign, join_per_cluster, tally_batch, tally_models
 from cytoloom.operators.moments import measure_moments
@@ -41,7 +41,7 @@ def update_centres(assigned: DataFrame, features: Sequence[str] = MARKERS) -> Da
     """Per cluster with points: ``n_points``, the mean of each feature and the error ``sse``."""
     return assigned.groupBy("cluster_id").agg(
         F.expr("count(*) AS n_points"),
-        *[F.expr(f"avg(`{name}`) AS `{name}`") for name in features],
+        *[F.expr(f"{steady_mean_sql(name)} AS `{name}`") for name in features],
         F.expr("sum(squared_distance) AS sse"),
     )
 

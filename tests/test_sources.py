@@ -1,7 +1,9 @@
 """Readers, writers and tables kept over time. All lines are made up, the corrupted ones too."""
 
 import gzip
+import math
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +51,22 @@ def test_text_functions(spark, parse, readable, unreadable):
     assert parsed == readable | dict.fromkeys(unreadable)
 
 
+def test_all_short_spellings_are_read_as_python_reads_them(spark):
+    def convert(kind, text):
+        try:
+            value = kind(text)
+        except ValueError:
+            return None
+        return value if math.isfinite(value) else None
+
+    spellings = ["".join(signs) for n in range(6) for signs in product("\t+-.e09f", repeat=n)]
+    text, rows = F.col("text"), local_frame(spark, zip(spellings), "text string")
+
+    parsed = rows.select(text, parse_integer(text), parse_decimal(text)).collect()
+
+    assert parsed == [(s, convert(int, s), convert(float, s)) for s in spellings]
+
+
 def test_measurements_are_read_by_position_from_plain_and_compressed_files(spark, tmp_path):
     line = measurement_line("A", 1, 2, ly6c=0.25, cd11b=0.5, sca1="bad")
     write_lines(tmp_path / "a.csv", [MEASUREMENT_HEADER, f"{line},more\r", MEASUREMENT_HEADER])

@@ -1,6 +1,7 @@
 """The study from real CSV files to report files. Names and corrupted lines are made up."""
 
 import logging
+import random
 
 import pytest
 
@@ -68,6 +69,22 @@ def test_cluster_report_after_so_many_iterations(spark, cells, tmp_path, iterati
     assert report.read_text() == "1\t3\t{}\t0.0\t0.0\n2\t2\t{}\t0.0\t0.0\n".format(*centres)
 
 
+def test_the_order_of_lines_and_their_split_into_files_change_no_digit(spark, tmp_path):
+    dice = random.Random(0)
+    markers = [[round(dice.uniform(0, 2), 3) for _ in range(3)] for _ in range(3_000)]
+    lines = [measurement_line("A", 1, 1, *values) for values in markers]
+
+    def report_from(n_files: int) -> str:
+        dice.shuffle(lines)
+        folder, report = tmp_path / f"in {n_files}", tmp_path / f"{n_files}.tsv"
+        for number in range(n_files):
+            write_lines(folder / f"{number}.csv", lines[number::n_files])
+        study.run_clustering(spark, str(folder), str(report), 3)
+        return report.read_text()
+
+    assert report_from(1) == report_from(7)
+
+
 def test_trim_takes_quotas_from_the_saved_sizes_in_any_line_order(spark, cells, tmp_path):
     model = write_lines(tmp_path / "model.tsv", ["12\t2\t10.0\t0\t0", "3\t3\t3.0\t0\t0"])
     report = tmp_path / "trimmed.tsv"
