@@ -68,8 +68,16 @@ def folder_until_exit(spark: SparkSession, inside: str) -> str:
 def publish(spark: SparkSession, staged_file: str, path: str, overwrite: bool) -> None:
     """Give a finished file its final name in one step, so that no reader sees part of it."""
     file_system, target = _resolve(spark, path)
+    _, staged = _resolve(spark, staged_file)
+    if not file_system.exists(target):
+        if not file_system.rename(staged, target):
+            raise OSError(f"could not rename {staged_file} to {path}")
+        return
+    if not overwrite:
+        raise FileExistsError(f"{path} exists")
+    # Only Hadoop's newer interface can replace a file without a moment in which there is none.
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE if overwrite else hadoop.Options.Rename.NONE
+    options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(target.toUri(), file_system.getConf())
-    context.rename(hadoop.Path(staged_file), target, options)
+    context.rename(staged, target, options)
