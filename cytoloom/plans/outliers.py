@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoloom.operators.assignment import join_per_cluster, residuals, residuals_with_runner_up
+from cytoloom.operators.assignment import (
+    assign,
+    join_per_cluster,
+    residuals,
+    residuals_with_runner_up,
+)
+from cytoloom.operators.moments import shape_distances
 from cytoloom.operators.skew import for_sketching
 from cytoloom.operators.trimming import (
     DEFAULT_KEEP,
@@ -84,6 +90,20 @@ def trim_by_saved_sizes(
     )
 
 
+def trim_by_cluster_shape(
+    spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL, keep: float = DEFAULT_KEEP
+) -> DataFrame:
+    """Trim each cluster along its own ellipsoid, which spares the ends of elongated populations.
+
+    One row per valid cell, with ``is_kept`` and its ``distance`` from the cluster's mean in
+    standard deviations. The quotas and the order of ties are those of ``trim_outliers``.
+    """
+    points = archive_points(spark, data_dir, keep=["event_id"])
+    assigned = assign(points, read_model(spark, data_dir, model))
+    scored = shape_distances(assigned.select("event_id", "cluster_id", *MARKERS), MARKERS)
+    return flag_kept(scored, share_of_points(keep), ties=[*MARKERS, "event_id"]).drop("cut_no")
+
+
 def trim_fraction_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cytoloom.plans import channels, classifiers, label_checks, populations
+from cytoloom.operators.moments import LEAST_VARIANCE
+from cytoloom.plans import channels, classifiers, label_checks, outliers, populations
 from cytoloom.schema import CHANNELS
 from cytoloom.sources.reports import load_model
 from tests import brute_force
@@ -126,6 +127,24 @@ def test_the_mixture_is_likelier_than_four_quadrants(spark, any_data, tmp_path):
     np.testing.assert_allclose(written.probabilities.map(sum), np.ones(len(points)))
 
 
+def test_the_trim_by_shape_keeps_the_cells_nearest_by_mahalanobis_distance(spark, any_data):
+    points, centres = brute_force.points(any_data), brute_force.saved_centres(any_data, "baseline")
+    position, _ = brute_force.nearest(points[AXES], centres)
+
+    result = outliers.trim_by_cluster_shape(spark, any_data).toPandas()
+
+    assert len(result) == len(points)
+    for cluster_id, own in points.groupby(centres.index[position]):
+        gaps = (own[AXES] - own[AXES].mean()).to_numpy()
+        inverse = np.linalg.inv(own[AXES].cov(ddof=0) + LEAST_VARIANCE * np.eye(3))
+        ranked = own.assign(distance=np.sqrt(np.einsum("ni,ij,nj->n", gaps, inverse, gaps)))
+        ranked = ranked.sort_values(["distance", *AXES, "event_id"])
+        found = result[result.cluster_id == cluster_id]
+        np.testing.assert_allclose(np.sort(found.distance), ranked.distance, atol=1e-9)
+        nearest = ranked.head(len(own) * 9 // 10)
+        assert sorted(found.event_id[found.is_kept]) == sorted(nearest.event_id)
+
+
 def test_components_equal_a_singular_value_decomposition(spark, any_data, tmp_path):
     rows = brute_force.points(any_data, CHANNELS)[ALL_CHANNELS]
     _, singular, axes = np.linalg.svd(rows - rows.mean(), full_matrices=False)

@@ -22,6 +22,7 @@ from cytoloom.operators.kmeans import (
     random_start,
     refine_on_more_features,
 )
+from cytoloom.operators.moments import shape_distances
 from cytoloom.operators.ranking import number_rows, number_rows_in_place, repeat_rows, running_total
 from cytoloom.operators.trimming import find_cuts, share_of_points, trim_outliers
 from cytoloom.schema import MARKERS
@@ -124,6 +125,12 @@ def test_only_a_thin_band_is_ever_ranked(spark, tight_limits):
     assert cut.n_nearer < cut.quota == 4_500 <= cut.n_nearer + cut.n_inside
 
 
+def test_even_a_lone_point_and_a_vast_straight_line_have_a_shape(spark):
+    rows = [(1, 0.0, 0.0, 0.0), (2, 0.0, 0.0, 0.0), (2, 1e9, 1e9, 1e9)]
+    scored = shape_distances(local_frame(spark, rows, f"cluster_id bigint, {POINTS}"), MARKERS)
+    assert sorted(row.distance for row in scored.collect()) == pytest.approx([0, 1, 1])
+
+
 def test_plot_tables(spark):
     numbered = plot_data.number_points(on_a_line(spark, range(60, 0, -1)), ["ly6c"])
     assert sorted(row.ly6c for row in plot_data.thin_points(numbered).collect()) == [1, 26, 51]
