@@ -163,7 +163,7 @@ def tally_batch(
 
 def _two_nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, ...]:
     """Position and squared distance of each point's nearest centre, then of the next."""
-    first, second = np.zeros((2, len(points)), dtype=np.intp)
+    first, second = np.full(len(points), 0), np.full(len(points), 1)
     least, next_least = np.full((2, len(points)), np.inf)
     for candidate, squared in enumerate(squared_distances_by_centre(points, centres)):
         takes_lead = squared < least

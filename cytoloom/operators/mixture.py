@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 
 from cytoloom.functions.matrices import map_matrix, pack, sum_over_batches
 from cytoloom.functions.numbers import require_integer
-from cytoloom.operators.moments import Moments, measure_moments, scatter_matrix
+from cytoloom.operators.moments import Moments, invertible, measure_moments, scatter_matrix
 from cytoloom.workspace import cached
 
-# Added to every variance, as a share of the data's own, to keep covariances positive definite.
-VARIANCE_FLOOR = 1e-7
-
 # The weight, in points, that a component keeps when it explains none.
 WEIGHT_FLOOR = 1e-9
 
@@ -130,10 +127,9 @@ def _from_scatters(scatters: np.ndarray, features: tuple[str, ...], overall: Mom
     parts = [Moments.from_scatter(scatter, overall.mean) for scatter in scatters]
     parts.sort(key=lambda part: tuple(part.mean))
     weights = np.array([max(part.weight, WEIGHT_FLOOR) for part in parts])
-    floor = np.eye(len(features)) * VARIANCE_FLOOR * (np.trace(overall.covariance) or 1.0)
     return Mixture(
         features=features,
         weights=weights / weights.sum(),
         means=np.array([part.mean for part in parts]),
-        covariances=np.array([part.covariance + floor for part in parts]),
+        covariances=np.array([invertible(part.covariance) for part in parts]),
     )

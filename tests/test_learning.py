@@ -6,13 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cytoloom.operators.moments import LEAST_VARIANCE
 from cytoloom.plans import channels, classifiers, label_checks, outliers, populations
 from cytoloom.schema import CHANNELS
 from cytoloom.sources.reports import load_model
 from tests import brute_force
 from tests.brute_force import AXES
-from tests.facility import NEW_YEAR, measurement, write_tables
+from tests.facility import NEW_YEAR, measurement, odd_tables, write_tables
 
 ALL_CHANNELS = list(CHANNELS)
 
@@ -127,6 +126,12 @@ def test_the_mixture_is_likelier_than_four_quadrants(spark, any_data, tmp_path):
     np.testing.assert_allclose(written.probabilities.map(sum), np.ones(len(points)))
 
 
+def test_one_wild_cell_does_not_blur_the_other_components(spark, tmp_path):
+    rows = [*odd_tables()["measurements"], measurement(-1_000, sca1=1e7)]
+    result = populations.mixture_populations(spark, write_tables(tmp_path, measurements=rows))
+    assert max(max(row.covariance) for row in result.where("n_points > 50").collect()) < 10
+
+
 def test_the_trim_by_shape_keeps_the_cells_nearest_by_mahalanobis_distance(spark, any_data):
     points, centres = brute_force.points(any_data), brute_force.saved_centres(any_data, "baseline")
     position, _ = brute_force.nearest(points[AXES], centres)
@@ -136,7 +141,7 @@ def test_the_trim_by_shape_keeps_the_cells_nearest_by_mahalanobis_distance(spark
     assert len(result) == len(points)
     for cluster_id, own in points.groupby(centres.index[position]):
         gaps = (own[AXES] - own[AXES].mean()).to_numpy()
-        inverse = np.linalg.inv(own[AXES].cov(ddof=0) + LEAST_VARIANCE * np.eye(3))
+        inverse = np.linalg.inv(own[AXES].cov(ddof=0))
         ranked = own.assign(distance=np.sqrt(np.einsum("ni,ij,nj->n", gaps, inverse, gaps)))
         ranked = ranked.sort_values(["distance", *AXES, "event_id"])
         found = result[result.cluster_id == cluster_id]
