@@ -24,7 +24,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(function)
         and not name.startswith("_")
         and function.__module__ == module.__name__
-        and inspect.getfullargspec(function).args == ["spark", "data_dir"]
+        and inspect.getfullargspec(inspect.unwrap(function)).args == ["spark", "data_dir"]
     }
 
 

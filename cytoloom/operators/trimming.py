@@ -131,7 +131,7 @@ def fit_trimmed_kmeans(
     """
     require_integer("iterations", iterations)
     model, features, quotas = start, start.features, share_of_points(keep)
-    with cached(points.select(*features)) as coordinates, scratch_scope(points.sparkSession):
+    with cached(points.select(*features)) as coordinates, scratch_scope():
         for _ in range(iterations):
             flagged = flag_kept(residuals(coordinates, model), quotas, features)
             moved = summarise_trim(flagged, features).where("n_kept > 0").collect()

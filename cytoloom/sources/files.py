@@ -57,12 +57,20 @@ def temporary_folder(spark: SparkSession, inside: str) -> Iterator[str]:
         file_system.delete(folder, True)
 
 
-def folder_until_exit(spark: SparkSession, inside: str) -> str:
-    """Make a new folder in ``inside`` that is removed when the application ends."""
-    file_system, folder = _resolve(spark, f"{inside}/{uuid.uuid4().hex}")
-    file_system.mkdirs(folder)
-    file_system.deleteOnExit(folder)
-    return folder.toString()
+class ScratchFolder:
+    """A new folder in ``inside`` that lasts until it is released or the application ends."""
+
+    def __init__(self, spark: SparkSession, inside: str) -> None:
+        self.name = uuid.uuid4().hex
+        self._file_system, self._folder = _resolve(spark, f"{inside}/{self.name}")
+        self._file_system.mkdirs(self._folder)
+        self._file_system.deleteOnExit(self._folder)
+        self.path = self._folder.toString()
+
+    def release(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._folder, True)
+        self._file_system.cancelDeleteOnExit(self._folder)
 
 
 def publish(spark: SparkSession, staged_file: str, path: str, overwrite: bool) -> None:

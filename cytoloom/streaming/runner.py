@@ -52,7 +52,7 @@ def run_batches(
     """Give every micro-batch and its id to ``handle``, which must tolerate seeing an id again."""
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
+        with scratch_scope():
             handle(batch, batch_id)
 
     _run(stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy), out_dir, pace)

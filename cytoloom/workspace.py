@@ -6,9 +6,10 @@ materialised rows are read back from the shared folder.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from cytoloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
+_scope: ContextVar[list[files.ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,28 +53,48 @@ def new_output(spark: SparkSession, folder: str, name: str) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into a scratch table in the shared folder, and read them from there.
 
-    The table is removed when the application or the enclosing ``scratch_scope`` ends.
-    ``DataFrame.checkpoint`` would keep the planner's size estimate, which every join multiplies;
-    after a few passes of a loop, planning alone would take hours. A table has its true size.
+    The table is removed by an enclosing ``releases_scratch`` function or ``scratch_scope``, or else
+    when the application ends. ``DataFrame.checkpoint`` would keep the planner's size estimate,
+    which every join multiplies; after a few passes of a loop, planning alone would take hours.
+    A table has its true size.
     """
-    spark, scope = rows.sparkSession, _scoped_scratch.get()
-    if scope is None:
-        path = files.folder_until_exit(spark, _scratch_folder(spark))
-    else:
-        path = f"{scope}/{uuid.uuid4().hex}"
-    rows.write.parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = files.ScratchFolder(spark, f"{shared_folder(spark)}/cytoloom/scratch")
+    _hand_over([folder])
+    rows.write.parquet(folder.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def releases_scratch(function: Callable) -> Callable:
+    """Have ``function`` remove the scratch tables that it made and its result does not read.
+
+    The result is a DataFrame, a tuple with some, or a value that holds none.
+    """
+
+    @wraps(function)
+    def run_and_release(*args, **options):
+        with scratch_scope() as folders:
+            result = function(*args, **options)
+            read = _folders_read(result) if folders else set()
+            needed = [folder for folder in folders if folder.name in read]
+            folders[:] = [folder for folder in folders if folder.name not in read]
+        _hand_over(needed)
+        return result
+
+    return run_and_release
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[list[files.ScratchFolder]]:
     """Remove what a block materialises when it ends, so that long-lived sessions stay lean."""
-    with files.temporary_folder(spark, _scratch_folder(spark)) as folder:
-        token = _scoped_scratch.set(folder)
-        try:
-            yield
-        finally:
-            _scoped_scratch.reset(token)
+    folders = []
+    token = _scope.set(folders)
+    try:
+        yield folders
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.release()
 
 
 @contextmanager
@@ -90,5 +111,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _scratch_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/cytoloom/scratch"
+def _hand_over(folders: list[files.ScratchFolder]) -> None:
+    """Leave the release of ``folders`` to the enclosing scope, if there is one."""
+    if (scope := _scope.get()) is not None:
+        scope.extend(folders)
+
+
+def _folders_read(result: object) -> set[str]:
+    parts = result if isinstance(result, tuple) else (result,)
+    frames = [part for part in parts if isinstance(part, DataFrame)]
+    return {path.split("/")[-2] for frame in frames for path in frame.inputFiles()}

@@ -105,7 +105,7 @@ def test_a_running_total_shares_one_group_evenly_among_tasks(spark, tight_limits
 
 
 def test_materialised_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
-    with scratch_scope(spark):
+    with scratch_scope():
         paths = [Path(urlparse(uri).path) for uri in materialise(spark.range(5)).inputFiles()]
         assert all(path.is_relative_to(spark.conf.get(CHECKPOINT_SETTING)) for path in paths)
         assert paths and all(path.exists() for path in paths)
