@@ -1,10 +1,18 @@
 """Joins and splits that stay balanced when one key holds much of the data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from cytoloom.workspace import materialise
 
@@ -32,9 +40,11 @@ def max_group_rows(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and tell whether they are small enough to send to every executor."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = sum(map(_field_bytes, rows.schema), start=F.lit(8).cast("bigint"))
-    ((total,),) = rows.agg(F.sum(row_bytes)).collect()
-    return (total or 0) <= limit
+    sizes = [size for field in rows.schema for size in _sizes(rows[field.name], field.dataType)]
+    fixed = 8 + sum(size for size in sizes if isinstance(size, int))
+    varying = [F.sum(size) for size in sizes if not isinstance(size, int)]
+    ((n_rows, *totals),) = rows.agg(F.count("*"), *varying).collect()
+    return n_rows * fixed + sum(total or 0 for total in totals) <= limit
 
 
 def join_lookup(
@@ -123,10 +133,15 @@ def _broadcast_join(
     return facts.join(F.broadcast(measured_lookup), list(key), how)
 
 
-def _field_bytes(field: StructField) -> Column | int:
-    """About what a value takes in a row: a word, plus its text if it has no fixed width."""
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.zeroifnull(F.octet_length(field.name)) + 8
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        return F.zeroifnull(F.octet_length(F.to_json(field.name))) * 2 + 8
-    return 8
+def _sizes(value: Column, kind: DataType) -> Iterator[Column | int]:
+    """About what a value takes in a row: a word, plus its content if that has no fixed width."""
+    yield 8
+    if isinstance(kind, (StringType, BinaryType)):
+        yield F.octet_length(value)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from _sizes(value[field.name], field.dataType)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        yield F.array_size(value).cast("bigint") * 8 + 16
+    elif isinstance(kind, (ArrayType, MapType)):
+        yield F.octet_length(F.to_json(value)).cast("bigint") * 2
