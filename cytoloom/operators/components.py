@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -8,38 +8,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoloom.operators.skew import join_lookup
-from cytoloom.workspace import materialise
+from cytoloom.operators.skew import choose_lookup_join, join_lookup, salted_join
+from cytoloom.workspace import materialise, releases_scratch
 
+PASSES_PER_DRAW = 3
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+@releases_scratch
+def connected_components(edges: DataFrame, *, built_ins_only: bool = False) -> DataFrame:
     """Label the vertices of an undirected graph with columns ``src`` and ``dst``.
 
     Returns ``vertex`` and ``component``, one of the component's vertices, for every vertex that
     has an edge to another. In a pass, vertices draw lots and merge into the holder of the least
     lot that they can see, which shrinks the graph by a constant factor. The passes therefore grow
-    with the logarithm of the graph's size, however long its chains are.
+    with the logarithm of the graph's size, however long its chains are. With ``built_ins_only``,
+    no Python runs on the executors, at the price of a few more passes.
     """
-    merges = []
+    choose = _choose_among_neighbours if built_ins_only else _choose_representatives
+    merges, join = [], salted_join
     edges = _simple_graph(edges)
-    for seed in count():
+    for step in count():
         if edges.isEmpty():
             break
-        merges.append(_choose_representatives(edges, seed))
-        edges = _simple_graph(relabel(relabel(edges, "src", merges[-1]), "dst", merges[-1]))
+        merged = choose(edges, step)
+        if join is salted_join:
+            join = choose_lookup_join(merged)
+        merges.append((merged, join))
+        edges = _simple_graph(relabel(relabel(edges, "src", merged, join), "dst", merged, join))
     if not merges:
         return edges.toDF("vertex", "component")
 
     # From the smallest graph back to the largest, so the full vertex table is joined only once.
-    labels = merges.pop()
-    while merges:
-        labels = materialise(relabel(merges.pop(), "component", labels))
+    labels, join = merges.pop()
+    for merged, next_join in reversed(merges):
+        labels, join = materialise(relabel(merged, "component", labels, join)), next_join
     return labels
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabel(
+    rows: DataFrame, column: str, labels: DataFrame, join: Callable[..., DataFrame] = join_lookup
+) -> DataFrame:
     """Replace the values of ``column`` by a two-column table of old and new; others stay."""
-    joined = join_lookup(rows, labels.toDF(column, "_label"), [column], "left")
+    joined = join(rows, labels.toDF(column, "_label"), [column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
@@ -48,6 +58,21 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return materialise(ordered.where("src != dst").distinct())
 
 
+def _choose_among_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """Per vertex, the holder of the least lot among itself and its neighbours.
+
+    Lots hold for a few passes: a hub that has merged then has the least lot around, and draws in
+    all its other neighbours at once.
+    """
+    lots = [F.xxhash64(F.lit(step // PASSES_PER_DRAW), end) for end in ("src", "dst")]
+    offers = edges.select(
+        F.explode(F.array("src", "dst")).alias("vertex"),
+        F.when(lots[0] <= lots[1], F.col("src")).otherwise(F.col("dst")).alias("offer"),
+        F.least(*lots).alias("lot"),
+    )
+    return _take_least(offers)
+
+
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     """Per vertex, the holder of the least lot among the vertices that one batch connects it to.
 
@@ -67,7 +92,10 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
 
     drawn = edges.withColumns({f"{e}_lot": F.xxhash64(F.lit(seed), e) for e in ("src", "dst")})
     kind = edges.schema["src"].dataType.simpleString()
-    offers = drawn.mapInArrow(offer_least, f"vertex {kind}, offer {kind}, lot bigint")
+    return _take_least(drawn.mapInArrow(offer_least, f"vertex {kind}, offer {kind}, lot bigint"))
+
+
+def _take_least(offers: DataFrame) -> DataFrame:
     return materialise(offers.groupBy("vertex").agg(F.min_by("offer", "lot").alias("component")))
 
 
