@@ -1,14 +1,28 @@
-"""Jobs that apply one operator, with its default parameters, to a whole table of a corpus folder."""
+"""Jobs that each apply one operator, with its defaults, to a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cytoloom.llm.bpe import decode_ids, encode_documents
+from cytoloom.llm.byte_network import ByteNetwork
+from cytoloom.llm.html_extraction import extract_main_text, fit_weights, label_by_markup
 from cytoloom.llm.jaccard_join import near_duplicate_groups
 from cytoloom.llm.line_dedup import dedup_lines
+from cytoloom.llm.packing import list_segments, pack_examples
+from cytoloom.llm.quality_classifier import MIN_SCORE, fit_quality_model, score_quality
 from cytoloom.llm.quality_rules import apply_quality_rules
 from cytoloom.llm.sharding import DEFAULT_SHARD_BYTES, assign_shards, write_shards
-from cytoloom.llm.tables import read_documents
+from cytoloom.llm.tables import read_documents, read_labels, read_pages
+from cytoloom.llm.tokenizing import tokenizer_path
 from cytoloom.workspace import new_output, output_folder, releases_scratch
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 2
+
+# The labels of one in so many documents are held out to judge the quality classifier.
+N_FOLDS = 5
+
 
 @releases_scratch
 def document_shards(
@@ -41,3 +55,69 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat, or nearly repeat, earlier ones."""
     return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a network that has not seen the labels of the held-out ones."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return score_quality(docs, quality_model(spark, data_dir)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> ByteNetwork:
+    """The network fitted to the folder's quality labels, without the held-out ones."""
+    labels = read_labels(spark, data_dir).where(~_held_out())
+    return fit_quality_model(read_documents(spark, data_dir), labels)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by weights learnt from the pages that mark their article."""
+    pages = read_pages(spark, data_dir).select("page_id", "url", "html")
+    texts = extract_main_text(pages, fit_weights(label_by_markup(pages)))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def token_digests(
+    spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Encode and decode every document, and give checksums of the ids and of the decoded text."""
+    tokenizer_file = tokenizer_file or tokenizer_path(BYTE_TOKENIZER)
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encode_documents(docs, tokenizer_file).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2(decode_ids("token_ids", tokenizer_file), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens, and list where each piece lies."""
+    return pack_documents(read_documents(spark, data_dir), tokenizer_file).drop("token_ids")
+
+
+def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """One row per packed piece of a document: its place, its ``token_ids`` and their checksum."""
+    tokenizer_file = tokenizer_file or tokenizer_path(PACKING_TOKENIZER)
+    return list_segments(pack_examples(docs, tokenizer_file, END_OF_DOCUMENT_ID)).select(
+        F.col("id").alias("doc_id"),
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        F.col("example_tokens").alias("doc_tokens"),
+        "sequence_id",
+        "offset",
+        "token_ids",
+    )
+
+
+def _held_out() -> Column:
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % N_FOLDS
+    return fold.eqNullSafe(0)

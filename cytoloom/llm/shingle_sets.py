@@ -10,7 +10,7 @@ import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from cytoloom.llm.rows import block_of
 
 BLOCK_BYTES = 8 << 20
 
-# Counts only decide the order, so they may stop at what a byte holds, in steps of this base.
+# Counts only decide the order, so they are rounded to a power of this base that fits a byte.
 _COUNT_BASE = 1.1
 
 # The odd number nearest to 2^64 over the golden ratio, a common hash multiplier.
@@ -145,7 +145,7 @@ def _order_blocks(
             sizes = np.array([len(shingles) for shingles in sets])
             counts = _look_up(np.concatenate(sets) >> shift, answers.as_py() or [])
             counts = np.split(counts, np.cumsum(sizes)[:-1])
-            n_own, prefix, shared = zip(*map(partial(_split_set, threshold=threshold), sets, counts))
+            n_own, prefix, shared = zip(*map(_split_set, sets, counts, repeat(threshold)))
             raw_texts = texts.cast(pa.large_binary()).to_pylist()
             yield pa.record_batch(
                 {
