@@ -77,9 +77,7 @@ def fit_kmeans(points: DataFrame, start: Model, iterations: int = DEFAULT_ITERAT
     model = start
     with cached(points):
         for _ in range(iterations):
-            previous, model = model, lloyd_step(points, model)
-            if model.centres == previous.centres:
-                break  # Every further step would repeat this one.
+            model = lloyd_step(points, model)
     return model
 
 
