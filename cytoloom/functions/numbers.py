@@ -1,5 +1,6 @@
 """Checks on numeric columns and parameters."""
 
+import math
 import operator
 import sys
 from collections.abc import Iterable
@@ -55,6 +56,12 @@ def steady_mean_sql(name: str) -> str:
     return f"(sum({coarse}) + sum(`{name}` - {coarse})) / count(`{name}`)"
 
 
+def require_finite_spread(features: Iterable[str], variances: Iterable[float]) -> None:
+    """Stop and name the features whose variance no double can hold."""
+    if names := [name for name, value in zip(features, variances) if not math.isfinite(value)]:
+        raise OverflowError(f"the variance of {', '.join(names)} overflows; gate out its extremes")
+
+
 def require_integer(name: str, value: int, minimum: int = 1) -> None:
     """Reject a parameter that is not a whole number of at least ``minimum``."""
     if isinstance(value, bool) or not isinstance(value, int) or value < minimum:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.functions.matrices import squared_distances
-from cytoloom.functions.numbers import double_sql
+from cytoloom.functions.numbers import double_sql, require_finite_spread
 from cytoloom.model import Model
 from cytoloom.operators.assignment import Tally, assign, join_per_cluster, squared_distance_sql
 from cytoloom.session import local_frame
@@ -55,8 +55,11 @@ def silhouettes(points: DataFrame, model: Model) -> DataFrame:
         F.count("*").alias("n_points"),
         *[F.avg(name).alias(name) for name in features],
         (sum(F.var_pop(name) for name in features) * F.count("*")).alias("sse"),
-    )
-    means = Model.from_rows(clusters.collect(), features)
+        F.array(*map(F.var_pop, features)).alias("variances"),
+    ).collect()
+    for cluster in clusters:
+        require_finite_spread(features, cluster.variances)
+    means = Model.from_rows(clusters, features)
     if len(means) < 2:
         return assigned.select("cluster_id", F.lit(0.0).alias("silhouette"))
 
