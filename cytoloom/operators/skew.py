@@ -79,7 +79,8 @@ def salted_join(
     hot = F.broadcast(materialise(hot.orderBy(F.desc("_n_salts")).limit(SALTED_KEYS)))
 
     # The partition id parts exact copies. Unlike a random salt, it is the same after a retry.
-    spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = F.xxhash64(F.spark_partition_id(), *hashable)
     width = F.coalesce("_n_salts", F.lit(1))
     left = facts.join(hot, key, "left").withColumn("_salt", F.pmod(spread, width))
     salts = F.explode(F.sequence(F.lit(0), width - 1))
