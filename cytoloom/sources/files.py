@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -35,6 +36,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that fit a glob pattern, relative to that folder."""
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    file_system, glob = _resolve(spark, f"{literal}/{pattern}")
+    paths = [status.getPath().toString() for status in file_system.globStatus(glob) or []]
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -8,10 +8,10 @@ is renamed or removed. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,9 +71,12 @@ class VersionedTable:
         self._write(self._merged(folders[start:]), folders[start].first, folders[-1].last)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{last:012d}-{last - first + 1:012d}-{uuid.uuid4().hex}")
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
     def _live_folders(self) -> list[_Folder]:
         """The fewest finished folders that cover all versions, oldest first."""
         folders = []
@@ -87,9 +90,12 @@ class VersionedTable:
 
     def _merged(self, folders: list[_Folder]) -> DataFrame:
         """The rows of one folder that could stand for all of these."""
-        if not folders:
+        return self._scan([folder.path for folder in folders])
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return local_frame(self.spark, [], self._file_schema)
-        return self.spark.read.schema(self._file_schema).parquet(*[f.path for f in folders])
+        return self.spark.read.schema(self._file_schema).parquet(*paths)
 
 
 class AppendTable(VersionedTable):
@@ -100,6 +106,77 @@ class AppendTable(VersionedTable):
         self._commit(rows.select(*self.columns), version)
 
 
+class BucketedTable(AppendTable):
+    """An ``AppendTable`` with a subfolder for each range of some integer columns.
+
+    ``widths`` gives each column's range length, and must stay the same for the table's life.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, widths: Mapping[str, int]):
+        layout = "-".join(f"{column}-{width}" for column, width in widths.items())
+        if others := set(files.list_names(spark, path)) - {layout}:
+            raise ValueError(f"{path} is laid out as {min(others)}, not as {layout}")
+        super().__init__(spark, f"{path}/{layout}", schema)
+        self.widths = dict(widths)
+
+    def read_buckets_of(self, rows: DataFrame, column: str) -> DataFrame:
+        """The stored rows of the ranges of ``column`` that ``rows`` touch; no others are opened."""
+        touched = rows.select(self._bucket(column)).dropna().distinct().collect()
+        choice = ",".join(str(number) for (number,) in touched)
+        return self._read_buckets(self._live_folders() if touched else [], {column: choice})
+
+    def _bucket(self, column: str) -> Column:
+        return F.expr(f"`{column}` DIV {self.widths[column]}").alias(f"{column}_range")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        names = [f"{column}_range" for column in self.widths]
+        rows = rows.select("*", *map(self._bucket, self.widths)).hint("rebalance", *names)
+        return rows.sortWithinPartitions(*names, *self.widths).write.partitionBy(*names)
+
+    def _merged(self, folders: list[_Folder]) -> DataFrame:
+        return self._read_buckets(folders, {})
+
+    def _read_buckets(self, folders: list[_Folder], choices: Mapping[str, str]) -> DataFrame:
+        pattern = "/".join(f"{name}_range={{{choices.get(name, '*')}}}" for name in self.widths)
+        found = [
+            (bucket, f"{folder.path}/{bucket}")
+            for folder in folders
+            for bucket in files.matching(self.spark, folder.path, pattern)
+        ]
+        return self._scan(self._current_paths(found))
+
+    def _current_paths(self, oldest_first: list[tuple[str, str]]) -> list[str]:
+        return [path for _, path in oldest_first]
+
+
+class SettledTable(BucketedTable):
+    """A table whose changes are settled when they are written, so that reading is a plain scan.
+
+    A version holds what ``settle`` makes of the new rows and the stored rows of their buckets, and
+    stands in for those buckets.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        width: int,
+        settle: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, path, schema, {key: width})
+        self.key, self.settle = key, settle
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Rewrite the buckets that ``rows`` touch as ``version``."""
+        stored = self.read_buckets_of(rows, self.key)
+        super().append(self.settle(stored.union(rows.select(*self.columns))), version)
+
+    def _current_paths(self, oldest_first: list[tuple[str, str]]) -> list[str]:
+        return list(dict(oldest_first).values())
+
+
 class FoldedTable(AppendTable):
     """A table whose versions are partial results, such as counts, that ``fold`` combines.
 

@@ -3,6 +3,7 @@
 A late event takes its true place and may split a stretch, so all events are kept in a journal.
 To keep a batch from reading a large sample's whole past, stretches are stored in pieces, one set
 per sample and day. A batch recomputes the days that it touches and joins the pieces up again.
+The journal is divided by day and by event id, and a batch opens only the parts that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,9 +14,9 @@ from cytoloom.functions.times import SECONDS_PER_DAY, period_no
 from cytoloom.operators.gating import earliest_events, flag_valid
 from cytoloom.operators.ranking import running_total, running_total_within_tasks
 from cytoloom.operators.skew import by_group_size, join_lookup, rows_of_keys
-from cytoloom.sources.versioned import AppendTable, KeyedTable
-from cytoloom.streaming.runner import CATCH_UP, Pace, run_batches, stream_table
-from cytoloom.workspace import materialise, output_folder
+from cytoloom.sources.versioned import BucketedTable, KeyedTable
+from cytoloom.streaming.runner import CATCH_UP, IDS_PER_BUCKET, Pace, run_batches, stream_table
+from cytoloom.workspace import materialise, output_folder, releases_scratch
 
 SAMPLE_DAY = ["sample_id", "day_no"]
 EVENT_COLUMNS = ["event_id", *SAMPLE_DAY, "acquired_at", "loaded_at", "is_valid"]
@@ -32,11 +33,14 @@ ALARMS_SCHEMA = (
 PIECES_SCHEMA = f"{ALARMS_SCHEMA}, day_no bigint, n_valid_before bigint, ends_day boolean"
 
 
+@releases_scratch
 def stream_clog_alarms(
     spark: SparkSession,
     data_dir: str,
     *,
     min_events: int = 5,
+    ids_per_bucket: int = IDS_PER_BUCKET,
+    days_per_bucket: int = 7,
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -47,16 +51,18 @@ def stream_clog_alarms(
     """
     require_integer("min_events", min_events)
     out_dir = output_folder(spark, out_dir, "stream_clog_alarms")
-    journal = AppendTable(spark, f"{out_dir}/journal", JOURNAL_SCHEMA)
+    widths = {"day_no": days_per_bucket, "event_id": ids_per_bucket}
+    journal = BucketedTable(spark, f"{out_dir}/journal", JOURNAL_SCHEMA, widths)
     pieces = KeyedTable(spark, f"{out_dir}/pieces", PIECES_SCHEMA, SAMPLE_DAY)
     alarms = KeyedTable(spark, f"{out_dir}/alarms", ALARMS_SCHEMA, ["sample_id"])
 
     def update_alarms(batch: DataFrame, batch_id: int) -> None:
         entries = _journal_entries(batch, journal)
         journal.append(entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        changed = journal.read().where(F.col("batch_id") == batch_id)
+        changed = journal.read_buckets_of(batch, "event_id").where(F.col("batch_id") == batch_id)
         days = materialise(changed.select(*SAMPLE_DAY).dropna().distinct())
-        pieces.upsert(_day_pieces(rows_of_keys(journal.read(), days), min_events), batch_id, days)
+        same_days = rows_of_keys(journal.read_buckets_of(days, "day_no"), days)
+        pieces.upsert(_day_pieces(same_days, min_events), batch_id, days)
         samples = days.select("sample_id").distinct()
         stretches = _join_pieces(rows_of_keys(pieces.read(), samples))
         alarms.upsert(stretches.where(F.col("n_events") >= min_events), batch_id, samples)
@@ -67,13 +73,14 @@ def stream_clog_alarms(
     return alarms.read()
 
 
-def _journal_entries(batch: DataFrame, journal: AppendTable) -> DataFrame:
+def _journal_entries(batch: DataFrame, journal: BucketedTable) -> DataFrame:
     """The batch's unseen events, and both halves of a swap where it has an earlier-loaded row."""
     arrived = earliest_events(batch)
     if journal.last_version() < 0:
         return arrived.withColumn("sign", F.lit(1))
     arrived = materialise(arrived)
-    known = earliest_events(rows_of_keys(journal.read(), arrived.select("event_id")))
+    nearby = journal.read_buckets_of(arrived, "event_id")
+    known = earliest_events(rows_of_keys(nearby, arrived.select("event_id")))
 
     def entries(events: DataFrame, name: str, sign: int) -> DataFrame:
         entry = F.struct(*EVENT_COLUMNS, F.lit(sign).alias("sign"))

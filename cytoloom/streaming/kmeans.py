@@ -16,7 +16,7 @@ from cytoloom.sources.catalog import read_model
 from cytoloom.sources.versioned import AppendTable, KeyedTable
 from cytoloom.streaming.runner import CATCH_UP, Pace, run_batches, stream_table
 from cytoloom.views import BASELINE_MODEL
-from cytoloom.workspace import output_folder
+from cytoloom.workspace import output_folder, releases_scratch
 
 POINTS_SCHEMA = f"loaded_month string, {columns_ddl(MARKERS)}, batch_id bigint"
 
@@ -27,6 +27,7 @@ MODELS_SCHEMA = (
 )
 
 
+@releases_scratch
 def stream_kmeans(
     spark: SparkSession,
     data_dir: str,

@@ -2,7 +2,8 @@
 
 Spark's join of two streams needs watermarks to report unmatched rows, and would drop late ones.
 Here both streams go into one journal. For the events that a batch touches, the pairs are counted
-with and without the batch, and the difference is added to the live table.
+with and without the batch, and the difference is added to the live table. The journal is divided
+by event id, and a batch opens only the parts that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,17 @@ from cytoloom.operators.gating import valid_points
 from cytoloom.operators.ranking import running_total
 from cytoloom.operators.skew import join_lookup, within_range
 from cytoloom.sources.catalog import read_model
-from cytoloom.sources.versioned import AppendTable, FoldedTable
-from cytoloom.streaming.runner import CATCH_UP, Pace, run_batches, stream_table, summing
+from cytoloom.sources.versioned import BucketedTable, FoldedTable
+from cytoloom.streaming.runner import (
+    CATCH_UP,
+    IDS_PER_BUCKET,
+    Pace,
+    run_batches,
+    stream_table,
+    summing,
+)
 from cytoloom.views import BASELINE_MODEL
-from cytoloom.workspace import materialise, output_folder
+from cytoloom.workspace import materialise, output_folder, releases_scratch
 
 # An entry is a label, which has a population, or a cell, which has a cluster.
 JOURNAL_SCHEMA = (
@@ -26,12 +34,14 @@ JOURNAL_SCHEMA = (
 PAIRS_SCHEMA = "population string, cluster_id bigint, n_pairs bigint"
 
 
+@releases_scratch
 def stream_label_match(
     spark: SparkSession,
     data_dir: str,
     *,
     model: str = BASELINE_MODEL,
     days: int = 7,
+    ids_per_bucket: int = IDS_PER_BUCKET,
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -41,7 +51,8 @@ def stream_label_match(
     it has such a partner, it counts under a null cluster.
     """
     out_dir = output_folder(spark, out_dir, "stream_label_match")
-    journal = AppendTable(spark, f"{out_dir}/journal", JOURNAL_SCHEMA)
+    widths = {"event_id": ids_per_bucket}
+    journal = BucketedTable(spark, f"{out_dir}/journal", JOURNAL_SCHEMA, widths)
     fold = summing(["population", "cluster_id"])
     pairs = FoldedTable(spark, f"{out_dir}/pairs", PAIRS_SCHEMA, fold)
     reach = days * SECONDS_PER_DAY * MICROS_PER_SECOND
@@ -49,7 +60,7 @@ def stream_label_match(
     def update_pairs(batch: DataFrame, batch_id: int) -> None:
         journal.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         is_new, is_label = F.col("batch_id") == batch_id, F.isnotnull("population")
-        stored = journal.read()
+        stored = journal.read_buckets_of(batch, "event_id")
         stored = within_range(stored, stored.where(is_new), "event_id")
         events = stored.where(is_new | is_label).groupBy("event_id")
         events = events.agg((F.bool_or(is_new) & F.bool_or(is_label)).alias("is_affected"))

@@ -13,16 +13,17 @@ from cytoloom.operators.gating import flag_valid, latest_events
 from cytoloom.schema import MARKERS, SCATTER, columns_ddl
 from cytoloom.sources.catalog import read_table, table_path
 from cytoloom.sources.delimited import parse_measurements, well_formed
-from cytoloom.sources.versioned import FoldedTable, KeyedTable
+from cytoloom.sources.versioned import KeyedTable, SettledTable
 from cytoloom.streaming.runner import (
     CATCH_UP,
+    IDS_PER_BUCKET,
     Pace,
     run_batches,
     run_into_table,
     stream_lines,
     stream_table,
 )
-from cytoloom.workspace import output_folder
+from cytoloom.workspace import output_folder, releases_scratch
 
 LEADERBOARD_SCHEMA = "researcher string, n_measurements bigint"
 CURRENT_EVENTS_SCHEMA = (
@@ -65,6 +66,7 @@ def stream_file_load(
     )
 
 
+@releases_scratch
 def stream_leaderboard(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -88,14 +90,22 @@ def stream_leaderboard(
 
 
 def stream_event_upsert(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ids_per_bucket: int = IDS_PER_BUCKET,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep one current row per event: the latest loaded, in whatever order versions arrive.
 
-    A newer version replaces the whole row, even with nulls. Returns the table of current events.
+    A newer version replaces the whole row, even with nulls. A batch rewrites the ranges of event
+    ids that it touches. Returns the table of current events, as a plain scan.
     """
     out_dir = output_folder(spark, out_dir, "stream_event_upsert")
-    events = FoldedTable(spark, f"{out_dir}/events", CURRENT_EVENTS_SCHEMA, latest_events)
+    events = SettledTable(
+        spark, f"{out_dir}/events", CURRENT_EVENTS_SCHEMA, "event_id", ids_per_bucket, latest_events
+    )
     rows = flag_valid(stream_table(spark, data_dir, "measurements", pace))
     run_batches(rows.select(*events.columns), events.append, out_dir, pace)
     return events.read()

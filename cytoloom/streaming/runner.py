@@ -29,6 +29,10 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# Stored events lie in one folder per range of so many ids. A batch should touch at most some
+# thousand of them, and an old event costs it one.
+IDS_PER_BUCKET = 1 << 20
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """A table of the data folder as a stream of its files, oldest first."""

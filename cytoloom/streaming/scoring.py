@@ -13,7 +13,7 @@ from cytoloom.sources.catalog import read_model
 from cytoloom.sources.versioned import AppendTable, KeyedTable
 from cytoloom.streaming.runner import CATCH_UP, Pace, run_batches, run_into_table, stream_table
 from cytoloom.views import BASELINE_MODEL, archive_points
-from cytoloom.workspace import output_folder
+from cytoloom.workspace import output_folder, releases_scratch
 
 DAILY_MIX_SCHEMA = "day timestamp, cluster_id bigint, n_points bigint, distance_sum double"
 CUTOFFS_SCHEMA = "cluster_id bigint, cutoff double"
@@ -22,6 +22,7 @@ CUTOFFS_SCHEMA = "cluster_id bigint, cutoff double"
 HISTORY_END = date(2025, 3, 1)
 
 
+@releases_scratch
 def stream_cluster_mix(
     spark: SparkSession,
     data_dir: str,
@@ -60,6 +61,7 @@ def stream_cluster_mix(
     )
 
 
+@releases_scratch
 def stream_outlier_alerts(
     spark: SparkSession,
     data_dir: str,

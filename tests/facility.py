@@ -77,6 +77,13 @@ def write_tables(folder, **rows_by_table) -> str:
     return str(folder)
 
 
+def add_file(data_dir: str, name: str, rows) -> None:
+    """One more file in a table that is a folder."""
+    folder = Path(data_dir, f"{name}.parquet")
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def write_lines(path, lines) -> str:
     """A text file of these lines, in a folder that is made if need be."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)

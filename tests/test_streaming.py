@@ -1,8 +1,7 @@
 """Streaming jobs under batching, disorder, stops and replays."""
 
-import os
+from datetime import timedelta
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,20 +11,15 @@ from cytoloom.sources.versioned import AppendTable, FoldedTable, KeyedTable
 from cytoloom.streaming import acquisition, clogs, loading, scoring
 from cytoloom.streaming.runner import Pace
 from tests.compare import assert_matches_sql, run_sql
-from tests.facility import arrow_table, measurement, odd_tables, write_lines, write_tables
+from tests.facility import NEW_YEAR, add_file, measurement, odd_tables, write_lines, write_tables
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 ARRIVING = ("measurements", "measurement_lines", "manual_labels")
+BUCKETED_STREAMS = ("stream_event_upsert", "stream_clog_alarms", "stream_label_match")
 FILE_BY_FILE = Pace(files_per_batch=1)
 N_DELIVERIES = 3
 
 
-def add_file(data_dir: str, name: str, rows) -> None:
-    folder = f"{data_dir}/{name}.parquet"
-    os.makedirs(folder, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), f"{folder}/{len(os.listdir(folder))}.parquet")
-
-
 @pytest.fixture
 def deliver(tmp_path, name):
     """A function that adds one random third of the odd rows to a data folder and returns that."""
@@ -99,6 +93,38 @@ def test_a_late_valid_event_withdraws_an_alarm(spark, tmp_path):
     assert alarms_after([measurement(4)]) == []
 
 
+@pytest.mark.parametrize("name", BUCKETED_STREAMS)
+def test_a_batch_with_one_very_old_event_opens_only_its_own_buckets(spark, tmp_path, name, capsys):
+    def events(*ids: int, delay: int = 0) -> list[dict]:
+        times = [(NEW_YEAR + timedelta(n // 10), NEW_YEAR + timedelta(delay)) for n in ids]
+        return [
+            measurement(n, fsc_a=n % 8 - 6, acquired_at=acquired_at, loaded_at=loaded_at)
+            for n, (acquired_at, loaded_at) in zip(ids, times)
+        ]
+
+    labels = [(n, "monocyte", "a1", NEW_YEAR) for n in (7, 807)]
+    data_dir = write_tables(tmp_path / "data", measurements=None, manual_labels=labels)
+    options = {"ids_per_bucket": 100, "out_dir": str(tmp_path / "out")}
+    add_file(data_dir, "measurements", events(*range(10), *range(400, 410), *range(800, 805)))
+    STREAMS[name](spark, data_dir, **options)
+    between = {path: path.read_bytes() for path in tmp_path.glob("out/**/event_id_range=4/part-*")}
+
+    # The bucket in between is deliberately corrupted for this batch, so opening it would fail.
+    for path, content in between.items():
+        path.write_bytes(bytes(len(content)))
+    add_file(data_dir, "measurements", events(7, *range(805, 810), delay=1))
+    STREAMS[name](spark, data_dir, **options)
+    for path, content in between.items():
+        path.write_bytes(content)
+
+    result = STREAMS[name](spark, data_dir, **options)
+    assert between
+    assert_matches_sql(result, name, data_dir)
+    if name == "stream_event_upsert":
+        result.explain()
+        assert "Exchange" not in capsys.readouterr().out
+
+
 def test_late_rows_are_kept_in_a_side_table(spark, odd_data, tmp_path):
     acquisition.stream_gate_windows(spark, odd_data, out_dir=str(tmp_path))
 
