@@ -1,6 +1,7 @@
 """UTC calendar fields that do not depend on the session's time zone."""
 
 import re
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -41,6 +42,17 @@ def utc_midnight(day: date) -> datetime:
     return datetime(day.year, day.month, day.day, tzinfo=UTC)
 
 
+def on_days(instant: str, days: Iterable[date]) -> Column:
+    """Whether an instant lies on one of some UTC days, as ranges that can reach the scan."""
+    starts = {int(utc_midnight(day).timestamp()) for day in days}
+    edges = sorted(starts ^ {start + SECONDS_PER_DAY for start in starts})
+    ranges = [
+        f"`{instant}` >= timestamp_seconds({start}) AND `{instant}` < timestamp_seconds({end})"
+        for start, end in zip(edges[::2], edges[1::2])
+    ]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def in_month(instant: str, month: str) -> Column:
     """Whether an instant lies in the UTC month YYYY-MM, as a range that can reach the scan."""
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}", month):

@@ -1,27 +1,33 @@
 """Jobs that keep stored tables up to date: the archive, descriptions, points and summaries."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoloom.functions.times import in_month, month_label, utc_date, utc_midnight, utc_month
+from cytoloom.functions.times import in_month, month_label, on_days, utc_date, utc_month
 from cytoloom.operators.gating import gate, has_markers, in_gate
 from cytoloom.operators.skew import for_sketching, join_lookup
 from cytoloom.plans.ingest import quarantine_malformed
 from cytoloom.schema import EXPERIMENT_FIELDS, MARKERS, TABLE_SCHEMAS, columns_ddl
+from cytoloom.session import local_frame
+from cytoloom.sources.arrivals import file_id, from_files, present_files
 from cytoloom.sources.catalog import read_table, table_path
-from cytoloom.sources.delimited import parse_experiments, parse_measurements, well_formed
-from cytoloom.sources.lines import read_lines
+from cytoloom.sources.delimited import (
+    parse_experiments,
+    parse_measurements,
+    parse_once,
+    well_formed,
+)
 from cytoloom.sources.versioned import KeyedTable
-from cytoloom.workspace import materialise, output_folder
+from cytoloom.workspace import materialise, output_folder, releases_scratch
 
 MERGED_ARCHIVE_SCHEMA = f"sample_id string, fsc_a bigint, ssc_a bigint, {columns_ddl(MARKERS)}"
 MONTHLY_POINTS_SCHEMA = (
     f"event_id bigint, sample_id string, {columns_ddl(MARKERS)}, acquired_month string"
 )
 DAILY_SUMMARY_SCHEMA = "loaded_date date, n_rows bigint, events binary, samples binary"
+FILE_DAYS_SCHEMA = "file_id bigint, loaded_date date"
 
 UNKNOWN_MONTH = "unknown"
 
@@ -43,14 +49,14 @@ def merge_delivery(spark: SparkSession, archive: DataFrame, path: str, out_dir:
     """
     table = merged_archive(spark, out_dir)
     table.upsert(archive, version=0)
-    lines = read_lines(spark, path, numbered=True)
-    contents = quarantine_malformed(_require_sample(parse_measurements(lines, markers=())), out_dir)
-    table.upsert(well_formed(_require_sample(parse_measurements(lines))))
+    parsed = _require_sample(parse_once(spark, path, parse_measurements))
+    quarantine_malformed(parsed, out_dir)
+    table.upsert(well_formed(parsed))
 
     # One aggregate over all three keeps the null sample together, which a join would not.
     tagged = [
         archive.select("sample_id", F.lit("before").alias("side"), F.lit(False).alias("is_valid")),
-        well_formed(contents).select("sample_id", F.lit("delivery"), F.lit(False)),
+        well_formed(parsed).select("sample_id", F.lit("delivery"), F.lit(False)),
         table.read().select("sample_id", F.lit("after"), in_gate()),
     ]
     side = F.col("side")
@@ -75,7 +81,7 @@ def apply_sheet(spark: SparkSession, experiments: DataFrame, path: str, out_dir:
     """
     table = KeyedTable(spark, f"{out_dir}/experiments", TABLE_SCHEMAS["experiments"], ["sample_id"])
     table.upsert(experiments, version=0)
-    rows = _require_sample(parse_experiments(read_lines(spark, path, numbered=True)))
+    rows = _require_sample(parse_once(spark, path, parse_experiments))
     quarantine_malformed(rows, out_dir)
 
     fields = F.struct(*[F.nullif(name, F.lit("")).alias(name) for name in EXPERIMENT_FIELDS[1:]])
@@ -128,6 +134,7 @@ def period_estimates(summaries: DataFrame) -> DataFrame:
     )
 
 
+@releases_scratch
 def merge_measurement_files(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -144,6 +151,7 @@ def merge_measurement_files(
     )
 
 
+@releases_scratch
 def upsert_experiments(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -175,6 +183,7 @@ def gated_points_table(
     return write_monthly_points(read_table(spark, data_dir, "measurements"), out_dir, months)
 
 
+@releases_scratch
 def approx_distinct_events(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -182,16 +191,24 @@ def approx_distinct_events(
 
     One row per ``period``, a UTC month of loading or ``all``. Only valid rows count; ``n_rows`` is
     exact, and ``n_events`` and ``n_samples`` have a standard error below 1%. Run again with the
-    same ``out_dir``, the job reads only the last stored day and those after it.
+    same ``out_dir``, the job summarises only the days that a new, changed or removed file touches.
     """
-    path = f"{output_folder(spark, out_dir, 'approx_distinct_events')}/daily_summaries"
-    stored = KeyedTable(spark, path, DAILY_SUMMARY_SCHEMA, ["loaded_date"])
-    measurements = read_table(spark, data_dir, "measurements")
-    if stored.last_version() >= 0:
-        (last_day,) = stored.read().agg(F.max("loaded_date")).first()
-        since = utc_midnight(last_day or date.min)
-        measurements = measurements.where(F.col("loaded_at") >= since)
-    stored.upsert(daily_summaries(measurements))
+    out_dir = output_folder(spark, out_dir, "approx_distinct_events")
+    stored = KeyedTable(spark, f"{out_dir}/daily_summaries", DAILY_SUMMARY_SCHEMA, ["loaded_date"])
+    ledger = KeyedTable(spark, f"{out_dir}/counted_files", FILE_DAYS_SCHEMA, ["file_id"])
+    present = present_files(spark, table_path(data_dir, "measurements"))
+    rows = read_table(spark, data_dir, "measurements").select("*", file_id())
+
+    # One entry per file and day. The ledger is written last, so a stop only repeats some work.
+    counted = ledger.read().collect()
+    gone = [entry for entry in counted if entry.file_id not in present]
+    unseen = rows.where(from_files(present - {entry.file_id for entry in counted}))
+    new = unseen.select("file_id", utc_date("loaded_at")).distinct().collect()
+    if days := sorted({day for _, day in gone + new}):
+        summaries = daily_summaries(rows.where(from_files(present) & on_days("loaded_at", days)))
+        stored.upsert(summaries, keys=local_frame(spark, zip(days), "loaded_date date"))
+        added, removed = (local_frame(spark, part, FILE_DAYS_SCHEMA) for part in (new, gone))
+        ledger.upsert(added, keys=removed)
     return period_estimates(stored.read())
 
 

@@ -7,9 +7,10 @@ from cytoloom.operators.assignment import assign
 from cytoloom.schema import CHANNELS, SCATTER
 from cytoloom.sources.catalog import read_model, read_start, read_table
 from cytoloom.views import BASELINE_MODEL, FIRST_START, REFIT_START, archive_points
-from cytoloom.workspace import cached
+from cytoloom.workspace import cached, releases_scratch
 
 
+@releases_scratch
 def researcher_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank researchers by the valid archived measurements of the samples that list them.
 
@@ -26,6 +27,7 @@ def cluster_summary(spark: SparkSession, data_dir: str, *, start: str = FIRST_ST
     return kmeans.cluster_summary(points, read_start(spark, data_dir, start)).to_frame(spark)
 
 
+@releases_scratch
 def trimmed_cluster_summary(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL, start: str = REFIT_START
 ) -> DataFrame:

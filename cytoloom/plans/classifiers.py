@@ -15,7 +15,7 @@ from cytoloom.functions.numbers import all_of, finite_or_null
 from cytoloom.schema import CHANNELS, MARKERS, OTHER_CHANNELS, SCATTER
 from cytoloom.session import collect_bounded
 from cytoloom.views import archive_cells, archive_points, event_labels, sample_arms
-from cytoloom.workspace import materialise
+from cytoloom.workspace import materialise, releases_scratch
 
 MAX_POPULATIONS = 1_000
 
@@ -26,6 +26,7 @@ POSITIVE_ABOVE = 1.0
 HALF_TRUSTED_POINTS = 50
 
 
+@releases_scratch
 def population_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every cell a type, by multinomial logistic regression on scatter and channels.
 
@@ -52,6 +53,7 @@ def population_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("event_id", "split", "label", predicted)
 
 
+@releases_scratch
 def sample_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every sample's chance of being infected, by logistic regression on its cells.
 

@@ -10,10 +10,10 @@ from cytoloom.operators.skew import join_lookup
 from cytoloom.schema import EXPERIMENT_FIELDS, MARKERS, SCATTER, columns_ddl
 from cytoloom.sources import delimited
 from cytoloom.sources.catalog import table_path
-from cytoloom.sources.delimited import QUARANTINE_SCHEMA, if_malformed, malformed_lines, well_formed
+from cytoloom.sources.delimited import QUARANTINE_SCHEMA, malformed_lines, well_formed
 from cytoloom.sources.lines import read_lines
 from cytoloom.sources.versioned import KeyedTable
-from cytoloom.workspace import materialise, output_folder
+from cytoloom.workspace import materialise, output_folder, releases_scratch
 
 LOADED_MEASUREMENTS_SCHEMA = (
     "file_name string, line_no bigint, sample_id string, fsc_a bigint, ssc_a bigint, "
@@ -34,37 +34,33 @@ def quarantine_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def quarantine_malformed(parsed: DataFrame, out_dir: str) -> DataFrame:
-    """Set the malformed lines aside, and return what the same scan learnt about the delivery.
+    """Set the malformed lines aside, and return every ``file_name`` of the delivery.
 
-    That is one row for each malformed line and for each ``sample_id`` of each ``file_name``.
-    The lines must be numbered.
+    Those are the keys that it replaces, also in a table for which a file now has no rows.
     """
-    columns = ["file_name", "sample_id", "is_malformed", *if_malformed("line_no", "line_text")]
-    contents = materialise(parsed.select(*columns).distinct())
-    quarantine = quarantine_table(parsed.sparkSession, out_dir)
-    quarantine.upsert(malformed_lines(contents), keys=_file_names(contents))
-    return contents
+    file_names = materialise(parsed.select("file_name").distinct())
+    quarantine_table(parsed.sparkSession, out_dir).upsert(malformed_lines(parsed), keys=file_names)
+    return file_names
 
 
+@releases_scratch
 def load_measurements(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Load measurement files into the typed table in ``out_dir`` and return all its rows.
 
     A file that is loaded again replaces its earlier rows, so a rerun adds nothing twice.
     """
     table = KeyedTable(spark, f"{out_dir}/measurements", LOADED_MEASUREMENTS_SCHEMA, ["file_name"])
-    lines = read_lines(spark, path, numbered=True)
-    contents = quarantine_malformed(delimited.parse_measurements(lines, markers=()), out_dir)
-    rows = flag_valid(well_formed(delimited.parse_measurements(lines)))
-    table.upsert(rows, keys=_file_names(contents))
+    parsed = delimited.parse_once(spark, path, delimited.parse_measurements)
+    table.upsert(flag_valid(well_formed(parsed)), keys=quarantine_malformed(parsed, out_dir))
     return table.read()
 
 
 def load_sheet(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Load an experiments sheet into ``out_dir``; the result also lists its malformed lines."""
     table = KeyedTable(spark, f"{out_dir}/experiments", LOADED_SHEET_SCHEMA, ["file_name"])
-    parsed = delimited.parse_experiments(read_lines(spark, path, numbered=True))
+    parsed = delimited.parse_once(spark, path, delimited.parse_experiments)
     parsed = parsed.withColumn("researchers", split_researchers())
-    table.upsert(well_formed(parsed), keys=_file_names(quarantine_malformed(parsed, out_dir)))
+    table.upsert(well_formed(parsed), keys=quarantine_malformed(parsed, out_dir))
     return parsed.select("line_no", "n_fields", *EXPERIMENT_FIELDS)
 
 
@@ -112,6 +108,7 @@ def find_copied_files(lines: DataFrame) -> DataFrame:
     return copies.select("file_name", "original_file", "n_lines")
 
 
+@releases_scratch
 def load_measurement_files(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -125,6 +122,7 @@ def load_measurement_files(
     return load_measurements(spark, table_path(data_dir, "measurement_lines"), out_dir)
 
 
+@releases_scratch
 def load_experiment_sheet(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -146,6 +144,7 @@ def validate_measurement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_files(read_lines(spark, table_path(data_dir, "measurement_lines")))
 
 
+@releases_scratch
 def duplicate_measurement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files delivered again under another name, which a study would count twice.
 
@@ -155,11 +154,6 @@ def duplicate_measurement_files(spark: SparkSession, data_dir: str) -> DataFrame
     return find_copied_files(read_lines(spark, table_path(data_dir, "measurement_lines")))
 
 
-def _file_names(contents: DataFrame) -> DataFrame:
-    """The keys that a delivery replaces, also in a table for which a file now has no rows."""
-    return contents.select("file_name").distinct()
-
-
 def _with_data_text(lines: DataFrame) -> DataFrame:
     """Add ``data_text``: the stripped line, or null for a blank line or a header."""
     is_header = delimited.field(1).eqNullSafe(delimited.MEASUREMENT_HEADER)

@@ -19,7 +19,7 @@ from cytoloom.operators.thresholds import best_thresholds
 from cytoloom.schema import CHANNELS, MARKERS, SCATTER
 from cytoloom.sources.catalog import read_model, read_table
 from cytoloom.views import BASELINE_MODEL, archive_points, sample_values
-from cytoloom.workspace import materialise
+from cytoloom.workspace import materialise, releases_scratch
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -48,6 +48,7 @@ def centres_by_instrument(
     )
 
 
+@releases_scratch
 def instrument_aligned_points(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL
 ) -> DataFrame:
@@ -73,6 +74,7 @@ def instrument_aligned_points(
     return shifted.select("event_id", "sample_id", *group, *aligned)
 
 
+@releases_scratch
 def channel_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose, per instrument and channel, the gate bound between dim and bright valid events.
 
@@ -116,6 +118,7 @@ def instrument_drift(
     return means.withColumn("is_jump", is_jump.eqNullSafe(True))
 
 
+@releases_scratch
 def approx_channel_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:

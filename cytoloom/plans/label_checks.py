@@ -8,7 +8,7 @@ from cytoloom.operators.neighbours import approximate_neighbours
 from cytoloom.operators.ranking import top_per_group
 from cytoloom.schema import CHANNELS, OTHER_CHANNELS
 from cytoloom.views import event_labels, labelled_cells
-from cytoloom.workspace import materialise
+from cytoloom.workspace import materialise, releases_scratch
 
 
 def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,7 @@ def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("agreement", F.try_divide("n_agreeing", "n_second_opinions"))
 
 
+@releases_scratch
 def suspect_labels(
     spark: SparkSession, data_dir: str, *, k: int = 10, min_votes: int = 7
 ) -> DataFrame:

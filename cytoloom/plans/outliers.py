@@ -24,7 +24,7 @@ from cytoloom.schema import MARKERS
 from cytoloom.session import local_frame
 from cytoloom.sources.catalog import read_model
 from cytoloom.views import BASELINE_MODEL, FINE_MODEL, archive_points
-from cytoloom.workspace import materialise, new_output, output_folder
+from cytoloom.workspace import materialise, new_output, output_folder, releases_scratch
 
 SWEEP_PERCENTS = (50, 80, 90, 95, 99, 100)
 
@@ -41,6 +41,7 @@ def point_residuals(spark: SparkSession, data_dir: str, *, model: str = FINE_MOD
     return residuals_with_runner_up(points, read_model(spark, data_dir, model)).drop(*MARKERS)
 
 
+@releases_scratch
 def trim_outliers(
     spark: SparkSession,
     data_dir: str,
@@ -52,20 +53,20 @@ def trim_outliers(
     """Write each cluster's nearest cells and its outliers as two tables; return the kept ones.
 
     A cluster keeps exactly the share ``keep`` of the cells it wins here, rounded down. Equal
-    distances go by markers and then event id. The tables are ``kept`` and ``outliers``.
+    distances go by markers and then event id. The tables are ``cells/side=kept`` and
+    ``cells/side=outliers``; one pass writes both, and they appear together.
     """
-    out_dir = output_folder(spark, out_dir, "trim_outliers")
-    kept_path, outliers_path = (new_output(spark, out_dir, name) for name in ("kept", "outliers"))
+    path = new_output(spark, output_folder(spark, out_dir, "trim_outliers"), "cells")
     points = archive_points(spark, data_dir, keep=["event_id"])
     scored = residuals(points, read_model(spark, data_dir, model))
     flagged = flag_kept(scored, share_of_points(keep), ties=[*MARKERS, "event_id"])
-    columns = ["event_id", "cluster_id", *MARKERS, "distance"]
-    kept = flagged.where("is_kept").select(*columns)
-    kept.write.parquet(kept_path)
-    flagged.where("NOT is_kept").select(*columns).write.parquet(outliers_path)
-    return spark.read.schema(kept.schema).parquet(kept_path)
+    side = F.when(F.col("is_kept"), "kept").otherwise("outliers").alias("side")
+    cells = flagged.select("event_id", "cluster_id", *MARKERS, "distance", side)
+    cells.write.partitionBy("side").parquet(path)
+    return spark.read.schema(cells.schema).parquet(path).where("side = 'kept'").drop("side")
 
 
+@releases_scratch
 def trim_by_saved_sizes(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL, keep: float = DEFAULT_KEEP
 ) -> DataFrame:
@@ -90,6 +91,7 @@ def trim_by_saved_sizes(
     )
 
 
+@releases_scratch
 def trim_by_cluster_shape(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL, keep: float = DEFAULT_KEEP
 ) -> DataFrame:
@@ -104,6 +106,7 @@ def trim_by_cluster_shape(
     return flag_kept(scored, share_of_points(keep), ties=[*MARKERS, "event_id"]).drop("cut_no")
 
 
+@releases_scratch
 def trim_fraction_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -126,6 +129,7 @@ def trim_fraction_sweep(
     return summarise_trim(flagged).select("cluster_id", keep_percent, "n_kept", "cutoff", "sse")
 
 
+@releases_scratch
 def sample_outlier_rates(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL, keep: float = DEFAULT_KEEP
 ) -> DataFrame:
@@ -146,6 +150,7 @@ def sample_outlier_rates(
     )
 
 
+@releases_scratch
 def approx_trim(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,7 @@
 """Jobs that prepare tables for plotting. Drawing them is left to the user's plotting tool."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,11 @@ from cytoloom.operators.plot_data import DEFAULT_SCALE
 from cytoloom.schema import MARKERS, columns_ddl
 from cytoloom.session import local_frame
 from cytoloom.sources.catalog import read_model, read_models, table_path
-from cytoloom.sources.delimited import if_malformed, parse_clusters, report_malformed, well_formed
+from cytoloom.sources.delimited import parse_clusters, parse_numbered, report_malformed, well_formed
 from cytoloom.sources.lines import read_lines
 from cytoloom.sources.reports import read_clusters, write_points
 from cytoloom.views import BASELINE_MODEL, FINE_MODEL, archive_cells, archive_points
-from cytoloom.workspace import materialise, new_output, output_folder
+from cytoloom.workspace import materialise, new_output, output_folder, releases_scratch
 
 
 def labelled_points_export(
@@ -63,6 +64,7 @@ def weigh_cluster_file(
     return order_clusters(plot_data.centre_weights(summary, scale))
 
 
+@releases_scratch
 def plot_points_2d(spark: SparkSession, data_dir: str, *, step: int = DEFAULT_SCALE) -> DataFrame:
     """Thin the handed-in point file for a scatter plot of Ly6C against CD11b.
 
@@ -72,6 +74,7 @@ def plot_points_2d(spark: SparkSession, data_dir: str, *, step: int = DEFAULT_SC
     return thin_file_2d(spark, table_path(data_dir, "point_lines"), step)
 
 
+@releases_scratch
 def plot_points_3d(spark: SparkSession, data_dir: str, *, step: int = DEFAULT_SCALE) -> DataFrame:
     """Thin the handed-in point file for a scatter plot of all three markers.
 
@@ -113,6 +116,7 @@ def plot_density_grid(
     return plot_data.density_grid(assign(points, read_model(spark, data_dir, model)))
 
 
+@releases_scratch
 def balanced_plot_sample(
     spark: SparkSession,
     data_dir: str,
@@ -135,9 +139,9 @@ def _read_numbered_points(
     spark: SparkSession, path: str, features: Sequence[str], strict: bool
 ) -> DataFrame:
     """The readable points of a file or folder, numbered in the order of files and lines."""
-    parsed = parse_clusters(read_lines(spark, path, numbered=True), features)
+    parsed = parse_numbered(spark, path, partial(parse_clusters, features=features))
     order = ["file_name", "line_no"]
-    columns = [*order, *if_malformed("line_text"), "is_malformed", "cluster_id", *features]
+    columns = [*order, "line_text", "is_malformed", "cluster_id", *features]
     rows = plot_data.number_points(parsed.select(*columns), order, skip=F.col("is_malformed"))
     report_malformed(rows, path, strict)
     return well_formed(rows).select("point_no", "cluster_id", *features)

@@ -1,6 +1,7 @@
 """Jobs that look behind the leaderboard: who earned what, when, and with whom."""
 
-from datetime import date, datetime
+from collections import defaultdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,33 +21,48 @@ from cytoloom.operators.attribution import (
 from cytoloom.operators.gating import flag_valid, in_gate, latest_events
 from cytoloom.operators.ranking import top_per_group
 from cytoloom.operators.skew import join_lookup
-from cytoloom.sources.catalog import read_table
+from cytoloom.session import local_frame
+from cytoloom.sources.arrivals import file_id, from_files, present_files
+from cytoloom.sources.catalog import read_table, table_path
 from cytoloom.sources.versioned import AppendTable
 from cytoloom.views import sample_counts
-from cytoloom.workspace import materialise, output_folder
+from cytoloom.workspace import materialise, output_folder, releases_scratch
 
-STORED_COUNTS_SCHEMA = "sample_id string, loaded_date date, n_valid bigint, last_loaded timestamp"
+# A row without a count records that its file is counted: before that date, or else whole.
+STORED_COUNTS_SCHEMA = "file_id bigint, loaded_date date, sample_id string, n_valid bigint"
 
 
-def count_new_loads(
-    stored: AppendTable, measurements: DataFrame, before: datetime | None = None
+def count_new_files(
+    stored: AppendTable, measurements: DataFrame, present: set[int], before: date | None = None
 ) -> None:
-    """Add to ``stored`` the counts of the rows loaded after the last row that it has seen.
+    """Add to ``stored`` the counts that it lacks of the ``present`` files, or of their early days.
 
-    That mark is written together with the counts, so neither a rerun nor a stop can count a row
-    twice. ``before`` holds the refresh back from a load that is still in progress.
+    What has been counted is written together with the counts, so neither a rerun nor a stop can
+    count a row twice, and a file is counted whenever it turns up, however old its rows are.
     """
-    ((mark,),) = stored.read().agg(F.unix_micros(F.max("last_loaded"))).collect()
-    if mark is not None:
-        measurements = measurements.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
+    records = stored.read().where("n_valid IS NULL").groupBy("file_id")
+    counted_before = dict(records.agg(F.max(F.coalesce("loaded_date", F.lit(date.max)))).collect())
+    files_by_start = defaultdict(list)
+    for identity in present:
+        if (start := counted_before.get(identity, date.min)) < (before or date.max):
+            files_by_start[start].append(identity)
+    if not files_by_start:
+        return
+
+    loaded_at, is_due = F.col("loaded_at"), F.lit(False)
+    for start, identities in files_by_start.items():
+        is_due |= from_files(identities) & (loaded_at >= utc_midnight(start))
     if before is not None:
-        measurements = measurements.where(F.col("loaded_at") < before)
-    days = measurements.groupBy("sample_id", utc_date("loaded_at").alias("loaded_date"))
-    stored.append(
-        days.agg(F.count_if(in_gate()).alias("n_valid"), F.max("loaded_at").alias("last_loaded"))
-    )
+        is_due &= loaded_at < utc_midnight(before)
+    due_files = [identity for identities in files_by_start.values() for identity in identities]
+    rows = measurements.select("*", file_id()).where(from_files(due_files) & is_due)
+    counts = rows.groupBy("file_id", utc_date("loaded_at").alias("loaded_date"), "sample_id")
+    done = [(identity, before, None, None) for identity in due_files]
+    done = local_frame(stored.spark, done, STORED_COUNTS_SCHEMA)
+    stored.append(counts.agg(F.count_if(in_gate()).alias("n_valid")).union(done))
 
 
+@releases_scratch
 def refresh_leaderboard(
     spark: SparkSession,
     data_dir: str,
@@ -57,24 +73,28 @@ def refresh_leaderboard(
     """Update the stored per-sample counts from newly loaded rows, and show who moved.
 
     The old leaderboard covers the rows loaded before the UTC day ``since``. One row per researcher
-    with the new and the old total and place; the old ones are null for a newcomer.
+    with the new and the old total and place; the old ones are null for a newcomer. Run again with
+    the same ``out_dir``, the job reads only new or changed files, and forgets removed ones.
     """
     path = f"{output_folder(spark, out_dir, 'refresh_leaderboard')}/sample_counts"
     stored = AppendTable(spark, path, STORED_COUNTS_SCHEMA)
+    present = present_files(spark, table_path(data_dir, "measurements"))
     measurements = read_table(spark, data_dir, "measurements")
     if stored.last_version() < 0:
-        count_new_loads(stored, measurements, before=utc_midnight(since))
-    count_new_loads(stored, measurements)
+        count_new_files(stored, measurements, present, before=since)
+    count_new_files(stored, measurements, present)
+    current = stored.read().where(F.isnotnull("n_valid") & from_files(present))
 
     def board(counts: DataFrame) -> DataFrame:
         per_sample = counts.groupBy("sample_id").agg(F.sum("n_valid").alias("n_valid"))
         return leaderboard_from_counts(read_table(spark, data_dir, "experiments"), per_sample)
 
-    old = board(stored.read().where(F.col("loaded_date") < since))
+    old = board(current.where(F.col("loaded_date") < since))
     old = old.toDF("researcher", "old_n_measurements", "old_place")
-    return board(stored.read()).join(old, "researcher", "left")
+    return board(current).join(old, "researcher", "left")
 
 
+@releases_scratch
 def distinct_event_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank researchers by valid events, to show whom copies and corrections have favoured.
 
@@ -92,6 +112,7 @@ def distinct_event_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def researcher_sample_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each researcher's leaderboard total down by sample.
 
@@ -109,6 +130,7 @@ def researcher_sample_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def shared_credit_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the spellings of a name, and split each sample's valid rows evenly over its team.
 
@@ -143,6 +165,7 @@ def monthly_top_researchers(spark: SparkSession, data_dir: str, *, top: int = 3)
     return leaders.select(*slot, "place", "researcher", "n_measurements")
 
 
+@releases_scratch
 def researcher_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which researchers share samples; ``overlap`` is the Jaccard index of their samples.
 
@@ -163,6 +186,7 @@ def researcher_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def researcher_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find near-identical spellings that split one researcher over several leaderboard rows.
 
@@ -172,6 +196,7 @@ def researcher_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.name_variants(listings(read_table(spark, data_dir, "experiments"), by=()))
 
 
+@releases_scratch
 def researcher_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups that shared samples link, and credit each group's measurements once.
 

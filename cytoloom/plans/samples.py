@@ -10,6 +10,7 @@ from cytoloom.operators.distributions import distance_from_pool, robust_summary
 from cytoloom.schema import MARKERS
 from cytoloom.sources.catalog import read_model, read_table
 from cytoloom.views import ARMS, BASELINE_MODEL, archive_points, sample_arms
+from cytoloom.workspace import releases_scratch
 
 # Below this standard error, a difference between two arms is rounding noise.
 LEAST_STANDARD_ERROR = 1e-6
@@ -80,6 +81,7 @@ def differential_abundance(
     return tested.drop("var_infected", "var_control")
 
 
+@releases_scratch
 def sample_marker_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each sample's exact median brightness and robust spread for the three markers.
 
@@ -89,6 +91,7 @@ def sample_marker_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return robust_summary(points, "sample_id", MARKERS)
 
 
+@releases_scratch
 def sample_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each sample's marker distributions lie from those of the whole archive.
 
@@ -98,13 +101,14 @@ def sample_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance_from_pool(points, "sample_id", MARKERS)
 
 
+@releases_scratch
 def similar_samples(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE_MODEL, n: int = 5
 ) -> DataFrame:
     """For every sample, find the ``n`` samples with the most similar mix of clusters.
 
     One row per sample and ``place``. The search is exact, by Euclidean distance between the shares.
-    It is meant for models of a few clusters, and slows down with many.
+    It is fastest where the mixes vary along a few directions.
     """
     return most_similar(*_counts_and_model(spark, data_dir, model), n)
 

@@ -11,7 +11,7 @@ on one before anything is written. The four jobs at the end run them on a data f
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cytoloom.functions.numbers import require_integer
@@ -27,7 +27,9 @@ from cytoloom.sources.delimited import (
     LINE_ORIGIN,
     Skipped,
     all_present,
+    announce,
     if_malformed,
+    malformed_example,
     parse_experiments,
     parse_measurements,
     report_malformed,
@@ -45,7 +47,7 @@ from cytoloom.sources.reports import (
     write_reports,
 )
 from cytoloom.views import FIRST_START, REFIT_START
-from cytoloom.workspace import materialise, output_folder
+from cytoloom.workspace import cached, materialise, output_folder, releases_scratch
 
 LEADERBOARD_FILE = "leaderboard.tsv"
 CLUSTERS_FILE = "clusters.tsv"
@@ -77,9 +79,14 @@ def run_leaderboard(
     experiments, skipped = _read_sheet(spark, experiments_path, strict)
 
     parsed = parse_measurements(read_lines(spark, measurements_path), markers=())
-    by = ["sample_id", "is_malformed", *if_malformed(*LINE_ORIGIN)]
-    counts = materialise(valid_counts(flag_valid(parsed), by))
-    skipped[measurements_path] = report_malformed(counts, measurements_path, strict, "n_rows")
+    # Malformed lines form one group, and the example is picked in passing, so none is shuffled.
+    seen, sample = Observation(), F.when(~F.col("is_malformed"), F.col("sample_id"))
+    rows = flag_valid(parsed.observe(seen, malformed_example())).withColumn("sample_id", sample)
+    counts = materialise(valid_counts(rows, ["sample_id", "is_malformed"]))
+    n_malformed = sum(row.n_rows for row in counts.where("is_malformed").collect())
+    example = seen.get["example"] if n_malformed else None
+    malformed = Skipped(n_malformed, measurements_path, parsed)
+    skipped[measurements_path] = announce(malformed, example, strict)
 
     board = leaderboard_from_counts(experiments, well_formed(counts))
     write_reports(leaderboard_file(board, report_path), overwrite=overwrite)
@@ -147,8 +154,9 @@ def run_study(
     experiments, skipped_in_sheet = _read_sheet(spark, experiments_path, strict)
     cells, skipped = _read_cells(spark, measurements_path, strict, ["sample_id"])
     board = leaderboard_from_counts(experiments, valid_counts(cells))
-    model = cluster_summary(_points(cells), start, iterations)
-    refit = trimmed_cluster_summary(_points(cells), model, refit_start, keep, iterations)
+    with cached(_points(cells)) as points:
+        model = cluster_summary(points, start, iterations)
+        refit = trimmed_cluster_summary(points, model, refit_start, keep, iterations)
 
     clusters, trimmed = model.to_frame(spark), refit.to_frame(spark)
     write_reports(
@@ -180,6 +188,7 @@ def run_labelling(
     return Outcome(read_clusters(spark, points_folder), skipped)
 
 
+@releases_scratch
 def leaderboard_report(
     spark: SparkSession,
     data_dir: str,
@@ -203,6 +212,7 @@ def leaderboard_report(
     ).rows
 
 
+@releases_scratch
 def cluster_report(
     spark: SparkSession,
     data_dir: str,
@@ -229,6 +239,7 @@ def cluster_report(
     ).rows
 
 
+@releases_scratch
 def trimmed_cluster_report(
     spark: SparkSession,
     data_dir: str,
@@ -252,17 +263,18 @@ def trimmed_cluster_report(
     check_report_path(spark, report, overwrite)
     fresh = read_start(spark, data_dir, start)
     cells, _ = _read_cells(spark, lines, strict)
-    if model_path is None:
-        model_path = f"{out_dir}/{CLUSTERS_FILE}"
-        first = read_start(spark, data_dir, FIRST_START)
-        fitted = cluster_summary(_points(cells), first, iterations)
-        save_model(spark, fitted, model_path, overwrite)
-    saved = load_model(spark, model_path)
-    refit = trimmed_cluster_summary(_points(cells), saved, fresh, keep, iterations)
+    with cached(_points(cells)) as points:
+        if model_path is None:
+            model_path = f"{out_dir}/{CLUSTERS_FILE}"
+            first = read_start(spark, data_dir, FIRST_START)
+            save_model(spark, cluster_summary(points, first, iterations), model_path, overwrite)
+        saved = load_model(spark, model_path)
+        refit = trimmed_cluster_summary(points, saved, fresh, keep, iterations)
     save_model(spark, refit, report, overwrite)
     return refit.to_frame(spark)
 
 
+@releases_scratch
 def full_study(
     spark: SparkSession,
     data_dir: str,

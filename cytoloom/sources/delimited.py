@@ -2,20 +2,23 @@
 
 The formats have no quoting, and headers are known by a value, so files may be concatenated.
 Each parser takes the rows of ``read_lines``, keeps their columns, and adds the typed fields and
-``is_malformed``. The ``read_*`` functions go from a path to the well-formed rows in one call.
+``is_malformed``. It drops blank lines and headers, or with ``keep_all`` gives them a null there.
+The ``read_*`` functions go from a path to the well-formed rows in one call.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cytoloom.functions.numbers import all_of
 from cytoloom.functions.text import parse_decimal, parse_integer, strip
 from cytoloom.schema import EXPERIMENT_FIELDS, MARKERS, SCATTER
-from cytoloom.sources.lines import read_lines
+from cytoloom.session import local_frame
+from cytoloom.sources.lines import is_line_table, locate_lines, read_lines, read_numbered
+from cytoloom.workspace import materialise, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -36,10 +39,17 @@ class MalformedLineError(ValueError):
 
 @dataclass(frozen=True)
 class Skipped:
-    """The malformed lines of one input: their number, and a lazy table of the lines."""
+    """The malformed lines of the input at ``path``."""
 
     n_lines: int
-    lines: DataFrame
+    path: str
+    parsed: DataFrame
+
+    @property
+    def lines(self) -> DataFrame:
+        """Their files, numbers and texts. Text files are numbered only when this is asked for."""
+        lines = malformed_lines(self.parsed)
+        return lines if is_line_table(self.path) else locate_lines(lines, self.path)
 
 
 def field(position: int) -> Column:
@@ -62,11 +72,6 @@ def split_fields(lines: DataFrame, separator: str, limit: int = -1) -> DataFrame
     return _evaluate_once(lines, {"fields": F.split(strip("line_text"), separator, limit)})
 
 
-def drop_headers(rows: DataFrame, column: Column, sentinel: str) -> DataFrame:
-    """Drop header lines wherever they stand; the CSV reader would only skip a file's first."""
-    return rows.where(~column.eqNullSafe(sentinel))
-
-
 def type_measurement_fields(
     lines: DataFrame,
     markers: Sequence[str] = MARKERS,
@@ -84,35 +89,51 @@ def parse_measurements(
     lines: DataFrame,
     markers: Sequence[str] = MARKERS,
     positions: Mapping[str, int] = MEASUREMENT_POSITIONS,
+    keep_all: bool = False,
 ) -> DataFrame:
     """Measurement lines without blanks and headers; malformed unless both scatters are integers.
 
     A bad marker is only null here, because it matters only to jobs that cluster the line.
     """
-    rows = type_measurement_fields(lines, markers, positions).where(~is_blank())
-    rows = drop_headers(rows, field(positions["fsc_a"]), MEASUREMENT_HEADER)
-    return rows.withColumn("is_malformed", ~all_present(SCATTER)).drop("fields")
+    rows = type_measurement_fields(lines, markers, positions)
+    is_header = field(positions["fsc_a"]).eqNullSafe(MEASUREMENT_HEADER)
+    return _judge_lines(rows, ~all_present(SCATTER), is_header, keep_all)
 
 
-def parse_experiments(lines: DataFrame) -> DataFrame:
+def parse_experiments(lines: DataFrame, keep_all: bool = False) -> DataFrame:
     """Sheet lines without blanks and headers; malformed unless ``n_fields`` is exactly eight."""
-    rows = drop_headers(split_fields(lines, ",").where(~is_blank()), field(0), EXPERIMENT_HEADER)
     is_complete = F.size("fields") == len(EXPERIMENT_FIELDS)
-    return rows.select(
-        *lines.columns,
+    rows = split_fields(lines, ",").select(
+        "*",
         F.size("fields").cast("bigint").alias("n_fields"),
         *[F.when(is_complete, field(i)).alias(name) for i, name in enumerate(EXPERIMENT_FIELDS)],
-        (~is_complete).alias("is_malformed"),
     )
+    return _judge_lines(rows, ~is_complete, field(0).eqNullSafe(EXPERIMENT_HEADER), keep_all)
 
 
-def parse_clusters(lines: DataFrame, features: Sequence[str] = MARKERS) -> DataFrame:
+def parse_clusters(
+    lines: DataFrame, features: Sequence[str] = MARKERS, keep_all: bool = False
+) -> DataFrame:
     """Tab-separated id, size and coordinates: the layout of saved models and labelled points."""
     typed = {"cluster_id": parse_integer(field(0)), "n_points": parse_integer(field(1))}
     typed |= {name: parse_decimal(field(i)) for i, name in enumerate(features, start=2)}
-    rows = split_fields(lines, "\t", limit=len(typed) + 1).where(~is_blank())
-    rows = _evaluate_once(rows, typed).drop("fields")
-    return rows.withColumn("is_malformed", ~all_present(list(typed)))
+    rows = _evaluate_once(split_fields(lines, "\t", limit=len(typed) + 1), typed)
+    return _judge_lines(rows, ~all_present(list(typed)), F.lit(False), keep_all)
+
+
+def parse_numbered(spark: SparkSession, path: str, parse: Callable[..., DataFrame]) -> DataFrame:
+    """A parser's rows with their ``line_no``. Only malformed ones keep their ``line_text``."""
+
+    def condense(lines: DataFrame) -> DataFrame:
+        return parse(lines, keep_all=True).withColumn("line_text", *if_malformed("line_text"))
+
+    return read_numbered(spark, path, condense).where(F.isnotnull("is_malformed"))
+
+
+def parse_once(spark: SparkSession, path: str, parse: Callable[..., DataFrame]) -> DataFrame:
+    """``parse_numbered`` as a scratch table, for several readers. Numbering text makes one."""
+    parsed = parse_numbered(spark, path, parse)
+    return materialise(parsed) if is_line_table(path) else parsed
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -130,22 +151,31 @@ def if_malformed(*names: str) -> list[Column]:
     return [F.when(F.col("is_malformed"), F.col(name)).alias(name) for name in names]
 
 
-def report_malformed(
-    parsed: DataFrame, path: str, strict: bool, n_lines: str | None = None
-) -> Skipped:
-    """Log how many lines of an input are skipped and name one, or in strict mode stop on it.
+def report_malformed(parsed: DataFrame, path: str, strict: bool) -> Skipped:
+    """Log how many lines of an input are skipped and name one, or in strict mode stop on it."""
+    total, example = parsed.where("is_malformed").agg(F.count("*"), malformed_example()).first()
+    return announce(Skipped(total, path, parsed), example, strict)
 
-    ``n_lines`` names a column with the number of lines that a row stands for, if not just one.
-    """
-    count = F.count("*") if n_lines is None else F.zeroifnull(F.sum(n_lines))
-    total, first = parsed.where("is_malformed").agg(count, F.min(F.struct(*LINE_ORIGIN))).first()
-    if total:
-        place = first.file_name + ("" if first.line_no is None else f", line {first.line_no}")
-        message = f"{total} malformed line(s) of {path}, such as {place}: {first.line_text!r}"
-        if strict:
-            raise MalformedLineError(f"stopped by {message}")
-        logger.warning("skipped %s", message)
-    return Skipped(total, malformed_lines(parsed))
+
+def malformed_example() -> Column:
+    """An aggregate for the file, number and text of one malformed line of the first such file."""
+    return F.min(F.when(F.col("is_malformed"), F.struct(*LINE_ORIGIN))).alias("example")
+
+
+def announce(skipped: Skipped, example: Row | None, strict: bool) -> Skipped:
+    """``report_malformed`` for a caller that has counted the lines and picked the example."""
+    if not skipped.n_lines:
+        return skipped
+    if not is_line_table(skipped.path):
+        with scratch_scope():
+            line = local_frame(skipped.parsed.sparkSession, [example], QUARANTINE_SCHEMA)
+            example = locate_lines(line, skipped.path).orderBy("line_no").first() or example
+    place = f"{example.file_name}, line {example.line_no}: {example.line_text!r}"
+    message = f"{skipped.n_lines} malformed line(s) of {skipped.path}, such as {place}"
+    if strict:
+        raise MalformedLineError(f"stopped by {message}")
+    logger.warning("skipped %s", message)
+    return skipped
 
 
 def read_measurements(
@@ -168,6 +198,12 @@ def read_experiments(spark: SparkSession, path: str, strict: bool = False) -> Da
     return well_formed(parsed).select(*EXPERIMENT_FIELDS)
 
 
+def _judge_lines(rows: DataFrame, is_bad: Column, is_header: Column, keep_all: bool) -> DataFrame:
+    """Add ``is_malformed``. Headers may stand anywhere; the CSV reader knows only a first one."""
+    judged = rows.withColumn("is_malformed", F.when(~is_blank() & ~is_header, is_bad))
+    return (judged if keep_all else judged.where(F.isnotnull("is_malformed"))).drop("fields")
+
+
 def _evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns through a one-row generator.
 

@@ -5,6 +5,7 @@ A path names either the text files themselves (one file or a folder) or, if it e
 """
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,17 +25,43 @@ def is_line_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """All lines under ``path``.
-
-    Numbering the lines of text files takes a scratch copy, so their ``line_no`` is null unless
-    ``numbered`` is set.
-    """
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All lines under ``path``. Those of text files have no ``line_no``; see ``read_numbered``."""
     if is_line_table(path):
         lines = spark.read.schema(LINES_SCHEMA).parquet(path)
         return lines.fillna({"file_name": posixpath.basename(path.rstrip("/"))})
-    text = spark.read.text(path, lineSep=LINE_FEED)
-    return _number_lines(text) if numbered else text.select(*text_line_columns())
+    return spark.read.text(path, lineSep=LINE_FEED).select(*text_line_columns())
+
+
+def read_numbered(
+    spark: SparkSession, path: str, condense: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``condense`` makes of the lines, with their numbers.
+
+    Numbering text files takes a scratch table. That holds the condensed rows, such as typed fields
+    instead of the text. ``condense`` must keep every row, and every column but ``line_text``.
+    """
+    if is_line_table(path):
+        return condense(read_lines(spark, path))
+    return _number_lines(spark.read.text(path, lineSep=LINE_FEED), condense)
+
+
+def locate_lines(lines: DataFrame, path: str) -> DataFrame:
+    """File name, number and text of every line of the text files that equals one of ``lines``.
+
+    Only the files that hold such a line are read again, and only hashes of their lines are stored.
+    """
+    key = ["file_name", "digest"]
+    wanted = materialise(lines.select("file_name", "line_text").distinct())
+    names = [name for (name,) in wanted.select("file_name").distinct().collect()]
+    text = lines.sparkSession.read.text(path, lineSep=LINE_FEED)
+    text = text.where(text_line_columns()[0].isin(names))
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("digest", F.unhex(F.md5(F.make_valid_utf8("line_text"))))
+
+    numbered = _number_lines(text, lambda rows: hashed(rows).drop("line_text"))
+    return join_lookup(numbered, hashed(wanted), key).select("file_name", "line_no", "line_text")
 
 
 def text_line_columns() -> list[Column]:
@@ -49,7 +76,7 @@ def text_line_columns() -> list[Column]:
     ]
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
+def _number_lines(text: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Number each file's lines without a shuffle, however many tasks share the file.
 
     A task reads a split from front to back, so row ids are consecutive inside it. One row per
@@ -63,10 +90,9 @@ def _number_lines(text: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
     )
-    lines = materialise(lines)
+    lines = materialise(condense(lines))
     sizes = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = materialise(sizes.select(*split, (last_line_no - F.col("last")).alias("shift")))
-    return join_lookup(lines, shifts, split).select(
-        "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text", "landed_at"
-    )
+    numbered = join_lookup(lines, shifts, split).withColumn("line_no", F.expr("row_id + shift"))
+    return numbered.drop(*split, "row_id", "shift")

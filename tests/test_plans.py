@@ -112,6 +112,30 @@ def test_materialised_rows_lie_in_the_shared_folder_until_their_scope_ends(spark
     assert not any(path.exists() for path in paths)
 
 
+def test_a_job_leaves_only_the_tables_that_its_result_reads(spark, odd_data):
+    scratch = Path(spark.conf.get(CHECKPOINT_SETTING), "cytoloom/scratch")
+    before = set(scratch.glob("*"))
+    result = JOBS["researcher_groups"](spark, odd_data)
+    read = {Path(urlparse(uri).path).parent for uri in result.inputFiles()}
+    assert set(scratch.glob("*")) - before == {path for path in read if path.parent == scratch}
+
+
+def test_the_trim_writes_both_sides_from_three_scans(spark, odd_data):
+    def rows_read() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("trim"))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    n_rows = spark.read.parquet(f"{odd_data}/measurements.parquet").count()
+    spark.sparkContext.setJobGroup("trim", "one run of the trim")
+    JOBS["trim_outliers"](spark, odd_data)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert round(rows_read() / n_rows) == 3
+
+
 def test_size_estimates_do_not_grow_in_a_loop_of_joins(spark, plan_of):
     rows = spark.range(10)
     for _ in range(4):

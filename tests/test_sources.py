@@ -13,7 +13,7 @@ from cytoloom.model import Model
 from cytoloom.session import local_frame
 from cytoloom.sources import versioned
 from cytoloom.sources.delimited import read_experiments, read_measurements
-from cytoloom.sources.lines import read_lines
+from cytoloom.sources.lines import read_numbered
 from cytoloom.sources.reports import load_model, read_clusters, save_model, write_points
 from cytoloom.sources.versioned import AppendTable, FoldedTable, KeyedTable
 from cytoloom.streaming.runner import summing
@@ -96,7 +96,7 @@ def test_lines_keep_their_numbers_when_tasks_share_a_file(spark, tmp_path, any_l
         write_lines(tmp_path / name, [f"line {number}" for number in range(1, n_lines + 1)])
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        lines = read_lines(spark, str(tmp_path), numbered=True)
+        lines = read_numbered(spark, str(tmp_path), lambda whole: whole)
     # A later scan would now cut the files elsewhere, as it would after the loss of executors.
     rows = lines.drop("landed_at").collect()
 

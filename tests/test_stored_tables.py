@@ -12,11 +12,13 @@ import pytest
 
 from cytoloom.jobs import all_jobs
 from cytoloom.operators import kmeans
-from cytoloom.plans import archive, fitting, ingest, outliers, researchers
+from cytoloom.plans import archive, exports, fitting, ingest, outliers, researchers
+from cytoloom.sources.delimited import parse_measurements, parse_once
 from cytoloom.sources.reports import load_model
+from cytoloom.workspace import scratch_scope
 from tests import brute_force
 from tests.compare import assert_matches_sql
-from tests.facility import measurement, odd_tables, sheet_line, write_lines, write_tables
+from tests.facility import add_file, measurement, odd_tables, sheet_line, write_lines, write_tables
 
 
 def quarantined(spark, out_dir) -> list:
@@ -50,7 +52,7 @@ def test_a_second_load_changes_neither_table_nor_quarantine(spark, odd_data, tmp
         ("kmeans_until_stable", "stable_clusters.tsv"),
         ("labelled_points_export", "points"),
         ("mixture_populations", "memberships"),
-        ("trim_outliers", "outliers"),
+        ("trim_outliers", "cells"),
     ],
 )
 def test_earlier_output_is_refused_before_the_archive_is_read(spark, tmp_path, name, output):
@@ -105,6 +107,63 @@ def test_refreshes_add_only_newly_loaded_rows(spark, odd_data, tmp_path):
         assert_matches_sql(board, "refresh_leaderboard", data_dir)
 
 
+@pytest.mark.parametrize("job", [researchers.refresh_leaderboard, archive.approx_distinct_events])
+def test_reruns_equal_a_fresh_run_however_files_come_and_go(spark, tmp_path, job):
+    def rerun() -> list:
+        return sorted(job(spark, data_dir, out_dir=str(tmp_path / "out")).collect())
+
+    def load(month: int, *ids: int) -> list[dict]:
+        return [measurement(n, loaded_at=datetime(2025, month, 9, tzinfo=UTC)) for n in ids]
+
+    sheet = [{"sample_id": "A", "researchers": "Ada"}]
+    data_dir = write_tables(tmp_path / "data", measurements=None, experiments=sheet)
+    add_file(data_dir, "measurements", load(2, 1) + load(3, 2))
+    add_file(data_dir, "measurements", load(6, 3, 4))
+    first = rerun()
+
+    # The other half of the last load arrives, and a file of much older rows.
+    add_file(data_dir, "measurements", load(6, 5, 6))
+    add_file(data_dir, "measurements", load(1, 7) + load(3, 8))
+    assert first != rerun() == rerun() == sorted(job(spark, data_dir).collect())
+
+    (tmp_path / "data/measurements.parquet/0.parquet").unlink()
+    assert rerun() == sorted(job(spark, data_dir).collect())
+
+
+def test_no_well_formed_text_of_a_delivery_goes_to_scratch(spark, tmp_path):
+    path = write_lines(tmp_path / "a.csv", ["sample,FSC-A", "A,1,1", "", "A,oops"])
+    with scratch_scope() as folders:
+        parsed = parse_once(spark, path, parse_measurements)
+        assert sorted(parsed.select("line_no", "fsc_a").collect()) == [(2, 1), (4, None)]
+        stored = [spark.read.parquet(folder.path).collect() for folder in folders]
+    assert "A,oops" in str(stored) and "A,1,1" not in str(stored)
+
+
+def test_an_export_has_headed_verbatim_files_and_is_not_overwritten(spark, tmp_path):
+    samples = ["#1", '"quoted" \\', " padded\t", "", "\0", "a,b"]
+    names = ["", "E/1", "e/1", "x" * 300]
+    sheet = [{"sample_id": s, "experiment": name} for s in samples for name in names]
+    rows = [measurement(n, s, ch3=nan, ly6c=0.1 + n * 1e-16) for n, s in enumerate(samples)]
+    rows += [measurement(10, "unknown"), measurement(11, "#1", ssc_a=None)]
+    data_dir, out = write_tables(tmp_path / "data", measurements=rows, experiments=sheet), tmp_path
+
+    result = exports.export_experiment_files(spark, data_dir, out_dir=str(out))
+
+    assert_matches_sql(result, "export_experiment_files", data_dir)
+    headers = {"measurements": "sample,FSC-A,", "descriptions": "sample,sample_date,"}
+    for table, header in headers.items():
+        texts = [path.read_text() for path in out.glob(f"export-1/{table}/*/*.csv")]
+        assert len(texts) == len(names) and all(text.startswith(header) for text in texts)
+        assert {line.split(",")[0] for line in texts[0].splitlines()[1:]} == set(samples[:-1])
+    set_aside = pd.read_parquet(out / "export-1/quarantine/measurements")
+    assert sorted(set_aside.event_id) == [5, 10, 11]
+    assert set(pd.read_parquet(out / "export-1/quarantine/descriptions").sample_id) == {"a,b"}
+    with pytest.raises(FileExistsError):
+        exports.export_experiment_files(spark, data_dir, out_dir=str(out))
+    exports.export_experiment_files(spark, data_dir, out_dir=str(out), overwrite=True)
+    assert (out / "export-2/index/_SUCCESS").exists()
+
+
 def test_rewriting_one_month_leaves_the_others_untouched(spark, tmp_path):
     def write(ly6c_by_month, **options):
         rows = [
@@ -130,7 +189,7 @@ def test_rewriting_one_month_leaves_the_others_untouched(spark, tmp_path):
 def test_kept_points_and_outliers_make_up_all_points(spark, odd_data, tmp_path):
     outliers.trim_outliers(spark, odd_data, out_dir=str(tmp_path))
 
-    kept, dropped = (pd.read_parquet(tmp_path / name) for name in ("kept", "outliers"))
+    kept, dropped = (pd.read_parquet(tmp_path / f"cells/side={s}") for s in ("kept", "outliers"))
     everyone = brute_force.points(odd_data).event_id
     assert sorted([*kept.event_id, *dropped.event_id]) == sorted(everyone)
     radii = kept.groupby("cluster_id").distance.max()

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from cytoloom.model import Model
+from cytoloom.operators import kmeans
 from cytoloom.plans import study
 from cytoloom.sources import files
 from cytoloom.sources.delimited import MalformedLineError
@@ -123,8 +124,8 @@ def test_a_folder_is_never_replaced_by_a_report(spark, sheet, cells):
 
 @pytest.mark.parametrize("bad_line", ["A,1.5,2", "A,1", "A,,2", measurement_line(ly6c="nan")])
 def test_strict_study_stops_and_writes_nothing(spark, sheet, cells, tmp_path, bad_line):
-    write_lines(f"{cells}/broken.csv", [bad_line])
-    with pytest.raises(MalformedLineError, match="broken.csv"):
+    write_lines(f"{cells}/broken.csv", ["sample,FSC-A", "", measurement_line(), bad_line])
+    with pytest.raises(MalformedLineError, match="broken.csv, line 4"):
         study.run_study(spark, sheet, cells, str(tmp_path / "out"), strict=True)
     assert not (tmp_path / "out").exists()
 
@@ -147,8 +148,15 @@ def test_skipped_lines_are_logged_and_returned(spark, sheet, cells, tmp_path, ca
 
     assert "skipped 2 malformed" in caplog.text
     assert outcome.skipped[sheet].n_lines == 0
-    skipped = outcome.skipped[cells].lines.select("file_name", "line_text").collect()
-    assert sorted(skipped) == [("broken.csv", "A,1.5,2"), ("broken.csv", "A;1;2")]
+    skipped = outcome.skipped[cells].lines.collect()
+    assert sorted(skipped) == [("broken.csv", 1, "A,1.5,2"), ("broken.csv", 3, "A;1;2")]
+
+
+def test_all_ten_steps_are_taken_though_the_centres_settle(spark, cells, tmp_path, monkeypatch):
+    models, step = [], kmeans.lloyd_step
+    monkeypatch.setattr(kmeans, "lloyd_step", lambda *args: models.append(args[1]) or step(*args))
+    study.run_clustering(spark, cells, str(tmp_path / "model.tsv"))
+    assert len(models) == 10 and models[3].centres == models[-1].centres
 
 
 def test_study_replaces_earlier_reports_and_survives_a_stop(
