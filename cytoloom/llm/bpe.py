@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
-from cytoloom.llm.expressions import let, or_empty
+from cytoloom.llm.expressions import let, utf8_of
 from cytoloom.llm.rows import ROW, Carried, identify
 from cytoloom.llm.tokenizing import SharedTokenizer, slices, word_starts
 from cytoloom.operators.skew import fits_broadcast, join_lookup
@@ -55,7 +55,7 @@ def encode_documents(
 
     rows = _with_shared_chunks(identify(carried.rows), shared)
     # Declared so, the function is not run a second time for a filter on its result.
-    rows = rows.withColumn("token_ids", assemble.asNondeterministic()(_raw_text(), "known"))
+    rows = rows.withColumn("token_ids", assemble.asNondeterministic()(utf8_of("text"), "known"))
     return carried.restore(rows, "token_ids")
 
 
@@ -95,10 +95,6 @@ def chunk_edges(text: bytes) -> list[int]:
     return [*edges, len(text)]
 
 
-def _raw_text() -> Column:
-    return F.make_valid_utf8(or_empty("text")).cast("binary")
-
-
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     """The bytes that each id stands for, and one empty entry after the last."""
     adds_text = tokenizer.decode(tokenizer.encode("A", add_special_tokens=False).ids) != "A"
@@ -128,7 +124,7 @@ def _with_shared_chunks(rows: DataFrame, shared: SharedTokenizer) -> DataFrame:
     def cut_out(raw: Column) -> Column:
         return F.transform("chunks", lambda c: F.struct(c.digest, raw.substr(c.start + 1, c.size)))
 
-    uses = rows.select(*ROW, F.inline(find_chunks(_raw_text())))
+    uses = rows.select(*ROW, F.inline(find_chunks(utf8_of("text"))))
     uses = materialise(uses.where(F.col("size") >= MIN_CHUNK_BYTES))
     holder = F.min(F.struct(*ROW, "start", "size")).alias("holder")
     repeated = uses.groupBy("digest").agg(holder, F.count("*").alias("n")).where("n > 1")
@@ -138,7 +134,7 @@ def _with_shared_chunks(rows: DataFrame, shared: SharedTokenizer) -> DataFrame:
     lent = F.collect_list(F.struct("digest", "start", "size")).alias("chunks")
     lenders = materialise(repeated.groupBy(*ROW).agg(lent))
     chunks = join_lookup(rows.select(*ROW, "text"), lenders, ROW)
-    chunks = chunks.select(F.inline(let(_raw_text(), cut_out))).toDF("digest", "chunk")
+    chunks = chunks.select(F.inline(let(utf8_of("text"), cut_out))).toDF("digest", "chunk")
     encoded = materialise(chunks.select("digest", encode_chunks("chunk").alias("ids")))
 
     uses = join_lookup(uses.select(*ROW, "digest"), repeated.select("digest"), ["digest"], "semi")

@@ -24,6 +24,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def utf8_of(text: Column | str) -> Column:
+    """The bytes of a text, with the replacement character for malformed ones; none for null."""
+    return F.make_valid_utf8(or_empty(text)).cast("binary")
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

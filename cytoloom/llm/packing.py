@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cytoloom.llm.expressions import let, or_empty, total_of
+from cytoloom.llm.expressions import let, total_of, utf8_of
 from cytoloom.llm.rows import ROW, Carried, block_of, count_blocks, identify
 from cytoloom.llm.tokenizing import SharedTokenizer
 
@@ -79,12 +79,8 @@ def pack_examples(
     turns = F.col("turns")
     if not isinstance(rows.schema["turns"].dataType, ArrayType):
         turns = F.array(F.struct(turns.alias("text"), F.lit(True).alias("trained")))
-    rows = rows.select(
-        "id",
-        F.transform(turns, lambda turn: or_empty(turn.text).cast("binary")).alias("texts"),
-        turns.trained.alias("trained"),
-    )
-    rows = identify(rows, "texts")
+    texts = F.transform(turns, lambda turn: utf8_of(turn.text)).alias("texts")
+    rows = identify(rows.select("id", texts, turns.trained.alias("trained")), "texts")
     n_bytes = F.zeroifnull(total_of(F.transform("texts", lambda text: F.length(text))))
     n_pools = count_blocks(rows, n_bytes + EXAMPLE_BYTES, POOL_BYTES)
     shared = SharedTokenizer(examples.sparkSession, tokenizer_file)

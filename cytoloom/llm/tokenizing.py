@@ -1,12 +1,12 @@
-"""A tokenizer file inside Spark tasks, with each distinct word encoded only once.
+"""A tokenizer file inside Spark tasks, with each distinct word of a batch encoded only once.
 
-The ids are those of the ``tokenizers`` library, without added special tokens, truncation or
-padding. The library does all the encoding; it is only spared the words that it has seen.
+The ids are exactly those of the ``tokenizers`` library, without added special tokens, truncation
+or padding. Plain words are merged in bulk, and everything else goes through the library.
 """
 
 import os
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from cytoloom.llm.merges import Merges, pieces_of
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# These bound a worker's memory: the text and the words in work at once, and the words remembered.
-SLICE_BYTES = 2 << 20
+# These bound a worker's memory: the text in work at once, and the words given to the library.
+SLICE_BYTES = 4 << 20
 WORDS_PER_CALL = 256
-CACHED_WORDS = 500_000
-MAX_CACHED_WORD_BYTES = 32
 
 # Shows whether a tokenizer splits wherever ``word_starts`` does.
 _PROBE = "It's a  test,\nof 12 345 words.\n\n  Über alles!? x \t y; end: 日本 語 "
@@ -31,7 +31,7 @@ def _byte_set(members: bytes | range) -> np.ndarray:
 
 
 _GAP = _byte_set(b" \n")
-_STOP = _byte_set(b".,;:!?")
+_STOP = _byte_set(b".,;:!?#$%&*)")
 _LETTER = _byte_set(bytes(code for code in range(128) if chr(code).isalpha()))
 _VISIBLE = _byte_set(range(0x21, 0x7F))
 # The second to last UTF-8 bytes of the white space characters beyond ASCII.
@@ -44,11 +44,17 @@ def tokenizer_path(name: str) -> str:
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
-    """Offsets in UTF-8 bytes where white space follows a word, or a stop follows a letter."""
+    """Offsets in UTF-8 bytes at which splitting by pattern starts afresh, whatever lies around.
+
+    They are where white space follows a word, where a stop follows a letter, and where a letter
+    follows a line feed that is such a start itself. They are in no particular order.
+    """
     at = np.flatnonzero((_GAP | _STOP).take(data[1:])) + 1
     last = data[at - 1]
     after_word = _VISIBLE[last] | ((last >= 0x80) & ~_WIDE_SPACE[data[at - 2]])
-    return at[np.where(_GAP[data[at]], after_word, _LETTER[last])]
+    at = at[np.where(_GAP[data[at]], after_word, _LETTER[last])]
+    lines = at[data[at] == ord("\n")] + 1
+    return np.append(at, lines[_LETTER[data.take(lines, mode="clip")]])
 
 
 def slices(sizes: Sequence[int] | np.ndarray) -> Iterator[slice]:
@@ -66,16 +72,16 @@ class SharedTokenizer:
         tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if max(tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self._by_word = _splits_at_word_starts(tokenizer)
-        # Each Python worker gets its own copy of the empty cache, and keeps it between tasks.
-        self._state = spark.sparkContext.broadcast((tokenizer, {}))
+        self._merges = Merges(tokenizer) if self._by_word else None
+        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
 
     @property
     def tokenizer(self) -> Tokenizer:
         """The library's tokenizer."""
-        return self._state.value[0]
+        return self._tokenizer.value
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """The ids of each UTF-8 text. Malformed bytes count as the replacement character."""
+        """The ids of each text, which must be valid UTF-8."""
         sizes = [len(text) for text in texts]
         return [ids for part in slices(sizes) for ids in self._encode_slice(texts[part])]
 
@@ -88,34 +94,32 @@ class SharedTokenizer:
             is_edge[word_starts(np.frombuffer(data, np.uint8))] = True
         edges = np.flatnonzero(is_edge)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        words = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers)
         words = words.dictionary_encode()
-
-        distinct = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
-        n_ids = pc.binary_length(distinct).to_numpy() // self.id_type.itemsize
-        id_edges = np.concatenate([[0], np.cumsum(n_ids[words.indices.to_numpy()])])
-        ids = np.frombuffer(distinct.take(words.indices).buffers()[2], self.id_type, id_edges[-1])
-        bounds = id_edges[np.searchsorted(edges, text_edges)].tolist()
-        return [ids[start:end] for start, end in pairwise(bounds)]
-
-    def _encode_words(self, words: np.ndarray) -> pa.Array:
-        """The packed ids of distinct words."""
-        tokenizer, cache = self._state.value
-        if len(cache) > CACHED_WORDS or not self._by_word:
-            cache.clear()
-        packed = list(map(cache.get, words))
-        unseen = [place for place, ids in enumerate(packed) if ids is None]
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        return [ids[a:b] for a, b in pairwise(bounds[np.searchsorted(edges, text_edges)].tolist())]
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word."""
+        tokenizer, merges = self.tokenizer, self._merges
+        is_plain, ids, lengths = np.zeros(len(words), bool), [np.zeros(0, int)], [[0]]
+        if merges and merges.is_exact:
+            is_plain = merges.is_plain(words)
+            plain_ids, plain_lengths = merges.encode(words.filter(is_plain))
+            ids.append(plain_ids)
+            lengths.append(plain_lengths)
+        others = words.filter(~is_plain).to_pylist()
         # Spark gives a task one core, so the library must not start threads of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for first in range(0, len(unseen), WORDS_PER_CALL):
-            places = unseen[first : first + WORDS_PER_CALL]
-            texts = [words[place].decode(errors="replace") for place in places]
-            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                packed[place] = np.array(encoding.ids, self.id_type).tobytes()
-                if len(words[place]) <= MAX_CACHED_WORD_BYTES:
-                    cache[words[place]] = packed[place]
-        return pa.array(packed, pa.large_binary())
+        for first in range(0, len(others), WORDS_PER_CALL):
+            batch = others[first : first + WORDS_PER_CALL]
+            lists = [e.ids for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(lists), int))
+            lengths.append([len(own) for own in lists])
+        offsets, values = np.concatenate(lengths).cumsum(), np.concatenate(ids).astype(self.id_type)
+        places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
+        return pa.LargeListArray.from_arrays(offsets, values).take(places)
 
 
 def _splits_at_word_starts(tokenizer: Tokenizer) -> bool:
@@ -123,16 +127,13 @@ def _splits_at_word_starts(tokenizer: Tokenizer) -> bool:
 
     def words(text: str) -> list[str]:
         data = text.encode()
-        edges = [0, *word_starts(np.frombuffer(data, np.uint8)), len(data)]
+        edges = [0, *sorted(word_starts(np.frombuffer(data, np.uint8))), len(data)]
         return [data[start:end].decode() for start, end in pairwise(edges)]
 
-    def pieces(text: str) -> list[str]:
-        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
     added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.pre_tokenizer is not None
         and not any(token.rstrip or len(words(token.content)) > 1 for token in added)
-        and pieces(_PROBE) == [piece for word in words(_PROBE) for piece in pieces(word)]
+        and pieces_of(tokenizer, _PROBE)
+        == [piece for word in words(_PROBE) for piece in pieces_of(tokenizer, word)]
     )
