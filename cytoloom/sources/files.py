@@ -59,22 +59,25 @@ def parent_folder(spark: SparkSession, path: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, inside: str) -> Iterator[str]:
     """A new folder that Spark's scans of ``inside`` pass over, removed when the block ends."""
-    file_system, folder = _resolve(spark, f"{inside}/_work-{uuid.uuid4().hex}")
+    folder = NewFolder(spark, inside, "_work-")
     try:
-        yield folder.toString()
+        yield folder.path
     finally:
-        file_system.delete(folder, True)
+        folder.release()
 
 
-class ScratchFolder:
-    """A new folder in ``inside`` that lasts until it is released or the application ends."""
+class NewFolder:
+    """A unique folder name in ``inside``, so whatever is written there belongs to this run."""
 
-    def __init__(self, spark: SparkSession, inside: str) -> None:
-        self.name = uuid.uuid4().hex
+    def __init__(self, spark: SparkSession, inside: str, prefix: str = "") -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex}"
         self._file_system, self._folder = _resolve(spark, f"{inside}/{self.name}")
+        self.path = self._folder.toString()
+
+    def release_at_exit(self) -> None:
+        """Make the folder, and have it removed when the application ends."""
         self._file_system.mkdirs(self._folder)
         self._file_system.deleteOnExit(self._folder)
-        self.path = self._folder.toString()
 
     def release(self) -> None:
         """Remove the folder now."""

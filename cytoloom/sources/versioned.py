@@ -3,11 +3,10 @@
 Every change is a new numbered folder, which counts only once Spark has put its ``_SUCCESS``
 marker there. A change therefore costs its own size, not the table's; a half-written one is
 never read; and writing a version again, as a replayed micro-batch does, has no effect. Nothing
-is renamed or removed. A table has one writer at a time.
+is renamed. A table has one writer at a time, which removes only folders that it wrote itself.
 """
 
 import re
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -42,6 +41,7 @@ class VersionedTable:
         self.path = path
         self.columns = StructType.fromDDL(schema).names
         self._file_schema = schema
+        self._written: list[files.NewFolder] = []
 
     def last_version(self) -> int:
         """The newest finished version; -1 for a table that was never written."""
@@ -65,14 +65,21 @@ class VersionedTable:
         """Merge from the oldest folder that the later ones have outgrown; it is then not read.
 
         Sparing the large folders until then keeps the cost in proportion to the data written.
+        What the last merge replaced is released only now, so readers have had time to finish.
         """
+        live = {folder.path.rsplit("/", 1)[1] for folder in folders}
+        for replaced in [folder for folder in self._written if folder.name not in live]:
+            replaced.release()
+            self._written.remove(replaced)
         sizes = [files.size_in_bytes(self.spark, folder.path) for folder in folders]
         start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -2)
         self._write(self._merged(folders[start:]), folders[start].first, folders[-1].last)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{last:012d}-{last - first + 1:012d}-{uuid.uuid4().hex}")
+        folder = files.NewFolder(self.spark, self.path, f"{last:012d}-{last - first + 1:012d}-")
+        writer.parquet(folder.path)
+        self._written.append(folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write

@@ -17,7 +17,7 @@ from cytoloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[files.ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[files.NewFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,7 +59,8 @@ def materialise(rows: DataFrame) -> DataFrame:
     A table has its true size.
     """
     spark = rows.sparkSession
-    folder = files.ScratchFolder(spark, f"{shared_folder(spark)}/cytoloom/scratch")
+    folder = files.NewFolder(spark, f"{shared_folder(spark)}/cytoloom/scratch")
+    folder.release_at_exit()
     _hand_over([folder])
     rows.write.parquet(folder.path, mode="append")
     return spark.read.schema(rows.schema).parquet(folder.path)
@@ -85,7 +86,7 @@ def releases_scratch(function: Callable) -> Callable:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[list[files.ScratchFolder]]:
+def scratch_scope() -> Iterator[list[files.NewFolder]]:
     """Remove what a block materialises when it ends, so that long-lived sessions stay lean."""
     folders = []
     token = _scope.set(folders)
@@ -111,7 +112,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _hand_over(folders: list[files.ScratchFolder]) -> None:
+def _hand_over(folders: list[files.NewFolder]) -> None:
     """Leave the release of ``folders`` to the enclosing scope, if there is one."""
     if (scope := _scope.get()) is not None:
         scope.extend(folders)

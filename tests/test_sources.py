@@ -163,3 +163,5 @@ def test_partial_results_add_up_across_compactions(spark, tmp_path, monkeypatch)
 
     assert sorted(table.read().collect()) == [("a", 15), ("b", 6)]
     assert table.last_version() == 5
+    # Two live folders, and the two that the last merge replaced.
+    assert len(list(tmp_path.iterdir())) == 4
