@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoloom.llm.expressions import or_empty
+from cytoloom.llm.expressions import or_empty, with_fields
 from cytoloom.llm.html_tokens import TAG_KINDS, TEXT_BLOCKS, WORD_KINDS, ZONES, tokenize
 from cytoloom.llm.rows import Carried
 
@@ -33,13 +33,12 @@ def label_by_markup(pages: DataFrame, *, html_col: str = "html") -> DataFrame:
 
     Returns ``html``, ``content_start`` and ``content_end``, for crawls without labels by hand.
     """
-    page = or_empty("html")
-    opening, closing = F.lit(r"(?i)<article[\s>]"), F.lit(r"(?i)</article\s*>")
-    rows = Carried(pages, html=html_col).rows.where(F.regexp_count(page, closing) == 1)
-    return rows.select(
+    parts = F.split(or_empty("html"), r"(?i)</?article(?=[\s>])", 4).alias("parts")
+    rows = with_fields(Carried(pages, html=html_col).rows.select("html"), F.struct(parts))
+    return rows.where(F.size("parts") == 3).selectExpr(
         "html",
-        F.nullif(F.regexp_instr(page, opening) - 1, F.lit(-1)).alias("content_start"),
-        F.regexp_instr(page, closing).alias("content_end"),
+        "length(parts[0]) AS content_start",
+        "length(html) - length(parts[2]) AS content_end",
     )
 
 
