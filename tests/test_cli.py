@@ -59,7 +59,7 @@ def test_a_refusal_is_a_message_and_a_status(spark, inputs, capsys):
 def test_skipped_lines_can_be_written_out(spark, inputs, tmp_path):
     cells, skipped = write_lines(tmp_path / "m.csv", ["A,1,1", "A;1;1"]), tmp_path / "skipped"
     assert run("leaderboard", inputs[0], cells, tmp_path / "board.tsv", "--skipped", skipped) == 0
-    assert spark.read.json(str(skipped)).collect() == [("m.csv", "A;1;1")]
+    assert spark.read.json(str(skipped)).collect() == [("m.csv", 2, "A;1;1")]
 
 
 def test_every_job_has_help(capsys):
