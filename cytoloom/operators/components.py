@@ -62,9 +62,11 @@ def _choose_among_neighbours(edges: DataFrame, step: int) -> DataFrame:
     """Per vertex, the holder of the least lot among itself and its neighbours.
 
     Lots hold for a few passes: a hub that has merged then has the least lot around, and draws in
-    all its other neighbours at once.
+    all its other neighbours at once. The first lots are the vertices themselves, which settles a
+    star around its least vertex in one pass.
     """
-    lots = [F.xxhash64(F.lit(step // PASSES_PER_DRAW), end) for end in ("src", "dst")]
+    draw = step // PASSES_PER_DRAW
+    lots = [F.xxhash64(F.lit(draw), end) if draw else F.col(end) for end in ("src", "dst")]
     offers = edges.select(
         F.explode(F.array("src", "dst")).alias("vertex"),
         F.when(lots[0] <= lots[1], F.col("src")).otherwise(F.col("dst")).alias("offer"),
