@@ -33,30 +33,42 @@ _GEAR = np.array([xxhash.xxh32_intdigest(bytes([code])) >> 16 for code in range(
 
 @releases_scratch
 def encode_documents(
-    docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str,
+    *,
+    round_trip: bool = False,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Add ``token_ids``: exactly the ids that the tokenizer gives each whole text.
 
+    With ``round_trip``, also add ``decoded_text``, as ``decode_ids`` would but without a second
+    Python process for each task. The tokenizer must be byte-level and change no text.
+
     No special token is added, but one that is spelt out in a text gets its id. Null and empty
     texts have no ids. Rows with repeated or null ids are each encoded. Other columns pass through
-    unless they are named ``token_ids``. The tokenizer must be byte-level and change no text.
+    unless a result has their name.
     """
     carried = Carried(docs, id=id_col, text=text_col)
     shared = SharedTokenizer(docs.sparkSession, tokenizer_file)
-    token_sizes = pc.binary_length(_token_bytes(shared.tokenizer)).to_numpy()
+    table = _token_bytes(shared.tokenizer)
+    token_sizes = pc.binary_length(table).to_numpy()
+    fields = {"token_ids": "array<int>"} | ({"decoded_text": "string"} if round_trip else {})
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(", ".join(map(" ".join, fields.items())))
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, known in batches:
             for part in slices(pc.binary_length(texts).to_numpy()):
                 digests, packed = (field.to_pylist() for field in known[part].flatten().flatten())
                 drafts = _line_up(texts[part].to_pylist(), dict(zip(digests, packed)), shared)
-                yield pa.array(_repair(drafts, shared, token_sizes)).cast(pa.list_(pa.int32()))
+                ids = pa.array(_repair(drafts, shared, token_sizes)).cast(pa.list_(pa.int32()))
+                columns = [ids, _decode(ids, table)] if round_trip else [ids]
+                yield pa.StructArray.from_arrays(columns, list(fields))
 
     rows = _with_shared_chunks(identify(carried.rows), shared)
     # Declared so, the function is not run a second time for a filter on its result.
-    rows = rows.withColumn("token_ids", assemble.asNondeterministic()(utf8_of("text"), "known"))
-    return carried.restore(rows, "token_ids")
+    rows = rows.withColumn("result", assemble.asNondeterministic()(utf8_of("text"), "known"))
+    return carried.restore(rows.select("*", "result.*"), *fields)
 
 
 def decode_ids(token_ids: Column | str, tokenizer_file: str) -> Column:
@@ -70,13 +82,8 @@ def decode_ids(token_ids: Column | str, tokenizer_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for part in slices(lengths * 4):
-                ids = lists[part].flatten().fill_null(-1).to_numpy()
-                tokens = table.take(np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1))
-                by_text = pa.ListArray.from_arrays(np.cumsum([0, *lengths[part]]), tokens)
-                texts = pc.binary_join(by_text, pa.scalar(b"")).to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
+            for part in slices(pc.list_value_length(lists).fill_null(0).to_numpy() * 4):
+                yield _decode(lists[part], table)
 
     return decode(token_ids)
 
@@ -110,6 +117,14 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 2)], pa.binary())
 
 
+def _decode(lists: pa.ListArray, table: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    tokens = table.take(np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1))
+    edges = np.append(0, pc.list_value_length(lists).fill_null(0)).cumsum()
+    texts = pc.binary_join(pa.ListArray.from_arrays(edges, tokens), pa.scalar(b""))
+    return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+
 def _with_shared_chunks(rows: DataFrame, shared: SharedTokenizer) -> DataFrame:
     """Add ``known``: digest and ids of each chunk that the row shares, or null if there is none."""
 

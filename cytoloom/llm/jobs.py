@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoloom.llm.bpe import decode_ids, encode_documents
+from cytoloom.llm.bpe import encode_documents
 from cytoloom.llm.byte_network import ByteNetwork
 from cytoloom.llm.html_extraction import extract_main_text, fit_weights, label_by_markup
 from cytoloom.llm.jaccard_join import near_duplicate_groups
@@ -88,11 +88,11 @@ def token_digests(
     tokenizer_file = tokenizer_file or tokenizer_path(BYTE_TOKENIZER)
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return encode_documents(docs, tokenizer_file).select(
+    return encode_documents(docs, tokenizer_file, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
-        F.sha2(decode_ids("token_ids", tokenizer_file), 256).alias("decoded_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
 
