@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cytoloom.llm.expressions import or_empty
 from cytoloom.llm.linking import merge_components, open_pairs, with_pivots, with_values
 from cytoloom.llm.rows import ROW, Carried, count_blocks, identify
-from cytoloom.llm.shingle_sets import BLOCK_BYTES, ordered_sets
+from cytoloom.llm.shingle_sets import BLOCK_BYTES, PARITY_WORDS, ordered_sets
 from cytoloom.operators.components import connected_components, relabel
 from cytoloom.operators.skew import join_lookup
 from cytoloom.session import shuffle_partitions
@@ -104,7 +104,7 @@ def _place_rows(rows: DataFrame, threshold: float, shingle_words: int) -> DataFr
 def _link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``vertex`` and ``component`` of every text id that has a link."""
     sets = sets.where(F.size("prefix") > 0).withColumn("group", F.xxhash64("size", "prefix"))
-    members = materialise(sets.select("group", "text_id"))
+    members = materialise(sets.select("group", "text_id", "n_own", "parity"))
     groups = sets.groupBy("group", "size", "n_own", "prefix").agg(F.min("text_id").alias("leader"))
     groups = materialise(groups)
     postings = materialise(_postings(groups, threshold))
@@ -118,15 +118,12 @@ def _link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # A group may now lie in several components, so its parts are paired and expanded separately.
     members = members.withColumn("component", F.col("text_id"))
     members = materialise(relabel(members, "component", labels))
-    parts = materialise(members.select("group", "component").distinct())
-    postings = postings.select("bucket", "entry", "entry.group").join(parts, "group")
-    ends = [f"{side}.{field}" for side in "ab" for field in ("entry.group", "component")]
-    pairs = open_pairs(postings, _may_link).select(*ends)
-    pairs = materialise(pairs.toDF("a_group", "a_part", "b_group", "b_part").distinct())
+    pairs = materialise(_open_parts(postings, members, threshold))
     if pairs.isEmpty():
         return labels
     for side in "ab":
-        named = members.toDF(f"{side}_group", side, f"{side}_part")
+        named = members.select("group", "text_id", "component")
+        named = named.toDF(f"{side}_group", side, f"{side}_part")
         pairs = pairs.join(named, [f"{side}_group", f"{side}_part"])
     return merge_components(labels, _verify(pairs.select("a", "b"), sets, threshold))
 
@@ -150,6 +147,36 @@ def _may_link(ours: Column, theirs: Column) -> Column:
     return (ours["size"] <= theirs["reach"]) & (theirs["size"] <= ours["reach"])
 
 
+def _open_parts(postings: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of parts of groups, in different components, that may still hold a link.
+
+    Two sets differ in their own shingles, and in one more for each unequal bit of their bitmaps
+    (Sandes, Teodoro and Melo, 2020). That parts the variants of a text which are all equally far
+    from it but too far from each other. A part speaks only for the bits that its members agree on.
+    """
+    above, below = threshold.as_integer_ratio()
+    places = range(PARITY_WORDS)
+    words = [F.col("parity")[k] for k in places]
+    in_all, in_any = F.array(*map(F.bit_and, words)), F.array(*map(F.bit_or, words))
+    bits = F.struct("n_own", in_all.alias("in_all"), in_any.alias("in_any")).alias("bits")
+    parts = materialise(members.groupBy("group", "component", "n_own").agg(bits))
+
+    def surplus(ours: Column, theirs: Column) -> Column:
+        unmatched = [ours.in_all[k].bitwiseAND(F.bitwise_not(theirs.in_any[k])) for k in places]
+        return ours.n_own + sum(map(F.bit_count, unmatched))
+
+    def may_link(ours: Column, theirs: Column) -> Column:
+        difference = surplus(ours.bits, theirs.bits) + surplus(theirs.bits, ours.bits)
+        close = (above + below) * difference <= (below - above) * (ours["size"] + theirs["size"])
+        return _may_link(ours, theirs) & close
+
+    postings = postings.select("bucket", "entry", "entry.group").join(parts, "group")
+    postings = postings.withColumn("entry", F.col("entry").withField("bits", F.col("bits")))
+    ends = [f"{side}.{field}" for side in "ab" for field in ("entry.group", "component")]
+    pairs = open_pairs(postings, may_link).select(*ends)
+    return pairs.toDF("a_group", "a_part", "b_group", "b_part").distinct()
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of text ids that link. Shingles of one text alone are in no intersection."""
     above, below = threshold.as_integer_ratio()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cytoloom.llm.rows import block_of
 
 BLOCK_BYTES = 8 << 20
+PARITY_WORDS = 8
 
 # Counts only decide the order, so they are rounded to a power of this base that fits a byte.
 _COUNT_BASE = 1.1
@@ -32,7 +33,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PACKET = "block bigint, tally bigint, keys binary, counts binary"
 _SETS = (
     "text_id bigint, digest binary, size bigint, n_own bigint, "
-    "prefix array<bigint>, shared array<bigint>"
+    "prefix array<bigint>, shared array<bigint>, parity array<bigint>"
 )
 
 
@@ -42,7 +43,8 @@ def ordered_sets(texts: DataFrame, n_blocks: int, width: int, threshold: Fractio
     - ``text_id``, ``digest`` (the text's MD5) and ``size``, its number of distinct shingles;
     - ``n_own``: the shingles that no other text has, which come first in the order;
     - ``prefix``: the next ones, up to where a set of ``threshold`` similarity must have met one;
-    - ``shared``: all but its own shingles. It is empty with the prefix, as no link is possible.
+    - ``shared``: all but its own shingles. It is empty with the prefix, as no link is possible;
+    - ``parity``: a bitmap in which each shared shingle flips one bit.
 
     Tallies go by a shingle's leading hash bits. Shingles that agree in them look commoner than
     they are, which can lengthen a prefix but never loses a link.
@@ -155,6 +157,7 @@ def _order_blocks(
                     "n_own": np.array(n_own),
                     "prefix": pa.array(prefix, pa.list_(pa.int64())),
                     "shared": pa.array(shared, pa.list_(pa.int64())),
+                    "parity": pa.array(map(_parity, shared), pa.list_(pa.int64())),
                 }
             )
 
@@ -168,6 +171,11 @@ def _look_up(keys: np.ndarray, answers: list[dict]) -> np.ndarray:
     return counts.take(pc.index_in(keys, pa.array(np.concatenate(known)))).fill_null(0).to_numpy()
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    n_bits = 64 * PARITY_WORDS
+    return np.packbits(np.bincount((shingles >> 32) % n_bits, minlength=n_bits) % 2).view(np.int64)
+
+
 def _split_set(
     shingles: np.ndarray, counts: np.ndarray, threshold: Fraction
 ) -> tuple[int, np.ndarray, np.ndarray]:
