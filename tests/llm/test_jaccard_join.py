@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from cytoloom.llm import linking
+from cytoloom.llm import jaccard_join, linking
 from cytoloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from cytoloom.llm.jobs import near_duplicates
 from cytoloom.llm.statements import NEAR_DUPLICATE_COMPONENTS_SQL
@@ -23,7 +23,7 @@ def all_pairs_groups(texts, threshold: Fraction, width: int) -> list[tuple]:
         sets.append({tuple(words[start : start + width]) for start in starts})
     group = list(range(len(texts)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and len(a & b) >= threshold * len(a | b):
+        if group[i] != group[j] and a and len(a & b) >= threshold * len(a | b):
             low, high = sorted((group[i], group[j]))
             group = [low if label == high else label for label in group]
     return [(i, len(sets[i]), label, group.count(label)) for i, label in enumerate(group)]
@@ -64,6 +64,29 @@ def test_other_parameters_on_the_paths_for_hot_buckets(spark, tight_limits, monk
     assert sorted(rows) == all_pairs_groups(texts, Fraction(9, 10), 4)
 
 
+def test_large_families_cost_a_few_checks_per_member(spark, monkeypatch):
+    def variant(text: str, n_edits: int) -> str:
+        words = text.split()
+        for place in dice.sample(range(5, len(words) - 5, 5), n_edits):
+            words[place] = str(dice.random())
+        return " ".join(words)
+
+    def count_and_join(pairs, sets):
+        checked.append(pairs.count())
+        return linking.with_values(pairs, sets)
+
+    # One edit leaves two variants linked. Six leave each near the original but far from the others.
+    dice, checked = random.Random(3), []
+    close, loose = corpora.prose(dice, 300), corpora.prose(dice, 300)
+    texts = [variant(close, 1) for _ in range(500)] + [variant(loose, 6) for _ in range(300)]
+    monkeypatch.setattr(jaccard_join, "with_values", count_and_join)
+
+    rows = near_duplicate_groups(corpora.documents(spark, texts)).collect()
+
+    assert sorted(rows) == all_pairs_groups(texts, Fraction(4, 5), 5)
+    assert sum(checked) < 5 * len(texts)
+
+
 def test_the_job_matches_its_statement(spark, medium_data):
     expected = corpora.run_corpus_sql(medium_data, NEAR_DUPLICATE_COMPONENTS_SQL)
     assert_same_rows(near_duplicates(spark, medium_data).toArrow(), expected)
