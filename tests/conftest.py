@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # On tiny tables, most of the time goes into building and compiling plans.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # A zone with an odd offset and summer time exposes any job that is not truly in UTC.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
