@@ -229,6 +229,14 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, any_limits):
     assert sorted(members for _, members in found) == groups
 
 
+def test_components_with_built_ins_only(spark):
+    edges = [(n, n + 1) for n in range(19)] + [(n, 35) for n in range(30, 40)]
+    rows = local_frame(spark, edges, "src int, dst int")
+    labels = connected_components(rows, built_ins_only=True)
+    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("vertex"))).collect()
+    assert sorted(members for _, members in found) == [list(range(20)), list(range(30, 40))]
+
+
 def test_a_large_team_is_paired_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(teams, "TILE_NAMES", 4)
     names = [f"name {n:02}" for n in range(15)]
