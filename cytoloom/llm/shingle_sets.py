@@ -7,9 +7,7 @@ text costs one entry per block.
 """
 
 import hashlib
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cytoloom.llm.rows import block_of
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 PARITY_WORDS = 8
 
 # Counts only decide the order, so they are rounded to a power of this base that fits a byte.
@@ -50,32 +48,30 @@ def ordered_sets(texts: DataFrame, n_blocks: int, width: int, threshold: Fractio
     they are, which can lengthen a prefix but never loses a link.
     """
     tally_bits = max(n_blocks // 2 - 1, 0).bit_length()
-    options = {"width": width, "shift": np.uint64(32 - tally_bits)}
+    shift = np.uint64(32 - tally_bits)
     # Copies of a text collapse before the shuffle, and both readers of the blocks share that one.
     blocks = texts.groupBy(block_of(n_blocks, "text").alias("block"))
     blocks = blocks.agg(F.collect_set("text").alias("texts"))
-    packets = blocks.mapInArrow(partial(_count_blocks, **options), _PACKET)
+    # Grouping again costs no shuffle, and hands Python one block at a time instead of a batch.
+    packets = blocks.groupBy("block").applyInArrow(lambda b: _count_block(b, width, shift), _PACKET)
     answers = packets.groupBy("tally").applyInArrow(_answer, _PACKET)
     answers = answers.groupBy("block").agg(
         F.collect_list(F.struct("tally", "keys", "counts")).alias("answers")
     )
-    answered = blocks.join(answers.hint("merge"), "block", "left")
-    return answered.mapInArrow(partial(_order_blocks, threshold=threshold, **options), _SETS)
+    answered = blocks.join(answers.hint("merge"), "block", "left").groupBy("block")
+    return answered.applyInArrow(lambda b: _order_block(b, width, shift, threshold), _SETS)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes; too few words make one shingle."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = pc.greater(pc.binary_length(lists.flatten()), 0)
-    words = lists.flatten().filter(is_word).dictionary_encode()
-    owners = pc.list_parent_indices(lists).filter(is_word).to_numpy()
-    spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    words, owners = _hash_words(texts)
+    # A worker outlives its task, and would otherwise keep what splitting the texts took.
+    pa.default_memory_pool().release_unused()
 
     # Zeros between the texts complete the one shingle of a short text.
     gap = width - 1
     padded = np.zeros(len(words) + gap * (len(texts) + 1), np.uint64)
-    padded[np.arange(len(words)) + gap * owners] = hashes[words.indices.to_numpy()]
+    padded[np.arange(len(words)) + gap * owners] = words
     shingles = np.zeros(len(padded) - gap, np.uint64)
     for step in range(width):
         shingles *= _MULTIPLIER
@@ -87,6 +83,17 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_distinct(shingles[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
 
 
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, in order, and the number of its text."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    is_word = pc.greater(pc.binary_length(lists.flatten()), 0)
+    words = lists.flatten().filter(is_word).dictionary_encode()
+    owners = pc.list_parent_indices(lists).filter(is_word).to_numpy()
+    spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    return hashes[words.indices.to_numpy()], owners
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     is_new = np.ones(len(values), bool)
@@ -94,21 +101,18 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[is_new]
 
 
-def _count_blocks(
-    batches: Iterator[pa.RecordBatch], width: int, shift: np.uint64
-) -> Iterator[pa.RecordBatch]:
-    """For each block and tally, the low halves of the keys and how many texts have them."""
-    for batch in batches:
-        for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
-            keys = np.concatenate(shingle_sets(texts.values, width)) >> shift
-            if not len(keys):
-                continue
-            keys, counts = np.unique(keys, return_counts=True)
-            tallies = (keys >> np.uint64(32)).astype(np.int64)
-            edges = np.flatnonzero(np.diff(tallies, prepend=-1, append=-1))
-            packets = [_pack(keys[a:b], counts[a:b]) for a, b in pairwise(edges)]
-            columns = [np.full(len(packets), block), tallies[edges[:-1]], *map(list, zip(*packets))]
-            yield pa.record_batch(columns, ["block", "tally", "keys", "counts"])
+def _count_block(row: pa.Table, width: int, shift: np.uint64) -> pa.Table:
+    """For each tally, the low halves of the block's keys and how many texts have them."""
+    keys = np.concatenate(shingle_sets(row["texts"][0].values, width)) >> shift
+    if not len(keys):
+        return pa.table({})
+    keys, counts = np.unique(keys, return_counts=True)
+    tallies = (keys >> np.uint64(32)).astype(np.int64)
+    edges = np.flatnonzero(np.diff(tallies, prepend=-1, append=-1))
+    packets = [_pack(keys[a:b], counts[a:b]) for a, b in pairwise(edges)]
+    blocks = np.full(len(packets), row["block"][0].as_py())
+    columns = [blocks, tallies[edges[:-1]], *map(list, zip(*packets))]
+    return pa.table(columns, ["block", "tally", "keys", "counts"])
 
 
 def _pack(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
@@ -136,30 +140,24 @@ def _answer(packets: pa.Table) -> pa.Table:
     return pa.table({"block": packets["block"], "tally": packets["tally"], **answers})
 
 
-def _order_blocks(
-    batches: Iterator[pa.RecordBatch], width: int, shift: np.uint64, threshold: Fraction
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, texts, answers in zip(batch["block"], batch["texts"], batch["answers"]):
-            # Sorted, the texts get the same ids when a lost task runs again.
-            texts = texts.values.sort()
-            sets = shingle_sets(texts, width)
-            sizes = np.array([len(shingles) for shingles in sets])
-            counts = _look_up(np.concatenate(sets) >> shift, answers.as_py() or [])
-            counts = np.split(counts, np.cumsum(sizes)[:-1])
-            n_own, prefix, shared = zip(*map(_split_set, sets, counts, repeat(threshold)))
-            raw_texts = texts.cast(pa.large_binary()).to_pylist()
-            yield pa.record_batch(
-                {
-                    "text_id": (block.as_py() << 32) + np.arange(len(texts)),
-                    "digest": [hashlib.md5(text).digest() for text in raw_texts],
-                    "size": sizes,
-                    "n_own": np.array(n_own),
-                    "prefix": pa.array(prefix, pa.list_(pa.int64())),
-                    "shared": pa.array(shared, pa.list_(pa.int64())),
-                    "parity": pa.array(map(_parity, shared), pa.list_(pa.int64())),
-                }
-            )
+def _order_block(row: pa.Table, width: int, shift: np.uint64, threshold: Fraction) -> pa.Table:
+    # Sorted, the texts get the same ids when a lost task runs again.
+    texts = row["texts"][0].values.sort()
+    sets = shingle_sets(texts, width)
+    sizes = np.array([len(shingles) for shingles in sets])
+    counts = _look_up(np.concatenate(sets) >> shift, row["answers"][0].as_py() or [])
+    counts = np.split(counts, np.cumsum(sizes)[:-1])
+    n_own, prefix, shared = zip(*map(_split_set, sets, counts, repeat(threshold)))
+    lists = {"prefix": prefix, "shared": shared, "parity": map(_parity, shared)}
+    return pa.table(
+        {
+            "text_id": (row["block"][0].as_py() << 32) + np.arange(len(texts)),
+            "digest": [hashlib.md5(text.as_buffer()).digest() for text in texts],
+            "size": sizes,
+            "n_own": np.array(n_own),
+            **{name: pa.array(values, pa.list_(pa.int64())) for name, values in lists.items()},
+        }
+    )
 
 
 def _look_up(keys: np.ndarray, answers: list[dict]) -> np.ndarray:
