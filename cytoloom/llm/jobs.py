@@ -14,6 +14,7 @@ from cytoloom.llm.quality_rules import apply_quality_rules
 from cytoloom.llm.sharding import DEFAULT_SHARD_BYTES, assign_shards, write_shards
 from cytoloom.llm.tables import read_documents, read_labels, read_pages
 from cytoloom.llm.tokenizing import tokenizer_path
+from cytoloom.llm.workers import limit_arrow_batches
 from cytoloom.workspace import new_output, output_folder, releases_scratch
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -40,6 +41,7 @@ def document_shards(
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the least id among its copies and near copies."""
+    limit_arrow_batches(spark)
     return near_duplicate_groups(read_documents(spark, data_dir))
 
 
@@ -100,6 +102,7 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens, and list where each piece lies."""
+    limit_arrow_batches(spark)
     return pack_documents(read_documents(spark, data_dir), tokenizer_file).drop("token_ids")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 from cytoloom.llm.expressions import let, total_of, utf8_of
 from cytoloom.llm.rows import ROW, Carried, block_of, count_blocks, identify
 from cytoloom.llm.tokenizing import SharedTokenizer
+from cytoloom.llm.workers import apply_to_groups
 
 # A pool weighs about so many bytes. Each example adds a fixed weight, which bounds their number.
 POOL_BYTES = 8 << 20
@@ -97,7 +98,7 @@ def pack_examples(
         f"loss_mask binary, segments array<struct<id {dict(rows.dtypes)['id']}, {segment}>>"
     )
     pools = rows.withColumn("pool", block_of(n_pools, *ROW)).groupBy("pool")
-    return pools.applyInArrow(pack_pool, schema)
+    return apply_to_groups(pools, pack_pool, schema)
 
 
 def list_segments(sequences: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.llm.rows import block_of
+from cytoloom.llm.workers import apply_to_groups
 
 BLOCK_BYTES = 4 << 20
 PARITY_WORDS = 8
@@ -52,14 +53,19 @@ def ordered_sets(texts: DataFrame, n_blocks: int, width: int, threshold: Fractio
     # Copies of a text collapse before the shuffle, and both readers of the blocks share that one.
     blocks = texts.groupBy(block_of(n_blocks, "text").alias("block"))
     blocks = blocks.agg(F.collect_set("text").alias("texts"))
-    # Grouping again costs no shuffle, and hands Python one block at a time instead of a batch.
-    packets = blocks.groupBy("block").applyInArrow(lambda b: _count_block(b, width, shift), _PACKET)
-    answers = packets.groupBy("tally").applyInArrow(_answer, _PACKET)
+    # Grouping again costs no shuffle, and hands Python one block at a time, in small batches.
+    each_block = blocks.select("block", F.explode_outer("texts").alias("text")).groupBy("block")
+    packets = apply_to_groups(each_block, lambda b: _count_block(b, width, shift), _PACKET)
+    answers = apply_to_groups(packets.groupBy("tally"), _answer, _PACKET)
     answers = answers.groupBy("block").agg(
         F.collect_list(F.struct("tally", "keys", "counts")).alias("answers")
     )
-    answered = blocks.join(answers.hint("merge"), "block", "left").groupBy("block")
-    return answered.applyInArrow(lambda b: _order_block(b, width, shift, threshold), _SETS)
+    # A block's texts and answers travel side by side, and nulls fill up the shorter column.
+    received = F.coalesce("answers", F.array()).alias("answer")
+    side_by_side = F.inline_outer(F.arrays_zip(F.col("texts").alias("text"), received))
+    answered = blocks.join(answers.hint("merge"), "block", "left")
+    answered = answered.select("block", side_by_side).groupBy("block")
+    return apply_to_groups(answered, lambda b: _order_block(b, width, shift, threshold), _SETS)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -101,16 +107,16 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[is_new]
 
 
-def _count_block(row: pa.Table, width: int, shift: np.uint64) -> pa.Table:
+def _count_block(rows: pa.Table, width: int, shift: np.uint64) -> pa.Table:
     """For each tally, the low halves of the block's keys and how many texts have them."""
-    keys = np.concatenate(shingle_sets(row["texts"][0].values, width)) >> shift
+    keys = np.concatenate(shingle_sets(rows["text"].combine_chunks(), width)) >> shift
     if not len(keys):
         return pa.table({})
     keys, counts = np.unique(keys, return_counts=True)
     tallies = (keys >> np.uint64(32)).astype(np.int64)
     edges = np.flatnonzero(np.diff(tallies, prepend=-1, append=-1))
     packets = [_pack(keys[a:b], counts[a:b]) for a, b in pairwise(edges)]
-    blocks = np.full(len(packets), row["block"][0].as_py())
+    blocks = np.full(len(packets), rows["block"][0].as_py())
     columns = [blocks, tallies[edges[:-1]], *map(list, zip(*packets))]
     return pa.table(columns, ["block", "tally", "keys", "counts"])
 
@@ -140,18 +146,18 @@ def _answer(packets: pa.Table) -> pa.Table:
     return pa.table({"block": packets["block"], "tally": packets["tally"], **answers})
 
 
-def _order_block(row: pa.Table, width: int, shift: np.uint64, threshold: Fraction) -> pa.Table:
+def _order_block(rows: pa.Table, width: int, shift: np.uint64, threshold: Fraction) -> pa.Table:
     # Sorted, the texts get the same ids when a lost task runs again.
-    texts = row["texts"][0].values.sort()
+    texts = rows["text"].drop_null().combine_chunks().sort()
     sets = shingle_sets(texts, width)
     sizes = np.array([len(shingles) for shingles in sets])
-    counts = _look_up(np.concatenate(sets) >> shift, row["answers"][0].as_py() or [])
+    counts = _look_up(np.concatenate(sets) >> shift, rows["answer"].drop_null().to_pylist())
     counts = np.split(counts, np.cumsum(sizes)[:-1])
     n_own, prefix, shared = zip(*map(_split_set, sets, counts, repeat(threshold)))
     lists = {"prefix": prefix, "shared": shared, "parity": map(_parity, shared)}
     return pa.table(
         {
-            "text_id": (row["block"][0].as_py() << 32) + np.arange(len(texts)),
+            "text_id": (rows["block"][0].as_py() << 32) + np.arange(len(texts)),
             "digest": [hashlib.md5(text.as_buffer()).digest() for text in texts],
             "size": sizes,
             "n_own": np.array(n_own),

@@ -17,8 +17,10 @@ from cytoloom.llm.merges import Merges, pieces_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# These bound a worker's memory: the text in work at once, and the words given to the library.
+# These bound a worker's memory: the text in work at once, the words merged in bulk, and the words
+# given to the library.
 SLICE_BYTES = 2 << 20
+WORDS_PER_MERGE = 16_384
 WORDS_PER_CALL = 256
 
 # Shows whether a tokenizer splits wherever ``word_starts`` does.
@@ -105,9 +107,11 @@ class SharedTokenizer:
         is_plain, ids, lengths = np.zeros(len(words), bool), [np.zeros(0, int)], [[0]]
         if merges and merges.is_exact:
             is_plain = merges.is_plain(words)
-            plain_ids, plain_lengths = merges.encode(words.filter(is_plain))
-            ids.append(plain_ids)
-            lengths.append(plain_lengths)
+            plain = words.filter(is_plain)
+            for first in range(0, len(plain), WORDS_PER_MERGE):
+                plain_ids, plain_lengths = merges.encode(plain.slice(first, WORDS_PER_MERGE))
+                ids.append(plain_ids)
+                lengths.append(plain_lengths)
         others = words.filter(~is_plain).to_pylist()
         # Spark gives a task one core, so the library must not start threads of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
