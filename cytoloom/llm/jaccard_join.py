@@ -105,7 +105,9 @@ def _link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``vertex`` and ``component`` of every text id that has a link."""
     sets = sets.where(F.size("prefix") > 0).withColumn("group", F.xxhash64("size", "prefix"))
     members = materialise(sets.select("group", "text_id", "n_own", "parity"))
-    groups = sets.groupBy("group", "size", "n_own", "prefix").agg(F.min("text_id").alias("leader"))
+    groups = sets.groupBy("group", "size", "n_own", "prefix").agg(
+        F.min("text_id").alias("leader"), F.count("*").alias("n_members")
+    )
     groups = materialise(groups)
     postings = materialise(_postings(groups, threshold))
 
@@ -133,14 +135,16 @@ def _postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
 
     If a shingle is the first that two sets share, the overlap is at most what is left from there
     on. That bounds the partner's size by ``reach``, which unites the size and position filters.
+    A group of several members is its own partner, as two may link without their leader.
     """
     above, below = threshold.as_integer_ratio()
     rows = groups.select("*", F.posexplode("prefix").alias("position", "bucket"))
     reach = F.expr(f"({above + below} * (size - n_own - position)) DIV {above} - size")
     entry = F.struct((-reach).alias("order"), "group", "leader", "size", reach.alias("reach"))
     best_case = F.struct(F.min("entry.size").alias("size"), F.max("entry.reach").alias("reach"))
-    postings = with_pivots(rows.select("bucket", entry.alias("entry")), best_case.alias("best"))
-    return postings.where(_may_link(F.col("entry"), F.col("best"))).drop("best")
+    postings = rows.select("bucket", entry.alias("entry"), "n_members")
+    postings = with_pivots(postings, best_case.alias("best"), weight=F.col("n_members"))
+    return postings.where(_may_link(F.col("entry"), F.col("best"))).drop("best", "n_members")
 
 
 def _may_link(ours: Column, theirs: Column) -> Column:

@@ -19,13 +19,14 @@ from cytoloom.workspace import materialise, releases_scratch
 TILE_ENTRIES = 500
 
 
-def with_pivots(postings: DataFrame, *summaries: Column) -> DataFrame:
+def with_pivots(postings: DataFrame, *summaries: Column, weight: Column | int = 1) -> DataFrame:
     """The postings (``bucket``, ``entry``) that share their bucket, with its least as ``pivot``.
 
-    ``summaries`` are further aggregates over the bucket to add.
+    ``summaries`` are further aggregates over the bucket to add. ``weight`` tells for how many
+    members a posting stands; one that stands for several shares its bucket even if it is alone.
     """
     buckets = postings.groupBy("bucket").agg(
-        F.count("*").alias("_n"), F.min("entry").alias("pivot"), *summaries
+        F.sum(F.lit(weight)).alias("_n"), F.min("entry").alias("pivot"), *summaries
     )
     return join_lookup(postings, materialise(buckets.where("_n > 1").drop("_n")), ["bucket"])
 

@@ -64,6 +64,24 @@ def test_other_parameters_on_the_paths_for_hot_buckets(spark, tight_limits, monk
     assert sorted(rows) == all_pairs_groups(texts, Fraction(9, 10), 4)
 
 
+def test_members_of_a_lone_group_link_without_their_leader(spark):
+    def passage(name: str, n_words: int) -> str:
+        return " ".join(f"{name}w{n}" for n in range(n_words))
+
+    # Made-up templates: three texts share a rare opening, and two of them also a common ending.
+    # Hashes choose the leader, so the odd text takes each of the three places many times.
+    odd, even = passage("x", 69), passage("y", 69)
+    texts = [
+        f"{passage(f'p{trio}', 30)} own{trio}n{place} {odd if place == trio % 3 else even}"
+        for trio in range(30)
+        for place in range(3)
+    ]
+    expected = all_pairs_groups(texts, Fraction(4, 5), 5)
+    assert Counter(size for *_, size in expected) == {1: 30, 2: 60}
+
+    assert sorted(near_duplicate_groups(corpora.documents(spark, texts)).collect()) == expected
+
+
 def test_large_families_cost_a_few_checks_per_member(spark, monkeypatch):
     def variant(text: str, n_edits: int) -> str:
         words = text.split()
