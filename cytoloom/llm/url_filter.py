@@ -1,9 +1,12 @@
 """Judge URLs by hand-written site rules and by token rules that are mined from labelled URLs.
 
-The token rules are class association rules (Liu, Hsu and Ma, 1998), found with Spark's FP-growth.
+The token rules are class association rules (Liu, Hsu and Ma, 1998), found with Spark's FP-growth,
+or level by level where URLs have too many tokens for it. The rules are the same either way.
 Both kinds are tables and are matched by equality joins, so there may be any number of them.
 """
 
+import math
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
@@ -22,6 +25,9 @@ _URL_PARTS = r"://([^/?#]*+)([^?#]*+)([^#]*+)"
 # The item that marks a blocked URL's transaction. No token is spelt like it.
 _BLOCKED = "blocked"
 
+# FP-growth lists up to 2^n combinations for a frequent URL of n tokens, so it is used up to this n.
+FP_GROWTH_TOKENS = 12
+
 
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
@@ -50,7 +56,6 @@ def mine_token_rules(
     min_support: float = 0.001,
     min_count: int = 2,
     min_confidence: float = 0.9,
-    max_tokens: int = 12,
     url_col: str = "url",
     label_col: str = "blocked",
 ) -> DataFrame:
@@ -61,18 +66,14 @@ def mine_token_rules(
     ``min_support`` of all rows, ``min_count`` rows and ``min_confidence``, and is pruned if it
     still qualifies without one of its tokens.
 
-    A frequent URL of n tokens has 2^n frequent combinations, so a URL teaches with its first
-    ``max_tokens`` tokens; matching sees all. Rows with a null label are ignored, repeated rows
-    count, and a table without blocked URLs gives no rule.
+    Every token of a URL counts, and a rule may have any number of them. Rows with a null label are
+    ignored, repeated rows count, and a table without blocked URLs gives no rule.
     """
     rows = Carried(labelled, url=url_col, label=label_col).rows.where("label IS NOT NULL")
-    tokens = F.slice(url_tokens("url"), 1, max_tokens)
+    tokens = url_tokens("url")
     items = F.when(F.col("label").cast("boolean"), F.array_append(tokens, _BLOCKED))
     with cached(rows.select(items.otherwise(tokens).alias("items"))) as transactions:
-        # Half a row less keeps rounding from raising the count that FP-growth derives.
-        support = max(min_support, (min_count - 0.5) / max(transactions.count(), min_count))
-        miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(rows.sparkSession))
-        itemsets = materialise(miner.fit(transactions).freqItemsets)
+        itemsets = _frequent_itemsets(transactions, min_support, min_count)
 
     blocked = F.array_contains("items", _BLOCKED)
     counts = itemsets.groupBy(F.sort_array(F.array_remove("items", _BLOCKED)).alias("tokens")).agg(
@@ -129,6 +130,68 @@ def judge_urls(
     return carried.restore(rows, *results)
 
 
+@releases_scratch
+def _frequent_itemsets(transactions: DataFrame, min_support: float, min_count: int) -> DataFrame:
+    """``items`` and ``freq`` of at least the frequent itemsets that can be a rule or prune one."""
+    n_rows = transactions.count()
+    # Half a row less keeps rounding from raising the count that FP-growth derives.
+    support = max(min_support, (min_count - 0.5) / max(n_rows, min_count))
+    least = math.ceil(support * n_rows)
+    urls = transactions.groupBy(F.array_remove("items", _BLOCKED).alias("own")).agg(
+        F.count("*").alias("n_urls"),
+        F.count_if(F.array_contains("items", _BLOCKED)).alias("n_blocked"),
+    )
+    urls = materialise(urls)
+    if not urls.where(F.size("own") > FP_GROWTH_TOKENS).isEmpty():
+        return _itemsets_by_level(urls, least)
+    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(urls.sparkSession))
+    return materialise(miner.fit(transactions).freqItemsets)
+
+
+def _itemsets_by_level(urls: DataFrame, least: int) -> DataFrame:
+    """Grow the sets of tokens that ``least`` blocked URLs have, one token at a time.
+
+    A set stops growing if only blocked URLs have it, or if one of its tokens excludes no URL
+    (Bastide et al., 2000). Every larger set then has the confidence of one that is a token shorter,
+    and would be pruned. So a long URL that is often repeated costs only the pairs of its tokens.
+    """
+    urls = materialise(urls.withColumn("url", F.monotonically_increasing_id()))
+    holders = urls.select("url", "n_urls", "n_blocked", F.explode("own").alias("token"))
+    holders = holders.withColumn("tokens", F.array("token")).drop("token")
+    levels = [_count_sets(holders, least)]
+    while not (growing := levels[-1].where("n_blocked < n_urls")).isEmpty():
+        holders, counts = _next_level(holders, growing, least)
+        levels.append(counts)
+    counts = reduce(DataFrame.unionByName, levels)
+    marked = counts.select(F.array_append("tokens", _BLOCKED), "n_blocked")
+    return materialise(counts.select("tokens", "n_urls").union(marked).toDF("items", "freq"))
+
+
+@releases_scratch
+def _next_level(holders: DataFrame, growing: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Which URL holds which set of one more token, and the counts of those that can be a rule."""
+    holders = join_lookup(holders, growing.select("tokens"), ["tokens"], "semi")
+    stem = F.slice("tokens", 1, F.size("tokens") - 1).alias("stem")
+    ends = F.collect_list(F.element_at("tokens", -1)).alias("ends")
+    stems = materialise(holders.groupBy("url", "n_urls", "n_blocked", stem).agg(ends))
+    pairs = stems.withColumn("a", F.explode("ends")).withColumn("b", F.explode("ends"))
+    longer = F.concat("stem", F.array("a", "b")).alias("tokens")
+    holders = pairs.where("a < b").select("url", "n_urls", "n_blocked", longer)
+
+    counts = _count_sets(holders, least)
+    parts = counts.withColumn("token", F.explode("tokens"))
+    parts = parts.withColumn("others", F.array_remove("tokens", F.col("token")))
+    shorter = growing.selectExpr("tokens AS others", "n_urls AS n_with_others")
+    parts = join_lookup(parts, shorter, ["others"]).where("n_urls < n_with_others")
+    needed = parts.groupBy(*counts.columns).count().where("count = size(tokens)")
+    return holders, materialise(needed.drop("count"))
+
+
+def _count_sets(holders: DataFrame, least: int) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_urls", "n_blocked")]
+    return materialise(holders.groupBy("tokens").agg(*sums).where(F.col("n_blocked") >= least))
+
+
 def _url_part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(or_empty(url), _URL_PARTS, group)
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from cytoloom.llm import url_filter
 from cytoloom.llm.url_filter import judge_urls, mine_token_rules
 from cytoloom.session import local_frame
 from tests.llm import corpora
@@ -49,6 +50,41 @@ def test_mined_rules_are_those_of_an_exhaustive_count_and_fit_unseen_sites(spark
     assert all((row.verdict == "block") == row.blocked for row in judged)
 
 
+def test_every_token_of_a_long_url_counts(spark):
+    # All URLs start with the same 40 tokens, which have too many combinations to list.
+    start = "https://a.test/" + "/".join(a + b for a in "bcdfg" for b in "hjklmnpq")
+    dice, words = random.Random(1), ["casino", "free", "prize", "now", "help", "news"]
+    rows, n_all, n_blocked = [], Counter(), Counter()
+    for n in range(600):
+        late = dice.sample(words, dice.randint(1, 4))
+        blocked = ("casino" in late or {"free", "prize", "now"} <= set(late)) != (n % 50 == 0)
+        rows.append((f"{start}?{'&'.join(late)}", blocked))
+        for subset in (c for size in range(1, 5) for c in combinations(late, size)):
+            n_all[tokens := frozenset(f"query:{word}" for word in subset)] += 1
+            n_blocked[tokens] += blocked
+    # Early in blocked URLs and as often late in allowed ones, so no rule.
+    rows += [("https://a.test/offer", True), (f"{start}/offer", False)] * 20
+    strong = {s for s, n in n_blocked.items() if n >= 5 and n / n_all[s] >= 0.9}
+    expected = {s for s in strong if not any(s - {token} in strong for token in s)}
+    assert {len(s) for s in expected} == {1, 3}
+
+    rules = mine_token_rules(local_frame(spark, rows, LABELLED_SCHEMA), min_count=5).collect()
+
+    found = {frozenset(rule.tokens): (rule.n_blocked, rule.confidence) for rule in rules}
+    assert found == {s: (n_blocked[s], n_blocked[s] / n_all[s]) for s in expected}
+
+
+def test_both_ways_of_counting_give_the_same_rules(spark, monkeypatch):
+    dice = random.Random(2)
+    paths = ["/".join(dice.sample("bcdefghij", dice.randint(1, 7))) for _ in range(150)]
+    rows = [(f"https://a.test/{path}", dice.random() < 0.6) for path in paths]
+    labelled = local_frame(spark, rows + rows[:20], LABELLED_SCHEMA)
+    expected = sorted(mine_token_rules(labelled).collect())
+    monkeypatch.setattr(url_filter, "FP_GROWTH_TOKENS", 0)
+
+    assert sorted(mine_token_rules(labelled).collect()) == expected != []
+
+
 def test_the_longest_site_rule_decides_on_odd_urls(spark):
     site_rules = [("net", "/", "block"), ("a.net", "/en/", "allow"), ("net", "/en/xy", "block")]
     cases = {
