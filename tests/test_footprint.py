@@ -3,7 +3,24 @@
 import time
 from pathlib import Path
 
-from cytoloom.workspace import SHUFFLE_CLEANUP_SETTING, materialise
+import pytest
+
+from cytoloom.operators.neighbours import approximate_neighbours
+from cytoloom.sources import files
+from cytoloom.workspace import SHUFFLE_CLEANUP_SETTING, materialise, scratch_scope
+
+
+@pytest.fixture
+def released_bytes(spark, monkeypatch):
+    """The size of every scratch table that is removed during the test."""
+    sizes, release = [], files.NewFolder.release
+
+    def measure_and_release(folder):
+        sizes.append(files.size_in_bytes(spark, folder.path))
+        release(folder)
+
+    monkeypatch.setattr(files.NewFolder, "release", measure_and_release)
+    return sizes
 
 
 def test_a_stored_table_leaves_no_shuffle_files(spark):
@@ -20,3 +37,16 @@ def test_a_stored_table_leaves_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffle_files() - before
     assert stored.count() == 1_000 and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_the_neighbour_graph_is_stored_once_and_read_without_a_shuffle(spark, released_bytes):
+    coordinates = [f"pmod(xxhash64(id, {axis}), 9973) / 10 AS x{axis}" for axis in range(3)]
+    points, tables = spark.range(9_000).selectExpr("id", *coordinates), spark.catalog.listTables()
+
+    with scratch_scope():
+        graph = approximate_neighbours(points, "id", ["x0", "x1", "x2"])
+        assert graph.count() == 90_000
+        assert "Exchange" not in graph._jdf.queryExecution().executedPlan().toString()
+
+    assert sum(released_bytes) < 25 * 90_000
+    assert spark.catalog.listTables() == tables
