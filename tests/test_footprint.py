@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from cytoloom.operators import communities
 from cytoloom.operators.neighbours import approximate_neighbours
 from cytoloom.sources import files
-from cytoloom.workspace import SHUFFLE_CLEANUP_SETTING, materialise, scratch_scope
+from cytoloom.workspace import SHUFFLE_CLEANUP_SETTING, materialise, scratch_scope, shared_folder
 
 
 @pytest.fixture
@@ -50,3 +51,19 @@ def test_the_neighbour_graph_is_stored_once_and_read_without_a_shuffle(spark, re
 
     assert sum(released_bytes) < 25 * 90_000
     assert spark.catalog.listTables() == tables
+
+
+def test_a_finished_level_of_communities_keeps_only_its_mergers(spark, monkeypatch):
+    def count_and_add_up(edges):
+        n_tables.append(len(list(Path(shared_folder(spark), "cytoloom/scratch").glob("*"))))
+        return add_up(edges)
+
+    n_tables, add_up = [], communities._add_up
+    monkeypatch.setattr(communities, "_add_up", count_and_add_up)
+    chain = spark.range(15).selectExpr("id AS src", "id + 1 AS dst", "1L AS weight")
+
+    members = communities.find_communities(spark.range(16).toDF("vertex"), chain, resolution=0.01)
+
+    assert [row.community for row in members.collect()] == [0] * 16
+    assert len(n_tables) > 2
+    assert all(n - n_tables[0] <= level + 2 for level, n in enumerate(n_tables))
