@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cytoloom.functions.numbers import require_integer
 from cytoloom.model import Model
+from cytoloom.operators import skew
 from cytoloom.operators.assignment import assign
 from cytoloom.operators.kmeans import measure_clusters
 from cytoloom.workspace import cached
@@ -23,7 +24,7 @@ def learn_centres(
     replaced by the points that are served worst. Ids follow the centres' coordinates.
     """
     require_integer("k", k, minimum=2)
-    with cached(points.select(*features)) as coordinates:
+    with cached(_in_small_tasks(points.select(*features))) as coordinates:
         if coordinates.isEmpty():
             return Model.from_centres([], features)
         vectors = coordinates.select(array_to_vector(F.array(*features)).alias("features"))
@@ -37,6 +38,15 @@ def learn_centres(
             centres = [*model.centres, *_worst_served(coordinates, model, k - len(model))]
 
 
+def _in_small_tasks(points: DataFrame) -> DataFrame:
+    """Deal the points out if a task has too many. MLlib caches each as several objects."""
+    sizes = points.groupBy(F.spark_partition_id()).count()
+    n_points, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if (largest or 0) <= skew.TASK_ROWS:
+        return points
+    return points.repartition(skew.tasks_for(points.sparkSession, n_points))
+
+
 def _worst_served(points: DataFrame, model: Model, n: int) -> list[tuple]:
     missed = assign(points, model).where("squared_distance > 0").distinct()
     worst = missed.orderBy(F.desc("squared_distance"), *model.features).limit(n)

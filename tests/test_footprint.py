@@ -4,9 +4,12 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
-from cytoloom.operators import communities
+from cytoloom.operators import communities, skew
 from cytoloom.operators.neighbours import approximate_neighbours
+from cytoloom.operators.quantisation import learn_centres
 from cytoloom.sources import files
 from cytoloom.workspace import SHUFFLE_CLEANUP_SETTING, materialise, scratch_scope, shared_folder
 
@@ -24,6 +27,10 @@ def released_bytes(spark, monkeypatch):
     return sizes
 
 
+def task_sizes(rows) -> list[int]:
+    return [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_a_stored_table_leaves_no_shuffle_files(spark):
     def shuffle_files() -> set[Path]:
         return {path for top in folders for path in Path(top).glob("*/shuffle_*")}
@@ -67,3 +74,17 @@ def test_a_finished_level_of_communities_keeps_only_its_mergers(spark, monkeypat
     assert [row.community for row in members.collect()] == [0] * 16
     assert len(n_tables) > 2
     assert all(n - n_tables[0] <= level + 2 for level, n in enumerate(n_tables))
+
+
+def test_centres_are_learnt_from_all_points_in_small_tasks(spark, monkeypatch):
+    def measure_and_fit(learner, vectors):
+        sizes.extend(task_sizes(vectors))
+        return fit(learner, vectors)
+
+    sizes, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", measure_and_fit)
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    points = spark.range(1_200, numPartitions=1).selectExpr("double(id % 2) AS x")
+
+    assert learn_centres(points, ["x"], 2).sizes == (600, 600)
+    assert sum(sizes) == 1_200 and max(sizes) <= 100
