@@ -3,6 +3,7 @@
 import time
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 from cytoloom.operators import communities, skew
 from cytoloom.operators.neighbours import approximate_neighbours
 from cytoloom.operators.quantisation import learn_centres
+from cytoloom.plans.label_checks import suspect_labels
+from cytoloom.schema import CHANNELS
 from cytoloom.sources import files
 from cytoloom.workspace import SHUFFLE_CLEANUP_SETTING, materialise, scratch_scope, shared_folder
+from tests.facility import NEW_YEAR, measurement, write_tables
 
 
 @pytest.fixture
@@ -88,3 +92,15 @@ def test_centres_are_learnt_from_all_points_in_small_tasks(spark, monkeypatch):
 
     assert learn_centres(points, ["x"], 2).sizes == (600, 600)
     assert sum(sizes) == 1_200 and max(sizes) <= 100
+
+
+def test_checking_labels_on_nine_channels_stores_little_per_cell(spark, tmp_path, released_bytes):
+    values = np.random.default_rng(0).random((3_000, len(CHANNELS))).tolist()
+    cells = [measurement(n, **dict(zip(CHANNELS, row))) for n, row in enumerate(values)]
+    labels = [(n, "monocyte" if n else "neutrophil", "a1", NEW_YEAR) for n in range(len(cells))]
+    data_dir = write_tables(tmp_path, measurements=cells, manual_labels=labels)
+
+    with scratch_scope():
+        assert suspect_labels(spark, data_dir).collect() == [(0, "neutrophil", "monocyte", 10)]
+
+    assert sum(released_bytes) < 450 * len(cells)
