@@ -6,6 +6,8 @@ per sample and day. A batch recomputes the days that it touches and joins the pi
 The journal is divided by day and by event id, and a batch opens only the parts that it touches.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from cytoloom.functions.numbers import require_integer
 from cytoloom.functions.times import SECONDS_PER_DAY, period_no
 from cytoloom.operators.gating import earliest_events, flag_valid
 from cytoloom.operators.ranking import running_total, running_total_within_tasks
-from cytoloom.operators.skew import by_group_size, join_lookup, rows_of_keys
+from cytoloom.operators.skew import by_group_size, join_lookup, rows_of_keys, tasks_for
+from cytoloom.session import setting, shuffle_partitions
 from cytoloom.sources.versioned import BucketedTable, KeyedTable
 from cytoloom.streaming.runner import CATCH_UP, IDS_PER_BUCKET, Pace, run_batches, stream_table
 from cytoloom.workspace import materialise, output_folder, releases_scratch
@@ -57,12 +60,15 @@ def stream_clog_alarms(
     alarms = KeyedTable(spark, f"{out_dir}/alarms", ALARMS_SCHEMA, ["sample_id"])
 
     def update_alarms(batch: DataFrame, batch_id: int) -> None:
-        entries = _journal_entries(batch, journal)
-        journal.append(entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        with _wide_shuffles(batch.sparkSession, tasks_for(spark, batch.count())):
+            entries = _journal_entries(batch, journal)
+            journal.append(entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         changed = journal.read_buckets_of(batch, "event_id").where(F.col("batch_id") == batch_id)
         days = materialise(changed.select(*SAMPLE_DAY).dropna().distinct())
         same_days = rows_of_keys(journal.read_buckets_of(days, "day_no"), days)
-        pieces.upsert(_day_pieces(same_days, min_events), batch_id, days)
+        n_tasks = tasks_for(spark, same_days.count())
+        with _wide_shuffles(spark, n_tasks):
+            pieces.upsert(_day_pieces(same_days, min_events, n_tasks), batch_id, days)
         samples = days.select("sample_id").distinct()
         stretches = _join_pieces(rows_of_keys(pieces.read(), samples))
         alarms.upsert(stretches.where(F.col("n_events") >= min_events), batch_id, samples)
@@ -73,6 +79,12 @@ def stream_clog_alarms(
     return alarms.read()
 
 
+def _wide_shuffles(spark: SparkSession, n_tasks: int) -> AbstractContextManager:
+    """Divide the shuffles of a block into at least ``n_tasks`` partitions."""
+    n_partitions = max(shuffle_partitions(spark), n_tasks)
+    return setting(spark, "spark.sql.shuffle.partitions", str(n_partitions))
+
+
 def _journal_entries(batch: DataFrame, journal: BucketedTable) -> DataFrame:
     """The batch's unseen events, and both halves of a swap where it has an earlier-loaded row."""
     arrived = earliest_events(batch)
@@ -98,20 +110,25 @@ def _standing_events(entries: DataFrame) -> DataFrame:
     return events.withColumn("n_valid", F.col("is_valid").cast("int"))
 
 
-def _day_pieces(entries: DataFrame, min_events: int) -> DataFrame:
+def _day_pieces(entries: DataFrame, min_events: int, n_tasks: int) -> DataFrame:
     """The invalid stretches within each sample's day that are long enough or may go on outside it.
 
     Invalid events belong together if equally many valid ones precede them. Every day has a piece
     that ends it, empty if need be, which thereby tells the day's number of valid events.
+
+    The number of tasks is stated: entries compress so well that Spark, going by their shuffled
+    bytes, would give one task millions of them to group and sort.
     """
     in_time = (SAMPLE_DAY, ["acquired_at", "event_id"], "n_valid")
     ordered = by_group_size(
         entries,
         SAMPLE_DAY,
         small=lambda rows: running_total_within_tasks(
-            _standing_events(rows.repartition(*SAMPLE_DAY)), *in_time
+            _standing_events(rows.repartition(n_tasks, *SAMPLE_DAY)), *in_time
+        ),
+        large=lambda rows: running_total(
+            _standing_events(rows.repartition(n_tasks, "event_id")), *in_time
         ),
-        large=lambda rows: running_total(_standing_events(rows), *in_time),
     )
     ordered = ordered.selectExpr(
         "*", "running_total AS n_valid_before", "running_total = group_total AS ends_day"

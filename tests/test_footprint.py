@@ -14,6 +14,7 @@ from cytoloom.operators.quantisation import learn_centres
 from cytoloom.plans.label_checks import suspect_labels
 from cytoloom.schema import CHANNELS
 from cytoloom.sources import files
+from cytoloom.streaming import clogs
 from cytoloom.workspace import SHUFFLE_CLEANUP_SETTING, materialise, scratch_scope, shared_folder
 from tests.facility import NEW_YEAR, measurement, write_tables
 
@@ -104,3 +105,19 @@ def test_checking_labels_on_nine_channels_stores_little_per_cell(spark, tmp_path
         assert suspect_labels(spark, data_dir).collect() == [(0, "neutrophil", "monocyte", 10)]
 
     assert sum(released_bytes) < 450 * len(cells)
+
+
+def test_a_large_batch_of_events_is_ordered_in_small_tasks(spark, tmp_path, monkeypatch):
+    def measure(entries):
+        sizes.extend(task_sizes(entries))
+        return standing_events(entries)
+
+    sizes, standing_events = [], clogs._standing_events
+    monkeypatch.setattr(clogs, "_standing_events", measure)
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    rows = [measurement(n, sample_id=f"S{n // 5}", fsc_a=-1) for n in range(1_500)]
+
+    alarms = clogs.stream_clog_alarms(spark, write_tables(tmp_path, measurements=rows))
+
+    assert [row.n_events for row in alarms.collect()] == [5] * 300
+    assert sum(sizes) == 1_500 and max(sizes) <= 200
