@@ -82,9 +82,14 @@ def sample_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     features = _feature_vector(train, list(profile), trust)
     target = (F.col("label") == "infected").cast("double").alias("target")
     learner = LogisticRegression(labelCol="target", regParam=0.02, tol=1e-4)
-    scored = learner.fit(train.select(features, target)).transform(samples.select("*", features))
-    score = vector_to_array(F.col("probability"))[1].alias("score")
-    return scored.select("sample_id", "split", "label", score)
+    model = learner.fit(train.select(features, target))
+    # A binary model's summary holds the session, which cannot be sent to tasks once it has made an
+    # observation. So only the coefficients are used.
+    inputs = vector_to_array(F.col("features"))
+    terms = F.zip_with(inputs, F.lit(model.coefficients.toArray().tolist()), lambda x, w: x * w)
+    margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + model.intercept
+    score = (1 - 1 / (1 + F.exp(margin))).alias("score")
+    return samples.select("*", features).select("sample_id", "split", "label", score)
 
 
 def _as_number(name: str) -> Column:

@@ -5,6 +5,8 @@ from math import nan
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from cytoloom.plans import channels, classifiers, label_checks, outliers, populations
 from cytoloom.schema import CHANNELS
@@ -308,3 +310,11 @@ def test_the_map_keeps_cell_types_together_as_well_as_all_channels_do(spark, any
     known = complete.join(brute_force.labels(any_data), how="inner").join(places)
     on_map = neighbour_agreement(known[["map_x", "map_y"]], known.population)
     assert on_map >= neighbour_agreement(known[ALL_CHANNELS], known.population) - 0.03
+
+
+def test_samples_are_scored_in_a_session_that_has_made_an_observation(spark, medium_data):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+    scores = classifiers.sample_kind_classifier(spark, medium_data).toPandas().score
+
+    assert scores.between(0, 1).all() and scores.nunique() > 1
