@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cytoloom.operators.moments import fill_gaps
 from cytoloom.operators.neighbours import approximate_neighbours
-from cytoloom.operators.ranking import top_per_group
+from cytoloom.operators.ranking import number_rows, top_per_group
+from cytoloom.operators.skew import join_lookup
 from cytoloom.schema import CHANNELS, OTHER_CHANNELS
 from cytoloom.views import event_labels, labelled_cells
 from cytoloom.workspace import materialise, releases_scratch
@@ -38,11 +39,27 @@ def suspect_labels(
     An approximate search on all nine channels finds ``k`` labelled cells near each one. A label is
     suspect if at least ``min_votes`` of those bear one other label, which is then ``suggested``.
     """
-    cells = materialise(labelled_cells(spark, data_dir, keep=OTHER_CHANNELS))
-    near = approximate_neighbours(fill_gaps(cells, CHANNELS), "event_id", CHANNELS, k)
-    theirs = cells.selectExpr("event_id AS neighbour_id", "label AS suggested")
-    votes = near.join(theirs, "neighbour_id").groupBy("event_id", "suggested")
+    cells, labels, n_labels = _coded_cells(spark, data_dir)
+    near = approximate_neighbours(fill_gaps(cells, CHANNELS), "cell", CHANNELS, k)
+    votes = near.groupBy("cell", (F.col("neighbour_id") % n_labels).alias("code"))
     votes = votes.agg(F.count("*").alias("n_votes")).where(F.col("n_votes") >= min_votes)
-    verdicts = top_per_group(votes, ["event_id"], [F.desc("n_votes"), "suggested"], 1)
-    suspects = cells.join(verdicts, "event_id").where("label != suggested")
-    return suspects.select("event_id", "label", "suggested", "n_votes")
+    verdicts = top_per_group(votes, ["cell"], [F.desc("n_votes"), "code"], 1)
+    verdicts = materialise(verdicts.where(F.col("code") != F.col("cell") % n_labels))
+    verdicts = join_lookup(verdicts, labels.withColumnRenamed("label", "suggested"), ["code"])
+    return cells.join(verdicts, "cell").select("event_id", "label", "suggested", "n_votes")
+
+
+@releases_scratch
+def _coded_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """The labelled cells, each ``label`` with its ``code`` in sorted order, and the labels' count.
+
+    ``cell`` is an id in the order of ``event_id``, and its remainder by that count is the code. A
+    neighbour's id thus tells its label, and no edge has to be shuffled to look that up.
+    """
+    cells = materialise(labelled_cells(spark, data_dir, keep=OTHER_CHANNELS))
+    labels = number_rows(materialise(cells.select("label").distinct()), ["label"], "place")
+    labels = materialise(labels.selectExpr("label", "place - 1 AS code"))
+    n_labels = labels.count()
+    cells = number_rows(join_lookup(cells, labels, ["label"]), ["event_id"], "place")
+    cell = (F.col("place") * n_labels + F.col("code")).alias("cell")
+    return cells.select(cell, "event_id", "label", *CHANNELS), labels, n_labels

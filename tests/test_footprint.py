@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
+from cytoloom import views
 from cytoloom.operators import communities, skew
 from cytoloom.operators.neighbours import approximate_neighbours
 from cytoloom.operators.quantisation import learn_centres
@@ -17,6 +18,7 @@ from cytoloom.sources import files
 from cytoloom.streaming import clogs
 from cytoloom.workspace import SHUFFLE_CLEANUP_SETTING, materialise, scratch_scope, shared_folder
 from tests.facility import NEW_YEAR, measurement, write_tables
+from tests.sessions import settings
 
 
 @pytest.fixture
@@ -107,6 +109,38 @@ def test_checking_labels_on_nine_channels_stores_little_per_cell(spark, tmp_path
     assert sum(released_bytes) < 450 * len(cells)
 
 
+def test_unlabelled_rows_are_not_shuffled_when_the_ids_outgrow_a_broadcast(
+    spark, tmp_path, monkeypatch
+):
+    def measure(measurements, **options):
+        shuffled.append(measurements.count())
+        return current_cells(measurements, **options)
+
+    shuffled, current_cells, ids = [], views.current_cells, range(0, 3_000, 10)
+    monkeypatch.setattr(views, "current_cells", measure)
+    cells = [measurement(n) for n in range(3_000)]
+    labels = [(n, "monocyte", "a1", NEW_YEAR) for n in ids]
+    data_dir = write_tables(tmp_path, measurements=cells, manual_labels=labels)
+
+    with settings(spark, {skew.BROADCAST_BYTES_SETTING: 4 * len(ids)}):
+        found = views.labelled_cells(spark, data_dir).collect()
+
+    assert sorted(row.event_id for row in found) == list(ids)
+    assert shuffled[0] < 2 * len(ids)
+
+
+def test_labels_are_voted_on_whatever_the_event_ids(spark, tmp_path):
+    ids, names = [-(2**63), -1, 0, 7, 2**63 - 1], ["c", "b", "b", "a", "a"]
+    values = np.random.default_rng(0).random((len(ids), len(CHANNELS))).tolist()
+    cells = [measurement(n, **dict(zip(CHANNELS, row))) for n, row in zip(ids, values)]
+    labels = [(event_id, name, "a1", NEW_YEAR) for event_id, name in zip(ids, names)]
+    data_dir = write_tables(tmp_path, measurements=cells, manual_labels=labels)
+
+    found = suspect_labels(spark, data_dir, k=4, min_votes=2).collect()
+
+    assert sorted(found) == list(zip(ids, names, ["a", "a", "a", "b", "b"], [2] * 5))
+
+
 def test_a_large_batch_of_events_is_ordered_in_small_tasks(spark, tmp_path, monkeypatch):
     def measure(entries):
         sizes.extend(task_sizes(entries))
