@@ -177,7 +177,8 @@ def _open_parts(postings: DataFrame, members: DataFrame, threshold: Fraction) ->
     postings = postings.select("bucket", "entry", "entry.group").join(parts, "group")
     postings = postings.withColumn("entry", F.col("entry").withField("bits", F.col("bits")))
     ends = [f"{side}.{field}" for side in "ab" for field in ("entry.group", "component")]
-    pairs = open_pairs(postings, may_link).select(*ends)
+    pairs = open_pairs(postings, may_link).select("a", F.explode("partners").alias("b"))
+    pairs = pairs.where("a.component < b.component").select(*ends)
     return pairs.toDF("a_group", "a_part", "b_group", "b_part").distinct()
 
 
