@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cytoloom.llm import linking
 from cytoloom.session import local_frame
+from tests.sessions import rows_by_step
 
 pytestmark = pytest.mark.usefixtures("no_python_on_executors")
 
@@ -53,3 +54,18 @@ def test_every_listed_pair_is_judged_once_across_blocks(spark, monkeypatch, any_
     listed = {(src, dst) for src, dsts in lists for dst in dsts}
     similar = {(a, b) for a, b in combinations(range(40), 2) if abs(a % 7 - b % 7) <= 1}
     assert sorted(map(tuple, links.collect())) == sorted(listed & similar)
+
+
+def test_buckets_of_chance_meetings_are_never_gathered_into_lists(spark):
+    def may_link(ours, theirs):
+        return ours * theirs == 12 * 13
+
+    rows = [(n // 10, n, n) for n in range(300)]
+    postings = local_frame(spark, rows, "bucket bigint, entry bigint, component bigint")
+
+    found = linking.small_open_pairs(postings, may_link, 2)
+
+    pairs = sorted((a.entry, b.entry) for a, partners in found.collect() for b in partners)
+    assert pairs == [(12, 13), (13, 12)]
+    # The one bucket with a pair has a partial list and a final one.
+    assert rows_by_step(found)["ObjectHashAggregate"] == 2

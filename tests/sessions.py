@@ -1,5 +1,6 @@
-"""Changing the shared test session for a moment."""
+"""Changing the shared test session for a moment, and counting the rows that its steps make."""
 
+from collections import Counter
 from contextlib import contextmanager
 
 
@@ -17,3 +18,17 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def rows_by_step(rows):
+    """Compute ``rows``, and tell for each kind of step in their plan how many rows it made."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        rows = rows.select("*")
+        rows.collect()
+    made, steps = Counter(), [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.metrics().contains("numOutputRows") and step.nodeName() != "ReusedExchange":
+            made[step.nodeName()] += step.metrics().apply("numOutputRows").value()
+        steps += [step.children().apply(k) for k in range(step.children().size())]
+    return made
